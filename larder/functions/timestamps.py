@@ -6,6 +6,9 @@ stays on `timestamp_ntz`, so the session's time zone and its daylight-saving gap
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+from datetime import date
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -65,3 +68,9 @@ def day_bucket(timestamp: Column | str) -> Column:
 def month_bucket(timestamp: Column | str) -> Column:
     """The first day of the timestamp's month. It is never null, so it can name a partition."""
     return F.trunc(day_bucket(timestamp), "month")
+
+
+def is_one_of_dates(name: str, dates: Iterable[date]) -> Column:
+    """Whether the column holds one of the dates. They go as SQL text, since `isin` fails before the year 1000."""
+    literals = ", ".join(f"DATE '{day.isoformat()}'" for day in dates)
+    return F.expr(f"`{name}` IN ({literals})" if literals else "false")

@@ -33,8 +33,8 @@ def drop_incomplete(rows: DataFrame, names: Iterable[str]) -> DataFrame:
 
 def within_ranges(ranges: Ranges) -> Column:
     """Whether each column is null or inside its inclusive range. NaN is outside every range."""
-    tests = (F.coalesce(F.col(name).between(low, high), F.lit(True)) for name, (low, high) in ranges.items())
-    return reduce(and_, tests)
+    tests = (f"coalesce(`{name}` >= {low} AND `{name}` <= {high}, true)" for name, (low, high) in ranges.items())
+    return F.expr(" AND ".join(tests) or "true")
 
 
 def filter_plausible(rows: DataFrame, ranges: Ranges) -> DataFrame:

@@ -17,6 +17,7 @@ from functools import partial
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from larder.functions.timestamps import is_one_of_dates
 from larder.operators.filters import within_ranges
 from larder.operators.joins import broadcast_if_small, lookup_join
 from larder.operators.ranking import group_count, latest_per_key, surrogate_key
@@ -45,7 +46,7 @@ def reload_staging_months(warehouse: Warehouse, updates: DataFrame, months: Sequ
     """Stage the chosen months anew from the raw table and `updates`; return the updates that were taken."""
     if any(month.day != 1 for month in months):
         raise ValueError("A month is named by its first day.")
-    taken = materialize(stage_delivery(updates).where(F.col(MONTH).isin(*months)))
+    taken = materialize(stage_delivery(updates).where(is_one_of_dates(MONTH, months)))
     warehouse[STAGING].replace_partitions(products_stg(warehouse.read_raw()).union(taken), months)
     return taken
 

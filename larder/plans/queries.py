@@ -12,7 +12,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from larder.functions.timestamps import timestamp_form
+from larder.functions.timestamps import is_one_of_dates, timestamp_form
 from larder.operators.ranking import group_count
 from larder.plans import core, deliveries, marts, rebuild, refresh, staging
 from larder.plans.access import data_dictionary
@@ -185,7 +185,7 @@ def staging_month_backfill(spark: SparkSession, folder: str, months: Sequence[da
         stored.agg(F.count("*").alias("rows_cnt"), F.count_distinct("product_code").alias("codes_cnt"))
         .join(group_count(taken, MONTH, name="update_rows"), MONTH, "left")
         .fillna({"update_rows": 0})
-        .select(MONTH, F.col(MONTH).isin(*months).alias("reloaded"), "rows_cnt", "update_rows", "codes_cnt")
+        .select(MONTH, is_one_of_dates(MONTH, months).alias("reloaded"), "rows_cnt", "update_rows", "codes_cnt")
     )
 
 

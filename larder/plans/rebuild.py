@@ -41,14 +41,14 @@ class StageFailed(RuntimeError):
 
 
 def _build_staging(warehouse: Warehouse) -> None:
-    staging = warehouse.replace_table(STAGING, products_stg(warehouse.read_raw()))
-    if warehouse[MERGED_UPDATES].exists():
-        warehouse[MERGED_UPDATES].replace(staging.limit(0))
+    warehouse[STAGING].replace(products_stg(warehouse.read_raw()))
 
 
 def _build_core(warehouse: Warehouse) -> None:
     def build_fact() -> None:
         staging = warehouse[STAGING].read()
+        if warehouse[MERGED_UPDATES].exists():
+            warehouse[MERGED_UPDATES].replace(staging.limit(0))
         categories = warehouse.replace_table(DIM_CATEGORY, core.dim_main_category(staging))
         warehouse[FACT].replace(core.fact_products_current(staging, categories))
 
@@ -63,7 +63,7 @@ def _build_marts(warehouse: Warehouse) -> None:
 
 def _write_reports(warehouse: Warehouse) -> None:
     def write(name: str, rows: DataFrame) -> None:
-        with warehouse.output(f"reports/{name}").writing() as version:
+        with warehouse.output(name).writing() as version:
             rows.write.csv(version.path, header=True, escape='"')
 
     writes = (partial(write, report.__name__, report(warehouse[table].read())) for report, table in STANDARD_REPORTS)

@@ -54,7 +54,7 @@ def open_dumps(spark: SparkSession, source: str, strict: bool = False) -> Opened
     """Read the dumps at `source` and validate their headers. With `strict`, a rejected dump is an error."""
     listed = dumps.list_dumps(spark, source)
     records = materialize(dumps.read_dump(spark, source))
-    headers = listed.join(dumps.read_headers(records), "dump_file", "left").fillna({"status": "empty"})
+    headers = listed.join(dumps.read_headers(records), "dump_file", "full").fillna({"status": "empty"})
     opened = OpenedDumps(records, materialize(headers))
     problems = [
         f"{dump.dump_file} lacks the columns {dump.missing_columns}" if dump.missing_columns else f"{dump.dump_file} is empty"

@@ -45,13 +45,14 @@ def _typing_rules() -> dict[str, Column]:
     return label_rules() | numbers | {"last_modified_ts": normalize_timestamp("last_modified_datetime")}
 
 
+@cache
+def _bucket_rules() -> dict[str, Column]:
+    return {"last_modified_date": day_bucket("last_modified_ts"), "last_modified_month": month_bucket("last_modified_ts")}
+
+
 def type_records(raw: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Every raw record under the staging columns, followed by the other columns named in `keep`."""
-    buckets = {
-        "last_modified_date": day_bucket("last_modified_ts"),
-        "last_modified_month": month_bucket("last_modified_ts"),
-    }
-    return raw.withColumns(_typing_rules()).withColumns(buckets).selectExpr(*STAGING_COLUMNS, *keep)
+    return raw.withColumns(_typing_rules()).withColumns(_bucket_rules()).selectExpr(*STAGING_COLUMNS, *keep)
 
 
 def products_stg(raw: DataFrame, keep: Sequence[str] = ()) -> DataFrame:

@@ -42,6 +42,7 @@ class Warehouse:
         self.raw_folder = self.root / "raw" / dataset / mode
         self.landed_dumps = Versions(self.raw_folder / "source")
         self.landed_csv = Versions(self.raw_folder / "processing")
+        self._outputs = self.root / "runs" / dataset / mode
         self._tables: dict[str, StoredTable] = {}
 
     def schema(self, layer: str) -> str:
@@ -71,7 +72,12 @@ class Warehouse:
 
     def output(self, name: str) -> Versions:
         """Where runs keep an output that isn't a table, such as a manifest or a report."""
-        return Versions(self.root / "runs" / self.dataset / self.mode / name)
+        return Versions(self._outputs / name)
+
+    def unused_folders(self) -> list[Folder]:
+        """The dataset's table versions, and this mode's landings and outputs, that later runs have superseded."""
+        areas = (self.raw_folder, self.location("stg"), self.location("marts"), self._outputs)
+        return [version for area in areas for child in area.children() for version in Versions(child).unused()]
 
     def land_raw(self, raw: DataFrame) -> None:
         """Make `raw` the content of the mode's processing folder."""
@@ -93,9 +99,8 @@ class Warehouse:
             raise LookupError(f"Nothing has been landed in {self.landed_csv.root.path}.")
 
     def read_raw(self) -> DataFrame:
-        """The raw table's 36 columns with `source_path` and `record_id`."""
-        if not self.spark.catalog.tableExists(self.raw_table):
-            self.register_raw()
+        """This mode's raw rows: the raw table's 36 columns with `source_path` and `record_id`."""
+        self.register_raw()
         scan = self.spark.table(self.raw_table)
         return scan if self.raw_parquet else with_source_path(scan)
 

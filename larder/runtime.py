@@ -19,6 +19,12 @@ SESSION_DEFAULTS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
+    # The JVM won't compile a longer method, and typing all staging columns at once generates one.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # A table has about a hundred month folders, which are quicker to list than to start a job for.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "256",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
     # Streams remember every record id they have seen, which must not live on the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"

@@ -12,6 +12,7 @@ import re
 from collections.abc import Iterable, Iterator, Mapping
 from itertools import groupby, islice
 from operator import itemgetter
+from urllib.parse import urlsplit
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -57,8 +58,12 @@ def _lines_to_records(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBa
         yield pa.record_batch(list(zip(*chunk)), names=["dump_file", "record_no", "record_bytes"])
 
 
-def _dump_name(file_path: Column) -> Column:
-    return F.coalesce(source_of(file_path), file_path).alias("dump_file")
+def _dump_name(file_uri: Column, source: Folder) -> Column:
+    """What a file's dump is called: the source of a volume, or else the file's path below `source`."""
+    depth = urlsplit(source.qualified().path).path.count("/")
+    below_source = F.regexp_replace(file_uri, rf"\A[^/]*(?://[^/]*)?/(?:[^/]*/){{0,{depth}}}", "")
+    name = F.url_decode(F.replace(below_source, F.lit("+"), F.lit("%2B")))
+    return F.coalesce(source_of(file_uri), name).alias("dump_file")
 
 
 def _scan_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -72,14 +77,15 @@ def list_dumps(spark: SparkSession, path: str) -> DataFrame:
     paths = pa.array(_scan_lines(spark, path).inputFiles(), pa.string())
     if not paths:
         raise FileNotFoundError(f"No .gz file at {path}")
-    return spark.createDataFrame(pa.table({"path": paths})).select(_dump_name(F.col("path"))).distinct()
+    files = spark.createDataFrame(pa.table({"uri": paths}))
+    return files.select(_dump_name(F.col("uri"), Folder(spark, path))).distinct()
 
 
 def read_dump(spark: SparkSession, path: str) -> DataFrame:
     """The records of a gzip dump, or of all dumps below a folder. `record_no` rises within a dump."""
     line, file_path = F.col("value"), F.col("_metadata.file_path")
     lines = _scan_lines(spark, path).select(
-        _dump_name(file_path),
+        _dump_name(file_path, Folder(spark, path)),
         first_position_of(file_path).alias("first_no"),
         line.cast("binary").alias("line"),
         (line.contains('"') & ~line.rlike(rf"\A{_WHOLE_RECORD}\z")).alias("ends_in_quotes"),

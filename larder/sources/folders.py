@@ -13,6 +13,9 @@ from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
 
+# The label of a version that replaces only the partitions that it holds.
+PATCH = "patch"
+
 _FINISHED = "_FINISHED"
 _VERSION_NAME = re.compile(r"v\d{8}-.+")
 
@@ -31,6 +34,10 @@ class Folder:
     def name(self) -> str:
         return self.path.rpartition("/")[2]
 
+    @property
+    def parent(self) -> Folder:
+        return Folder(self.spark, self.path.rpartition("/")[0])
+
     def _call(self, method: str):
         path = self.spark._jvm.org.apache.hadoop.fs.Path(self.path)
         return getattr(path.getFileSystem(self.spark._jsc.hadoopConfiguration()), method)(path)
@@ -74,10 +81,21 @@ class Versions:
         """The newest finished version, if there is one."""
         return next(self.finished(), None)
 
-    def superseded(self) -> list[Folder]:
-        """The versions, finished or not, that are older than the latest."""
-        latest = self.latest()
-        return [version for version in self.started() if latest and version.name < latest.name]
+    def chain(self) -> list[Folder]:
+        """The last full version and the patches after it, oldest first."""
+        chain = []
+        for version in self.finished():
+            chain.insert(0, version)
+            if label_of(version) != PATCH:
+                break
+        return chain
+
+    def unused(self) -> list[Folder]:
+        """The versions, finished or not, that later ones have wholly superseded."""
+        if not (chain := self.chain()):
+            return []
+        used = {chain[0], *(partition.parent for partition in newest_partitions(chain))}
+        return [version for version in self.started() if version.name < chain[-1].name and version not in used]
 
     @contextmanager
     def writing(self, label: str = "full") -> Iterator[Folder]:
@@ -91,3 +109,8 @@ class Versions:
 def label_of(version: Folder) -> str:
     """The label under which a version was written."""
     return version.name.partition("-")[2]
+
+
+def newest_partitions(chain: list[Folder]) -> list[Folder]:
+    """For each `column=value` partition in a chain of versions, its folder in the last that has one."""
+    return list({child.name: child for version in chain for child in version.children() if "=" in child.name}.values())

@@ -21,7 +21,12 @@ _DIALECT = {
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }
-_READ_OPTIONS = _DIALECT | {"multiLine": "true", "recursiveFileLookup": "true"}
+_READ_OPTIONS = _DIALECT | {
+    "multiLine": "true",
+    "recursiveFileLookup": "true",
+    # Left unset, this is NUL, and the reader drops every NUL that stands before a quote.
+    "charToEscapeQuoteEscaping": '"',
+}
 
 
 def write_projected_csv(raw: DataFrame, folder: str) -> None:

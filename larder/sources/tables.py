@@ -7,13 +7,11 @@ from dataclasses import dataclass, field
 from datetime import date
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
+from larder.functions.timestamps import is_one_of_dates
 from larder.operators.joins import broadcast_if_small
 from larder.schemas import ddl
-from larder.sources.folders import Folder, Versions, label_of
-
-_PATCH = "patch"
+from larder.sources.folders import PATCH, Folder, Versions, label_of, newest_partitions
 
 
 def sql_text(text: str) -> str:
@@ -99,8 +97,8 @@ class StoredTable:
         """Make the given partitions hold their part of `rows`. The others' files aren't touched."""
         self.publish()
         key = self.spec.partition_by
-        rows = self._clustered(rows.where(F.col(key).isin(*partitions)))
-        with self._versions.writing(_PATCH) as version:
+        rows = self._clustered(rows.where(is_one_of_dates(key, partitions)))
+        with self._versions.writing(PATCH) as version:
             rows.write.parquet(version.path, partitionBy=key)
             written = {child.name for child in version.children()}
             for emptied in {f"{key}={partition}" for partition in partitions} - written:
@@ -133,30 +131,6 @@ class StoredTable:
             self._point_at(latest)
         self._published = latest
 
-    def unused_folders(self) -> list[Folder]:
-        """Older versions of which the table no longer reads any file."""
-        if not self.exists():
-            return []
-        chain = self._chain()
-        used = {chain[0].path, *(folder.path.rpartition("/")[0] for folder in self._partitions(chain))}
-        return [version for version in self._versions.superseded() if version.path not in used]
-
-    def _chain(self) -> list[Folder]:
-        """The last full write and the patches after it, oldest first."""
-        chain = []
-        for version in self._versions.finished():
-            chain.insert(0, version)
-            if label_of(version) != _PATCH:
-                break
-        return chain
-
-    def _partitions(self, chain: list[Folder]) -> list[Folder]:
-        """The newest folder of each partition."""
-        if not self.spec.partition_by:
-            return []
-        newest = {child.name: child for version in chain for child in version.children()}
-        return [folder for name, folder in newest.items() if name.startswith(f"{self.spec.partition_by}=")]
-
     def _catalog_version(self) -> str | None:
         if not self.spark.catalog.tableExists(self.name):
             return None
@@ -164,14 +138,14 @@ class StoredTable:
 
     def _point_at(self, version: Folder) -> None:
         # The entry is completed under another name, so that nobody sees it without its partitions.
-        draft, chain = f"{self.name}_draft", self._chain()
+        draft, chain = f"{self.name}_draft", self._versions.chain()
         self.spark.sql(f"DROP TABLE IF EXISTS {draft}")
         declaration = self.spec.create_statement(draft, chain[0].path)
         self.spark.sql(f"{declaration} TBLPROPERTIES ('larder.version' = {sql_text(version.path)})")
         partitions = " ".join(
             f"PARTITION ({self.spec.partition_by} = {sql_text(folder.name.partition('=')[2])}) "
             f"LOCATION {sql_text(folder.path)}"
-            for folder in self._partitions(chain)
+            for folder in (newest_partitions(chain) if self.spec.partition_by else [])
         )
         if partitions:
             self.spark.sql(f"ALTER TABLE {draft} ADD {partitions}")
