@@ -11,8 +11,8 @@ from larder.operators.filters import filter_plausible
 from larder.operators.intervals import change_intervals
 from larder.operators.joins import hot_key_test
 from larder.operators.ranking import latest_per_key
-from larder.plans.core import PLAUSIBLE_RANGES, VERSION_ORDER
-from larder.schemas import GRADES, PRODUCT_COLUMNS
+from larder.plans.core import VERSION_ORDER
+from larder.schemas import GRADES, PLAUSIBLE_RANGES, PRODUCT_COLUMNS
 from larder.sources.tables import TableSpec
 
 TRACKED_COLUMNS = ("brand_name", "main_category_en", "nutriscore_grade", "sugars_100g", "salt_100g")

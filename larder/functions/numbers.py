@@ -15,10 +15,14 @@ INTEGER_PATTERN = r"[+-]?[0-9]++"
 DOUBLE_PATTERN = r"[+-]?(?:(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?|Infinity)|NaN"
 
 
+def has_shape(text: Column, pattern: str) -> Column:
+    """Whether the pattern matches all of the text but its surrounding white space."""
+    return text.rlike(rf"\A\p{{javaWhitespace}}*+(?:{pattern})\p{{javaWhitespace}}*+\z")
+
+
 def _cast_if_shaped(text: Column, pattern: str, kind: str) -> Column:
-    shaped = text.rlike(rf"\A\p{{javaWhitespace}}*+(?:{pattern})\p{{javaWhitespace}}*+\z")
     # The cast skips ASCII padding by itself; only rarer white space pays for the full trim.
-    return F.when(shaped, F.coalesce(text.try_cast(kind), trim(text).try_cast(kind)))
+    return F.when(has_shape(text, pattern), F.coalesce(text.try_cast(kind), trim(text).try_cast(kind)))
 
 
 def safe_integer(text: Column | str, kind: str = "int") -> Column:

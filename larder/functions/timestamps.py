@@ -12,8 +12,8 @@ from datetime import date
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from larder.functions.numbers import safe_double
-from larder.functions.text import as_column
+from larder.functions.numbers import DOUBLE_PATTERN, has_shape
+from larder.functions.text import as_column, trim
 
 # Year 0, and the last half millisecond of 9999, which would be rounded into the year 10000.
 _OUT_OF_RANGE = r"0000|9999-12-31T23:59:59\.999[5-9]"
@@ -33,10 +33,10 @@ def _from_iso(text: Column) -> Column:
 
 
 def _from_epoch(text: Column) -> Column:
-    shifted = safe_double(text) * 1000 + 0.5
+    shifted = trim(text).try_cast("double") * 1000 + 0.5
     elapsed = F.expr("INTERVAL '0.001' SECOND") * F.floor(shifted)
-    in_range = (shifted >= _FIRST_MILLISECOND) & (shifted < _END_MILLISECOND)
-    return F.when(in_range, F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'") + elapsed)
+    fits = has_shape(text, DOUBLE_PATTERN) & (shifted >= _FIRST_MILLISECOND) & (shifted < _END_MILLISECOND)
+    return F.when(fits, F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'") + elapsed)
 
 
 def _from_plain(text: Column) -> Column:

@@ -22,12 +22,12 @@ def cluster_points(rows: DataFrame, key: str, point: str, k: int, seed: int = 0)
     The means are taken after the last assignment, because k-means' own centres lag a step behind it.
     """
     points = materialize(rows.select(key, point)).withColumn("features", array_to_vector(point))
-    # KMeans fails when asked for more clusters than there are different points. Small counts are exact.
-    k = min(k, points.agg(F.hll_sketch_estimate(F.hll_sketch_agg(F.xxhash64(point)))).first()[0])
-    if k < 2:
+    if points.isEmpty():
         assigned = points.withColumn("cluster_id", F.lit(0))
     else:
-        assigned = KMeans(k=k, seed=seed, maxIter=12, predictionCol="cluster_id").fit(points).transform(points)
+        # The block solver fails when seeding finds fewer than k different points.
+        kmeans = KMeans(k=k, seed=seed, maxIter=12, solver="row", predictionCol="cluster_id")
+        assigned = kmeans.fit(points).transform(points)
     clusters = assigned.groupBy("cluster_id").agg(
         F.count("*").alias("cluster_size"), vector_to_array(Summarizer.mean(F.col("features"))).alias("mean")
     )

@@ -9,20 +9,12 @@ from larder.operators.filters import Ranges, filter_plausible
 from larder.operators.joins import lookup_join
 from larder.operators.ranking import group_count, latest_per_key, surrogate_key
 from larder.plans.catalog import DIM_NUTRISCORE
-from larder.schemas import FACT_COLUMNS
+from larder.schemas import FACT_COLUMNS, PLAUSIBLE_RANGES
 from larder.sources.tables import sql_text
 
 # Of two records of a product, the one that is greater in these columns is the later version.
 VERSION_ORDER = ("last_modified_ts", "source_path", "record_id")
 
-# Inclusive bounds of the values that a real product can have.
-PLAUSIBLE_RANGES = {
-    "energy_kcal_100g": (0, 9000),
-    "sugars_100g": (0, 100),
-    "salt_100g": (0, 100),
-    "nova_group": (1, 4),
-}
-
 # Each nutrition grade with its label and its severity rank.
 GRADE_LABELS = (
     ("A", "Best nutritional quality", 1),

@@ -22,12 +22,12 @@ from larder.operators.filters import within_ranges
 from larder.operators.joins import broadcast_if_small, lookup_join
 from larder.operators.ranking import group_count, latest_per_key, surrogate_key
 from larder.plans.catalog import DIM_CATEGORY, FACT, MERGED_UPDATES, MONTH, STAGING
-from larder.plans.core import PLAUSIBLE_RANGES, VERSION_ORDER, attach_category_id, latest_versions
+from larder.plans.core import VERSION_ORDER, attach_category_id, latest_versions
 from larder.plans.marts import MARTS, Mart
 from larder.plans.staging import products_stg, stage_delivery
 from larder.plans.warehouse import Warehouse
 from larder.runtime import materialize, run_together, stack
-from larder.schemas import PRODUCT_COLUMNS
+from larder.schemas import PLAUSIBLE_RANGES, PRODUCT_COLUMNS
 
 # The day and month follow from the timestamp, so they say nothing more about a change.
 COMPARED_COLUMNS = sorted(set(PRODUCT_COLUMNS) - {"product_code", "last_modified_date", MONTH})

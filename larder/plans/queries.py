@@ -41,8 +41,13 @@ def staged_rows(spark: SparkSession, folder: str, keep: Sequence[str] = ()) -> D
 
 
 def current_rows(spark: SparkSession, folder: str, keep: Sequence[str] = ()) -> DataFrame:
-    """The current products of `raw_products`, unstored."""
-    return core.current_products(staged_rows(spark, folder, keep))
+    """The current products of `raw_products`, unstored. Superseded records are dropped half parsed."""
+    return staging.products_stg(read_input(spark, folder, "raw_products"), keep, midway=core.current_products)
+
+
+def fact_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """The current products of `raw_products` with their category keys, unstored."""
+    return core.attach_category_id(current_rows(spark, folder), core.dim_main_category(staged_rows(spark, folder)))
 
 
 def built_warehouse(spark: SparkSession, folder: str, last_stage: str = "marts") -> Warehouse:
@@ -128,7 +133,9 @@ def modified_timestamps(spark: SparkSession, folder: str) -> DataFrame:
 
 def products_stg(spark: SparkSession, folder: str) -> DataFrame:
     """Store the month-partitioned staging table, and return it."""
-    return scratch_warehouse(spark).replace_table(STAGING, staged_rows(spark, folder))
+    table = scratch_warehouse(spark)[STAGING]
+    staging.store_staging(table, read_input(spark, folder, "raw_products"))
+    return table.read()
 
 
 def dim_main_category(spark: SparkSession, folder: str) -> DataFrame:
@@ -144,9 +151,7 @@ def dim_nutriscore_coverage(spark: SparkSession, folder: str) -> DataFrame:
 
 def fact_products_current(spark: SparkSession, folder: str) -> DataFrame:
     """Store the month-partitioned fact of current products, and return it."""
-    staged = staged_rows(spark, folder)
-    fact = core.fact_products_current(staged, core.dim_main_category(staged))
-    return scratch_warehouse(spark).replace_table(FACT, fact)
+    return scratch_warehouse(spark).replace_table(FACT, fact_rows(spark, folder))
 
 
 def mart_category_quality(spark: SparkSession, folder: str) -> DataFrame:
@@ -201,7 +206,7 @@ def fact_change_feed(spark: SparkSession, folder: str) -> DataFrame:
     """The products that the delivery inserts, updates or deletes, with the columns that change."""
     staged = staged_rows(spark, folder)
     delivery = staging.products_stg(read_input(spark, folder, "product_updates"))
-    changes = deliveries.product_changes(core.current_products(staged), staged, delivery.limit(0), delivery)
+    changes = deliveries.product_changes(current_rows(spark, folder), staged, delivery.limit(0), delivery)
     return deliveries.change_feed(changes)
 
 

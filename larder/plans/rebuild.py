@@ -24,7 +24,7 @@ from larder.plans.catalog import (
     STAGING,
 )
 from larder.plans.marts import MARTS
-from larder.plans.staging import products_stg
+from larder.plans.staging import store_staging
 from larder.plans.warehouse import Warehouse
 from larder.reports.business import STANDARD_REPORTS
 from larder.runtime import run_together, stack
@@ -41,7 +41,7 @@ class StageFailed(RuntimeError):
 
 
 def _build_staging(warehouse: Warehouse) -> None:
-    warehouse[STAGING].replace(products_stg(warehouse.read_raw()))
+    store_staging(warehouse[STAGING], warehouse.read_raw())
 
 
 def _build_core(warehouse: Warehouse) -> None:

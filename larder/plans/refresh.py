@@ -23,6 +23,8 @@ logger = logging.getLogger(__name__)
 # How many dump records each mode loads unless told otherwise.
 ROW_CAPS = {"sample": 250_000, "full": 1_500_000}
 
+FILES_OPENED_FIRST = 32
+
 _REJECTIONS_LOGGED = 20
 
 
@@ -37,6 +39,10 @@ class OpenedDumps:
         """The dumps that load nothing, with every column that they lack."""
         return self.headers.where(F.col("status") != "ok").select("dump_file", "status", "missing_columns")
 
+    def accepted_count(self) -> int:
+        """How many records the accepted dumps hold below their headers."""
+        return self.headers.where(F.col("status") == "ok").agg(F.sum("records_cnt")).first()[0] or 0
+
     def raw_rows(self, row_cap: int | None = None) -> DataFrame:
         """The accepted dumps' records under the raw columns: all, or the first `row_cap`."""
         accepted = dumps.accepted_records(self.records, self.headers)
@@ -50,12 +56,32 @@ def _check_row_cap(row_cap: int | None) -> None:
         raise ValueError(f"The row cap must be at least 1, not {row_cap}.")
 
 
-def open_dumps(spark: SparkSession, source: str, strict: bool = False) -> OpenedDumps:
-    """Read the dumps at `source` and validate their headers. With `strict`, a rejected dump is an error."""
-    listed = dumps.list_dumps(spark, source)
-    records = materialize(dumps.read_dump(spark, source))
-    headers = listed.join(dumps.read_headers(records), "dump_file", "full").fillna({"status": "empty"})
-    opened = OpenedDumps(records, materialize(headers))
+def _open(files: DataFrame, records: DataFrame) -> OpenedDumps:
+    records = materialize(records)
+    headers = files.select("dump_file").distinct().join(dumps.read_headers(records), "dump_file", "full")
+    return OpenedDumps(records, materialize(headers.fillna({"status": "empty"})))
+
+
+def _open_leading(spark: SparkSession, source: str, files: DataFrame, row_cap: int) -> OpenedDumps:
+    """Open more and more of the leading files until they hold `row_cap` records, and leave the rest unread."""
+    if files.count() == 1:
+        return _open(files, dumps.read_dump(spark, source).limit(1 + row_cap))
+    ordered, wanted = files.orderBy(*files.columns), FILES_OPENED_FIRST
+    while True:
+        next_file = ordered.offset(wanted).first()
+        opened = _open(ordered.limit(wanted), dumps.read_dump(spark, source, stop_at=next_file))
+        if next_file is None or opened.accepted_count() >= row_cap:
+            return opened
+        wanted *= 8
+
+
+def open_dumps(spark: SparkSession, source: str, row_cap: int | None = None, strict: bool = False) -> OpenedDumps:
+    """Read the dumps at `source`, or enough of them for `row_cap` records, and validate their headers.
+
+    With `strict`, a rejected dump is an error.
+    """
+    files = dumps.list_dump_files(spark, source)
+    opened = _open_leading(spark, source, files, row_cap) if row_cap else _open(files, dumps.read_dump(spark, source))
     problems = [
         f"{dump.dump_file} lacks the columns {dump.missing_columns}" if dump.missing_columns else f"{dump.dump_file} is empty"
         for dump in opened.rejected().orderBy("dump_file").take(_REJECTIONS_LOGGED)
@@ -84,7 +110,7 @@ def project_dumps(
     _check_row_cap(row_cap)
     versions = Versions(Folder(spark, target))
     if force or versions.latest() is None:
-        _write_projection(open_dumps(spark, source, strict), versions, row_cap)
+        _write_projection(open_dumps(spark, source, row_cap, strict), versions, row_cap)
     return read_projected_csv(spark, versions.latest().path)
 
 
@@ -131,7 +157,7 @@ def refresh_warehouse(
     lands_csv = force or warehouse.landed_csv.latest() is None
     lands_source = warehouse.mode == "full" and (lands_csv or warehouse.landed_dumps.latest() is None)
     if lands_csv or lands_source:
-        opened = open_dumps(warehouse.spark, source, strict)
+        opened = open_dumps(warehouse.spark, source, None if lands_source else row_cap, strict)
         landings = [partial(_write_projection, opened, warehouse.landed_csv, row_cap)] if lands_csv else []
         landings += [partial(_land_source, warehouse, opened)] if lands_source else []
         run_together(warehouse.spark, landings)

@@ -1,8 +1,8 @@
-"""Raw text to typed staging rows. This is one projection: it never shuffles and no value fails it."""
+"""Raw text to typed staging rows. Typing needs no shuffle, and no value fails it."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import cache
 
 from pyspark.sql import Column, DataFrame
@@ -18,7 +18,10 @@ from larder.functions.text import (
 )
 from larder.functions.timestamps import day_bucket, month_bucket, normalize_timestamp
 from larder.operators.filters import drop_incomplete
-from larder.schemas import NUMERIC_COLUMNS, STAGING_COLUMNS
+from larder.schemas import NUMERIC_COLUMNS, PLAUSIBLE_RANGES, STAGING_COLUMNS
+from larder.sources.tables import StoredTable
+
+Step = Callable[[DataFrame], DataFrame]
 
 MANDATORY_COLUMNS = ("product_code", "product_name")
 
@@ -40,24 +43,34 @@ def label_rules() -> dict[str, Column]:
 
 
 @cache
-def _typing_rules() -> dict[str, Column]:
-    numbers = {name: safe_number(name, kind) for name, kind in NUMERIC_COLUMNS.items()}
-    return label_rules() | numbers | {"last_modified_ts": normalize_timestamp("last_modified_datetime")}
-
+def _typing_steps() -> tuple[dict[str, Column], ...]:
+    """The rules for the columns that decide a record's fate, for its day and month, and for all others."""
+    rules = label_rules() | {name: safe_number(name, kind) for name, kind in NUMERIC_COLUMNS.items()}
+    deciding = {name: rules.pop(name) for name in (*MANDATORY_COLUMNS, *PLAUSIBLE_RANGES)}
+    time = "last_modified_ts"
+    deciding[time] = normalize_timestamp("last_modified_datetime")
+    return deciding, {"last_modified_date": day_bucket(time), "last_modified_month": month_bucket(time)}, rules
 
-@cache
-def _bucket_rules() -> dict[str, Column]:
-    return {"last_modified_date": day_bucket("last_modified_ts"), "last_modified_month": month_bucket("last_modified_ts")}
 
+def type_records(raw: DataFrame, keep: Sequence[str] = (), midway: Step = lambda rows: rows) -> DataFrame:
+    """Every raw record under the staging columns, followed by the other columns named in `keep`.
 
-def type_records(raw: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
-    """Every raw record under the staging columns, followed by the other columns named in `keep`."""
-    return raw.withColumns(_typing_rules()).withColumns(_bucket_rules()).selectExpr(*STAGING_COLUMNS, *keep)
+    `midway` may pick or shuffle rows as soon as code, name, time and range-checked values are
+    typed. The rest of a row that it drops is never parsed. A shuffle there also halves the
+    generated code, which in one piece is too long for the JVM to compile.
+    """
+    deciding, buckets, others = _typing_steps()
+    return midway(raw.withColumns(deciding).withColumns(buckets)).withColumns(others).selectExpr(*STAGING_COLUMNS, *keep)
 
 
-def products_stg(raw: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+def products_stg(raw: DataFrame, keep: Sequence[str] = (), midway: Step = lambda rows: rows) -> DataFrame:
     """The typed records that have a code and a name. Repeats and older versions all stay."""
-    return drop_incomplete(type_records(raw, keep), MANDATORY_COLUMNS)
+    return type_records(raw, keep, lambda rows: midway(drop_incomplete(rows, MANDATORY_COLUMNS)))
+
+
+def store_staging(table: StoredTable, raw: DataFrame) -> None:
+    """Replace the staging table with the staging rows of `raw`."""
+    table.replace(products_stg(raw, midway=table.spec.cluster), is_clustered=True)
 
 
 def stage_delivery(updates: DataFrame, keep: Sequence[str] = ()) -> DataFrame:

@@ -11,7 +11,7 @@ from larder.runtime import scratch_folder
 from larder.sources.folders import Folder, Versions
 from larder.sources.inputs import INPUT_SCHEMAS
 from larder.sources.raw_csv import register_raw_table, with_source_path, write_projected_csv
-from larder.sources.tables import StoredTable, TableSpec, sql_text
+from larder.sources.tables import StoredTable, TableSpec, forget_table, sql_text
 
 MODES = ("sample", "full")
 LAYERS = ("raw", "stg", "marts")
@@ -88,7 +88,7 @@ class Warehouse:
         """Point the raw table at this mode's files. Its earlier files stay where they are."""
         self.create_layers("raw")
         if self.raw_parquet:
-            self.spark.sql(f"DROP TABLE IF EXISTS {self.raw_table}")
+            forget_table(self.spark, self.raw_table)
             self.spark.sql(
                 f"CREATE TABLE {self.raw_table} ({INPUT_SCHEMAS['raw_products']}) "
                 f"USING parquet LOCATION {sql_text(self.raw_parquet)}"
@@ -102,7 +102,7 @@ class Warehouse:
         """This mode's raw rows: the raw table's 36 columns with `source_path` and `record_id`."""
         self.register_raw()
         scan = self.spark.table(self.raw_table)
-        return scan if self.raw_parquet else with_source_path(scan)
+        return scan if self.raw_parquet else with_source_path(scan, self.landed_csv.latest().path)
 
 
 def scratch_warehouse(spark: SparkSession, mode: str = "full", raw_parquet: str | None = None) -> Warehouse:

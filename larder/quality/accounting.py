@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from larder.operators.filters import all_present, within_ranges
 from larder.operators.joins import hot_key_test, salt
-from larder.plans.core import PLAUSIBLE_RANGES, VERSION_ORDER, latest_versions
+from larder.plans.core import VERSION_ORDER, latest_versions
 from larder.plans.staging import MANDATORY_COLUMNS, products_stg, type_records
-from larder.schemas import RAW_COLUMNS
+from larder.schemas import PLAUSIBLE_RANGES, RAW_COLUMNS
 from larder.sources.tables import TableSpec
 
 QUARANTINE = TableSpec(

@@ -11,9 +11,9 @@ from pyspark.sql import functions as F
 from larder.functions.text import is_blank
 from larder.operators.filters import within_ranges
 from larder.plans.catalog import FACT, MART_TABLES, STAGING
-from larder.plans.core import PLAUSIBLE_RANGES
 from larder.plans.warehouse import Warehouse
 from larder.runtime import materialize, stack
+from larder.schemas import PLAUSIBLE_RANGES
 
 PRODUCT_RULES = ("mandatory_keys", "one_row_per_code", "latest_version", "plausible_values")
 

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from larder.plans import core, marts
 from larder.plans.access import query_tables
 from larder.plans.catalog import DIM_NUTRISCORE, FACT
-from larder.plans.queries import current_rows, staged_rows
+from larder.plans.queries import current_rows, fact_rows
 from larder.plans.warehouse import scratch_warehouse
 from larder.reports import business
 
@@ -120,7 +120,7 @@ def adhoc_sql_month_range(
     spark: SparkSession, folder: str, first_month: date = date(2025, 1, 1), last_month: date = date(2025, 12, 1)
 ) -> DataFrame:
     """Grades per month, asked in SQL of the stored fact. Only the months in range are scanned."""
-    warehouse, staged = scratch_warehouse(spark), staged_rows(spark, folder)
+    warehouse = scratch_warehouse(spark)
     warehouse[DIM_NUTRISCORE].replace(core.dim_nutriscore(spark))
-    warehouse[FACT].replace(core.fact_products_current(staged, core.dim_main_category(staged)))
+    warehouse[FACT].replace(fact_rows(spark, folder))
     return query_tables(warehouse, GRADES_PER_MONTH, {"first_month": first_month, "last_month": last_month})

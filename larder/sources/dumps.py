@@ -12,10 +12,9 @@ import re
 from collections.abc import Iterable, Iterator, Mapping
 from itertools import groupby, islice
 from operator import itemgetter
-from urllib.parse import urlsplit
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from larder.operators.joins import lookup_join
@@ -58,38 +57,35 @@ def _lines_to_records(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBa
         yield pa.record_batch(list(zip(*chunk)), names=["dump_file", "record_no", "record_bytes"])
 
 
-def _dump_name(file_uri: Column, source: Folder) -> Column:
-    """What a file's dump is called: the source of a volume, or else the file's path below `source`."""
-    depth = urlsplit(source.qualified().path).path.count("/")
-    below_source = F.regexp_replace(file_uri, rf"\A[^/]*(?://[^/]*)?/(?:[^/]*/){{0,{depth}}}", "")
-    name = F.url_decode(F.replace(below_source, F.lit("+"), F.lit("%2B")))
-    return F.coalesce(source_of(file_uri), name).alias("dump_file")
-
-
 def _scan_lines(spark: SparkSession, path: str) -> DataFrame:
     if not Folder(spark, path).exists():
         raise FileNotFoundError(f"No dump at {path}")
     return spark.read.text(path, lineSep="\n", recursiveFileLookup=True, pathGlobFilter="*.gz")
 
 
-def list_dumps(spark: SparkSession, path: str) -> DataFrame:
-    """The `dump_file` of every dump at `path`, including those without a single line."""
-    paths = pa.array(_scan_lines(spark, path).inputFiles(), pa.string())
-    if not paths:
+def _place(spark: SparkSession, path: str, file_uri: Column) -> tuple[Column, Column]:
+    return source_of(file_uri, Folder(spark, path)).alias("dump_file"), first_position_of(file_uri).alias("first_no")
+
+
+def list_dump_files(spark: SparkSession, path: str) -> DataFrame:
+    """Every gzip file at `path`, even an empty one, as its `dump_file` and the `first_no` of its records."""
+    uris = _scan_lines(spark, path).inputFiles()
+    if not uris:
         raise FileNotFoundError(f"No .gz file at {path}")
-    files = spark.createDataFrame(pa.table({"uri": paths}))
-    return files.select(_dump_name(F.col("uri"), Folder(spark, path))).distinct()
-
-
-def read_dump(spark: SparkSession, path: str) -> DataFrame:
-    """The records of a gzip dump, or of all dumps below a folder. `record_no` rises within a dump."""
-    line, file_path = F.col("value"), F.col("_metadata.file_path")
-    lines = _scan_lines(spark, path).select(
-        _dump_name(file_path, Folder(spark, path)),
-        first_position_of(file_path).alias("first_no"),
-        line.cast("binary").alias("line"),
-        (line.contains('"') & ~line.rlike(rf"\A{_WHOLE_RECORD}\z")).alias("ends_in_quotes"),
-    )
+    return spark.createDataFrame(pa.table({"uri": uris})).select(*_place(spark, path, F.col("uri")))
+
+
+def read_dump(spark: SparkSession, path: str, stop_at: Row | None = None) -> DataFrame:
+    """The records of a gzip dump, or of all dumps below a folder. `record_no` rises within a dump.
+
+    Given a row of `list_dump_files` as `stop_at`, only the files that sort before that one are opened.
+    """
+    scan, line = _scan_lines(spark, path), F.col("value")
+    dump_file, first_no = _place(spark, path, F.col("_metadata.file_path"))
+    if stop_at:
+        scan = scan.where((dump_file < stop_at.dump_file) | (dump_file == stop_at.dump_file) & (first_no < stop_at.first_no))
+    ends_in_quotes = line.contains('"') & ~line.rlike(rf"\A{_WHOLE_RECORD}\z")
+    lines = scan.select(dump_file, first_no, line.cast("binary"), ends_in_quotes.alias("ends_in_quotes"))
     return lines.mapInArrow(_lines_to_records, INPUT_SCHEMAS["dump_records"])
 
 

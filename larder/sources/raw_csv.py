@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from larder.operators.filters import require_columns
 from larder.operators.ranking import position_in_task
 from larder.schemas import LINEAGE_COLUMNS, RAW_COLUMNS, ddl
-from larder.sources.tables import sql_text
+from larder.sources.folders import Folder
+from larder.sources.tables import forget_table, sql_text
 from larder.sources.volumes import first_position_of, source_of, volume_writer
 
 _SCHEMA = ddl(dict.fromkeys(RAW_COLUMNS, "string"))
@@ -36,15 +37,15 @@ def write_projected_csv(raw: DataFrame, folder: str) -> None:
     volume_writer(rows, "source_path", "record_id").options(**_DIALECT, emptyValue="").csv(folder)
 
 
-def with_source_path(scan: DataFrame) -> DataFrame:
-    """Complete a scan of raw CSV files: '' for missing values, and each row's source and order.
+def with_source_path(scan: DataFrame, folder: str) -> DataFrame:
+    """Complete a scan of the CSV files in `folder`: '' for missing values, and each row's source and order.
 
     A file that wasn't written by `write_projected_csv` is its own source. `record_id` rises with
     the position within a source, because a file with quoted line feeds is never split.
     """
     file_path = F.col("_metadata.file_path")
     lineage = {
-        "source_path": F.coalesce(source_of(file_path), file_path),
+        "source_path": source_of(file_path, Folder(scan.sparkSession, folder)),
         "record_id": first_position_of(file_path) + position_in_task(),
     }
     return scan.withColumns(lineage).fillna("")
@@ -52,11 +53,11 @@ def with_source_path(scan: DataFrame) -> DataFrame:
 
 def read_projected_csv(spark: SparkSession, folder: str) -> DataFrame:
     """The raw rows of all CSV files below `folder`."""
-    return with_source_path(spark.read.schema(_SCHEMA).options(**_READ_OPTIONS).csv(folder))
+    return with_source_path(spark.read.schema(_SCHEMA).options(**_READ_OPTIONS).csv(folder), folder)
 
 
 def register_raw_table(spark: SparkSession, name: str, location: str) -> None:
     """Declare, or declare anew, an external table over raw CSV files. Columns bind by position."""
     options = ", ".join(f"{option} {sql_text(value)}" for option, value in _READ_OPTIONS.items())
-    spark.sql(f"DROP TABLE IF EXISTS {name}")
+    forget_table(spark, name)
     spark.sql(f"CREATE TABLE {name} ({_SCHEMA}) USING csv OPTIONS ({options}) LOCATION {sql_text(location)}")

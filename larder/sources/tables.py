@@ -6,7 +6,7 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from larder.functions.timestamps import is_one_of_dates
 from larder.operators.joins import broadcast_if_small
@@ -19,6 +19,14 @@ def sql_text(text: str) -> str:
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
+def forget_table(spark: SparkSession, name: str) -> None:
+    """Take an external table out of the catalog. A managed one is refused, since its files would go with it."""
+    if spark.catalog.tableExists(name):
+        if spark.catalog.getTable(name).tableType != "EXTERNAL":
+            raise ValueError(f"{name} exists and isn't an external table.")
+        spark.sql(f"DROP TABLE {name}")
+
+
 @dataclass(frozen=True)
 class TableSpec:
     """A table's declaration. `partition_by` names a date column that is never null."""
@@ -42,6 +50,10 @@ class TableSpec:
             raise ValueError(f"Rows don't fit {self.name}: {'; '.join(misfits)}")
         return rows.selectExpr(*self.columns)
 
+    def cluster(self, rows: DataFrame) -> DataFrame:
+        """The rows arranged for writing: small partitions share a task, and large ones are split."""
+        return rows.hint("rebalance", self.partition_by) if self.partition_by else rows
+
     def create_statement(self, qualified_name: str, location: str) -> str:
         """The statement that declares this table, with its comments, over existing files."""
         comments = {name: f" COMMENT {sql_text(text)}" for name, text in self.column_comments.items()}
@@ -86,9 +98,9 @@ class StoredTable:
         """The stored rows, or none if the table hasn't been written yet."""
         return self.read() if self.exists() else self.spark.createDataFrame([], ddl(self.spec.columns)).limit(0)
 
-    def replace(self, rows: DataFrame, label: str = "full") -> None:
+    def replace(self, rows: DataFrame, label: str = "full", is_clustered: bool = False) -> None:
         """Make `rows` the whole content of the table."""
-        rows = self._clustered(rows)
+        rows = self.spec.conform(rows if is_clustered else self.spec.cluster(rows))
         with self._versions.writing(label) as version:
             rows.write.parquet(version.path, partitionBy=self.spec.partition_by)
         self._point_at(version)
@@ -97,7 +109,7 @@ class StoredTable:
         """Make the given partitions hold their part of `rows`. The others' files aren't touched."""
         self.publish()
         key = self.spec.partition_by
-        rows = self._clustered(rows.where(is_one_of_dates(key, partitions)))
+        rows = self.spec.cluster(self.spec.conform(rows).where(is_one_of_dates(key, partitions)))
         with self._versions.writing(PATCH) as version:
             rows.write.parquet(version.path, partitionBy=key)
             written = {child.name for child in version.children()}
@@ -108,7 +120,8 @@ class StoredTable:
     def append(self, rows: DataFrame) -> None:
         """Add `rows` as new files, and new partitions where needed, beside what the table holds."""
         self.publish()
-        self._clustered(rows).selectExpr(*self.spark.table(self.name).columns).write.insertInto(self.name)
+        rows = self.spec.cluster(self.spec.conform(rows))
+        rows.selectExpr(*self.spark.table(self.name).columns).write.insertInto(self.name)
         self.spark.catalog.refreshTable(self.name)
 
     def append_unseen(self, rows: DataFrame, keys: Sequence[str]) -> None:
@@ -117,11 +130,6 @@ class StoredTable:
         seen = self.read().join(broadcast_if_small(rows.select(keys)), keys, "semi")
         self.append(rows.join(seen, keys, "anti"))
 
-    def _clustered(self, rows: DataFrame) -> DataFrame:
-        """The rows arranged for writing: small partitions share a task, and large ones are split."""
-        rows = self.spec.conform(rows)
-        return rows.hint("rebalance", self.spec.partition_by) if self.spec.partition_by else rows
-
     def publish(self) -> None:
         """Bring the catalog entry up to date with the last finished write."""
         latest = self._versions.latest()
@@ -139,7 +147,7 @@ class StoredTable:
     def _point_at(self, version: Folder) -> None:
         # The entry is completed under another name, so that nobody sees it without its partitions.
         draft, chain = f"{self.name}_draft", self._versions.chain()
-        self.spark.sql(f"DROP TABLE IF EXISTS {draft}")
+        forget_table(self.spark, draft)
         declaration = self.spec.create_statement(draft, chain[0].path)
         self.spark.sql(f"{declaration} TBLPROPERTIES ('larder.version' = {sql_text(version.path)})")
         partitions = " ".join(
@@ -149,6 +157,6 @@ class StoredTable:
         )
         if partitions:
             self.spark.sql(f"ALTER TABLE {draft} ADD {partitions}")
-        self.spark.sql(f"DROP TABLE IF EXISTS {self.name}")
+        forget_table(self.spark, self.name)
         self.spark.sql(f"ALTER TABLE {draft} RENAME TO {self.name}")
         self._published = version

@@ -7,17 +7,25 @@ name runs on in `source1=`, `source2=` and so on.
 
 from __future__ import annotations
 
+from urllib.parse import urlsplit
+
 from pyspark.sql import Column, DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
 
+from larder.sources.folders import Folder
+
 _NAME_CHARS_PER_FOLDER = 200
-_SOURCE_AND_VOLUME = r"((?:/source\d+=[^/]*)+)/volume=(\d+)/[^/]*\z"
+_BEFORE_NAME, _AFTER_NAME = "/source0=", "@/volume="
 _POSITION_BITS = 36
 
 
+def _swap(text: Column, old: str, new: str) -> Column:
+    return F.replace(text, F.lit(old), F.lit(new))
+
+
 def volume_writer(rows: DataFrame, source: str, position: str) -> DataFrameWriter:
     """A writer of all columns but `source` and `position`, which the layout holds instead."""
-    escaped = F.translate(F.replace(F.url_encode(source), F.lit("*"), F.lit("%2A")), "%", "~")
+    escaped = _swap(_swap(F.url_encode(source), "*", "%2A"), "%", "~")
     longest = rows.select(source).distinct().agg(F.max(F.length(escaped))).first()[0] or 1
     # Each piece ends in '@', because Spark can't tell an empty partition value from a null one.
     folders = {
@@ -29,13 +37,19 @@ def volume_writer(rows: DataFrame, source: str, position: str) -> DataFrameWrite
     return ordered.drop(source, position).write.option("maxRecordsPerFile", 0).partitionBy(*folders)
 
 
-def source_of(file_path: Column) -> Column:
-    """The source that a volume belongs to; null for a file that isn't laid out in volumes."""
-    folders = F.nullif(F.regexp_extract(file_path, _SOURCE_AND_VOLUME, 1), F.lit(""))
-    return F.url_decode(F.translate(F.regexp_replace(folders, r"/source\d+=|@", ""), "~", "%"))
+def source_of(file_uri: Column, folder: Folder) -> Column:
+    """The source that a file below `folder` belongs to. One that is no volume goes by its relative path.
+
+    This runs for every row, so it searches for plain text: a pattern here costs more than parsing the row.
+    """
+    name = F.substring_index(F.substring_index(file_uri, _BEFORE_NAME, -1), _AFTER_NAME, 1)
+    joined = F.when(file_uri.contains("@/source1="), F.regexp_replace(name, r"@/source\d+=", "")).otherwise(name)
+    depth = urlsplit(folder.qualified().path).path.count("/")
+    relative = F.regexp_replace(file_uri, rf"\A[^/]*(?://[^/]*)?/(?:[^/]*/){{0,{depth}}}", "")
+    return F.url_decode(F.when(file_uri.contains(_AFTER_NAME), _swap(joined, "~", "%")).otherwise(_swap(relative, "+", "%2B")))
 
 
-def first_position_of(file_path: Column) -> Column:
+def first_position_of(file_uri: Column) -> Column:
     """A number to add to positions within a file, so that they rise through the volumes of a source."""
-    volume = F.concat(F.lit("0"), F.regexp_extract(file_path, _SOURCE_AND_VOLUME, 2))
-    return F.shiftleft(volume.cast("bigint"), _POSITION_BITS)
+    volume = F.substring_index(F.substring_index(file_uri, _AFTER_NAME, -1), "/", 1).cast("bigint")
+    return F.when(file_uri.contains(_AFTER_NAME), F.shiftleft(volume, _POSITION_BITS)).otherwise(0)

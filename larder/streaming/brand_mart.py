@@ -17,11 +17,11 @@ from larder.functions.measures import is_well_graded
 from larder.operators.filters import filter_plausible
 from larder.operators.joins import broadcast_if_small
 from larder.plans.catalog import BRAND_MART
-from larder.plans.core import PLAUSIBLE_RANGES, VERSION_ORDER, latest_versions
+from larder.plans.core import VERSION_ORDER, latest_versions
 from larder.plans.staging import products_stg
 from larder.plans.warehouse import Warehouse
 from larder.runtime import materialize
-from larder.schemas import STAGING_COLUMNS
+from larder.schemas import PLAUSIBLE_RANGES, STAGING_COLUMNS
 from larder.sources.tables import TableSpec
 from larder.streaming.sinks import each_batch
 

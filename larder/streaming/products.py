@@ -8,11 +8,10 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from larder.operators.filters import all_present, within_ranges
 from larder.plans.catalog import FACT, STAGING
-from larder.plans.core import PLAUSIBLE_RANGES
 from larder.plans.deliveries import merge_delivery
 from larder.plans.staging import MANDATORY_COLUMNS, products_stg, type_records
 from larder.plans.warehouse import Warehouse
-from larder.schemas import LINEAGE_COLUMNS
+from larder.schemas import LINEAGE_COLUMNS, PLAUSIBLE_RANGES
 from larder.sources.tables import TableSpec
 from larder.streaming.sinks import append_once, each_batch, first_arrivals, upsert
 

@@ -128,7 +128,7 @@ def audit_manifests(manifests: DataFrame, inventory: DataFrame) -> DataFrame:
         .when(F.lower("sha256") != F.col("actual_sha256"), "checksum_differs")
         .otherwise("ok")
     )
-    return noted.join(actual, "local_path", "left").select(
+    return lookup_join(noted, materialize(actual), ["local_path"], "left", spread_by="manifest_path").select(
         "manifest_path",
         "local_path",
         status.alias("status"),

@@ -67,6 +67,21 @@ def test_a_projection_is_reused_only_if_finished_and_not_forced(spark, source, t
     assert refresh.project_dumps(spark, source, str(target), force=True).count() == 5
 
 
+def test_a_sample_opens_only_the_files_that_it_needs(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(refresh, "FILES_OPENED_FIRST", 1)
+    for number in range(8):
+        write_gzip_dump(tmp_path / f"a+b c/{number}.csv.gz", product_line(f"{number}a"), product_line(f"{number}b"))
+    # A made-up file that would fail the job if it were opened.
+    (tmp_path / "a+b c/9.csv.gz").write_bytes(b"not gzip")
+
+    def sample(source: str, n: int) -> list[tuple]:
+        rows = refresh.build_sample(spark, str(tmp_path / source), str(tmp_path / "sample"), n, overwrite=True)
+        return tuples(rows.select("sample_no", "product_code", "source_path"))
+
+    assert sample("a+b c", 3) == [(1, "0a", "0.csv.gz"), (2, "0b", "0.csv.gz"), (3, "1a", "1.csv.gz")]
+    assert sample("a+b c/5.csv.gz", 1) == [(1, "5a", "5.csv.gz")]
+
+
 def test_bad_arguments_are_refused(spark, warehouse, source, tmp_path):
     with pytest.raises(ValueError, match="mode"):
         Warehouse(spark, str(tmp_path), "catalog", "partial")

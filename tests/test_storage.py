@@ -67,6 +67,14 @@ def test_rows_that_do_not_fit_are_refused(spark, warehouse):
     assert tuples(table.read()) == [(JAN, "any order")]
 
 
+def test_a_managed_table_of_the_same_name_is_left_alone(spark, warehouse):
+    table = warehouse[NOTES]
+    notes(spark, (JAN, "someone else's")).write.saveAsTable(table.name)
+    with pytest.raises(ValueError, match="isn't an external table"):
+        table.replace(notes(spark))
+    assert tuples(spark.table(table.name)) == [(JAN, "someone else's")]
+
+
 def test_any_text_survives_landing(spark, warehouse):
     # Made-up values, put together from the characters that CSV readers tend to trip over.
     pieces = [",", '"', '""', "\\", "\n", "\r", "\r\n", " ", "\t", "#", "NULL", "null", "é", "😀", "﻿", "\x00", "a"]
