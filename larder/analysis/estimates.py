@@ -98,7 +98,8 @@ def approx_frequent_values(staging: DataFrame, columns: Sequence[str] = KEY_COLU
         F.count("*").alias("rows"),
         *(F.expr(f"approx_top_k_accumulate({name}, {tracked})").alias(name) for name in columns),
     )
-    merged = partial.agg(
+    # Grouping by a constant gives no row for no input, where merging zero sketches would be an error.
+    merged = partial.groupBy(F.lit("all")).agg(
         F.sum("rows").alias("rows"),
         *(F.expr(f"approx_top_k_estimate(approx_top_k_combine({name}, {tracked}), {most})").alias(name) for name in columns),
     )

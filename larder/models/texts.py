@@ -15,6 +15,8 @@ from larder.schemas import UNKNOWN_LABEL
 
 _HASHED_WORDS = 1 << 14
 _LONGEST_PHRASE = 6
+# Every product has this clue, so one without any other known clue gets the commonest category.
+_SHARED_CLUE = 0
 _PROFILE_NUTRIENTS = ("fat_100g", "carbohydrates_100g", "sugars_100g", "proteins_100g")
 
 
@@ -46,7 +48,7 @@ def _category_clues(products: DataFrame) -> DataFrame:
     """Each product's hashed `clues`: name phrases, ingredient words, brand, a coarse nutrient profile, and one all share."""
     ingredients = F.transform(words("ingredients_text"), lambda word: F.xxhash64(F.lit("ingredient"), word))
     profile = (F.coalesce(F.rint(F.sqrt(name)), F.lit(-1.0)) for name in _PROFILE_NUTRIENTS)
-    single = F.array(F.xxhash64(F.lit("brand"), F.lower("brand_name")), F.xxhash64(*profile), F.lit(0))
+    single = F.array(F.xxhash64(F.lit("brand"), F.lower("brand_name")), F.xxhash64(*profile), F.lit(_SHARED_CLUE))
     clues = F.array_distinct(F.concat(_phrases(F.col("name")), ingredients, single))
     named = products.withColumn("name", words("product_name"))
     return named.select("product_code", "split", "main_category_en", clues.alias("clues"))
@@ -62,15 +64,18 @@ def predict_main_category(products: DataFrame) -> DataFrame:
     shown = ["product_code", "split", "main_category_en"]
     rows = materialize(_category_clues(split_products(products, F.col("main_category_en") != UNKNOWN_LABEL)))
     clues = rows.select(*shown, F.explode("clues").alias("clue"))
-    # The one added sighting keeps a clue that was seen just once from looking certain.
-    reliability = F.max("count") / (F.sum("count") + 1)
+    sightings = F.sum("count")
+    # The one added sighting keeps a rare clue from looking certain.
+    reliability = F.max("count") / (sightings + 1)
     category = F.max(F.struct("count", "main_category_en"))["main_category_en"]
     rules = (
         clues.where(IS_TRAIN)
         .groupBy("clue", "main_category_en")
         .count()
         .groupBy("clue")
-        .agg(F.struct(reliability.alias("reliability"), category.alias("category")).alias("rule"))
+        .agg(F.struct(reliability.alias("reliability"), category.alias("category")).alias("rule"), sightings.alias("seen"))
+        .where((F.col("seen") > 1) | (F.col("clue") == _SHARED_CLUE))
+        .drop("seen")
     )
     return (
         lookup_join(clues, materialize(rules), ["clue"], "left", spread_by="product_code")

@@ -86,6 +86,8 @@ def open_dumps(spark: SparkSession, source: str, row_cap: int | None = None, str
         f"{dump.dump_file} lacks the columns {dump.missing_columns}" if dump.missing_columns else f"{dump.dump_file} is empty"
         for dump in opened.rejected().orderBy("dump_file").take(_REJECTIONS_LOGGED)
     ]
+    if not problems and files.isEmpty():
+        problems.append(f"{source} holds no .gz file")
     if problems and strict:
         raise ValueError(f"Rejected dumps: {'; '.join(problems)}")
     for problem in problems:

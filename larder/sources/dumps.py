@@ -69,9 +69,7 @@ def _place(spark: SparkSession, path: str, file_uri: Column) -> tuple[Column, Co
 
 def list_dump_files(spark: SparkSession, path: str) -> DataFrame:
     """Every gzip file at `path`, even an empty one, as its `dump_file` and the `first_no` of its records."""
-    uris = _scan_lines(spark, path).inputFiles()
-    if not uris:
-        raise FileNotFoundError(f"No .gz file at {path}")
+    uris = pa.array(_scan_lines(spark, path).inputFiles(), pa.string())
     return spark.createDataFrame(pa.table({"uri": uris})).select(*_place(spark, path, F.col("uri")))
 
 
