@@ -57,6 +57,14 @@ def quality_cube(products: DataFrame) -> DataFrame:
     return cube.select("rollup_level", *cube.columns[:-1])
 
 
+def category_rollup_quality(products: DataFrame, ancestors: DataFrame) -> DataFrame:
+    """The mart measures of each category together with all categories below it in `ancestors`."""
+    own = materialize(subtotals(products, "main_category_en").withColumnRenamed("main_category_en", "category"))
+    inherited = own.join(ancestors, "category").select(F.col("ancestor").alias("category"), *own.columns[1:])
+    count, share, sugar = rolled_up()
+    return own.union(inherited).groupBy("category").agg(count, F.count("*").alias("categories_cnt"), share, sugar)
+
+
 def country_availability(products: DataFrame) -> DataFrame:
     """Each country by all products that list it. `products` must have kept the raw `countries_en`."""
     listed = products.withColumn("countries", F.array_distinct(list_items("countries_en")))

@@ -44,7 +44,8 @@ SELECT a.nutriscore_grade AS from_grade, b.nutriscore_grade AS to_grade,
     CASE WHEN NOT regexp_full_match(from_grade || to_grade, '[A-E][A-E]') THEN 'unrated'
         WHEN to_grade < from_grade THEN 'better' ELSE 'worse' END AS direction,
     count(*) AS transitions_cnt, count(DISTINCT a.product_code) AS products_cnt,
-    count(*) FILTER (isfinite(a.sugars_100g) AND isfinite(b.sugars_100g) AND b.sugars_100g < a.sugars_100g) AS less_sugar_cnt
+    count(*) FILTER (isfinite(a.sugars_100g) AND isfinite(b.sugars_100g) AND b.sugars_100g < a.sugars_100g)
+        AS less_sugar_cnt
 FROM versions a JOIN versions b ON a.product_code = b.product_code AND b.version_no = a.version_no + 1
 WHERE from_grade <> to_grade GROUP BY 1, 2"""
 
@@ -105,6 +106,15 @@ reached(category, ancestor, hops) USING KEY (category, ancestor) AS (
 )
 FROM reached WHERE category <> ancestor"""
 
+CATEGORY_ROLLUP_QUALITY = f"""
+WITH above AS (SELECT category AS main_category_en, list(ancestor) AS ancestors FROM ({CATEGORY_ANCESTORS}) GROUP BY 1)
+SELECT category, count(*) AS products_cnt, count(DISTINCT main_category_en) AS categories_cnt, {SHARE_AB},
+    avg(sugars_100g) AS avg_sugars_100g
+FROM (
+    SELECT *, unnest(list_append(ancestors, main_category_en)) AS category
+    FROM ({CURRENT_PRODUCTS}) LEFT JOIN above USING (main_category_en)
+) GROUP BY 1"""
+
 
 def _smallest_reachable(nodes: str, links: str) -> str:
     return f"""
@@ -118,7 +128,8 @@ def _smallest_reachable(nodes: str, links: str) -> str:
 BRAND_FAMILIES = f"""
 WITH RECURSIVE mentions AS (
     SELECT DISTINCT product_code, {_lower("piece")} AS node
-    FROM (SELECT product_code, unnest({_items("brand_name")}) AS piece FROM ({CURRENT_PRODUCTS}) WHERE brand_name <> 'Unknown')
+    FROM (SELECT product_code, unnest({_items("brand_name")}) AS piece FROM ({CURRENT_PRODUCTS})
+    WHERE brand_name <> 'Unknown')
 ), links AS (SELECT DISTINCT x.node AS a, y.node AS b FROM mentions x JOIN mentions y USING (product_code)),
 {_smallest_reachable("mentions", "links")},
 families AS (

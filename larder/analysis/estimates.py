@@ -31,7 +31,11 @@ def _distinct_over(sketches: str) -> Column:
 
 def approx_mart_distincts(staging: DataFrame) -> DataFrame:
     """Estimated distinct products, brands and categories per country, and over all countries."""
-    counted = {"approx_products": "product_code", "approx_brands": "brand_name", "approx_categories": "main_category_en"}
+    counted = {
+        "approx_products": "product_code",
+        "approx_brands": "brand_name",
+        "approx_categories": "main_category_en",
+    }
     sketches = staging.groupBy("primary_country_en").agg(
         F.count("*").alias("rows_cnt"),
         *(F.hll_sketch_agg(column, _HLL_BITS).alias(name) for name, column in counted.items()),
@@ -101,7 +105,10 @@ def approx_frequent_values(staging: DataFrame, columns: Sequence[str] = KEY_COLU
     # Grouping by a constant gives no row for no input, where merging zero sketches would be an error.
     merged = partial.groupBy(F.lit("all")).agg(
         F.sum("rows").alias("rows"),
-        *(F.expr(f"approx_top_k_estimate(approx_top_k_combine({name}, {tracked}), {most})").alias(name) for name in columns),
+        *(
+            F.expr(f"approx_top_k_estimate(approx_top_k_combine({name}, {tracked}), {most})").alias(name)
+            for name in columns
+        ),
     )
     return (
         merged.unpivot("rows", list(columns), "column_name", "leaders")

@@ -54,7 +54,9 @@ def brand_families(products: DataFrame) -> DataFrame:
     )
     members = materialize(_with_component(brands, "brand", _neighbour_edges(lists, "brands"), "brand"))
     families = members.groupBy("component").agg(
-        F.min("brand").alias("family"), F.count("*").alias("family_brands_cnt"), F.sum("led").alias("family_products_cnt")
+        F.min("brand").alias("family"),
+        F.count("*").alias("family_brands_cnt"),
+        F.sum("led").alias("family_products_cnt"),
     )
     return lookup_join(members, materialize(families), ["component"], "inner", spread_by="brand").select(
         "brand", "family", "family_brands_cnt", "products_cnt", "family_products_cnt"
@@ -80,7 +82,8 @@ def duplicate_product_groups(products: DataFrame) -> DataFrame:
     )
     described = items.dropna(subset=look)
     hubs = described.groupBy(*look).agg(F.min("bare_code").alias("dst"), F.count("*").alias("alike"))
-    spokes = lookup_join(described, materialize(hubs.where(F.col("alike") > 1)), look, "inner", spread_by="product_code")
+    shared_looks = materialize(hubs.where(F.col("alike") > 1))
+    spokes = lookup_join(described, shared_looks, look, "inner", spread_by="product_code")
     edges = spokes.select(F.col("bare_code").alias("src"), "dst")
     members = materialize(_with_component(items.drop(*look), "bare_code", edges, "product_code"))
 

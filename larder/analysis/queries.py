@@ -86,6 +86,11 @@ def category_ancestors(spark: SparkSession, folder: str) -> DataFrame:
     return links.category_ancestors(read_input(spark, folder, "raw_products"))
 
 
+def category_rollup_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Size and quality at every level of the category hierarchy."""
+    return drilldowns.category_rollup_quality(current_rows(spark, folder), category_ancestors(spark, folder))
+
+
 def brand_families(spark: SparkSession, folder: str) -> DataFrame:
     """The brands that products list together, grouped into families."""
     return links.brand_families(current_rows(spark, folder))

@@ -22,11 +22,13 @@ from larder.operators.joins import lookup_join
 from larder.operators.ranking import top_k_per_key
 from larder.plans.access import query_tables
 from larder.plans.warehouse import Warehouse
-from larder.runtime import materialize, stack
+from larder.runtime import materialize, no_rows, stack
 
 MAX_CORRECTIONS = 3
 ANSWER_ROWS = 20
 
+_ANSWER_SCHEMA = "dimension string, measure string, subject string, corrections int, sql_text string, answer string"
+
 
 class Term(NamedTuple):
     """Something a question can name: a pattern of words, its SQL on the fact, and its name in the marts."""
@@ -90,8 +92,10 @@ def _named(text: Column, terms: Mapping[str, Term]) -> Column:
 
 
 def _subject(text: Column) -> Column:
+    """The words after the last 'for', up to the next clause. Only letters pass, so it is safe inside SQL."""
     after_for = F.regexp_extract(F.substring_index(text, " for ", -1), r"\A[\p{L}\p{M} -]*", 0)
-    return F.when(text.contains(" for "), blank_to_null(after_for))
+    name = F.regexp_replace(after_for, r"(?:\A| )(?:per|by|in|each|every|all|please)(?: .*|\z)", "")
+    return F.when(text.contains(" for "), blank_to_null(name))
 
 
 def interpret(questions: DataFrame, entries: DataFrame) -> DataFrame:
@@ -155,10 +159,7 @@ def answer_questions(
     is_query, per_category = F.col("measure").isNotNull() & F.col("dimension").isNotNull(), F.col("subject") != ""
     requests = asked.where(is_query).groupBy("dimension", per_category).agg(F.sort_array(F.collect_set("measure")))
 
-    no_answers = asked.selectExpr(
-        "dimension", "measure", "subject", "0 AS corrections", "'' AS sql_text", "'' AS answer"
-    ).limit(0)
-    answers, has_failed = [no_answers], F.lit(False)
+    answers, has_failed = [no_rows(warehouse.spark, _ANSWER_SCHEMA)], F.lit(False)
     for request in (Request(*row) for row in requests.collect()):
         values = _attempt(warehouse, request, writer)
         if values is None:

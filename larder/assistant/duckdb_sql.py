@@ -14,12 +14,14 @@ def scored(kinds: str) -> str:
     """SQL for the similarity of every usable question to every usable entry of some kinds."""
     return f"""
     WITH asked AS MATERIALIZED (
-        SELECT question_id, embedding::DOUBLE[] AS vector FROM ({DISTINCT_QUESTIONS}) WHERE {EMBEDDING_STATUS} = 'indexed'
+        SELECT question_id, embedding::DOUBLE[] AS vector FROM ({DISTINCT_QUESTIONS})
+        WHERE {EMBEDDING_STATUS} = 'indexed'
     ), stored AS MATERIALIZED (
         SELECT entry_id, entry_kind, table_name, column_name, embedding::DOUBLE[] AS vector FROM assistant_entries
         WHERE entry_kind IN ({kinds}) AND {EMBEDDING_STATUS} = 'indexed'
     )
-    SELECT question_id, stored.* EXCLUDE vector, round(list_cosine_similarity(asked.vector, stored.vector), 6) AS similarity
+    SELECT question_id, stored.* EXCLUDE vector,
+        round(list_cosine_similarity(asked.vector, stored.vector), 6) AS similarity
     FROM asked, stored"""
 
 
@@ -29,7 +31,8 @@ def _rank(keys: str) -> str:
 
 INDEX_STATUSES = f"""
 SELECT origin, item_id, collection, {EMBEDDING_STATUS} AS status, len(embedding)::INT AS dimensions,
-    CASE status WHEN 'indexed' THEN sqrt(list_sum(list_transform(embedding, lambda x: x::DOUBLE ** 2))) END AS vector_norm
+    CASE status WHEN 'indexed' THEN sqrt(list_sum(list_transform(embedding, lambda x: x::DOUBLE ** 2))) END
+        AS vector_norm
 FROM (
     SELECT 'entry' AS origin, entry_id AS item_id, entry_kind AS collection, embedding FROM assistant_entries
     UNION ALL SELECT 'question', question_id, 'past_question', embedding FROM ({DISTINCT_QUESTIONS}))"""

@@ -22,7 +22,13 @@ Encoder = Callable[[list[str]], np.ndarray]
 SEARCH_INDEX = TableSpec(
     "assistant_index",
     "marts",
-    {"origin": "string", "item_id": "bigint", "collection": "string", "item_text": "string", "embedding": "array<float>"},
+    {
+        "origin": "string",
+        "item_id": "bigint",
+        "collection": "string",
+        "item_text": "string",
+        "embedding": "array<float>",
+    },
     "The schema descriptions, SQL examples, instructions and past questions that the assistant can search.",
 )
 

@@ -17,8 +17,6 @@ from larder.schemas import GRADES, NUTRIENT_COLUMNS
 
 # Pure fat has about 900 kcal in 100 g; more than that is a wrong unit.
 _MAX_KCAL = 950
-# A category's mean is drawn towards the overall one as if by this many products.
-_PRIOR_PRODUCTS = 0.5
 
 
 def _believable(nutrient: str) -> Column:
@@ -34,20 +32,12 @@ def _prepared(products: DataFrame, label: str, is_labelled: Column, nutrients: S
 
 
 def _with_usual_values(rows: DataFrame, values: Mapping[str, Column]) -> DataFrame:
-    """The rows with `usual_<name>`: each value's mean over the train rows of the row's category."""
-    sums = materialize(
-        rows.where(IS_TRAIN)
-        .groupBy("main_category_en")
-        .agg(*(F.struct(F.sum(value).alias("sum"), F.count(value).alias("n")).alias(name) for name, value in values.items()))
-    )
-    overall = sums.selectExpr(*(f"zeroifnull(try_divide(sum({name}.sum), sum({name}.n)))" for name in values)).first()
-    usual = (
-        f"coalesce(({name}.sum + {_PRIOR_PRODUCTS * mean}d) / ({name}.n + {_PRIOR_PRODUCTS}d), {mean}d) AS usual_{name}"
-        for name, mean in zip(values, overall)
-    )
-    lookup = sums.select("main_category_en", F.struct(*values).alias("sums"))
-    joined = lookup_join(rows, lookup, ["main_category_en"], "left", spread_by="product_code")
-    return joined.select(F.struct(*rows.columns).alias("own"), "sums.*").selectExpr("own.*", *usual)
+    """The rows with `usual_<name>`: each value's mean over their category's train rows, or else over all."""
+    means = [F.avg(value).alias(f"usual_{name}") for name, value in values.items()]
+    usual = materialize(rows.where(IS_TRAIN).rollup("main_category_en").agg(*means))
+    overall = usual.where(F.col("main_category_en").isNull()).first()
+    defaults = {name: (overall and overall[name]) or 0.0 for name in usual.columns[1:]}
+    return lookup_join(rows, usual, ["main_category_en"], "left", spread_by="product_code").fillna(defaults)
 
 
 def _filled(nutrient: str) -> Column:
@@ -81,8 +71,8 @@ def impute_sugars(products: DataFrame) -> DataFrame:
 
     sugar_share = F.try_divide("sugars_100g", "carbohydrates_100g")
     usual = {name: F.col(name) for name in NUTRIENT_COLUMNS} | {"share": F.when(sugar_share <= 1, sugar_share)}
-    carbohydrates = _filled("carbohydrates_100g")
-    features = array_to_vector(F.array(F.col("usual_share") * carbohydrates, "usual_sugars_100g", *map(_filled, others)))
+    expected = F.col("usual_share") * _filled("carbohydrates_100g")
+    features = array_to_vector(F.array(expected, "usual_sugars_100g", *map(_filled, others)))
     examples = _with_usual_values(rows, usual).withColumn("features", features)
     model = LinearRegression(labelCol="sugars_100g", solver="normal", regParam=1e-3).fit(examples.where(IS_TRAIN))
     estimate = F.greatest(F.lit(0.0), F.least("prediction", "carbohydrates_100g", F.lit(100.0)))

@@ -45,7 +45,7 @@ def _phrases(name: Column) -> Column:
 
 
 def _category_clues(products: DataFrame) -> DataFrame:
-    """Each product's hashed `clues`: name phrases, ingredient words, brand, a coarse nutrient profile, and one all share."""
+    """Each product's hashed `clues`: name phrases, ingredient words, brand and a coarse nutrient profile."""
     ingredients = F.transform(words("ingredients_text"), lambda word: F.xxhash64(F.lit("ingredient"), word))
     profile = (F.coalesce(F.rint(F.sqrt(name)), F.lit(-1.0)) for name in _PROFILE_NUTRIENTS)
     single = F.array(F.xxhash64(F.lit("brand"), F.lower("brand_name")), F.xxhash64(*profile), F.lit(_SHARED_CLUE))
@@ -73,7 +73,7 @@ def predict_main_category(products: DataFrame) -> DataFrame:
         .groupBy("clue", "main_category_en")
         .count()
         .groupBy("clue")
-        .agg(F.struct(reliability.alias("reliability"), category.alias("category")).alias("rule"), sightings.alias("seen"))
+        .agg(F.struct(reliability, category.alias("category")).alias("rule"), sightings.alias("seen"))
         .where((F.col("seen") > 1) | (F.col("clue") == _SHARED_CLUE))
         .drop("seen")
     )

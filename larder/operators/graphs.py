@@ -63,7 +63,8 @@ def _hops_by_search(edges: DataFrame) -> DataFrame:
     spark = edges.sparkSession
     names, src, dst = _numbered(edges.toArrow())
     by_source = np.argsort(src)
-    graph = spark.sparkContext.broadcast((names, np.searchsorted(src[by_source], range(len(names) + 1)), dst[by_source]))
+    first_edge_of = np.searchsorted(src[by_source], np.arange(len(names) + 1))
+    graph = spark.sparkContext.broadcast((names, first_edge_of, dst[by_source]))
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         nodes, starts, targets = graph.value

@@ -113,8 +113,10 @@ def sharded_cogroup(
     def work_if_both(left: pa.Table, right: pa.Table) -> pa.Table:
         if not (left.num_rows and right.num_rows):
             return arrow_schema.empty_table()
-        return work(left.drop_columns("_shard"), right.drop_columns("_shard")).select(arrow_schema.names).cast(arrow_schema)
+        result = work(left.drop_columns("_shard"), right.drop_columns("_shard"))
+        return result.select(arrow_schema.names).cast(arrow_schema)
 
     # Renaming gives `few` columns of its own, which a cogroup needs when both sides share a source.
     few = few.toDF(*few.columns)
-    return many.groupBy(*keys, "_shard").cogroup(few.groupBy(*keys, "_shard")).applyInArrow(work_if_both, schema.toNullable())
+    shard_pairs = many.groupBy(*keys, "_shard").cogroup(few.groupBy(*keys, "_shard"))
+    return shard_pairs.applyInArrow(work_if_both, schema.toNullable())

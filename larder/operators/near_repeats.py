@@ -59,7 +59,11 @@ def _fit_children(sample: pa.Table) -> pa.Table:
         directions = unit_rows((np.unique(nearest)[:, None] == nearest) @ offsets).astype(np.float32)
     count = len(directions)
     return pa.table(
-        {"cell": sample["cell"][:count], "centre": _to_blobs(centre.repeat(count, 0)), "direction": _to_blobs(directions)}
+        {
+            "cell": sample["cell"][:count],
+            "centre": _to_blobs(centre.repeat(count, axis=0)),
+            "direction": _to_blobs(directions),
+        }
     )
 
 
@@ -120,7 +124,8 @@ def _compare(visitors: pa.Table, residents: pa.Table) -> pa.Table:
     their_time, their_id = (residents[name].to_numpy() for name in ("time", "id"))
     cosines[(their_time > own_time) | (their_time == own_time) & (their_id >= own_id)] = -2
     best = cosines.argmax(axis=1)
-    return pa.table({"id": visitors["id"], "earlier_id": their_id[best], "similarity": millionths(cosines.max(axis=1)) / 1e6})
+    similarity = millionths(cosines.max(axis=1)) / 1e6
+    return pa.table({"id": visitors["id"], "earlier_id": their_id[best], "similarity": similarity})
 
 
 def nearest_earlier(log: DataFrame, threshold: float) -> DataFrame:
@@ -135,11 +140,17 @@ def nearest_earlier(log: DataFrame, threshold: float) -> DataFrame:
     originals = materialize(top_k_per_key(packed, ["digest"], ["time", "id"], 1, "copy"))
     firsts = originals.select("digest", F.col("id").alias("earlier_id"))
     repeats = lookup_join(packed.select("id", "digest"), firsts, ["digest"], "inner", spread_by="id")
-    repeats = repeats.where(F.col("id") != F.col("earlier_id")).select("id", "earlier_id", F.lit(1.0).alias("similarity"))
+    repeats = repeats.where("id != earlier_id").select("id", "earlier_id", F.lit(1.0).alias("similarity"))
 
     placed = _divide(originals.selectExpr("id", "time", "vector", "0L AS cell", "true AS resident"))
     similar = sharded_cogroup(
-        placed, placed.where("resident"), ["cell"], _compare, repeats.schema, spread_by="id", shard_rows=_VISITORS_PER_TASK
+        placed,
+        placed.where("resident"),
+        ["cell"],
+        _compare,
+        repeats.schema,
+        spread_by="id",
+        shard_rows=_VISITORS_PER_TASK,
     )
     found = similar.union(repeats).where(F.col("similarity") >= max(threshold, -1))
     return top_k_per_key(found, ["id"], [F.desc("similarity"), "earlier_id"], 1, "rank").drop("rank")

@@ -31,6 +31,9 @@ def values_at_ranks(
     holds_rank = reduce(or_, ((rank - F.col("_before")).between(1, F.col("_rows")) for rank in ranks.values()))
     wanted = materialize(histogram.where(holds_rank).drop("_rows"))
 
+    def value_at(rank: Column) -> Column:
+        return F.min(F.when(F.col("_last_position") >= rank, F.col(value)))
+
     last_position = F.col("_before") + F.sum("count").over(Window.partitionBy(*keys, "_cell").orderBy(value))
     return (
         lookup_join(celled, wanted, [*keys, "_cell"], "inner", spread_by=spread_by)
@@ -38,5 +41,5 @@ def values_at_ranks(
         .count()
         .withColumn("_last_position", last_position)
         .groupBy(*keys, "n")
-        .agg(*(F.min(F.when(F.col("_last_position") >= rank, F.col(value))).alias(name) for name, rank in ranks.items()))
+        .agg(*(value_at(rank).alias(name) for name, rank in ranks.items()))
     )

@@ -138,7 +138,8 @@ def _match_in_parts(queries: DataFrame, corpus: DataFrame, search: Search, kept:
     keys = [search.query_id, search.per] if search.per else [search.query_id]
     best = top_k_per_key(per_part, keys, [F.desc("similarity"), search.corpus_id], search.k, "match_rank")
     packed = best.groupBy(search.query_id).agg(F.collect_list(F.struct(*best.columns[1:])).alias("matches"))
-    return queries.join(packed, search.query_id, "left").select(*kept, F.coalesce("matches", F.array()).alias("matches"))
+    matches = F.coalesce("matches", F.array()).alias("matches")
+    return queries.join(packed, search.query_id, "left").select(*kept, matches)
 
 
 def with_matches(queries: DataFrame, corpus: DataFrame, search: Search, keep_embedding: bool = False) -> DataFrame:

@@ -222,7 +222,8 @@ FROM ({_DUMP_FIELDS}) JOIN ({_DUMP_HEADERS}) USING (dump_file) WHERE status = 'o
 PROJECTED_DUMP_ROWS = f"SELECT {', '.join(RAW_COLUMNS)} FROM ({_DUMP_ROWS})"
 FIRST_DUMP_ROWS = f"SELECT sample_no, {', '.join(RAW_COLUMNS)} FROM ({_DUMP_ROWS}) WHERE sample_no <= 1000"
 MARTS_FROM_DUMPS = _stacked_marts(current(staged(f"({_DUMP_ROWS})")))
-SAMPLE_TABLE_SIZES = f"SELECT table_name, row_cnt FROM ({_table_sizes(f'(FROM ({_DUMP_ROWS}) WHERE sample_no <= 250000)')})"
+SAMPLE_TABLE_SIZES = f"""
+SELECT table_name, row_cnt FROM ({_table_sizes(f"(FROM ({_DUMP_ROWS}) WHERE sample_no <= 250000)")})"""
 
 LANDED_RAW_ROWS = f"""
 SELECT {", ".join(f"coalesce({name}, '') AS {name}" for name in RAW_COLUMNS)}, source_path FROM raw_products"""
@@ -233,7 +234,8 @@ STAGED_UPDATES = staged(DISTINCT_UPDATES)
 _ALL_STAGED = f"SELECT *, false AS is_update FROM ({STAGING_ROWS}) UNION ALL SELECT *, true FROM ({STAGED_UPDATES})"
 
 MONTHS_AFTER_APPEND = f"""
-SELECT last_modified_month, count(*) FILTER (NOT is_update) AS rows_before, count(*) FILTER (is_update) AS rows_appended,
+SELECT last_modified_month, count(*) FILTER (NOT is_update) AS rows_before,
+    count(*) FILTER (is_update) AS rows_appended,
     count(*) AS rows_after, count(DISTINCT product_code) AS codes_after
 FROM ({_ALL_STAGED}) GROUP BY ALL"""
 
@@ -244,7 +246,8 @@ FROM ({_ALL_STAGED}) WHERE reloaded OR NOT is_update GROUP BY ALL"""
 
 EXTENDED_CATEGORIES = f"""
 SELECT rank() OVER (ORDER BY is_new, main_category_en) AS category_id, *
-FROM (SELECT main_category_en, count(*) AS source_rows, bool_and(is_update) AS is_new FROM ({_ALL_STAGED}) GROUP BY ALL)"""
+FROM (SELECT main_category_en, count(*) AS source_rows, bool_and(is_update) AS is_new
+FROM ({_ALL_STAGED}) GROUP BY ALL)"""
 
 MERGED_PRODUCTS = f"""
 SELECT {", ".join(PRODUCT_COLUMNS)}

@@ -83,8 +83,8 @@ def open_dumps(spark: SparkSession, source: str, row_cap: int | None = None, str
     files = dumps.list_dump_files(spark, source)
     opened = _open_leading(spark, source, files, row_cap) if row_cap else _open(files, dumps.read_dump(spark, source))
     problems = [
-        f"{dump.dump_file} lacks the columns {dump.missing_columns}" if dump.missing_columns else f"{dump.dump_file} is empty"
-        for dump in opened.rejected().orderBy("dump_file").take(_REJECTIONS_LOGGED)
+        f"{name} lacks the columns {missing}" if missing else f"{name} is empty"
+        for name, _, missing in opened.rejected().orderBy("dump_file").take(_REJECTIONS_LOGGED)
     ]
     if not problems and files.isEmpty():
         problems.append(f"{source} holds no .gz file")

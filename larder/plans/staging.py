@@ -60,7 +60,8 @@ def type_records(raw: DataFrame, keep: Sequence[str] = (), midway: Step = lambda
     generated code, which in one piece is too long for the JVM to compile.
     """
     deciding, buckets, others = _typing_steps()
-    return midway(raw.withColumns(deciding).withColumns(buckets)).withColumns(others).selectExpr(*STAGING_COLUMNS, *keep)
+    half_typed = raw.withColumns(deciding).withColumns(buckets)
+    return midway(half_typed).withColumns(others).selectExpr(*STAGING_COLUMNS, *keep)
 
 
 def products_stg(raw: DataFrame, keep: Sequence[str] = (), midway: Step = lambda rows: rows) -> DataFrame:

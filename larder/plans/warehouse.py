@@ -93,16 +93,22 @@ class Warehouse:
                 f"CREATE TABLE {self.raw_table} ({INPUT_SCHEMAS['raw_products']}) "
                 f"USING parquet LOCATION {sql_text(self.raw_parquet)}"
             )
-        elif landed := self.landed_csv.latest():
-            register_raw_table(self.spark, self.raw_table, landed.path)
         else:
-            raise LookupError(f"Nothing has been landed in {self.landed_csv.root.path}.")
+            register_raw_table(self.spark, self.raw_table, self._csv_folder().path)
 
     def read_raw(self) -> DataFrame:
         """This mode's raw rows: the raw table's 36 columns with `source_path` and `record_id`."""
         self.register_raw()
         scan = self.spark.table(self.raw_table)
-        return scan if self.raw_parquet else with_source_path(scan, self.landed_csv.latest().path)
+        return scan if self.raw_parquet else with_source_path(scan, self._csv_folder().path)
+
+    def _csv_folder(self) -> Folder:
+        """The last finished landing, or the processing folder itself if another tool put files there."""
+        if landed := self.landed_csv.latest():
+            return landed
+        if self.landed_csv.started() or not self.landed_csv.root.exists():
+            raise LookupError(f"Nothing has been landed in {self.landed_csv.root.path}.")
+        return self.landed_csv.root
 
 
 def scratch_warehouse(spark: SparkSession, mode: str = "full", raw_parquet: str | None = None) -> Warehouse:

@@ -36,7 +36,7 @@ def rejected_records(raw: DataFrame) -> DataFrame:
     """
     typed = type_records(raw.withColumn("raw_values", F.struct(*RAW_COLUMNS)), keep=["raw_values"])
     is_staged, is_hot = all_present(MANDATORY_COLUMNS), hot_key_test(typed, ["product_code"])
-    hot_latest = latest_versions(typed.where(is_hot & is_staged)).select("product_code", F.col("record_id").alias("hot_id"))
+    hot_latest = latest_versions(typed.where(is_hot & is_staged)).selectExpr("product_code", "record_id AS hot_id")
     rivals = Window.partitionBy("product_code", is_staged, salt(is_hot | ~is_staged, "record_id"))
     newest_first = rivals.orderBy(*map(F.desc_nulls_last, VERSION_ORDER)).rowsBetween(Window.unboundedPreceding, 0)
     compared = (

@@ -43,10 +43,11 @@ def nutrient_outliers(products: DataFrame, min_values: int = 30, fence: float =
     keys = ["main_category_en", "nutrient"]
     ids = ["product_code", "main_category_en"]
     categorized = products.where(F.col("main_category_en") != UNKNOWN_LABEL).select(*ids, *HEADLINE_NUTRIENTS)
-    amounts = materialize(categorized).unpivot(ids, list(HEADLINE_NUTRIENTS), "nutrient", "amount").dropna(subset="amount")
+    amounts = materialize(categorized).unpivot(ids, None, "nutrient", "amount").dropna(subset="amount")
     amount, q1, q3 = F.col("amount"), F.col("q1"), F.col("q3")
     ranks = {"q1": F.ceil(F.col("n") / 4), "q3": F.ceil(3 * F.col("n") / 4)}
-    quartiles = values_at_ranks(amounts, keys, "amount", F.floor(amount * _CELLS_PER_UNIT), ranks, spread_by="product_code")
+    cell = F.floor(amount * _CELLS_PER_UNIT)
+    quartiles = values_at_ranks(amounts, keys, "amount", cell, ranks, spread_by="product_code")
     usable = materialize(quartiles.where((F.col("n") >= min_values) & (q1 < q3)))
     side = F.when(amount < q1 - fence * (q3 - q1), "low").when(amount > q3 + fence * (q3 - q1), "high")
     return (

@@ -44,6 +44,11 @@ SELECT unnest(['catalog_raw_exists', 'catalog_warehouse_exists', 'schema_raw_ext
 UNION ALL {_COUNTS}
 UNION ALL SELECT 'fact_date_range', NULL, NULL, min(last_modified_date), max(last_modified_date) FROM fact"""
 
+FACT_EXTENT = f"""
+SELECT count(*) AS row_cnt, min(last_modified_date) AS min_last_modified_date,
+    max(last_modified_date) AS max_last_modified_date
+FROM ({CURRENT_PRODUCTS})"""
+
 RULE_VERDICTS = f"""
 WITH stg AS ({STAGING_ROWS}), fact AS ({CURRENT_PRODUCTS}),
 measured AS (
@@ -62,17 +67,20 @@ measured AS (
     UNION ALL SELECT unnest(['mart_category_quality', 'mart_brand_quality', 'mart_country_profile']), 'not_empty',
         (SELECT count(*) = 0 FROM fact)::BIGINT
 )
-SELECT *, violations = 0 AS passed, table_name <> 'products_stg' OR rule_name = 'mandatory_keys' AS enforced FROM counted"""
+SELECT *, violations = 0 AS passed, table_name <> 'products_stg' OR rule_name = 'mandatory_keys' AS enforced
+FROM counted"""
 
 _FATES = f"""
 SELECT *,
     first_value(record_id) OVER (PARTITION BY product_code, product_name IS NULL ORDER BY {NEWEST_FIRST}) AS latest_id,
     CASE WHEN product_code IS NULL THEN 'no_code' WHEN product_name IS NULL THEN 'no_name'
-        WHEN latest_id <> record_id THEN 'superseded' WHEN NOT {IS_PLAUSIBLE} THEN 'implausible' ELSE 'fact' END AS reason
+        WHEN latest_id <> record_id THEN 'superseded' WHEN NOT {IS_PLAUSIBLE} THEN 'implausible'
+            ELSE 'fact' END AS reason
 FROM ({TYPED_RECORDS})"""
 
 REJECTED_RECORDS = f"""
-SELECT record_id, source_path, product_code, reason, CASE reason WHEN 'superseded' THEN latest_id END AS latest_record_id,
+SELECT record_id, source_path, product_code, reason,
+    CASE reason WHEN 'superseded' THEN latest_id END AS latest_record_id,
     CASE reason WHEN 'implausible' THEN concat_ws(',',
         CASE WHEN energy_kcal_100g NOT BETWEEN 0 AND 9000 THEN 'energy_kcal_100g' END,
         CASE WHEN sugars_100g NOT BETWEEN 0 AND 100 THEN 'sugars_100g' END,
@@ -91,13 +99,16 @@ FROM ({_FATES}) GROUP BY 1"""
 REPEATED_CODES = f"""
 SELECT product_code, count(*) AS records_cnt, count(DISTINCT source_path) AS files_cnt,
     count(DISTINCT product_name) AS names_cnt, count(DISTINCT brand_name) AS brands_cnt,
-    min(last_modified_ts) AS first_ts, max(last_modified_ts) AS last_ts, count(*) FILTER (recency = 1) AS tied_latest_cnt
+    min(last_modified_ts) AS first_ts, max(last_modified_ts) AS last_ts,
+    count(*) FILTER (recency = 1) AS tied_latest_cnt
 FROM (
     SELECT *, rank() OVER (PARTITION BY product_code ORDER BY last_modified_ts DESC NULLS LAST) AS recency
     FROM ({STAGING_ROWS})
 ) GROUP BY 1 HAVING count(*) > 1"""
 
-_PARSED_AS = {"last_modified_datetime": "last_modified_ts"} | {name: name for name in ["no_nutrition_data", *NUMERIC_COLUMNS]}
+_PARSED_AS = {name: name for name in ["no_nutrition_data", *NUMERIC_COLUMNS]} | {
+    "last_modified_datetime": "last_modified_ts"
+}
 _LOST = ", ".join(f"t.{_PARSED_AS[name]} IS NULL" if name in _PARSED_AS else "NULL" for name in RAW_COLUMNS)
 
 RAW_COLUMN_PROFILE = f"""
@@ -115,7 +126,8 @@ LEFT JOIN (SELECT *, {trimmed("cell")} AS bare FROM cells) USING (column_name) G
 
 NUTRIENT_CONTRADICTIONS = f"""
 WITH products AS ({CURRENT_PRODUCTS}), tests AS (
-    SELECT product_code, 'sugars_over_carbohydrates' AS rule_name, sugars_100g AS observed, carbohydrates_100g AS allowed
+    SELECT product_code, 'sugars_over_carbohydrates' AS rule_name, sugars_100g AS observed,
+        carbohydrates_100g AS allowed
     FROM products WHERE isfinite(observed) AND isfinite(allowed)
     UNION ALL SELECT product_code, 'saturated_over_fat', saturated_fat_100g, fat_100g
     FROM products WHERE isfinite(saturated_fat_100g) AND isfinite(fat_100g)
@@ -135,7 +147,8 @@ WITH amounts AS (
         ordered[ceil(count(*) / 4)::INT] AS q1, ordered[ceil(3 * count(*) / 4)::INT] AS q3
     FROM amounts GROUP BY 1, 2 HAVING count(*) >= 30
 )
-SELECT product_code, nutrient, main_category_en, amount, q1, q3, CASE WHEN amount < q1 THEN 'low' ELSE 'high' END AS side
+SELECT product_code, nutrient, main_category_en, amount, q1, q3,
+    CASE WHEN amount < q1 THEN 'low' ELSE 'high' END AS side
 FROM amounts JOIN quartiles USING (main_category_en, nutrient)
 WHERE q1 <> q3 AND (amount < q1 - 3 * (q3 - q1) OR amount > q3 + 3 * (q3 - q1))"""
 

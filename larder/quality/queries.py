@@ -15,6 +15,11 @@ def acceptance_checks(spark: SparkSession, folder: str) -> DataFrame:
     return acceptance.verify_warehouse(built_warehouse(spark, folder))
 
 
+def table_extent(spark: SparkSession, folder: str) -> DataFrame:
+    """How many current products a load would give, and which dates they span, before anything is stored."""
+    return acceptance.table_extent(current_rows(spark, folder), "last_modified_date")
+
+
 def verify_data_contract(spark: SparkSession, folder: str) -> DataFrame:
     """Build the warehouse, and give a verdict on each data-quality rule."""
     return rules.verify_data_contract(built_warehouse(spark, folder)).rules

@@ -17,7 +17,9 @@ _SWEETEST = "avg_sugars_100g DESC NULLS LAST"
 
 
 def _leaders(mart: str, support: int, order: str, rows: int, measures: str) -> str:
-    return f"SELECT #1, products_cnt, {measures} FROM ({mart}) WHERE products_cnt >= {support} ORDER BY {order}, 1 LIMIT {rows}"
+    return f"""
+    SELECT #1, products_cnt, {measures} FROM ({mart}) WHERE products_cnt >= {support}
+    ORDER BY {order}, 1 LIMIT {rows}"""
 
 
 TOP_CATEGORIES = _leaders(CATEGORY_QUALITY, 0, _LARGEST, 15, "distinct_brands_cnt, pct_nutriscore_ab")
@@ -31,13 +33,16 @@ COUNTRY_RANKING = _leaders(
     COUNTRY_PROFILE, 200, _BEST_GRADED, 20, "pct_nutriscore_ab, avg_nova_group, pct_without_nutrition_data"
 )
 GOLD_TOP_CATEGORIES = _leaders(CATEGORY_QUALITY, 0, _LARGEST, 20, "distinct_brands_cnt")
-GOLD_HEALTHIEST_CATEGORIES = _leaders(CATEGORY_QUALITY, 100, _BEST_GRADED, 20, "pct_nutriscore_ab, avg_nutriscore_score")
+GOLD_HEALTHIEST_CATEGORIES = _leaders(
+    CATEGORY_QUALITY, 100, _BEST_GRADED, 20, "pct_nutriscore_ab, avg_nutriscore_score"
+)
 GOLD_SUGARIEST_BRANDS = _leaders(BRAND_QUALITY, 50, _SWEETEST, 20, "avg_sugars_100g, avg_energy_kcal_100g")
 GOLD_BEST_COUNTRIES = _leaders(COUNTRY_PROFILE, 200, _BEST_GRADED, 20, "pct_nutriscore_ab, avg_nova_group")
 
 GRADE_DISTRIBUTION = f"""
 WITH products AS ({CURRENT_PRODUCTS})
-SELECT nutriscore_grade, count(*) AS products_cnt, 100 * products_cnt / (SELECT count(*) FROM products) AS pct_of_products
+SELECT nutriscore_grade, count(*) AS products_cnt,
+    100 * products_cnt / (SELECT count(*) FROM products) AS pct_of_products
 FROM products GROUP BY 1"""
 
 NOVA_GRADE_MATRIX = f"""
@@ -45,7 +50,8 @@ SELECT nova_group, nutriscore_grade, count(*) AS products_cnt, avg(COLUMNS('^(su
 FROM ({CURRENT_PRODUCTS}) GROUP BY ALL"""
 
 FRESHNESS = f"""
-SELECT last_modified_date, count(*) AS products_cnt, sum(completeness) / nullif(count(completeness), 0) AS avg_completeness,
+SELECT last_modified_date, count(*) AS products_cnt,
+    sum(completeness) / nullif(count(completeness), 0) AS avg_completeness,
     avg(unique_scans_n) AS avg_unique_scans
 FROM ({CURRENT_PRODUCTS}) GROUP BY ALL ORDER BY 1 DESC LIMIT 15"""
 

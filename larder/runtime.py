@@ -19,6 +19,7 @@ SESSION_DEFAULTS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # The JVM won't compile a longer method, and typing all staging columns at once generates one.
     "spark.sql.codegen.hugeMethodLimit": "8000",
     "spark.sql.codegen.cache.maxEntries": "2000",
@@ -68,6 +69,11 @@ def run_together(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> lis
         return [future.result() for future in futures]
 
 
+def no_rows(spark: SparkSession, schema: str) -> DataFrame:
+    """A frame that the optimizer knows to be empty."""
+    return spark.createDataFrame([], schema).limit(0)
+
+
 def stack(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of `frames`, matched by column name, with null for the columns that a frame lacks."""
     return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), frames)

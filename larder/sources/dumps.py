@@ -81,7 +81,8 @@ def read_dump(spark: SparkSession, path: str, stop_at: Row | None = None) -> Dat
     scan, line = _scan_lines(spark, path), F.col("value")
     dump_file, first_no = _place(spark, path, F.col("_metadata.file_path"))
     if stop_at:
-        scan = scan.where((dump_file < stop_at.dump_file) | (dump_file == stop_at.dump_file) & (first_no < stop_at.first_no))
+        is_earlier_volume = (dump_file == stop_at.dump_file) & (first_no < stop_at.first_no)
+        scan = scan.where((dump_file < stop_at.dump_file) | is_earlier_volume)
     ends_in_quotes = line.contains('"') & ~line.rlike(rf"\A{_WHOLE_RECORD}\z")
     lines = scan.select(dump_file, first_no, line.cast("binary"), ends_in_quotes.alias("ends_in_quotes"))
     return lines.mapInArrow(_lines_to_records, INPUT_SCHEMAS["dump_records"])

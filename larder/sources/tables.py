@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from larder.functions.timestamps import is_one_of_dates
 from larder.operators.joins import broadcast_if_small
+from larder.runtime import no_rows
 from larder.schemas import ddl
 from larder.sources.folders import PATCH, Folder, Versions, label_of, newest_partitions
 
@@ -69,8 +70,8 @@ class StoredTable:
     """An external table whose files lie in numbered folders.
 
     The folders say what the table holds, and its catalog entry is derived from them whenever it
-    lags behind. A write therefore happens completely or not at all, and a session with an empty
-    catalog finds the table again.
+    lags behind. A replacement therefore happens completely or not at all, and a session with an
+    empty catalog finds the table again.
     """
 
     def __init__(self, spec: TableSpec, schema: str, folder: Folder):
@@ -96,7 +97,7 @@ class StoredTable:
 
     def read_or_empty(self) -> DataFrame:
         """The stored rows, or none if the table hasn't been written yet."""
-        return self.read() if self.exists() else self.spark.createDataFrame([], ddl(self.spec.columns)).limit(0)
+        return self.read() if self.exists() else no_rows(self.spark, ddl(self.spec.columns))
 
     def replace(self, rows: DataFrame, label: str = "full", is_clustered: bool = False) -> None:
         """Make `rows` the whole content of the table."""
@@ -118,7 +119,10 @@ class StoredTable:
         self._point_at(version)
 
     def append(self, rows: DataFrame) -> None:
-        """Add `rows` as new files, and new partitions where needed, beside what the table holds."""
+        """Add `rows` as new files, and new partitions where needed, beside what the table holds.
+
+        Doing so twice doubles them. A job that may be repeated should use `append_unseen`.
+        """
         self.publish()
         rows = self.spec.cluster(self.spec.conform(rows))
         rows.selectExpr(*self.spark.table(self.name).columns).write.insertInto(self.name)

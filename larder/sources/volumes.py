@@ -46,7 +46,8 @@ def source_of(file_uri: Column, folder: Folder) -> Column:
     joined = F.when(file_uri.contains("@/source1="), F.regexp_replace(name, r"@/source\d+=", "")).otherwise(name)
     depth = urlsplit(folder.qualified().path).path.count("/")
     relative = F.regexp_replace(file_uri, rf"\A[^/]*(?://[^/]*)?/(?:[^/]*/){{0,{depth}}}", "")
-    return F.url_decode(F.when(file_uri.contains(_AFTER_NAME), _swap(joined, "~", "%")).otherwise(_swap(relative, "+", "%2B")))
+    escaped = F.when(file_uri.contains(_AFTER_NAME), _swap(joined, "~", "%")).otherwise(_swap(relative, "+", "%2B"))
+    return F.url_decode(escaped)
 
 
 def first_position_of(file_uri: Column) -> Column:

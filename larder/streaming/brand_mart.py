@@ -63,8 +63,9 @@ def _replacements(arrived: DataFrame, accepted: DataFrame) -> DataFrame:
     """The products whose latest version just arrived: that version as `new`, and any before it as `old`."""
     newest = materialize(latest_versions(arrived).select(*_REMEMBERED))
     standing = latest_versions(accepted.join(broadcast_if_small(newest.select("product_code")), "product_code", "semi"))
+    values, version = F.struct(*_REMEMBERED), F.struct(*VERSION_ORDER)
     new, old = (
-        rows.select("product_code", F.struct(*_REMEMBERED).alias(name), F.struct(*VERSION_ORDER).alias(f"{name}_version"))
+        rows.select("product_code", values.alias(name), version.alias(f"{name}_version"))
         for name, rows in (("new", newest), ("old", standing))
     )
     return new.join(old, "product_code", "left").where("old IS NULL OR new_version > old_version")

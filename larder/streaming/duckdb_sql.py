@@ -15,7 +15,8 @@ FROM ({staged(DISTINCT_UPDATES, "landed_at")}) GROUP BY 1, 2"""
 DELIVERY_QUALITY = f"""
 WITH classed AS (
     SELECT source_path, record_id,
-        CASE WHEN product_code IS NULL OR product_name IS NULL THEN 'incomplete' WHEN NOT {IS_PLAUSIBLE} THEN 'implausible'
+        CASE WHEN product_code IS NULL OR product_name IS NULL THEN 'incomplete'
+            WHEN NOT {IS_PLAUSIBLE} THEN 'implausible'
             WHEN last_modified_ts IS NULL THEN 'undated' ELSE 'good' END AS class
     FROM ({typed("product_updates")})
 )
@@ -28,7 +29,8 @@ FROM classed GROUP BY 1"""
 
 QUESTION_MATCHES = f"""
 SELECT question_id, asked_at,
-    CASE WHEN entry_id IS NOT NULL THEN 'matched' WHEN {EMBEDDING_STATUS} = 'indexed' THEN 'no_match' ELSE 'unusable' END
+    CASE WHEN entry_id IS NOT NULL THEN 'matched' WHEN {EMBEDDING_STATUS} = 'indexed' THEN 'no_match'
+        ELSE 'unusable' END
         AS outcome,
     entry_id, similarity
 FROM ({DISTINCT_QUESTIONS})

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -15,7 +17,13 @@ from larder.streaming.sinks import append_once, first_arrivals
 QUESTION_MATCHES = TableSpec(
     "question_matches",
     "marts",
-    {"question_id": "bigint", "asked_at": "timestamp_ntz", "outcome": "string", "entry_id": "bigint", "similarity": "double"},
+    {
+        "question_id": "bigint",
+        "asked_at": "timestamp_ntz",
+        "outcome": "string",
+        "entry_id": "bigint",
+        "similarity": "double",
+    },
     "Each question's best SQL example. Those without one show where examples are wanting.",
 )
 
@@ -23,7 +31,11 @@ QUESTION_MATCHES = TableSpec(
 def question_outcomes(questions: DataFrame, entries: DataFrame) -> DataFrame:
     """Each question's `outcome`: 'matched' with its example, 'no_match', or 'unusable' for a bad embedding."""
     measured = questions.select(
-        "question_id", "asked_at", "embedding", F.array_size("embedding").alias("size"), vector_norm("embedding").alias("norm")
+        "question_id",
+        "asked_at",
+        "embedding",
+        F.array_size("embedding").alias("size"),
+        vector_norm("embedding").alias("norm"),
     )
     outcome = (
         F.when(F.col("example").isNotNull(), "matched")
@@ -38,4 +50,5 @@ def question_outcomes(questions: DataFrame, entries: DataFrame) -> DataFrame:
 def match_questions(warehouse: Warehouse, questions: DataFrame, entries: DataFrame) -> DataStreamWriter:
     """Append each streamed question's outcome to `QUESTION_MATCHES` once. `entries` is a static table."""
     distinct = first_arrivals(questions.select("question_id", "asked_at", "embedding"), ["question_id"])
-    return append_once(distinct, warehouse, QUESTION_MATCHES, ["question_id"], lambda batch: question_outcomes(batch, entries))
+    match = partial(question_outcomes, entries=entries)
+    return append_once(distinct, warehouse, QUESTION_MATCHES, ["question_id"], finish=match)

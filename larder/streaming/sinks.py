@@ -12,7 +12,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from larder.operators.ranking import latest_per_key
 from larder.plans.warehouse import Warehouse
-from larder.runtime import materialize
+from larder.runtime import materialize, stack
 from larder.sources.tables import TableSpec
 
 
@@ -32,7 +32,9 @@ def first_arrivals(stream: DataFrame, keys: Sequence[str]) -> DataFrame:
     return stream.mapInArrow(thin_out, stream.schema).dropDuplicates(list(keys))
 
 
-def each_batch(stream: DataFrame, warehouse: Warehouse, job: str, write: Callable[[DataFrame, int], None]) -> DataStreamWriter:
+def each_batch(
+    stream: DataFrame, warehouse: Warehouse, job: str, write: Callable[[DataFrame, int], None]
+) -> DataStreamWriter:
     """A writer that hands each batch to `write`, and keeps the job's progress beside the warehouse's tables."""
     progress = warehouse.root / "streams" / warehouse.dataset / job
     writer = stream.writeStream.queryName(f"{warehouse.dataset}_{job}").option("checkpointLocation", progress.path)
@@ -71,7 +73,7 @@ def upsert(totals: DataFrame, warehouse: Warehouse, spec: TableSpec, keys: Seque
     table = warehouse[spec]
 
     def write(batch: DataFrame, _: int) -> None:
-        rows = table.read_or_empty().withColumn("is_new", F.lit(False)).unionByName(batch.withColumn("is_new", F.lit(True)))
+        rows = stack([table.read_or_empty(), batch.withColumn("is_new", F.lit(True))])
         table.replace(latest_per_key(rows, keys, ["is_new"]).drop("is_new"))
 
     return each_batch(totals, warehouse, spec.name, write).outputMode("update")

@@ -4,7 +4,8 @@ _DATASET_FILES = """
 SELECT local_path, file_bytes, parts[2] AS dataset, parts[3] AS load_mode,
     array_to_string(parts[4:], '/') AS relative_path, octet_length(file_bytes) AS size_bytes
 FROM (SELECT *, split(local_path, '/') AS parts FROM local_files)
-WHERE parts[1] = 'data' AND parts[2] <> '' AND parts[3] IN ('sample', 'full') AND array_to_string(parts[4:], '/') <> ''"""
+WHERE parts[1] = 'data' AND parts[2] <> '' AND parts[3] IN ('sample', 'full')
+    AND array_to_string(parts[4:], '/') <> ''"""
 
 _PARSED_MANIFESTS = """
 SELECT manifest_path,
@@ -17,7 +18,8 @@ FILE_MANIFEST = f"""
 SELECT dataset, load_mode, relative_path,
     CASE WHEN relative_path LIKE 'source/%.csv.gz' THEN 'source_csv_gz'
         WHEN relative_path LIKE 'processing/%.csv' THEN 'projected_csv' ELSE 'other' END AS kind,
-    size_bytes, sha256(file_bytes) AS sha256, (sum(size_bytes) OVER (PARTITION BY dataset, load_mode))::BIGINT AS total_bytes
+    size_bytes, sha256(file_bytes) AS sha256,
+    (sum(size_bytes) OVER (PARTITION BY dataset, load_mode))::BIGINT AS total_bytes
 FROM ({_DATASET_FILES})"""
 
 MANIFEST_AUDIT = f"""
@@ -49,7 +51,8 @@ SELECT object_key, dataset, load_mode, CASE WHEN local_bytes = size_bytes THEN '
 FROM chosen LEFT JOIN store_objects USING (object_key)
 UNION ALL SELECT object_key, dataset, load_mode, 'DELETE', NULL, size_bytes
 FROM store_objects ANTI JOIN chosen USING (object_key)
-JOIN (SELECT DISTINCT dataset, load_mode FROM chosen) ON starts_with(object_key, 'raw/' || dataset || '/' || load_mode || '/')"""
+JOIN (SELECT DISTINCT dataset, load_mode FROM chosen)
+    ON starts_with(object_key, 'raw/' || dataset || '/' || load_mode || '/')"""
 
 SYNC_REPORT = f"""
 SELECT dataset, load_mode, count(*) FILTER (action = 'UPLOAD') AS uploaded_cnt,

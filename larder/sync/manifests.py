@@ -49,13 +49,15 @@ def file_inventory(spark: SparkSession, root: str, checksum: bool = True, relati
     base = Folder(spark, relative_to or root).qualified().path.rstrip("/")
     files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(root)
     local_path = F.substr("path", F.lit(len(base) + 2))
-    return files.select(local_path.alias("local_path"), F.col("length").alias("size_bytes"), _checksum("content", checksum))
+    size = F.col("length").alias("size_bytes")
+    return files.select(local_path.alias("local_path"), size, _checksum("content", checksum))
 
 
 def in_mode_folders(rows: DataFrame, path: str, area: str) -> DataFrame:
     """The rows whose `path` is `<area>/<dataset>/<load_mode>/<relative_path>`, with those three columns."""
     layout = rf"(?s)\A{re.escape(area)}/([^/]+)/({'|'.join(MODES)})/(.*)"
-    parts = {name: F.regexp_extract(path, layout, group) for group, name in enumerate([*FOLDER_KEYS, "relative_path"], 1)}
+    names = [*FOLDER_KEYS, "relative_path"]
+    parts = {name: F.regexp_extract(path, layout, group) for group, name in enumerate(names, 1)}
     return rows.where(F.col(path).rlike(layout)).withColumns(parts)
 
 
@@ -69,7 +71,7 @@ def manifest_entries(
 ) -> DataFrame:
     """Each file of a dataset and mode with its `kind`, and its folder's `files_cnt` and `total_bytes`."""
     path = F.col("relative_path")
-    matches = (F.when(path.startswith(folder) & path.endswith(ending), kind) for kind, (folder, ending) in kinds.items())
+    matches = (F.when(path.startswith(start) & path.endswith(end), kind) for kind, (start, end) in kinds.items())
     files = materialize(dataset_files(inventory, area).withColumn("kind", F.coalesce(*matches, F.lit("other"))))
     totals = files.groupBy(*FOLDER_KEYS).agg(F.count("*").alias("files_cnt"), F.sum("size_bytes").alias("total_bytes"))
     return lookup_join(files, materialize(totals), FOLDER_KEYS, "inner", spread_by="local_path")

@@ -19,16 +19,16 @@ _TIMES = [
     "2021-3-14 2:30:0", "2021-03-14T02:45", "2023-12-31T23:59:59.9996", "2025-01-31T23:30:00-02:00", "2025-12-01",
     "2025-12-01T05:00Z", "2025-12-02", "2026-02-28T00:00:00", "2026-02-27T23:59:59.999", "2026-02-30", "1e30",
 ]
-_BAD_NUMBERS = [None, "", " ", "NaN", "-Infinity", "inf", "1,5", "-0", "+3", " 4", "1e2", "4.0", "-1", "101"]
+_BAD_NUMBERS = [None, "", " ", "NaN", "-Infinity", "inf", "1,5", "-0", "+3", "\u20034", "1e2", "4.0", "-1", "101"]
 _TEXTS = {
-    "product_name": [None, " ", "Oat bar", "OAT BAR", "Oat  bar", "Écrasé", 'The "best", really', "NULL", "a\nb", "c\\"],
+    "product_name": [None, " ", "Oat bar", "OAT BAR", "Oat  bar", "Écrasé", 'The "best", ever', "NULL", "a\nb", "c\\"],
     "generic_name": [None, "", "", "Bar"],
     "brands": [None, "", "Acme", "acme", "Acme, Borel", ",", "Borel,Cady,", "Cady , Dunn", "Unknown", "𝒵ed", "ｚed"],
     "brands_en": [None, "", " ", "Acme", "Unknown,Eve"],
-    "main_category_en": [None, "Bars", "Bars", "Bars", " Bars\t", "bars", " ", "𝒵est", "ｚest"],
+    "main_category_en": [None, "Bars", "Bars", "Bars", " Bars\t", "bars", "\u00a0", "𝒵est", "ｚest"],
     "categories_en": [None, "", "Food,Snacks,Bars", "Bars,Snacks", "Bars, ,Oat bars,Oat bars", "All,Food", ",Teas"],
     "countries_en": [None, "", "Norland", "Norland, Sudia", ",Sudia", "Sudia,Sudia", " , ", "Unknown,Norland"],
-    "ingredients_text": [None, " ", "Oats, SUGAR (20%); oats.", "sugar, salt ", "5%", "water, " * 3000 + "lime"],
+    "ingredients_text": [None, " ", "Oats, SUGAR (20%); oats.", "sugar,\u2003salt\u00a0", "5%", "water, " * 3000 + "lime"],
     "nutriscore_grade": [None, "", "a", " B ", "c", "d", "e", "E", "not-applicable"],
     "no_nutrition_data": [None, "", " YES ", "0", "on"],
 }
@@ -53,19 +53,28 @@ def _record(pick: random.Random, codes: int) -> dict:
 
 def _products(pick: random.Random, count: int, codes: int) -> list[dict]:
     paths = ["", "a.csv", "_b/é *%=.csv", "long/" * 70]
-    return [_record(pick, codes) | {"record_id": (n - 50) * 10**15, "source_path": pick.choice(paths)} for n in range(count)]
+    sparse_ids = ((n - 50) * 10**15 for n in range(count))
+    return [_record(pick, codes) | {"record_id": number, "source_path": pick.choice(paths)} for number in sparse_ids]
 
 
 def _dump_records(pick: random.Random) -> list[dict]:
     def line(header: list[str]) -> bytes:
         values = {DUMP_NAMES[name]: value or "" for name, value in _record(pick, 60).items()}
         texts = (values.get(name, "x") for name in header)
-        fields = ['"' + text.replace('"', '""') + '"' if set(text) & set("\t\n") or pick.random() < 0.1 else text for text in texts]
+        fields = [
+            '"' + text.replace('"', '""') + '"' if set(text) & set("\t\n") or pick.random() < 0.1 else text
+            for text in texts
+        ]
         return "\t".join([*fields, "surplus"][: pick.choice([0, 5, *[len(fields)] * 9, 99])]).encode()
 
     shuffled = pick.sample(DUMP_HEADER, len(DUMP_HEADER)) + ["extra", "brands"]
     files = {
-        "b.csv.gz": ["\t".join(DUMP_HEADER).encode(), *(line(DUMP_HEADER) for _ in range(60)), b"9\t\xff\xe2\x82\t\tx\r", b""],
+        "b.csv.gz": [
+            "\t".join(DUMP_HEADER).encode(),
+            *(line(DUMP_HEADER) for _ in range(60)),
+            b"9\t\xff\xe2\x82\t\tx\r",
+            b"",
+        ],
         "B b/é.csv.gz": ["\t".join(shuffled).encode(), *(line(shuffled) for _ in range(60))],
         "header_only.csv.gz": ["\t".join(f'"{name}"' for name in DUMP_HEADER).encode()],
         "lacking.csv.gz": [b"Code\turl ", b"1\t2"],
@@ -83,12 +92,15 @@ def _file_tables(pick: random.Random) -> dict[str, list[dict]]:
     now = datetime(2026, 3, 1)
     names = ["source/a.csv.gz", "source/.csv.gz", "processing/é b.csv", "processing/deep/_c.csv", "line\nfeed", "A"]
     paths = [f"d{n}/{mode}/{name}" for n in range(14) for mode in ("sample", "full", "Full") for name in names]
-    files = {f"data/{path}": b"x" * pick.randrange(3) for path in paths if pick.random() < 0.6} | {"data//full/a": b"", "": b""}
-    keys = [f"raw/{path}" for path in paths if pick.random() < 0.6] + ["raw/d1/full/", "raw/gone/full/a", "other/d1/full/a"]
+    files = {f"data/{path}": b"x" * pick.randrange(3) for path in paths if pick.random() < 0.6}
+    files |= {"data//full/a": b"", "": b""}
+    keys = [f"raw/{path}" for path in paths if pick.random() < 0.6]
+    keys += ["raw/d1/full/", "raw/gone/full/a", "other/d1/full/a"]
 
     def manifest(dataset: str) -> str:
         checksums = [None, hashlib.sha256(b"x").hexdigest().upper(), hashlib.sha256(b"").hexdigest()]
-        listed = [None, "", "data/d0/full/A", *(f"data/{dataset}/{pick.choice(['full', 'sample'])}/{name}" for name in names)]
+        listed = [None, "", "data/d0/full/A"]
+        listed += [f"data/{dataset}/{pick.choice(['full', 'sample'])}/{name}" for name in names]
         entries = [
             {"local_path": path, "size_bytes": pick.choice([None, 0, 1]), "sha256": pick.choice(checksums)}
             for path in pick.choices(listed, k=12)
@@ -98,27 +110,37 @@ def _file_tables(pick: random.Random) -> dict[str, list[dict]]:
     texts = [manifest(f"d{n}") for n in range(5)] + [manifest("d1"), manifest("d6")[:-9], manifest("d7") + "}"]
     texts += [f"[{manifest('d8')}]", manifest("d9").replace('"', "'"), "null", "", '{"files": []}']
     return {
-        "local_files": [{"local_path": path, "modified_at": now, "file_bytes": content} for path, content in files.items()],
-        "store_objects": [{"object_key": key, "modified_at": now, "size_bytes": pick.choice([0, 1, 1 << 40])} for key in keys],
-        "manifests": [{"manifest_path": f"manifests/d{n}_files.json", "manifest_json": text} for n, text in enumerate(texts)],
+        "local_files": [{"local_path": path, "modified_at": now, "file_bytes": files[path]} for path in files],
+        "store_objects": [
+            {"object_key": key, "modified_at": now, "size_bytes": pick.choice([0, 1, 1 << 40])} for key in keys
+        ],
+        "manifests": [
+            {"manifest_path": f"manifests/d{n}_files.json", "manifest_json": text} for n, text in enumerate(texts)
+        ],
     }
 
 
 def _assistant_tables(pick: random.Random) -> dict[str, list[dict]]:
     noise = np.random.default_rng(pick.randrange(1000))
     topics = noise.normal(size=(2, DIMENSIONS))
-    pool = [((pick.choice(topics) + noise.normal(size=DIMENSIONS) * 0.64) * pick.choice([1e-30, 1, 1e30, -1])).tolist() for _ in range(40)]
+    directions = (pick.choice(topics) + noise.normal(size=DIMENSIONS) * 0.64 for _ in range(40))
+    pool = [(direction * pick.choice([1e-30, 1, 1e30, -1])).tolist() for direction in directions]
     pool += UNUSABLE_EMBEDDINGS
     kinds = ["table"] * 18 + ["column"] * 220 + ["sql_pair", "instruction"] * 45 + ["Table"]
     entries = [
-        {"entry_id": 500 - n, "entry_kind": kind, "table_name": pick.choice([None, *"abcdef"]), "embedding": pick.choice(pool)}
+        {
+            "entry_id": 500 - n,
+            "entry_kind": kind,
+            "table_name": pick.choice([None, *"abcdef"]),
+            "embedding": pick.choice(pool),
+        }
         for n, kind in enumerate(kinds)
     ]
     questions = [
         {
             "question_id": n,
             "asked_at": datetime(2026, 3, 8, 2, 30) - timedelta(days=pick.randrange(5)),
-            "question_text": pick.choice([None, "", "Show sugar per brand for bars", "salt by country", "it's 5% for 'x'"]),
+            "question_text": pick.choice([None, "", "Sugar per brand for bars", "salt by country", "it's 5% for 'x'"]),
             "intent_label": pick.choice([None, "sql", "", "misleading"]),
             "embedding": embedding,
         }

@@ -20,7 +20,7 @@ START = datetime(2026, 3, 1)
 
 def question_log(spark, *questions: tuple):
     """Questions of a text and an embedding, with ids in order, two to a minute."""
-    rows = [(n, START + timedelta(minutes=n // 2), text, None, embedding) for n, (text, embedding) in enumerate(questions)]
+    rows = [(n, START + timedelta(minutes=n // 2), text, None, values) for n, (text, values) in enumerate(questions)]
     return frame(spark, INPUT_SCHEMAS["assistant_questions"], rows)
 
 
@@ -60,13 +60,15 @@ def test_the_index_holds_just_the_usable_items_of_the_last_run(spark, warehouse)
         questions = question_log(spark, (text, vector(3, 4)), *((text, embedding) for embedding in UNUSABLE_EMBEDDINGS))
         statuses = tuples(index.rebuild_index(warehouse, index.assistant_items(examples(spark), questions)))
     assert [row[3] for row in statuses] == ["indexed", "missing", *["wrong_size"] * 2, "zero", *["not_finite"] * 3]
-    assert tuples(warehouse[index.SEARCH_INDEX].read()) == [("question", 0, "past_question", "second run", vector(3, 4))]
+    stored = tuples(warehouse[index.SEARCH_INDEX].read())
+    assert stored == [("question", 0, "past_question", "second run", vector(3, 4))]
 
 
 def test_word_embeddings_bring_rewordings_together(spark):
     texts = ["Show sugar per brand", "SUGAR, per brand!", "Show a poem", "Show " * 50_000 + "a poem", None, " ?"]
     items = index.assistant_items(examples(spark), question_log(spark, *((text, None) for text in texts)))
-    *embeddings, absent, wordless = [row[1] for row in tuples(index.embed_by_words(items).select("item_id", "embedding"))]
+    embedded = index.embed_by_words(items).select("item_id", "embedding")
+    *embeddings, absent, wordless = [row[1] for row in tuples(embedded)]
     similarity = np.array(embeddings) @ np.array(embeddings).T
     assert absent is None and wordless is None and len(embeddings[0]) == DIMENSIONS
     assert [*similarity.diagonal(), similarity[2, 3]] == pytest.approx([1] * 5, abs=1e-6)
@@ -83,9 +85,23 @@ def test_a_callers_model_gets_bounded_batches(spark):
     assert max(embedding[1] for _, embedding in rows[2:]) == 2
 
 
+def test_wordings_of_a_question(spark):
+    meanings = {
+        "Calories for ALL-DAY bars by country please": ("energy", "country", "all-day bars"),
+        "Salt for each brand": ("salt", "brand", ""),
+        "The meaning of the fat field for teas": ("fat", None, "teas"),
+    }
+    understood = answers.interpret(question_log(spark, *((text, None) for text in meanings)), examples(spark))
+    assert [row[2:] for row in tuples(understood)] == list(meanings.values())
+
+
 def test_questions_are_answered_by_the_sql_that_is_shown(spark, warehouse):
     products = [("Acme", "Bars", "10"), ("Acme", "bars", "20"), ("Borel", "Bars", "40"), ("Acme", "Teas", "0")]
-    build(warehouse, *(record(str(n), brands=b, main_category_en=c, sugars_100g=s) for n, (b, c, s) in enumerate(products)))
+    records = (
+        record(str(code), brands=brand, main_category_en=category, sugars_100g=sugar)
+        for code, (brand, category, sugar) in enumerate(products)
+    )
+    build(warehouse, *records)
     entries = examples(spark, ("List sugar per brand for teas.\nselect 1", vector(1)))
     questions = question_log(
         spark,
@@ -109,5 +125,6 @@ def test_questions_are_answered_by_the_sql_that_is_shown(spark, warehouse):
         tries.append(len(errors))
         return "SELECT nothing FROM mart_brand_quality"
 
-    assert answers.answer_questions(warehouse, questions.where("question_id = 0"), entries, hopeless).first().status == "failed"
+    given_up = answers.answer_questions(warehouse, questions.where("question_id = 0"), entries, hopeless)
+    assert given_up.first().status == "failed"
     assert tries == [0, 1, 2, 3]

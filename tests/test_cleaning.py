@@ -21,11 +21,11 @@ def evaluate(spark, function, cases: dict) -> dict:
 SIMPLE_CASES = {
     text.blank_to_null: {
         " 001 ": "001",
-        "\t\n\x1f 　": None,
+        "\t\n\x1f\u2003\u3000": None,
         "": None,
         None: None,
-        " ": " ",
-        " a  ": " a ",
+        "\u00a0": "\u00a0",
+        "\u2007a\u202f ": "\u2007a\u202f",
         " a  b ": "a  b",
     },
     text.label_or_default: {" X,Y ": "X,Y", " ": "Unknown", None: "Unknown"},
@@ -37,7 +37,7 @@ SIMPLE_CASES = {
     numbers.safe_integer: {
         "+3": 3,
         "02": 2,
-        " -7\t": -7,
+        "\u2003-7\t": -7,
         "2147483647": 2147483647,
         "2147483648": None,
         "4.0": None,
@@ -50,10 +50,10 @@ SIMPLE_CASES = {
         "1e2": 100.0,
         ".5": 0.5,
         "5.": 5.0,
-        "　+1.5E-1 ": 0.15,
+        "\u3000+1.5E-1 ": 0.15,
         "-Infinity": -math.inf,
         "1e999": math.inf,
-        **dict.fromkeys(["1,5", "<0.5", "12 g", "inf", "nan", "+NaN", "1d", "0x1p3", ".", " 1", None]),
+        **dict.fromkeys(["1,5", "<0.5", "12 g", "inf", "nan", "+NaN", "1d", "0x1p3", ".", "\u00a01", None]),
     },
     barcodes.barcode_status: {
         "96385074": "valid",

@@ -62,7 +62,8 @@ def test_quantiles(spark, folder, exact):
 
 
 def test_frequent_values(spark, folder, exact):
-    counts = exact(f"SELECT (name, value), count(*) FROM (UNPIVOT stg ON {', '.join(estimates.KEY_COLUMNS)}) GROUP BY 1")
+    columns = ", ".join(estimates.KEY_COLUMNS)
+    counts = exact(f"SELECT (name, value), count(*) FROM (UNPIVOT stg ON {columns}) GROUP BY 1")
     counts, [(total,)] = dict(counts), exact("SELECT count(*) FROM stg")
     found = {row[:2]: row[2] for row in tuples(queries.approx_frequent_values(spark, folder))}
     assert {key for key, count in counts.items() if count >= 0.01 * total} <= set(found)

@@ -52,8 +52,13 @@ def test_imputed_sugar_beats_the_mean(spark):
     ],
 )
 def test_only_train_labels_are_predicted_even_for_odd_rows(spark, model, label, taught, held_out, expected):
-    rows = [record(f"{n}1", ingredients_text=f"oats {n}", fat_100g=str(n), **{label: value}) for n, value in enumerate(taught)]
-    rows += [record(f"{n}5", ingredients_text="jam", fat_100g="NaN", salt_100g="1", **{label: held_out}) for n in range(5)]
+    rows = [
+        record(f"{n}1", ingredients_text=f"oats {n}", fat_100g=str(n), **{label: value})
+        for n, value in enumerate(taught)
+    ]
+    rows += [
+        record(f"{n}5", ingredients_text="jam", fat_100g="NaN", salt_100g="1", **{label: held_out}) for n in range(5)
+    ]
     rows += [record("x", product_name="?", ingredients_text="%" * 200_000, fat_100g="-Infinity", fiber_100g="1e300")]
     products = materialize(current_products(staging_rows(spark, *rows)))
 

@@ -29,7 +29,8 @@ def test_surrogate_keys_are_gapless_across_ranges(spark):
     session = spark.newSession()
     session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
     names = [f"{start}{n}" for start in ("a", "B", "é", "ｚ", "𝒵") for n in range(40)]
-    numbered = ranking.surrogate_key(frame(session, "name string", [(name,) for name in names]), ["name"], "id", after=7)
+    rows = frame(session, "name string", [(name,) for name in names])
+    numbered = ranking.surrogate_key(rows, ["name"], "id", after=7)
     assert numbered.select(F.spark_partition_id()).distinct().count() > 1
     assert tuples(numbered) == list(enumerate(sorted(names), 8))
 
@@ -46,7 +47,8 @@ def test_head_sample_takes_the_first_rows_whatever_the_gaps(spark):
 def test_lookup_join_equals_a_plain_join(spark, either_size, how):
     rows = frame(spark, "id int, key string", enumerate(["hot"] * 50 + ["hot, absent"] * 20 + [None] * 20 + ["a", "b"]))
     lookup = frame(spark, "key string, value int", [("hot", 1), ("a", 2), ("unused", 3), (None, 4)])
-    assert tuples(joins.lookup_join(rows, lookup, ["key"], how, spread_by="id")) == tuples(rows.join(lookup, "key", how))
+    joined = joins.lookup_join(rows, lookup, ["key"], how, spread_by="id")
+    assert tuples(joined) == tuples(rows.join(lookup, "key", how))
 
 
 def test_only_hot_keys_are_scattered(spark, monkeypatch):
@@ -95,11 +97,12 @@ def test_intervals_are_the_same_whichever_keys_are_sliced(spark, hot):
 
 def test_values_at_ranks(spark, either_size):
     pick = random.Random(2)
-    groups = {size: sorted(pick.choice([0.0, 1.5, pick.uniform(-9, 9)]) for _ in range(size)) for size in (1, 2, 7, 300)}
+    groups = {n: sorted(pick.choice([0.0, 1.5, pick.uniform(-9, 9)]) for _ in range(n)) for n in (1, 2, 7, 300)}
     rows = frame(spark, "key int, value double", [(key, value) for key, values in groups.items() for value in values])
     ranks = {"least": F.lit(1), "third": F.ceil(F.col("n") / 3), "most": F.col("n")}
     found = values_at_ranks(rows, ["key"], "value", F.floor("value"), ranks, spread_by="value")
-    assert tuples(found) == [(n, n, values[0], values[math.ceil(n / 3) - 1], values[-1]) for n, values in groups.items()]
+    expected = [(n, n, values[0], values[math.ceil(n / 3) - 1], values[-1]) for n, values in groups.items()]
+    assert tuples(found) == expected
 
 
 def hops_from(start: str, edges: list[tuple[str, str]]) -> dict[str, int]:

@@ -34,7 +34,8 @@ def test_checks_count_offending_rows(spark):
 
 def test_absent_schemas_are_reported(warehouse):
     warehouse.create_layers("raw", "stg")
-    assert tuples(acceptance.check_layers(warehouse).where("NOT passed").select("check_name")) == [("schema_marts_exists",)]
+    failed = acceptance.check_layers(warehouse).where("NOT passed")
+    assert tuples(failed.select("check_name")) == [("schema_marts_exists",)]
 
 
 def test_rules_count_every_kind_of_violation(spark):
@@ -50,6 +51,7 @@ def test_rules_count_every_kind_of_violation(spark):
 
 
 def test_the_quarantine_keeps_raw_values(spark):
-    (rejected,) = accounting.rejected_records(raw_rows(spark, record(" 1 ", nova_group="05", sugars_100g="NaN"))).collect()
+    raw = raw_rows(spark, record(" 1 ", nova_group="05", sugars_100g="NaN"))
+    (rejected,) = accounting.rejected_records(raw).collect()
     assert (rejected.product_code, rejected.failed_columns) == ("1", "sugars_100g,nova_group")
     assert (rejected.raw_values.product_code, rejected.raw_values.nova_group) == (" 1 ", "05")

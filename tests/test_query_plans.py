@@ -30,7 +30,8 @@ def steps(plan: str) -> list[str]:
 
 
 def test_staging_neither_shuffles_nor_leaves_the_jvm(spark, plan_of):
-    assert set(steps(plan_of(staged_rows(spark, tables_folder("sf0.001"))))) <= {"Scan", "ColumnarToRow", "Filter", "Project"}
+    plan = plan_of(staged_rows(spark, tables_folder("sf0.001")))
+    assert set(steps(plan)) <= {"Scan", "ColumnarToRow", "Filter", "Project"}
 
 
 def test_a_report_prunes_columns_and_thins_hot_codes_before_the_shuffle(spark, plan_of):

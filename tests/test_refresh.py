@@ -24,9 +24,11 @@ def product_line(code: str, name: str = "Oat bar", header: list[str] = DUMP_HEAD
 @pytest.fixture
 def source(tmp_path) -> str:
     backwards = DUMP_HEADER[::-1]
-    write_gzip_dump(tmp_path / "dumps/a.csv.gz", product_line("1"), product_line("2", "older"), product_line("2", "later"))
+    lines = [product_line("1"), product_line("2", "older"), product_line("2", "later")]
+    write_gzip_dump(tmp_path / "dumps/a.csv.gz", *lines)
     write_gzip_dump(tmp_path / "dumps/b.csv.gz", product_line("1", "from b", backwards), header=backwards)
-    write_gzip_dump(tmp_path / "dumps/lacking.csv.gz", b"9", header=[n for n in DUMP_HEADER if n not in ("code", "brands")])
+    lacking = [name for name in DUMP_HEADER if name not in ("code", "brands")]
+    write_gzip_dump(tmp_path / "dumps/lacking.csv.gz", b"9", header=lacking)
     write_gzip_dump(tmp_path / "dumps/void.csv.gz", header=None)
     return str(tmp_path / "dumps")
 
@@ -37,7 +39,14 @@ def names(rows) -> list[tuple]:
 
 def test_records_survive_the_gzip_reader(spark, tmp_path):
     # Made-up records with quoting of every kind and a byte that isn't UTF-8.
-    records = [b'"a\tb"\t"say ""hi"""', b'"one\n\n""two""\n"\t"\n"\tx', b"", b'5" nail\tback\\', b"\xff\r", b'""\t"open']
+    records = [
+        b'"a\tb"\t"say ""hi"""',
+        b'"one\n\n""two""\n"\t"\n"\tx',
+        b"",
+        b'5" nail\tback\\',
+        b"\xff\r",
+        b'""\t"open',
+    ]
     write_gzip_dump(tmp_path / "one.csv.gz", *records, header=None)
     read = dumps.read_dump(spark, str(tmp_path / "one.csv.gz")).orderBy("record_no")
     found = read.select("record_bytes", dumps.split_fields(read.record_bytes)).collect()
@@ -104,7 +113,8 @@ def test_modes_have_their_own_raw_files_and_share_the_curated_tables(spark, ware
     (manifest,) = [json.loads(line) for path in root.glob("runs/*/full/manifest/*/*.json") for line in path.open()]
     assert {file["kind"] for file in manifest["files"]} == {"source_csv_gz", "projected_csv"}
     contents = [(root / file["local_path"]).read_bytes() for file in manifest["files"]]
-    assert [file["sha256"] for file in manifest["files"]] == [hashlib.sha256(content).hexdigest() for content in contents]
+    checksums = [hashlib.sha256(content).hexdigest() for content in contents]
+    assert [file["sha256"] for file in manifest["files"]] == checksums
     assert manifest["total_bytes"] == sum(map(len, contents))
     assert len({path.parts[-3] for path in root.glob("runs/*/full/*/*/*.csv")}) == 8
 
@@ -148,7 +158,8 @@ def test_command_line(warehouse, source, capsys):
         return cli.main(["--root", warehouse.root.path, "--dataset", warehouse.dataset, *arguments], warehouse.spark)
 
     assert run("refresh", source, "--rows", "3") == 0
-    assert run("sql", "SELECT product_name FROM fact_products_current WHERE product_code = :c", "--parameter", "c=2") == 0
+    statement = "SELECT product_name FROM fact_products_current WHERE product_code = :code"
+    assert run("sql", statement, "--parameter", "code=2") == 0
     assert "later" in capsys.readouterr().out
     assert run("verify") == 0
     warehouse[BRAND_MART].replace(warehouse[BRAND_MART].read().limit(0))

@@ -69,6 +69,7 @@ EQUIVALENT_SQL = {
     reports.gold_best_countries: reports_sql.GOLD_BEST_COUNTRIES,
     reports.adhoc_sql_month_range: reports_sql.GRADES_PER_MONTH_OF_2025,
     quality.acceptance_checks: quality_sql.ACCEPTANCE_CHECKS,
+    quality.table_extent: quality_sql.FACT_EXTENT,
     quality.verify_data_contract: quality_sql.RULE_VERDICTS,
     quality.rejected_records: quality_sql.REJECTED_RECORDS,
     quality.load_reconciliation: quality_sql.LOAD_RECONCILIATION,
@@ -90,6 +91,7 @@ EQUIVALENT_SQL = {
     analysis.top_scanned_per_category: analysis_sql.TOP_SCANNED_PRODUCTS,
     analysis.ingredient_profile: analysis_sql.INGREDIENT_PROFILE,
     analysis.category_ancestors: analysis_sql.CATEGORY_ANCESTORS,
+    analysis.category_rollup_quality: analysis_sql.CATEGORY_ROLLUP_QUALITY,
     analysis.brand_families: analysis_sql.BRAND_FAMILIES,
     analysis.duplicate_product_groups: analysis_sql.DUPLICATE_PRODUCT_GROUPS,
     assistant.assistant_index_rebuild: assistant_sql.INDEX_STATUSES,

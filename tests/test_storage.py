@@ -17,7 +17,7 @@ from larder.sources.raw_csv import read_projected_csv, write_projected_csv
 from larder.sources.tables import TableSpec
 from tests.builders import frame, raw_rows, record, tuples
 
-NOTES = TableSpec("notes", "stg", {"month": "date", "note": "string"}, "It's a table.", "month", {"month": "A \\ month."})
+NOTES = TableSpec("notes", "stg", {"month": "date", "note": "string"}, "It's a table.", "month", {"month": "A \\."})
 JAN, FEB, MAR, APR = (date(2024, month, 1) for month in range(1, 5))
 
 
@@ -77,7 +77,7 @@ def test_a_managed_table_of_the_same_name_is_left_alone(spark, warehouse):
 
 def test_any_text_survives_landing(spark, warehouse):
     # Made-up values, put together from the characters that CSV readers tend to trip over.
-    pieces = [",", '"', '""', "\\", "\n", "\r", "\r\n", " ", "\t", "#", "NULL", "null", "é", "😀", "﻿", "\x00", "a"]
+    pieces = [",", '"', '""', "\\", "\n", "\r", "\r\n", " ", "\t", "#", "NULL", "null", "é", "😀", "\ufeff", "\x00", "a"]
     pick = random.Random(5)
     records = [
         {name: "".join(pick.choices(pieces, k=pick.randrange(4))) for name in RAW_COLUMNS}
@@ -94,10 +94,21 @@ def test_any_text_survives_landing(spark, warehouse):
     assert landed == [dict.fromkeys(RAW_COLUMNS, "") | values for values in in_order]
 
 
+def test_csv_files_landed_by_another_tool_are_their_own_sources(warehouse):
+    with pytest.raises(LookupError):
+        warehouse.read_raw()
+    processing = Path(warehouse.landed_csv.root.path.removeprefix("file:"))
+    processing.mkdir(parents=True)
+    (processing / "my products.csv").write_text("any,header\n007,url,2024-01-15,Oat bar\n")
+    landed = warehouse.read_raw().select("product_code", "product_name", "sodium_100g", "source_path")
+    assert tuples(landed) == [("007", "Oat bar", "", "my products.csv")]
+
+
 def test_a_large_source_is_cut_into_volumes_that_keep_its_order(spark, tmp_path):
     session = spark.newSession()
     session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
-    write_projected_csv(raw_rows(session, *(record(str(n), brands='A, "B"') for n in range(100))), str(tmp_path / "raw"))
+    raw = raw_rows(session, *(record(str(n), brands='A, "B"') for n in range(100)))
+    write_projected_csv(raw, str(tmp_path / "raw"))
 
     files = sorted(Path(tmp_path).rglob("part-*.csv"))
     assert len(files) > 1

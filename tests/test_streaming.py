@@ -77,5 +77,5 @@ def test_fact_stream(spark, folder, stream_with_a_crash):
 
 def test_question_stream(spark, warehouse, folder, stream_with_a_crash):
     entries, matches = read_input(spark, folder, "assistant_entries"), warehouse[questions.QUESTION_MATCHES]
-    stream_with_a_crash(lambda asked: questions.match_questions(warehouse, asked, entries), "assistant_questions", matches)
+    stream_with_a_crash(lambda log: questions.match_questions(warehouse, log, entries), "assistant_questions", matches)
     assert_matches_sql(matches.read(), duckdb_sql.QUESTION_MATCHES, folder)

@@ -23,7 +23,8 @@ def written_records(folder) -> list[str]:
 
 
 def test_applying_a_plan_leaves_nothing_to_do(spark):
-    chosen = plan.choose_files(inventory(spark, {"a": 10, "b": 20, "c": 30}), frame(spark, INPUT_SCHEMAS["manifests"], []))
+    no_manifests = frame(spark, INPUT_SCHEMAS["manifests"], [])
+    chosen = plan.choose_files(inventory(spark, {"a": 10, "b": 20, "c": 30}), no_manifests)
     stored = {"raw/shop/full/a": 10, "raw/shop/full/b": 25, "raw/shop/full/d": 5, "raw/shop_2/full/a": 1}
     objects = frame(spark, INPUT_SCHEMAS["store_objects"], [(key, size, THEN) for key, size in stored.items()])
 
@@ -53,7 +54,8 @@ def test_a_long_manifest_runs_over_pages(spark, tmp_path, monkeypatch):
     entries = manifests.manifest_entries(inventory(spark, {str(n): 2 for n in range(50)}))
     manifests.write_manifests(entries, str(tmp_path / "out"))
     pages = [json.loads(line) for line in written_records(tmp_path / "out")]
-    assert sorted((page["page"], page["pages"], page["total_bytes"]) for page in pages) == [(n, 3, 100) for n in (1, 2, 3)]
+    headings = sorted((page["page"], page["pages"], page["total_bytes"]) for page in pages)
+    assert headings == [(n, 3, 100) for n in (1, 2, 3)]
     assert [file["sha256"] for page in pages for file in page["files"]] == [None] * 50
 
 

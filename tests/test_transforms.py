@@ -41,7 +41,10 @@ def test_an_implausible_latest_version_removes_the_product_but_counts_in_the_dim
         spark,
         record("1", "2024-01-01", sugars_100g="5"),
         record("1", "2024-01-02", sugars_100g="150"),
-        *(record(sugar, sugars_100g=sugar, main_category_en="bars") for sugar in ["0", "100", "?", "-1", "100.25", "NaN"]),
+        *(
+            record(sugar, sugars_100g=sugar, main_category_en="bars")
+            for sugar in ["0", "100", "?", "-1", "100.25", "NaN"]
+        ),
     )
     categories = core.dim_main_category(staged)
     assert tuples(categories) == [(1, "Unknown", 2), (2, "bars", 6)]
@@ -82,5 +85,6 @@ def test_fact_reports_come_in_order(spark):
         record("4", nutriscore_grade="a", nova_group="4"),
     )
     assert list(map(tuple, business.grade_distribution(products).collect())) == [("E", 3, 75.0), ("A", 1, 25.0)]
-    assert [row[:2] for row in business.nova_grade_matrix(products).collect()] == [(1, "E"), (4, "A"), (4, "E"), (None, "E")]
+    cells = [row[:2] for row in business.nova_grade_matrix(products).collect()]
+    assert cells == [(1, "E"), (4, "A"), (4, "E"), (None, "E")]
     assert [row[0].year for row in business.freshness(products).collect()] == [2030, 2024, 1970]
