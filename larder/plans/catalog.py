@@ -44,6 +44,13 @@ MERGED_UPDATES = TableSpec(
     "The staged records of all deliveries merged since the last rebuild, each once.",
 )
 
+STALE_GROUPS = TableSpec(
+    "stale_mart_groups",
+    "stg",
+    {"mart": "string", "group_name": "string"},
+    "The mart groups whose products a merge has changed, until they have been computed again.",
+)
+
 DIM_NUTRISCORE = TableSpec(
     "dim_nutriscore",
     "marts",

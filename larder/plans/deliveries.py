@@ -1,6 +1,6 @@
 """Taking in a later delivery without a rebuild.
 
-`merge_delivery` brings the dimension, the marts and the fact up to date. Each step works out what
+`merge_delivery` brings the dimension, the fact and the marts up to date. Each step works out what
 is missing from what is stored, so a merge that stopped can simply be run again, and merging a
 delivery twice changes nothing.
 
@@ -19,9 +19,9 @@ from pyspark.sql import functions as F
 
 from larder.functions.timestamps import is_one_of_dates
 from larder.operators.filters import within_ranges
-from larder.operators.joins import broadcast_if_small, lookup_join
+from larder.operators.joins import broadcast_if_small, fits_broadcast
 from larder.operators.ranking import group_count, latest_per_key, surrogate_key
-from larder.plans.catalog import DIM_CATEGORY, FACT, MERGED_UPDATES, MONTH, STAGING
+from larder.plans.catalog import DIM_CATEGORY, FACT, MERGED_UPDATES, MONTH, STAGING, STALE_GROUPS
 from larder.plans.core import VERSION_ORDER, attach_category_id, latest_versions
 from larder.plans.marts import MARTS, Mart
 from larder.plans.staging import products_stg, stage_delivery
@@ -46,8 +46,10 @@ def reload_staging_months(warehouse: Warehouse, updates: DataFrame, months: Sequ
     """Stage the chosen months anew from the raw table and `updates`; return the updates that were taken."""
     if any(month.day != 1 for month in months):
         raise ValueError("A month is named by its first day.")
-    taken = materialize(stage_delivery(updates).where(is_one_of_dates(MONTH, months)))
-    warehouse[STAGING].replace_partitions(products_stg(warehouse.read_raw()).union(taken), months)
+    is_chosen = is_one_of_dates(MONTH, months)
+    loaded = products_stg(warehouse.read_raw(), midway=lambda rows: STAGING.cluster(rows.where(is_chosen)))
+    taken = materialize(stage_delivery(updates).where(is_chosen))
+    warehouse[STAGING].replace_partitions(loaded.union(STAGING.cluster(taken)), months, is_clustered=True)
     return taken
 
 
@@ -79,11 +81,13 @@ def product_changes(products: DataFrame, staging: DataFrame, merged: DataFrame,
     code = ["product_code"]
     newest = materialize(latest_versions(delivery))
     history = staging.select(*code, _version(False)).union(merged.select(*code, _version(True)))
-    rivals = lookup_join(history, newest.select(*code), code, "semi", spread_by="version")
-    standing = latest_per_key(rivals, code, ["version"]).withColumnRenamed("version", "standing")
+    if fits_broadcast(newest.select(*code)):
+        # A small delivery spares shuffling the products that it doesn't mention.
+        history, products = (rows.join(F.broadcast(newest.select(*code)), code, "semi") for rows in (history, products))
+    standing = latest_per_key(history, code, ["version"]).withColumnRenamed("version", "standing")
 
     values = F.struct(*PRODUCT_COLUMNS)
-    before = products.join(broadcast_if_small(newest.select(*code)), code, "semi").select(*code, values.alias("before"))
+    before = products.select(*code, values.alias("before"))
     after = (
         newest.join(standing, code, "left")
         .where(F.col("standing").isNull() | (_version(True) >= F.col("standing")))
@@ -107,10 +111,16 @@ def change_feed(changes: DataFrame) -> DataFrame:
     )
 
 
-def touched_values(changes: DataFrame, name: str) -> DataFrame:
-    """The values of column `name` that some changed product had before or has after."""
-    both = F.array_compact(F.array(f"before.{name}", f"after.{name}"))
-    return changes.select(F.explode(both).alias(name)).distinct()
+def _both_sides(changes: DataFrame, *columns: str) -> DataFrame:
+    """Some columns of each changed product as it was and as it is, where it is present."""
+    sides = (F.struct(*(F.col(side)[name].alias(name) for name in columns)) for side in ("before", "after"))
+    return changes.select(F.inline(F.array(*sides))).dropna(how="all")
+
+
+def touched_groups(changes: DataFrame) -> DataFrame:
+    """The `mart` and `group_name` of every group that a changed product leaves, joins or stays in."""
+    memberships = _both_sides(changes, *(mart.key for mart in MARTS)).toDF(*(mart.label for mart in MARTS))
+    return memberships.unpivot([], None, "mart", "group_name").distinct()
 
 
 def record_delivery(warehouse: Warehouse, delivery: DataFrame) -> DataFrame:
@@ -130,11 +140,34 @@ def merge_categories(warehouse: Warehouse, staging: DataFrame, merged: DataFrame
     return extended
 
 
-def _refresh_mart(warehouse: Warehouse, mart: Mart, products: DataFrame, changes: DataFrame) -> None:
-    touched = materialize(touched_values(changes, mart.key))
-    members = lookup_join(products, touched, [mart.key], "semi", spread_by="product_code")
-    untouched = warehouse[mart.table].read().join(touched, mart.key, "anti")
-    warehouse[mart.table].replace(untouched.unionByName(mart.build(members)))
+def refresh_stale_groups(warehouse: Warehouse) -> None:
+    """Compute the mart groups that merges have noted as stale from the stored fact, and keep all others."""
+    stale = warehouse[STALE_GROUPS].read_or_empty()
+    if stale.isEmpty():
+        return
+    fact = warehouse[FACT].read()
+
+    def refresh(mart: Mart) -> None:
+        # Groups that are few enough to broadcast filter the scan; otherwise they filter the aggregate.
+        groups = stale.where(F.col("mart") == mart.label).select(F.col("group_name").alias(mart.key))
+        groups = broadcast_if_small(groups)
+        untouched = warehouse[mart.table].read().join(groups, mart.key, "anti")
+        warehouse[mart.table].replace(untouched.unionByName(mart.build(fact).join(groups, mart.key, "semi")))
+
+    run_together(warehouse.spark, (partial(refresh, mart) for mart in MARTS if warehouse[mart.table].exists()))
+    warehouse[STALE_GROUPS].replace(stale.limit(0))
+
+
+def _apply_to_fact(warehouse: Warehouse, changes: DataFrame, categories: DataFrame) -> None:
+    months = [month for (month,) in _both_sides(changes, MONTH).distinct().collect()]
+    if not months:
+        return
+    # Once the fact is written, a repeated merge finds no changes, so the groups are noted first.
+    if any(warehouse[mart.table].exists() for mart in MARTS):
+        warehouse[STALE_GROUPS].replace(warehouse[STALE_GROUPS].read_or_empty().union(touched_groups(changes)))
+    kept = warehouse[FACT].read().join(broadcast_if_small(changes.select("product_code")), "product_code", "anti")
+    arriving = attach_category_id(changes.where(F.col("after").isNotNull()).select("after.*"), categories)
+    warehouse[FACT].replace_partitions(kept.unionByName(arriving), months)
 
 
 def merge_delivery(warehouse: Warehouse, updates: DataFrame) -> DataFrame:
@@ -152,23 +185,6 @@ def merge_delivery(warehouse: Warehouse, updates: DataFrame) -> DataFrame:
             lambda: materialize(product_changes(fact, staging, merged, delivery)),
         ],
     )
-    months = [row[MONTH] for row in touched_values(changes, MONTH).collect()]
-    if not months:
-        return changes
-
-    kept = fact.join(broadcast_if_small(changes.select("product_code")), "product_code", "anti")
-    arriving = attach_category_id(changes.where(F.col("after").isNotNull()).select("after.*"), categories)
-    # The fact goes last: until it is written, a repeated merge finds the same changes for the marts.
-    products = kept.unionByName(arriving)
-    stored_marts = [mart for mart in MARTS if warehouse[mart.table].exists()]
-    run_together(spark, (partial(_refresh_mart, warehouse, mart, products, changes) for mart in stored_marts))
-    warehouse[FACT].replace_partitions(products, months)
+    _apply_to_fact(warehouse, changes, categories)
+    refresh_stale_groups(warehouse)
     return changes
-
-
-def touched_groups(changes: DataFrame) -> DataFrame:
-    """The `mart` and `group_name` of every group that a changed product leaves, joins or stays in."""
-    return stack(
-        touched_values(changes, mart.key).select(F.lit(mart.label).alias("mart"), F.col(mart.key).alias("group_name"))
-        for mart in MARTS
-    )

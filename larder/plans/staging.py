@@ -74,6 +74,6 @@ def store_staging(table: StoredTable, raw: DataFrame) -> None:
     table.replace(products_stg(raw, midway=table.spec.cluster), is_clustered=True)
 
 
-def stage_delivery(updates: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
-    """The staging rows of a batch or stream of updates, in which a record may arrive more than once."""
-    return products_stg(updates, keep).dropDuplicates(["record_id"])
+def stage_delivery(updates: DataFrame) -> DataFrame:
+    """The staging rows of a delivery of updates, in which a record may arrive more than once."""
+    return products_stg(updates, midway=lambda rows: rows.dropDuplicates(["record_id"]))

@@ -143,7 +143,7 @@ def accepted_records(records: DataFrame, headers: DataFrame) -> DataFrame:
 
 def project_columns(accepted: DataFrame, mapping: Mapping[str, str] = DUMP_NAMES) -> DataFrame:
     """Raw rows from `accepted_records`: the wanted fields, with '' for those that a short record lacks."""
-    picked = (f"coalesce(get(fields, positions[{index}]), '') AS `{name}`" for index, name in enumerate(mapping))
+    picked = (f"coalesce(get(fields, get(positions, {index})), '') AS `{name}`" for index, name in enumerate(mapping))
     return accepted.withColumn("fields", split_fields(F.col("record_bytes"))).selectExpr(
         *picked, "dump_file AS source_path", "record_no AS record_id"
     )

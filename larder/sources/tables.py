@@ -106,11 +106,12 @@ class StoredTable:
             rows.write.parquet(version.path, partitionBy=self.spec.partition_by)
         self._point_at(version)
 
-    def replace_partitions(self, rows: DataFrame, partitions: Sequence[date]) -> None:
+    def replace_partitions(self, rows: DataFrame, partitions: Sequence[date], is_clustered: bool = False) -> None:
         """Make the given partitions hold their part of `rows`. The others' files aren't touched."""
         self.publish()
         key = self.spec.partition_by
-        rows = self.spec.cluster(self.spec.conform(rows).where(is_one_of_dates(key, partitions)))
+        rows = self.spec.conform(rows).where(is_one_of_dates(key, partitions))
+        rows = rows if is_clustered else self.spec.cluster(rows)
         with self._versions.writing(PATCH) as version:
             rows.write.parquet(version.path, partitionBy=key)
             written = {child.name for child in version.children()}

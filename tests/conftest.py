@@ -13,6 +13,7 @@ from tests.builders import lower_size_limits
 def spark(tmp_path_factory):
     settings = {
         "spark.sql.shuffle.partitions": "8",
+        "spark.default.parallelism": "2",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
         # A zone with daylight saving shows that no result depends on the session's zone.
         "spark.sql.session.timeZone": "America/Los_Angeles",

@@ -7,10 +7,12 @@ from datetime import date
 import pytest
 
 from larder.plans import deliveries
-from larder.plans.catalog import DIM_CATEGORY, FACT, MERGED_UPDATES, STAGING
+from larder.plans.catalog import BRAND_MART, DIM_CATEGORY, FACT, MERGED_UPDATES, STAGING
+from larder.plans.core import current_products
 from larder.plans.marts import MARTS
 from larder.plans.rebuild import rebuild_warehouse
-from tests.builders import build, record, tuples, update_rows
+from larder.plans.staging import stage_delivery
+from tests.builders import build, record, staging_rows, tuples, update_rows
 
 LOADED = (
     record("moves", brands="Old", main_category_en="Bars"),
@@ -38,22 +40,27 @@ def assert_marts_follow_fact(warehouse) -> None:
         assert tuples(warehouse[mart.table].read()) == tuples(mart.build(warehouse[FACT].read()))
 
 
-def test_a_merge_that_stopped_is_finished_by_running_it_again(spark, warehouse, monkeypatch):
-    build(warehouse, *LOADED)
-    untouched = [path for path in warehouse[FACT].read().inputFiles() if "2022-02-01" in path]
-    updates = update_rows(spark, *DELIVERED)
-    with monkeypatch.context() as patched, pytest.raises(ZeroDivisionError):
-        patched.setattr(warehouse[FACT], "replace_partitions", lambda *_: 1 / 0)
-        deliveries.merge_delivery(warehouse, updates)
-
-    feed = deliveries.change_feed(deliveries.merge_delivery(warehouse, updates.union(updates)))
-    assert tuples(feed.select("product_code", "change_type", "changed_columns")) == [
+def test_change_feed(spark):
+    staged, delivery = staging_rows(spark, *LOADED), stage_delivery(update_rows(spark, *DELIVERED))
+    changes = deliveries.product_changes(current_products(staged), staged, delivery.limit(0), delivery)
+    assert tuples(deliveries.change_feed(changes).select("product_code", "change_type", "changed_columns")) == [
         ("arrives", "insert", None),
         ("moves", "update", "brand_name,last_modified_ts,main_category_en"),
         ("spoils", "delete", None),
         ("ties", "update", "brand_name"),
     ]
-    assert deliveries.merge_delivery(warehouse, updates).isEmpty()
+
+
+def test_a_merge_that_stopped_is_finished_by_running_it_again(spark, warehouse, monkeypatch):
+    build(warehouse, *LOADED)
+    untouched = [path for path in warehouse[FACT].read().inputFiles() if "2022-02-01" in path]
+    updates = update_rows(spark, *DELIVERED)
+    for failing_table, write in ((FACT, "replace_partitions"), (BRAND_MART, "replace")):
+        with monkeypatch.context() as patched, pytest.raises(ZeroDivisionError):
+            patched.setattr(warehouse[failing_table], write, lambda *_: 1 / 0)
+            deliveries.merge_delivery(warehouse, updates)
+
+    assert deliveries.merge_delivery(warehouse, updates.union(updates)).isEmpty()
     assert brands(warehouse) == {"arrives": "Unknown", "moves": "New", "stays": "Unknown", "ties": "Delivered"}
     assert warehouse[FACT].read().count() == 4
     assert untouched and set(untouched) < set(warehouse[FACT].read().inputFiles())
