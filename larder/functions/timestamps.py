@@ -18,6 +18,8 @@ from larder.functions.text import as_column, trim
 # Year 0, and the last half millisecond of 9999, which would be rounded into the year 10000.
 _OUT_OF_RANGE = r"0000|9999-12-31T23:59:59\.999[5-9]"
 _ISO = rf"\A(?!{_OUT_OF_RANGE})\d{{4}}-\d\d-\d\d(?:T\d\d:\d\d(?::\d\d(?:\.\d{{1,9}})?)?(?:Z|[+-]\d\d:\d\d)?)?\z"
+# Nearly all records have this shape, which needs neither a second pattern nor rounding.
+_USUAL_ISO = r"\A[1-9]\d\d\d-\d\d-\d\dT\d\d:\d\d:\d\dZ\z"
 _ISO_UP_TO_MILLISECONDS = r"\A.{10}[T\d:]*+(?:\.\d{1,3})?"
 _PLAIN = r"\A(?!0000)\d{4}-\d\d?-\d\d? \d\d?:\d\d?:\d\d?\z"
 
@@ -29,7 +31,8 @@ _END_MILLISECOND = 253_402_300_800_000
 def _from_iso(text: Column) -> Column:
     clock = F.regexp_extract(text, _ISO_UP_TO_MILLISECONDS, 0).try_cast("timestamp_ntz")
     carry = (text.contains(".") & text.rlike(r"\.\d{3}[5-9]")).cast("int")
-    return F.when(text.rlike(_ISO), clock + F.expr("INTERVAL '0.001' SECOND") * carry)
+    usual = F.when(text.rlike(_USUAL_ISO), F.substring(text, 1, 19).try_cast("timestamp_ntz"))
+    return usual.when(text.rlike(_ISO), clock + F.expr("INTERVAL '0.001' SECOND") * carry)
 
 
 def _from_epoch(text: Column) -> Column:

@@ -98,11 +98,12 @@ def sharded_cogroup(
     about `shard_rows`, and each shard meets its own copy of the key's rows in `few`. `many` is
     read twice, so it should be stored or materialized.
     """
-    shards = F.ceil(F.count("*") / shard_rows).alias("_shards")
-    crowded = materialize(many.groupBy(*keys).agg(shards).where(F.col("_shards") > 1))
-    if crowded.isEmpty():
+    sizes = materialize(many.groupBy(*keys).count())
+    total_rows, most_rows = sizes.agg(F.zeroifnull(F.sum("count")), F.zeroifnull(F.max("count"))).first()
+    if most_rows <= shard_rows:
         many, few = (rows.withColumn("_shards", F.lit(1)) for rows in (many, few))
     else:
+        crowded = sizes.select(*keys, F.ceil(F.col("count") / shard_rows).alias("_shards")).where("_shards > 1")
         many = lookup_join(many, crowded, keys, "left", spread_by=spread_by).fillna({"_shards": 1})
         few = few.join(crowded, list(keys), "left").fillna({"_shards": 1})
     many = many.withColumn("_shard", F.pmod(F.xxhash64(spread_by), "_shards")).drop("_shards")
@@ -116,7 +117,9 @@ def sharded_cogroup(
         result = work(left.drop_columns("_shard"), right.drop_columns("_shard"))
         return result.select(arrow_schema.names).cast(arrow_schema)
 
+    # Left alone, Spark would size the tasks by their bytes, which say little about the work in them.
+    tasks = max(many.sparkSession.sparkContext.defaultParallelism, total_rows // shard_rows)
     # Renaming gives `few` columns of its own, which a cogroup needs when both sides share a source.
-    few = few.toDF(*few.columns)
+    many, few = (rows.repartition(tasks, *keys, "_shard") for rows in (many, few.toDF(*few.columns)))
     shard_pairs = many.groupBy(*keys, "_shard").cogroup(few.groupBy(*keys, "_shard"))
     return shard_pairs.applyInArrow(work_if_both, schema.toNullable())
