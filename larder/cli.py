@@ -8,12 +8,13 @@ from collections.abc import Sequence
 
 from pyspark.sql import SparkSession
 
+from larder.operators.filters import require_columns
 from larder.plans import access, deliveries, rebuild, refresh
 from larder.plans.warehouse import MODES, Warehouse
 from larder.quality.acceptance import verify_warehouse
 from larder.quality.rules import verify_data_contract
 from larder.runtime import session_builder
-from larder.sources.inputs import INPUT_SCHEMAS
+from larder.schemas import LINEAGE_COLUMNS, RAW_COLUMNS
 
 _ROWS_SHOWN = 100
 
@@ -39,7 +40,7 @@ def _rebuild(warehouse: Warehouse, options: argparse.Namespace) -> None:
 
 def _merge(warehouse: Warehouse, options: argparse.Namespace) -> None:
     """Merge a Parquet delivery of raw updates into the fact and the marts."""
-    updates = warehouse.spark.read.schema(INPUT_SCHEMAS["product_updates"]).parquet(options.delivery)
+    updates = require_columns(warehouse.spark.read.parquet(options.delivery), [*LINEAGE_COLUMNS, *RAW_COLUMNS])
     deliveries.change_feed(deliveries.merge_delivery(warehouse, updates)).groupBy("change_type").count().show()
 
 

@@ -8,7 +8,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
+from pyspark.sql.types import ArrayType, BinaryType, DataType, NumericType, StringType, StructType
 
 from larder.runtime import materialize
 
@@ -25,6 +25,8 @@ def _bytes_of(value: Column, kind: DataType) -> Column:
         content = F.octet_length(value)
     elif isinstance(kind, StructType):
         content = sum(_bytes_of(value[field.name], field.dataType) for field in kind)
+    elif isinstance(kind, ArrayType) and isinstance(kind.elementType, NumericType):
+        content = F.array_size(value) * 8
     elif isinstance(kind, ArrayType):
         content = F.aggregate(value, F.lit(0), lambda total, item: total + _bytes_of(item, kind.elementType))
     else:

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from larder.functions.vectors import DIMENSIONS, millionths, unit_rows, usable_vectors
 from larder.operators.joins import lookup_join, sharded_cogroup
 from larder.operators.ranking import top_k_per_key
-from larder.runtime import materialize, stack
+from larder.runtime import materialize, stack, write_and_read
 
 CELL_VECTORS = 1024
 
@@ -112,7 +112,7 @@ def _divide(placed: DataFrame) -> DataFrame:
             spread_by="id",
             shard_rows=_VISITORS_PER_TASK,
         )
-        placed = materialize(moved)
+        placed = write_and_read(moved)
     return stack([*settled, placed])
 
 
@@ -136,10 +136,10 @@ def nearest_earlier(log: DataFrame, threshold: float) -> DataFrame:
     """
     packed_schema = log.select("id", "time", F.lit(None).cast("binary").alias("vector")).schema
     packed = log.select("id", "time", "embedding").mapInArrow(_pack, packed_schema)
-    packed = materialize(packed.withColumn("digest", F.sha2("vector", 256)))
-    originals = materialize(top_k_per_key(packed, ["digest"], ["time", "id"], 1, "copy"))
+    packed = write_and_read(packed.withColumn("digest", F.sha2("vector", 256)))
+    originals = write_and_read(top_k_per_key(packed, ["digest"], ["time", "id"], 1, "copy"))
     firsts = originals.select("digest", F.col("id").alias("earlier_id"))
-    repeats = lookup_join(packed.select("id", "digest"), firsts, ["digest"], "inner", spread_by="id")
+    repeats = lookup_join(packed.select("id", "digest").distinct(), firsts, ["digest"], "inner", spread_by="id")
     repeats = repeats.where("id != earlier_id").select("id", "earlier_id", F.lit(1.0).alias("similarity"))
 
     placed = _divide(originals.selectExpr("id", "time", "vector", "0L AS cell", "true AS resident"))

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from larder.operators.ranking import head_sample
 from larder.plans.rebuild import rebuild_warehouse
 from larder.plans.warehouse import Warehouse
-from larder.runtime import materialize, run_together, stack
+from larder.runtime import materialize, run_together, stack, write_and_read
 from larder.sources import dumps
 from larder.sources.folders import Folder, Versions
 from larder.sources.raw_csv import read_projected_csv, write_projected_csv
@@ -57,7 +57,7 @@ def _check_row_cap(row_cap: int | None) -> None:
 
 
 def _open(files: DataFrame, records: DataFrame) -> OpenedDumps:
-    records = materialize(records)
+    records = write_and_read(records)
     headers = files.select("dump_file").distinct().join(dumps.read_headers(records), "dump_file", "full")
     return OpenedDumps(records, materialize(headers.fillna({"status": "empty"})))
 

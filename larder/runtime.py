@@ -62,6 +62,17 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def write_and_read(rows: DataFrame, path: str | None = None) -> DataFrame:
+    """Keep `rows` as Parquet files in a new folder, by default in shared scratch space.
+
+    This takes longer than `materialize`, but later passes read only the columns that they use, and
+    many tasks can share what one task wrote.
+    """
+    path = path or scratch_folder(rows.sparkSession, "rows")
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def run_together(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:
     """Run independent Spark actions side by side, so that one fills the cores another leaves idle."""
     with ThreadPoolExecutor(max_workers=8) as pool:

@@ -131,6 +131,8 @@ class StoredTable:
 
     def append_unseen(self, rows: DataFrame, keys: Sequence[str]) -> None:
         """Append those of the materialized `rows` whose keys the table doesn't hold yet."""
+        # An append that was cut short may have left partitions that the catalog never learnt of.
+        self._point_at(self._versions.latest())
         keys = list(keys)
         seen = self.read().join(broadcast_if_small(rows.select(keys)), keys, "semi")
         self.append(rows.join(seen, keys, "anti"))

@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 from larder.assistant.duckdb_sql import DISTINCT_QUESTIONS, EMBEDDING_STATUS, SIMILAR_GUIDANCE
-from larder.plans.duckdb_sql import DISTINCT_UPDATES, IS_PLAUSIBLE, STAGED_UPDATES, brand_mart, current, staged, typed
+from larder.plans.duckdb_sql import DISTINCT_UPDATES, IS_PLAUSIBLE, MERGED_FACT, brand_mart, current, staged, typed
 
+STAGED_UPDATES = staged(DISTINCT_UPDATES)
+UPDATED_PRODUCTS = f"SELECT * EXCLUDE category_id FROM ({MERGED_FACT})"
 BRAND_QUALITY_OF_UPDATES = brand_mart(current(STAGED_UPDATES))
 
 DAILY_EDITS = f"""

@@ -107,7 +107,9 @@ def noted_files(manifests: DataFrame) -> DataFrame:
     framed = F.concat(F.lit("["), "manifest_json", F.lit(', {"_end": true}]'))
     strict = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
     values = F.from_json(framed, f"array<struct<{_MANIFEST_FIELDS}, _end: boolean>>", strict)
-    manifest = F.when((F.size("values") == 2) & F.get("values", 1)["_end"], F.get("values", 0))
+    is_one_value = (F.size("values") == 2) & F.get("values", 1)["_end"]
+    # Later filters stop at an explode. Pushed past it, each would parse the text again.
+    manifest = F.explode_outer(F.when(is_one_value, F.slice("values", 1, 1)))
     return (
         manifests.select("manifest_path", values.alias("values"))
         .select("manifest_path", manifest.alias("manifest"))

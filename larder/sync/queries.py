@@ -6,16 +6,11 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from larder.runtime import run_together, scratch_folder
+from larder.runtime import run_together, scratch_folder, write_and_read
 from larder.sources.inputs import read_input
 from larder.sync import manifests, plan
 
 
-def _written(rows: DataFrame, path: str) -> DataFrame:
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
-
-
 def file_manifest(spark: SparkSession, folder: str, checksum: bool = True, output: str | None = None) -> DataFrame:
     """Write the JSON manifests, and return every listed file with its kind, size and checksum."""
     entries = manifests.manifest_entries(manifests.measure_files(read_input(spark, folder, "local_files"), checksum))
@@ -34,7 +29,7 @@ def raw_sync_plan(spark: SparkSession, folder: str, prune: bool = True, output:
     inventory = manifests.measure_files(read_input(spark, folder, "local_files"), checksum=False)
     chosen = plan.choose_files(inventory, read_input(spark, folder, "manifests"))
     actions = plan.reconcile_inventory(chosen, read_input(spark, folder, "store_objects"), prune)
-    return _written(actions, output or scratch_folder(spark, "sync-plan"))
+    return write_and_read(actions, output)
 
 
 def raw_sync_report(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
@@ -45,7 +40,7 @@ def raw_sync_report(spark: SparkSession, folder: str, output: str | None = None)
     report, _ = run_together(
         spark,
         [
-            partial(_written, plan.inventory_summary(actions), f"{output}/report"),
+            partial(write_and_read, plan.inventory_summary(actions), f"{output}/report"),
             partial(listing.write.parquet, f"{output}/listing"),
         ],
     )

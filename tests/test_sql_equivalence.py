@@ -98,8 +98,8 @@ EQUIVALENT_SQL = {
     assistant.retrieve_tables: assistant_sql.SIMILAR_TABLES,
     assistant.retrieve_columns: assistant_sql.SIMILAR_COLUMNS,
     assistant.retrieve_guidance: assistant_sql.SIMILAR_GUIDANCE,
-    streaming.stream_staging_ingest: plans_sql.STAGED_UPDATES,
-    streaming.stream_fact_upsert: plans_sql.MERGED_PRODUCTS,
+    streaming.stream_staging_ingest: streaming_sql.STAGED_UPDATES,
+    streaming.stream_fact_upsert: streaming_sql.UPDATED_PRODUCTS,
     streaming.stream_brand_mart: streaming_sql.BRAND_QUALITY_OF_UPDATES,
     streaming.stream_daily_edits: streaming_sql.DAILY_EDITS,
     streaming.stream_delivery_quality: streaming_sql.DELIVERY_QUALITY,

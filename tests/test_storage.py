@@ -56,6 +56,15 @@ def test_a_failed_write_leaves_the_table_as_it_was(spark, warehouse):
     assert tuples(table.read()) == [(FEB, "safe")]
 
 
+def test_repeating_an_append_that_never_reached_the_catalog_doubles_nothing(spark, warehouse):
+    table, rows = warehouse[NOTES], notes(spark, (JAN, "a"), (FEB, "b"))
+    table.replace(notes(spark))
+    table.append(rows)
+    spark.sql(f"ALTER TABLE {table.name} DROP PARTITION (month = '{FEB}')")
+    table.append_unseen(rows, ["note"])
+    assert tuples(table.read()) == tuples(rows)
+
+
 def test_rows_that_do_not_fit_are_refused(spark, warehouse):
     table = warehouse[NOTES]
     with pytest.raises(LookupError):

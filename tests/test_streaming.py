@@ -6,7 +6,6 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from larder.plans import duckdb_sql as plans_sql
 from larder.plans.catalog import FACT, STAGING
 from larder.plans.queries import built_warehouse
 from larder.sources.inputs import input_path, read_input, stream_input
@@ -54,7 +53,7 @@ def stream_with_a_crash(spark, folder, tmp_path, monkeypatch):
 @pytest.mark.parametrize(
     ("job", "crashing_table", "table", "sql"),
     [
-        (products.ingest_staging, STAGING, STAGING, plans_sql.STAGED_UPDATES),
+        (products.ingest_staging, STAGING, STAGING, duckdb_sql.STAGED_UPDATES),
         (products.count_daily_edits, products.DAILY_EDITS, products.DAILY_EDITS, duckdb_sql.DAILY_EDITS),
         (products.check_deliveries, products.DELIVERY_QUALITY, products.DELIVERY_QUALITY, duckdb_sql.DELIVERY_QUALITY),
         *(
@@ -72,7 +71,7 @@ def test_update_streams(warehouse, folder, stream_with_a_crash, job, crashing_ta
 def test_fact_stream(spark, folder, stream_with_a_crash):
     warehouse = built_warehouse(spark, folder, "core")
     stream_with_a_crash(lambda updates: products.upsert_fact(warehouse, updates), "product_updates", warehouse[FACT])
-    assert_matches_sql(warehouse[FACT].read().drop("category_id"), plans_sql.MERGED_PRODUCTS, folder)
+    assert_matches_sql(warehouse[FACT].read().drop("category_id"), duckdb_sql.UPDATED_PRODUCTS, folder)
 
 
 def test_question_stream(spark, warehouse, folder, stream_with_a_crash):
