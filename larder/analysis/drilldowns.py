@@ -113,7 +113,7 @@ def top_scanned_per_category(products: DataFrame, k: int = 10) -> DataFrame:
 
 
 def ingredient_profile(products: DataFrame) -> DataFrame:
-    """How widely each ingredient is used, and how its products are graded and processed."""
+    """A mart keyed by ingredient: any lettered piece of an ingredient list, counted once per product."""
     pieces = F.transform(F.split("ingredients_text", "[,;.()]"), lambda piece: F.lower(trim(piece)))
     return (
         products.withColumn("ingredient", F.explode(F.array_distinct(pieces)))

@@ -64,7 +64,7 @@ def brand_families(products: DataFrame) -> DataFrame:
 
 
 def duplicate_product_groups(products: DataFrame) -> DataFrame:
-    """The products that are one item under several codes, and which of each group should survive.
+    """Groups of products that describe the same thing. The last edited of each group `is_survivor`.
 
     Products are linked by a code that differs only in leading zeros, or by equal name, brand and
     energy. Those that look alike are each linked to one of them, never to each other in pairs.

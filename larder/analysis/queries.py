@@ -11,12 +11,12 @@ from larder.sources.inputs import read_input
 
 
 def product_history(spark: SparkSession, folder: str) -> DataFrame:
-    """Store each product's brand, category, grade, sugar and salt as validity intervals, and return them."""
+    """Store and return a slowly changing dimension, for asking what a product was like at any past time."""
     return scratch_warehouse(spark).replace_table(history.HISTORY, history.product_history(staged_rows(spark, folder)))
 
 
 def grade_transitions(spark: SparkSession, folder: str) -> DataFrame:
-    """How products move between grades from one version to the next."""
+    """Show whether edits make products healthier: a count for every change from one grade to another."""
     return history.grade_transitions(staged_rows(spark, folder))
 
 
@@ -26,12 +26,12 @@ def category_year_end_snapshots(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def quality_cube(spark: SparkSession, folder: str) -> DataFrame:
-    """The mart measures for every combination of category, country and processing level."""
+    """Give dashboards all subtotals over category, country and processing level, so that none scans the fact."""
     return drilldowns.quality_cube(current_rows(spark, folder))
 
 
 def country_availability(spark: SparkSession, folder: str) -> DataFrame:
-    """Each country by all products sold there, not only those that list it first."""
+    """Count a product in each of its markets; the country mart credits only the first."""
     return drilldowns.country_availability(current_rows(spark, folder, keep=["countries_en"]))
 
 
@@ -46,12 +46,12 @@ def top_scanned_per_category(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def ingredient_profile(spark: SparkSession, folder: str) -> DataFrame:
-    """How widely each ingredient is used, and how its products are graded."""
+    """Relate ingredients to quality: for each, its products, categories, grades and processing level."""
     return drilldowns.ingredient_profile(current_rows(spark, folder))
 
 
 def approx_mart_distincts(spark: SparkSession, folder: str) -> DataFrame:
-    """Estimated distinct products, brands and categories per country, straight from staging."""
+    """Get a quick idea of a load's variety, by country and in all, before any fact is built."""
     return estimates.approx_mart_distincts(staged_rows(spark, folder))
 
 
@@ -61,17 +61,17 @@ def approx_rolling_edited_products(spark: SparkSession, folder: str) -> DataFram
 
 
 def approx_nutrient_quantiles(spark: SparkSession, folder: str) -> DataFrame:
-    """Estimated median and spread of energy, sugar and salt per category."""
+    """Describe a category's typical and extreme nutrient values by percentiles, which outliers don't distort."""
     return estimates.approx_nutrient_quantiles(current_rows(spark, folder))
 
 
 def approx_frequent_values(spark: SparkSession, folder: str) -> DataFrame:
-    """The codes, brands, categories and countries that hold 1% of a load or more."""
+    """Warn of placeholders and hot keys: any key value that fills a hundredth of staging."""
     return estimates.approx_frequent_values(staged_rows(spark, folder))
 
 
 def stratified_product_sample(spark: SparkSession, folder: str, seed: int = 0) -> DataFrame:
-    """A repeatable tenth of the current products of every category."""
+    """Cut a development set one tenth the size, in which no category is missing and weights restore totals."""
     products = current_rows(spark, folder).select("product_code", "main_category_en", "brand_name", "nutriscore_grade")
     return estimates.stratified_sample(products, seed=seed)
 
@@ -97,5 +97,5 @@ def brand_families(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def duplicate_product_groups(spark: SparkSession, folder: str) -> DataFrame:
-    """The current products that are one item under several codes."""
+    """Find items that were entered more than once under different codes, and name the entry to keep."""
     return links.duplicate_product_groups(current_rows(spark, folder))

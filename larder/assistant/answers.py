@@ -8,21 +8,26 @@ decides how many statements are written and run.
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
+from functools import partial, reduce
+from operator import or_
 from typing import NamedTuple
 
-from pyspark.errors import AnalysisException
+from pyspark.errors import PySparkException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from larder.assistant.retrieval import with_best_example
 from larder.functions.text import blank_to_null
-from larder.operators.joins import lookup_join
+from larder.operators.joins import broadcast_if_small, lookup_join
 from larder.operators.ranking import top_k_per_key
 from larder.plans.access import query_tables
 from larder.plans.warehouse import Warehouse
-from larder.runtime import materialize, no_rows, stack
+from larder.runtime import materialize, no_rows, run_together, stack
+
+logger = logging.getLogger(__name__)
 
 MAX_CORRECTIONS = 3
 ANSWER_ROWS = 20
@@ -71,6 +76,10 @@ class Request:
     per_category: bool
     measures: Sequence[str]
 
+    def covers(self) -> Column:
+        """Whether an interpreted question is one that this request is for."""
+        return (F.col("dimension") == self.dimension) & ((F.col("subject") != "") == self.per_category)
+
 
 Writer = Callable[[Request, Sequence[str]], str]
 
@@ -114,36 +123,38 @@ def interpret(questions: DataFrame, entries: DataFrame) -> DataFrame:
     )
 
 
-def _attempt(warehouse: Warehouse, request: Request, writer: Writer) -> DataFrame | None:
-    """The request's values from the first statement that Spark accepts, or None if no correction helps."""
-    errors: list[str] = []
-    while len(errors) <= MAX_CORRECTIONS:
-        sql = writer(request, tuple(errors))
-        try:
-            measures = (f"double({name}) AS {name}" for name in request.measures)
-            rows = query_tables(warehouse, sql).selectExpr("subject", "name", "products_cnt", *measures)
-        except AnalysisException as error:
-            errors.append(str(error))
-        else:
-            about = {"dimension": F.lit(request.dimension), "statement": F.lit(sql), "corrections": F.lit(len(errors))}
-            return rows.unpivot(["subject", "name", "products_cnt"], None, "measure", "value").withColumns(about)
-    return None
-
-
-def _leading_rows(values: DataFrame) -> DataFrame:
+def _leading_rows(values: DataFrame, statement: str) -> DataFrame:
     """Per measure and subject: the rows with the greatest values as JSON, and SQL that gives just those."""
-    keys = ["dimension", "measure", "subject"]
+    keys = ["measure", "subject"]
     leaders = top_k_per_key(values.dropna(subset="value"), keys, [F.desc("value"), "name"], ANSWER_ROWS, "rank")
     sql = F.format_string(
         "SELECT name, products_cnt, %1$s AS value FROM (%2$s) WHERE subject = '%3$s' AND %1$s IS NOT NULL "
         f"ORDER BY value DESC, name LIMIT {ANSWER_ROWS}",
         "measure",
-        "statement",
+        F.lit(statement),
         "subject",
     )
     answer = F.to_json(F.sort_array(F.collect_list(F.struct("rank", "name", "products_cnt", "value"))))
-    packed = leaders.groupBy(*keys, "statement", "corrections").agg(answer.alias("answer"))
-    return packed.select(*keys, "corrections", sql.alias("sql_text"), "answer")
+    return leaders.groupBy(*keys).agg(sql.alias("sql_text"), answer.alias("answer"))
+
+
+def _answer(warehouse: Warehouse, asked: DataFrame, request: Request, writer: Writer) -> DataFrame | None:
+    """The answers from the first statement that runs, or None if no correction helps."""
+    wanted = broadcast_if_small(materialize(asked.where(request.covers()).select("measure", "subject").distinct()))
+    labels, errors = ["subject", "name", "products_cnt"], []
+    while len(errors) <= MAX_CORRECTIONS:
+        statement = writer(request, tuple(errors))
+        try:
+            measures = (F.col(name).cast("double") for name in request.measures)
+            rows = query_tables(warehouse, statement).select(*labels, *measures)
+            values = rows.unpivot(labels, None, "measure", "value").join(wanted, ["measure", "subject"], "semi")
+            answers = materialize(_leading_rows(values, statement))
+        except PySparkException as error:
+            errors.append(str(error))
+        else:
+            return answers.withColumns({"dimension": F.lit(request.dimension), "corrections": F.lit(len(errors))})
+    logger.warning("No statement ran for %s. The last error was: %s", request, errors[-1])
+    return None
 
 
 def answer_questions(
@@ -156,24 +167,17 @@ def answer_questions(
     language model can stand in for the default.
     """
     asked = materialize(interpret(questions, entries))
-    is_query, per_category = F.col("measure").isNotNull() & F.col("dimension").isNotNull(), F.col("subject") != ""
-    requests = asked.where(is_query).groupBy("dimension", per_category).agg(F.sort_array(F.collect_set("measure")))
-
-    answers, has_failed = [no_rows(warehouse.spark, _ANSWER_SCHEMA)], F.lit(False)
-    for request in (Request(*row) for row in requests.collect()):
-        values = _attempt(warehouse, request, writer)
-        if values is None:
-            has_failed |= (F.col("dimension") == request.dimension) & (per_category == request.per_category)
-        else:
-            answers.append(_leading_rows(values))
-
+    is_query = F.col("measure").isNotNull() & F.col("dimension").isNotNull()
+    shapes = asked.where(is_query).groupBy("dimension", F.col("subject") != "")
+    requests = [Request(*row) for row in shapes.agg(F.sort_array(F.collect_set("measure"))).take(2 * len(DIMENSIONS))]
+    results = run_together(warehouse.spark, (partial(_answer, warehouse, asked, each, writer) for each in requests))
+    answers = stack([no_rows(warehouse.spark, _ANSWER_SCHEMA), *(rows for rows in results if rows is not None)])
+    has_failed = reduce(or_, (each.covers() for each, rows in zip(requests, results) if rows is None), F.lit(False))
     status = (
         F.when(~is_query, "not_a_query")
         .when(has_failed, "failed")
         .when(F.col("answer").isNull(), "no_data")
         .otherwise("answered")
     )
-    answered = lookup_join(
-        asked, materialize(stack(answers)), ["dimension", "measure", "subject"], "left", spread_by="question_id"
-    )
+    answered = lookup_join(asked, answers, ["dimension", "measure", "subject"], "left", spread_by="question_id")
     return answered.select(*asked.columns, status.alias("status"), "corrections", "sql_text", "answer")

@@ -31,22 +31,22 @@ def embed_assistant_texts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def retrieve_tables(spark: SparkSession, folder: str) -> DataFrame:
-    """The ten table descriptions most similar to each question."""
+    """Narrow the schema for SQL writing: each question's ten closest tables, ranked."""
     return retrieval.retrieve_tables(_questions(spark, folder), _entries(spark, folder))
 
 
 def retrieve_columns(spark: SparkSession, folder: str) -> DataFrame:
-    """The hundred most similar columns of each question's retrieved tables."""
+    """Pick the columns to show an SQL writer: the hundred closest within a question's ten closest tables."""
     return retrieval.retrieve_columns(_questions(spark, folder), _entries(spark, folder))
 
 
 def retrieve_guidance(spark: SparkSession, folder: str) -> DataFrame:
-    """The SQL examples and instructions that are similar enough to each question."""
+    """Collect worked examples and house rules for each question: up to ten of each, at cosine 0.7 or more."""
     return retrieval.retrieve_guidance(_questions(spark, folder), _entries(spark, folder))
 
 
 def retrieve_past_questions(spark: SparkSession, folder: str) -> DataFrame:
-    """For each question, a nearly identical earlier one."""
+    """Spot questions that were asked before in other words, so that they needn't be answered twice."""
     return retrieval.retrieve_past_questions(_questions(spark, folder))
 
 

@@ -35,7 +35,7 @@ def retrieve_columns(questions: DataFrame, entries: DataFrame) -> DataFrame:
 
 
 def retrieve_guidance(questions: DataFrame, entries: DataFrame) -> DataFrame:
-    """The SQL examples and the instructions that are similar enough to each question, ranked apart."""
+    """Each question's close SQL examples and close instructions, with a ranking for either kind."""
     return retrieve_similar(questions, _corpus(entries, ["sql_pair", "instruction"], "entry_kind"), GUIDANCE_SEARCH)
 
 
@@ -46,6 +46,6 @@ def with_best_example(questions: DataFrame, entries: DataFrame, *columns: str) -
 
 
 def retrieve_past_questions(questions: DataFrame, threshold: float = PAST_QUESTION_THRESHOLD) -> DataFrame:
-    """For each question, a nearly identical earlier one whose answer could be used again."""
+    """Each question's closest predecessor in the log, where one that reaches `threshold` is found."""
     log = questions.selectExpr("question_id AS id", "asked_at AS time", "embedding")
     return nearest_earlier(log, threshold).toDF("question_id", "past_question_id", "similarity")

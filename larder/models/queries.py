@@ -10,7 +10,7 @@ from larder.sources.inputs import read_input
 
 
 def predict_nutriscore_grade(spark: SparkSession, folder: str) -> DataFrame:
-    """Learn grades from nutrients, and suggest one for every current product."""
+    """Propose a grade from the nutrition facts, so that ungraded products can be compared too."""
     return nutrition.predict_nutriscore_grade(current_rows(spark, folder))
 
 

@@ -42,6 +42,12 @@ def _points(table: pa.Table | pa.RecordBatch, coordinates: Sequence[str]) -> np.
     return np.column_stack([table[name].to_numpy() for name in coordinates])
 
 
+def _rows_by_value(column: pa.Array | pa.ChunkedArray) -> Iterator[tuple[object, np.ndarray]]:
+    numbered = pa.table({"value": column, "row": np.arange(len(column))})
+    grouped = numbered.group_by("value", use_threads=False).aggregate([("row", "list")])
+    return zip(grouped["value"].to_pylist(), grouped["row_list"].to_numpy())
+
+
 def _boxes_to_visit(points: np.ndarray, boxes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The (point, box) pairs in which the box may hold the point's nearest candidate.
 
@@ -87,18 +93,17 @@ def _cut_into_blocks(
 
 def _plan_visits(seekers: DataFrame, boxes: DataFrame, group: str, coordinates: Sequence[str]) -> DataFrame:
     """A copy of each seeker for every `_block` that it has to visit."""
-    listed = boxes.toArrow().to_pandas().sort_values("_block")
+    listed = boxes.toArrow().sort_by("_block")
+    all_blocks = listed["_block"].to_numpy()
+    all_corners = listed["_box"].combine_chunks().flatten().to_numpy().reshape(-1, 3, len(coordinates))
     directory = seekers.sparkSession.sparkContext.broadcast(
-        {
-            name: (blocks["_block"].to_numpy(), np.stack(blocks["_box"]).reshape(len(blocks), 3, -1))
-            for name, blocks in listed.groupby(group)
-        }
+        {name: (all_blocks[rows], all_corners[rows]) for name, rows in _rows_by_value(listed[group])}
     )
 
     def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             points, uncut = _points(batch, coordinates), np.ones(batch.num_rows, bool)
-            for name, rows in batch.select([group]).to_pandas().groupby(group).indices.items():
+            for name, rows in _rows_by_value(batch[group]):
                 if name in directory.value:
                     blocks, corners = directory.value[name]
                     point, box = _boxes_to_visit(points[rows], corners)

@@ -115,12 +115,12 @@ def catalog_dictionary(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def clean_labels(spark: SparkSession, folder: str) -> DataFrame:
-    """The cleaned code, name, labels, grades and flag of every raw record."""
+    """Show what text cleaning makes of each raw record, including records that staging goes on to drop."""
     return staging.type_records(read_input(spark, folder, "raw_products")).select("record_id", *staging.label_rules())
 
 
 def typed_numbers(spark: SparkSession, folder: str) -> DataFrame:
-    """The numeric columns of every raw record, with null for what can't be read."""
+    """Show which number staging reads from each numeric cell; a null marks text that is no number."""
     return staging.type_records(read_input(spark, folder, "raw_products")).select("record_id", *NUMERIC_COLUMNS)
 
 
@@ -203,7 +203,7 @@ def dim_category_stable_ids(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def fact_change_feed(spark: SparkSession, folder: str) -> DataFrame:
-    """The products that the delivery inserts, updates or deletes, with the columns that change."""
+    """Preview a merge, or tell downstream copies of it: one row per product that would come, change or go."""
     staged = staged_rows(spark, folder)
     delivery = staging.stage_delivery(read_input(spark, folder, "product_updates"))
     changes = deliveries.product_changes(current_rows(spark, folder), staged, delivery.limit(0), delivery)

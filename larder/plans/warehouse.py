@@ -62,7 +62,8 @@ class Warehouse:
     def __getitem__(self, spec: TableSpec) -> StoredTable:
         if spec.name not in self._tables:
             self.create_layers(spec.layer)
-            self._tables[spec.name] = StoredTable(spec, self.schema(spec.layer), self.location(spec.layer) / spec.name)
+            table = StoredTable(spec, self.schema(spec.layer), self.location(spec.layer) / spec.name)
+            self._tables.setdefault(spec.name, table)
         return self._tables[spec.name]
 
     def replace_table(self, spec: TableSpec, rows: DataFrame) -> DataFrame:

@@ -32,30 +32,30 @@ def rejected_records(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def load_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
-    """Account for every row of each landed file."""
+    """Prove that a load lost nothing: per file, the rows kept and dropped add up to the rows landed."""
     return accounting.load_reconciliation(read_input(spark, folder, "raw_products"))
 
 
 def repeated_codes(spark: SparkSession, folder: str) -> DataFrame:
-    """The codes with several records, and where those conflict or tie."""
+    """Show where picking one record per code hides a disagreement or rests on a tie-break."""
     return accounting.repeated_codes(staged_rows(spark, folder))
 
 
 def raw_column_profile(spark: SparkSession, folder: str) -> DataFrame:
-    """Missing, padded and unreadable values in each raw column."""
+    """Size up a feed before trusting it: how full, how varied and how parseable each column is."""
     return profile.raw_column_profile(read_input(spark, folder, "raw_products"))
 
 
 def nutrient_consistency(spark: SparkSession, folder: str) -> DataFrame:
-    """Current products whose nutrients contradict each other."""
+    """Give editors a work list of impossible labels, such as more sugar than carbohydrates."""
     return audits.nutrient_consistency(current_rows(spark, folder))
 
 
 def nutrient_outliers(spark: SparkSession, folder: str) -> DataFrame:
-    """Energy, sugar and salt values far outside what is usual in their category."""
+    """Catch likely typing and unit errors: values that are in range, but extreme for their category."""
     return audits.nutrient_outliers(current_rows(spark, folder))
 
 
 def barcode_audit(spark: SparkSession, folder: str) -> DataFrame:
-    """The validity and standard form of each current product's barcode."""
+    """Tell real barcodes from mistyped and invented ones, and reveal those stored under several spellings."""
     return audits.barcode_audit(current_rows(spark, folder))

@@ -42,17 +42,17 @@ def _countries(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def top_categories(spark: SparkSession, folder: str) -> DataFrame:
-    """The 15 categories with the most products."""
+    """Where the catalog is thickest: its 15 largest categories."""
     return business.top_categories(_categories(spark, folder))
 
 
 def healthiest_categories(spark: SparkSession, folder: str) -> DataFrame:
-    """The 15 sizeable categories with the highest share of A or B grades."""
+    """Where good grades are commonest: the best 15 among categories of 100 products or more."""
     return business.healthiest_categories(_categories(spark, folder))
 
 
 def sugariest_categories(spark: SparkSession, folder: str) -> DataFrame:
-    """The 15 sizeable categories with the most sugar."""
+    """Where sugar is highest on average: the top 15 among categories of 100 products or more."""
     return business.sugariest_categories(_categories(spark, folder))
 
 
@@ -67,7 +67,7 @@ def category_preview(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def largest_brands(spark: SparkSession, folder: str) -> DataFrame:
-    """The 20 largest brands with their nutrition profile."""
+    """How the biggest makers compare on grades, sugar and additives: the top 20 by range."""
     return business.largest_brands(_brands(spark, folder))
 
 
@@ -77,7 +77,7 @@ def brand_snapshot(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def country_ranking(spark: SparkSession, folder: str) -> DataFrame:
-    """The 20 sizeable countries with the highest share of A or B grades."""
+    """Which markets have the best graded products: the top 20 among those with 200 or more."""
     return business.country_ranking(_countries(spark, folder))
 
 
@@ -97,22 +97,22 @@ def freshness(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def gold_top_categories(spark: SparkSession, folder: str) -> DataFrame:
-    """Gold question: the 20 categories with the most products."""
+    """Gold question: which 20 categories are the largest?"""
     return business.top_categories(_categories(spark, folder), k=20).drop("pct_nutriscore_ab")
 
 
 def gold_healthiest_categories(spark: SparkSession, folder: str) -> DataFrame:
-    """Gold question: the 20 sizeable categories with the best grades."""
+    """Gold question: which 20 sizeable categories are graded best?"""
     return business.healthiest_categories(_categories(spark, folder), k=20)
 
 
 def gold_sugariest_brands(spark: SparkSession, folder: str) -> DataFrame:
-    """Gold question: the 20 sizeable brands with the most sugar."""
+    """Gold question: which 20 sizeable brands are the sweetest?"""
     return business.sugariest_brands(_brands(spark, folder))
 
 
 def gold_best_countries(spark: SparkSession, folder: str) -> DataFrame:
-    """Gold question: the 20 sizeable countries with the best grades."""
+    """Gold question: which 20 sizeable countries are graded best?"""
     return business.country_ranking(_countries(spark, folder)).drop("pct_without_nutrition_data")
 
 

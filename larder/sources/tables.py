@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from datetime import date
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -80,6 +81,7 @@ class StoredTable:
         self.spark = folder.spark
         self._versions = Versions(folder)
         self._published: Folder | None = None
+        self._publishing = Lock()
 
     def exists(self) -> bool:
         """Whether a write has ever finished."""
@@ -142,9 +144,10 @@ class StoredTable:
         latest = self._versions.latest()
         if latest is None:
             raise LookupError(f"Table {self.name} hasn't been built.")
-        if latest != self._published and self._catalog_version() != latest.path:
-            self._point_at(latest)
-        self._published = latest
+        with self._publishing:
+            if latest != self._published and self._catalog_version() != latest.path:
+                self._point_at(latest)
+            self._published = latest
 
     def _catalog_version(self) -> str | None:
         if not self.spark.catalog.tableExists(self.name):

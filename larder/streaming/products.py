@@ -11,6 +11,7 @@ from larder.plans.catalog import FACT, STAGING
 from larder.plans.deliveries import merge_delivery
 from larder.plans.staging import MANDATORY_COLUMNS, products_stg, type_records
 from larder.plans.warehouse import Warehouse
+from larder.runtime import stack
 from larder.schemas import LINEAGE_COLUMNS, PLAUSIBLE_RANGES
 from larder.sources.tables import TableSpec
 from larder.streaming.sinks import append_once, each_batch, first_arrivals, upsert
@@ -28,7 +29,7 @@ DAILY_EDITS = TableSpec(
         "late_cnt": "bigint",
         "last_landed_at": "timestamp_ntz",
     },
-    "Streamed edits and edited products per day of the edit and country, and how many arrived late.",
+    "Editing activity by country and by the date written in the record, and how much of it was delayed.",
 )
 
 DELIVERY_QUALITY = TableSpec(
@@ -56,7 +57,7 @@ def upsert_fact(warehouse: Warehouse, updates: DataFrame) -> DataStreamWriter:
 
 
 def count_daily_edits(warehouse: Warehouse, updates: DataFrame, late_after_hours: int = 24) -> DataStreamWriter:
-    """Count edits, distinct products and late arrivals per day of the edit and country.
+    """Keep `DAILY_EDITS` current, so that a quiet or lagging country shows at once.
 
     A stream can't count distinct values, so the first sighting of a product on a day is counted instead.
     """
@@ -66,7 +67,7 @@ def count_daily_edits(warehouse: Warehouse, updates: DataFrame, late_after_hours
     edits = first_arrivals(staged.select(*keys, "record_id", "landed_at", is_late.alias("is_late")), ["record_id"])
     sightings = first_arrivals(staged.select(*keys, "product_code"), [*keys, "product_code"])
     totals = (
-        edits.unionByName(sightings, allowMissingColumns=True)
+        stack([edits, sightings])
         .groupBy(*keys)
         .agg(
             F.count("record_id").alias("edits_cnt"),
@@ -88,10 +89,10 @@ def check_deliveries(warehouse: Warehouse, updates: DataFrame, alarm_share: floa
     )
     records = first_arrivals(type_records(updates).select(*LINEAGE_COLUMNS, record_class.alias("class")), ["record_id"])
     totals = (
-        records.unionByName(updates.select("source_path", "landed_at"), allowMissingColumns=True)
+        stack([records, updates.select("source_path", F.lit(True).alias("delivered"))])
         .groupBy("source_path")
         .agg(
-            F.count("landed_at").alias("delivered_cnt"),
+            F.count("delivered").alias("delivered_cnt"),
             F.count("record_id").alias("records_cnt"),
             *(F.count_if(F.col("class") == name).alias(f"{name}_cnt") for name in RECORD_CLASSES),
         )

@@ -13,7 +13,7 @@ from larder.streaming.sinks import run_until_idle
 
 
 def stream_staging_ingest(spark: SparkSession, folder: str) -> DataFrame:
-    """Stream the updates into an empty staging table, and return it."""
+    """Fill a new staging table from the update stream, ignoring redeliveries, and return it."""
     warehouse = scratch_warehouse(spark)
     run_until_idle(products.ingest_staging(warehouse, stream_input(spark, folder, "product_updates")))
     return warehouse[STAGING].read_or_empty()

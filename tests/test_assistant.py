@@ -123,7 +123,8 @@ def test_questions_are_answered_by_the_sql_that_is_shown(spark, warehouse):
 
     def hopeless(request, errors):
         tries.append(len(errors))
-        return "SELECT nothing FROM mart_brand_quality"
+        value = "nothing" if len(errors) % 2 else "1 / (products_cnt - products_cnt)"
+        return f"SELECT 'bars' AS subject, brand_name AS name, products_cnt, {value} AS sugar FROM mart_brand_quality"
 
     given_up = answers.answer_questions(warehouse, questions.where("question_id = 0"), entries, hopeless)
     assert given_up.first().status == "failed"
