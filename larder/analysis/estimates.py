@@ -6,7 +6,7 @@ Sketches have a fixed size and merge, so these jobs shuffle almost nothing howev
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -21,10 +21,26 @@ KEY_COLUMNS = ("product_code", "brand_name", "main_category_en", "primary_countr
 
 # 2^13 registers give distinct counts a standard error of about 1%.
 _HLL_BITS = 13
-_QUANTILE_ACCURACY = 2000
+# Quantiles are off by at most one part in this many of their group's rows.
+_QUANTILE_ACCURACY = 500
 _MERGE_GROUPS = 256
 
 
+def _merge_group() -> Column:
+    """A key for merging sketches in two steps, so that no task receives one from every input file."""
+    return F.spark_partition_id() % _MERGE_GROUPS
+
+
+def _sketches(rows: DataFrame, key: str, counted: Mapping[str, str]) -> DataFrame:
+    """Per key: `rows_cnt`, and under each name in `counted` a sketch of that column's distinct values."""
+    partial = rows.groupBy(key, _merge_group()).agg(
+        F.count("*").alias("rows_cnt"),
+        *(F.hll_sketch_agg(column, _HLL_BITS).alias(name) for name, column in counted.items()),
+    )
+    unions = (F.hll_union_agg(name).alias(name) for name in counted)
+    return partial.groupBy(key).agg(F.sum("rows_cnt").alias("rows_cnt"), *unions)
+
+
 def _distinct_over(sketches: str) -> Column:
     return F.zeroifnull(F.hll_sketch_estimate(F.hll_union_agg(sketches)))
 
@@ -36,10 +52,7 @@ def approx_mart_distincts(staging: DataFrame) -> DataFrame:
         "approx_brands": "brand_name",
         "approx_categories": "main_category_en",
     }
-    sketches = staging.groupBy("primary_country_en").agg(
-        F.count("*").alias("rows_cnt"),
-        *(F.hll_sketch_agg(column, _HLL_BITS).alias(name) for name, column in counted.items()),
-    )
+    sketches = materialize(_sketches(staging, "primary_country_en", counted))
     countries = sketches.select(
         F.lit(False).alias("is_total"),
         "primary_country_en",
@@ -52,17 +65,13 @@ def approx_mart_distincts(staging: DataFrame) -> DataFrame:
 
 def approx_rolling_edited_products(staging: DataFrame) -> DataFrame:
     """Edits and estimated distinct products per month, and the products over its trailing twelve months."""
-    monthly = (
-        staging.where(F.col("last_modified_ts").isNotNull())
-        .groupBy(MONTH)
-        .agg(F.count("*").alias("edits"), F.hll_sketch_agg("product_code", _HLL_BITS).alias("codes"))
-    )
+    monthly = _sketches(staging.where(F.col("last_modified_ts").isNotNull()), MONTH, {"codes": "product_code"})
     is_own = F.col("age") == 0
     return (
         monthly.withColumn("age", F.explode(F.sequence(F.lit(0), F.lit(11))))
         .groupBy(F.add_months(MONTH, "age").alias(MONTH))
         .agg(
-            F.max(F.when(is_own, F.col("edits"))).alias("edits_cnt"),
+            F.max(F.when(is_own, F.col("rows_cnt"))).alias("edits_cnt"),
             F.max(F.when(is_own, F.hll_sketch_estimate("codes"))).alias("approx_products"),
             _distinct_over("codes").alias("approx_products_12m"),
         )
@@ -94,11 +103,10 @@ def approx_frequent_values(staging: DataFrame, columns: Sequence[str] = KEY_COLU
     """The values that hold at least `share` of the rows, and none that holds less than half that.
 
     A frequent-items sketch that tracks 15 / `share` values is off by less than a quarter of
-    `share`, so cutting at three quarters of it meets both bounds. Sketches are merged in two
-    steps, so that no task receives one from every input file.
+    `share`, so cutting at three quarters of it meets both bounds.
     """
     tracked, most = math.ceil(15 / share), math.ceil(2 / share)
-    partial = staging.groupBy(F.spark_partition_id() % _MERGE_GROUPS).agg(
+    partial = staging.groupBy(_merge_group()).agg(
         F.count("*").alias("rows"),
         *(F.expr(f"approx_top_k_accumulate({name}, {tracked})").alias(name) for name in columns),
     )

@@ -15,9 +15,20 @@ from larder.quality.acceptance import verify_warehouse
 from larder.quality.rules import verify_data_contract
 from larder.runtime import session_builder
 from larder.schemas import LINEAGE_COLUMNS, RAW_COLUMNS
+from larder.sources.inputs import stream_input
+from larder.streaming import brand_mart, products
+from larder.streaming.sinks import run_until_idle
 
 _ROWS_SHOWN = 100
 
+_UPDATE_STREAMS = {
+    "staging": products.ingest_staging,
+    "fact": products.upsert_fact,
+    "brand-mart": brand_mart.maintain_brand_mart,
+    "daily-edits": products.count_daily_edits,
+    "delivery-quality": products.check_deliveries,
+}
+
 
 def _refresh(warehouse: Warehouse, options: argparse.Namespace) -> None:
     """Load gzip dumps and rebuild every table."""
@@ -44,6 +55,12 @@ def _merge(warehouse: Warehouse, options: argparse.Namespace) -> None:
     deliveries.change_feed(deliveries.merge_delivery(warehouse, updates)).groupBy("change_type").count().show()
 
 
+def _stream(warehouse: Warehouse, options: argparse.Namespace) -> None:
+    """Take in the product updates that have arrived since this job last ran."""
+    updates = stream_input(warehouse.spark, options.inputs, "product_updates")
+    run_until_idle(_UPDATE_STREAMS[options.job](warehouse, updates))
+
+
 def _verify(warehouse: Warehouse, _: argparse.Namespace) -> int:
     """Show the acceptance checks and the rules; exit with 1 if an enforced rule fails."""
     verify_warehouse(warehouse).show(truncate=False)
@@ -99,6 +116,10 @@ def _parser() -> argparse.ArgumentParser:
     command(_merge).add_argument("delivery", help="a Parquet file or folder of product updates")
     command(_verify)
 
+    stream = command(_stream)
+    stream.add_argument("job", choices=list(_UPDATE_STREAMS))
+    stream.add_argument("inputs", help="the folder that holds product_updates.parquet")
+
     query = command(_sql)
     query.add_argument("statement")
     query.add_argument("--parameter", action="append", default=[], metavar="NAME=VALUE", help="a value for :NAME")

@@ -18,6 +18,7 @@ HOT_KEY_ROWS = 20_000
 _MAX_HOT_KEYS = 4096
 _SIGHTINGS = 50
 _SALTS = 1024
+_SHARDS_PER_TASK = 8
 
 
 def _bytes_of(value: Column, kind: DataType) -> Column:
@@ -120,7 +121,7 @@ def sharded_cogroup(
         return result.select(arrow_schema.names).cast(arrow_schema)
 
     # Left alone, Spark would size the tasks by their bytes, which say little about the work in them.
-    tasks = max(many.sparkSession.sparkContext.defaultParallelism, total_rows // shard_rows)
+    tasks = max(many.sparkSession.sparkContext.defaultParallelism, total_rows // (shard_rows * _SHARDS_PER_TASK))
     # Renaming gives `few` columns of its own, which a cogroup needs when both sides share a source.
     many, few = (rows.repartition(tasks, *keys, "_shard") for rows in (many, few.toDF(*few.columns)))
     shard_pairs = many.groupBy(*keys, "_shard").cogroup(few.groupBy(*keys, "_shard"))

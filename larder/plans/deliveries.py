@@ -165,9 +165,14 @@ def _apply_to_fact(warehouse: Warehouse, changes: DataFrame, categories: DataFra
     # Once the fact is written, a repeated merge finds no changes, so the groups are noted first.
     if any(warehouse[mart.table].exists() for mart in MARTS):
         warehouse[STALE_GROUPS].replace(warehouse[STALE_GROUPS].read_or_empty().union(touched_groups(changes)))
-    kept = warehouse[FACT].read().join(broadcast_if_small(changes.select("product_code")), "product_code", "anti")
+    fact, codes = warehouse[FACT].read(), changes.select("product_code")
     arriving = attach_category_id(changes.where(F.col("after").isNotNull()).select("after.*"), categories)
-    warehouse[FACT].replace_partitions(kept.unionByName(arriving), months)
+    if fits_broadcast(codes):
+        # The rows that stay already lie together by month, and go from file to file without a shuffle.
+        rows = fact.join(F.broadcast(codes), "product_code", "anti").unionByName(FACT.cluster(arriving))
+    else:
+        rows = FACT.cluster(fact.join(codes, "product_code", "anti").unionByName(arriving))
+    warehouse[FACT].replace_partitions(rows, months, is_clustered=True)
 
 
 def merge_delivery(warehouse: Warehouse, updates: DataFrame) -> DataFrame:

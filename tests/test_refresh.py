@@ -14,7 +14,7 @@ from larder.plans.access import data_dictionary, query_tables
 from larder.plans.catalog import ANALYST_TABLES, BRAND_MART, FACT, STAGING
 from larder.plans.warehouse import Warehouse
 from larder.sources import dumps
-from tests.builders import DUMP_HEADER, build, dump_line, record, tuples, write_gzip_dump
+from tests.builders import DUMP_HEADER, build, dump_line, record, tuples, with_lineage, write_gzip_dump, write_input
 
 
 def product_line(code: str, name: str = "Oat bar", header: list[str] = DUMP_HEADER) -> bytes:
@@ -153,7 +153,7 @@ def test_sql_by_bare_table_names(warehouse):
         query_tables(warehouse, "DROP TABLE products_stg")
 
 
-def test_command_line(warehouse, source, capsys):
+def test_command_line(warehouse, source, capsys, tmp_path):
     def run(*arguments: str) -> int:
         return cli.main(["--root", warehouse.root.path, "--dataset", warehouse.dataset, *arguments], warehouse.spark)
 
@@ -161,6 +161,9 @@ def test_command_line(warehouse, source, capsys):
     statement = "SELECT product_name FROM fact_products_current WHERE product_code = :code"
     assert run("sql", statement, "--parameter", "code=2") == 0
     assert "later" in capsys.readouterr().out
+    write_input(tmp_path, "product_updates", with_lineage([record("streamed")]))
+    assert run("stream", "staging", str(tmp_path)) == 0
+    assert warehouse[STAGING].read().count() == 4
     assert run("verify") == 0
     warehouse[BRAND_MART].replace(warehouse[BRAND_MART].read().limit(0))
     assert run("verify") == 1
