@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from larder.assistant import answers, index, retrieval
-from larder.plans.queries import built_warehouse
+from larder.plans.catalog import FACT
+from larder.plans.queries import fact_rows
+from larder.plans.rebuild import rebuild_warehouse
 from larder.plans.warehouse import scratch_warehouse
 from larder.sources.inputs import read_input
 
@@ -51,5 +53,8 @@ def retrieve_past_questions(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def answer_questions_with_sql(spark: SparkSession, folder: str) -> DataFrame:
-    """Build the warehouse, and answer every logged question that SQL on it can answer."""
-    return answers.answer_questions(built_warehouse(spark, folder), _questions(spark, folder), _entries(spark, folder))
+    """Store the fact and the marts, and answer every logged question that SQL on them can answer."""
+    warehouse = scratch_warehouse(spark)
+    warehouse[FACT].replace(fact_rows(spark, folder))
+    rebuild_warehouse(warehouse, ["marts"])
+    return answers.answer_questions(warehouse, _questions(spark, folder), _entries(spark, folder))

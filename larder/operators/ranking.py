@@ -68,6 +68,7 @@ def surrogate_key(rows: DataFrame, order: Order, name: str, after: int = 0) -> D
         .sortWithinPartitions(*order)
         .withColumns({"_range": F.spark_partition_id(), "_position": position_in_task()})
     )
+    # There is one row per task.
     sizes = dict(ranges.groupBy("_range").count().collect())
     starts = accumulate((sizes.get(index, 0) for index in range(max(sizes, default=0))), initial=after + 1)
     start = F.get(F.from_json(F.lit(json.dumps(list(starts))), "array<bigint>"), "_range")

@@ -159,6 +159,7 @@ def refresh_stale_groups(warehouse: Warehouse) -> None:
 
 
 def _apply_to_fact(warehouse: Warehouse, changes: DataFrame, categories: DataFrame) -> None:
+    # There is at most one row per calendar month.
     months = [month for (month,) in _both_sides(changes, MONTH).distinct().collect()]
     if not months:
         return

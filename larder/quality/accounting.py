@@ -32,7 +32,8 @@ def rejected_records(raw: DataFrame) -> DataFrame:
     """The raw records that don't reach the fact: 'no_code', 'no_name', 'superseded' or 'implausible'.
 
     A superseded record names its code's latest one. For most codes a window finds that. The
-    records of hot codes are scattered instead, and the few latest ones are broadcast to them.
+    records of hot codes are scattered instead, and their latest ones are broadcast to them: one
+    row for each of the bounded number of codes that count as hot.
     """
     typed = type_records(raw.withColumn("raw_values", F.struct(*RAW_COLUMNS)), keep=["raw_values"])
     is_staged, is_hot = all_present(MANDATORY_COLUMNS), hot_key_test(typed, ["product_code"])

@@ -12,7 +12,7 @@ from tests.builders import lower_size_limits
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     settings = {
-        "spark.sql.shuffle.partitions": "8",
+        "spark.sql.shuffle.partitions": "3",
         "spark.default.parallelism": "2",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
         # A zone with daylight saving shows that no result depends on the session's zone.
