@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from datetime import date
+from unittest.mock import Mock
 
 import pytest
 
@@ -56,8 +57,8 @@ def test_a_merge_that_stopped_is_finished_by_running_it_again(spark, warehouse,
     untouched = [path for path in warehouse[FACT].read().inputFiles() if "2022-02-01" in path]
     updates = update_rows(spark, *DELIVERED)
     for failing_table, write in ((FACT, "replace_partitions"), (BRAND_MART, "replace")):
-        with monkeypatch.context() as patched, pytest.raises(ZeroDivisionError):
-            patched.setattr(warehouse[failing_table], write, lambda *_: 1 / 0)
+        with monkeypatch.context() as patched, pytest.raises(ConnectionError):
+            patched.setattr(warehouse[failing_table], write, Mock(side_effect=ConnectionError))
             deliveries.merge_delivery(warehouse, updates)
 
     assert deliveries.merge_delivery(warehouse, updates.union(updates)).isEmpty()

@@ -26,8 +26,8 @@ def stream_with_a_crash(spark, folder, tmp_path, monkeypatch):
     """Stream an input in three batches, with a stop after the first, and a crash after the second is written."""
 
     def crashing(write):
-        def write_then_fail(*arguments):
-            write(*arguments)
+        def write_then_fail(*arguments, **options):
+            write(*arguments, **options)
             raise RuntimeError("lost before the batch was committed")
 
         return write_then_fail
