@@ -29,7 +29,7 @@ _REFINEMENTS = 6
 # A vector visits up to this many further cells, if they fit it nearly as well as its own.
 _VISITS = 2
 _VISIT_MARGIN = 0.1
-_VISITORS_PER_TASK = 8192
+_VISITORS_PER_SHARD = 8192
 
 
 def _to_blobs(matrix: np.ndarray) -> pa.Array:
@@ -110,7 +110,7 @@ def _divide(placed: DataFrame) -> DataFrame:
             _descend,
             placed.schema,
             spread_by="id",
-            shard_rows=_VISITORS_PER_TASK,
+            shard_rows=_VISITORS_PER_SHARD,
         )
         placed = write_and_read(moved)
     return stack([*settled, placed])
@@ -150,7 +150,7 @@ def nearest_earlier(log: DataFrame, threshold: float) -> DataFrame:
         _compare,
         repeats.schema,
         spread_by="id",
-        shard_rows=_VISITORS_PER_TASK,
+        shard_rows=_VISITORS_PER_SHARD,
     )
     found = similar.union(repeats).where(F.col("similarity") >= max(threshold, -1))
     return top_k_per_key(found, ["id"], [F.desc("similarity"), "earlier_id"], 1, "rank").drop("rank")

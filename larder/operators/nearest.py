@@ -24,8 +24,9 @@ BLOCK_POINTS = 2048
 
 # Blocks grow beyond `BLOCK_POINTS` rather than pass this number, which bounds the broadcast of their boxes.
 _MAX_BLOCKS = 100_000
-_SEEKERS_PER_TASK = 100_000
-_DISTANCES_AT_ONCE = 1 << 20
+_SEEKERS_PER_SHARD = 20_000
+# Few enough to stay in the processor's cache.
+_DISTANCES_AT_ONCE = 1 << 16
 _FAN_OUT = 8
 _WHOLE_GROUP = -1
 
@@ -69,6 +70,15 @@ def _boxes_to_visit(points: np.ndarray, boxes: np.ndarray) -> tuple[np.ndarray,
     return point[near], box[near]
 
 
+def _nearest_of(points: np.ndarray, block: np.ndarray) -> np.ndarray:
+    """For each point p, the index of the nearest c in the block, which has the least |c|²/2 - p·c."""
+    weights = np.vstack([-block.T, np.square(block).sum(axis=1) / 2])
+    padded = np.column_stack([points, np.ones(len(points))])
+    step = max(1, _DISTANCES_AT_ONCE // len(block))
+    tiles = (padded[start : start + step] for start in range(0, len(points), step))
+    return np.concatenate([(tile @ weights).argmin(axis=1) for tile in tiles])
+
+
 def _cut_into_blocks(
     candidates: DataFrame, group: str, coordinates: Sequence[str], bounds: tuple[float, float]
 ) -> tuple[DataFrame, DataFrame]:
@@ -135,14 +145,12 @@ def nearest_in_group(
 
     def nearest(visitors: pa.Table, block: pa.Table) -> pa.Table:
         at, there = _points(visitors, coordinates), _points(block, coordinates)
-        half_norms = np.square(there).sum(axis=1) / 2
-        tiles = np.array_split(at, -(-len(at) * len(there) // _DISTANCES_AT_ONCE))
-        best = np.concatenate([(half_norms - tile @ there.T).argmin(axis=1) for tile in tiles])
+        best = _nearest_of(at, there)
         found = {name: visitors[name] for name in own} | {name: block[name].take(best) for name in offered}
         return pa.table(found | {"distance": np.linalg.norm(at - there[best], axis=1)})
 
     schema = StructType([*seekers.select(own).schema, *candidates.select(offered).schema]).add("distance", "double")
     per_block = sharded_cogroup(
-        visits, blocks, [group, "_block"], nearest, schema, spread_by=seeker_id, shard_rows=_SEEKERS_PER_TASK
+        visits, blocks, [group, "_block"], nearest, schema, spread_by=seeker_id, shard_rows=_SEEKERS_PER_SHARD
     )
     return top_k_per_key(per_block, [seeker_id], ["distance", *offered], 1, "_rank").drop("_rank")

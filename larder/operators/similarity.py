@@ -25,7 +25,7 @@ from larder.runtime import materialize
 
 CORPUS_ROWS_PER_TASK = 8192
 
-_QUERIES_PER_TASK = 16_384
+_QUERIES_PER_SHARD = 16_384
 _QUERIES_AT_ONCE = 512
 _NO_MATCH = -2_000_000
 
@@ -133,7 +133,7 @@ def _match_in_parts(queries: DataFrame, corpus: DataFrame, search: Search, kept:
         match,
         schema,
         spread_by=search.query_id,
-        shard_rows=_QUERIES_PER_TASK,
+        shard_rows=_QUERIES_PER_SHARD,
     ).select(search.query_id, F.inline("matches"))
     keys = [search.query_id, search.per] if search.per else [search.query_id]
     best = top_k_per_key(per_part, keys, [F.desc("similarity"), search.corpus_id], search.k, "match_rank")
