@@ -26,7 +26,7 @@ from larder.plans.core import VERSION_ORDER, attach_category_id, latest_versions
 from larder.plans.marts import MARTS, Mart
 from larder.plans.staging import products_stg, stage_delivery
 from larder.plans.warehouse import Warehouse
-from larder.runtime import materialize, run_together, stack
+from larder.runtime import materialize, run_together
 from larder.schemas import PLAUSIBLE_RANGES, PRODUCT_COLUMNS
 
 # The day and month follow from the timestamp, so they say nothing more about a change.

@@ -28,7 +28,7 @@ _TEXTS = {
     "main_category_en": [None, "Bars", "Bars", "Bars", " Bars\t", "bars", "\u00a0", "𝒵est", "ｚest"],
     "categories_en": [None, "", "Food,Snacks,Bars", "Bars,Snacks", "Bars, ,Oat bars,Oat bars", "All,Food", ",Teas"],
     "countries_en": [None, "", "Norland", "Norland, Sudia", ",Sudia", "Sudia,Sudia", " , ", "Unknown,Norland"],
-    "ingredients_text": [None, " ", "Oats, SUGAR (20%); oats.", "sugar,\u2003salt\u00a0", "5%", "water, " * 3000 + "lime"],
+    "ingredients_text": [None, " ", "Oats, SUGAR (20%); oats.", "sugar,\u2003salt\u00a0", "5%", "tea, " * 4000 + "ice"],
     "nutriscore_grade": [None, "", "a", " B ", "c", "d", "e", "E", "not-applicable"],
     "no_nutrition_data": [None, "", " YES ", "0", "on"],
 }
