@@ -1,4 +1,4 @@
-"""Connected components and shortest paths over edges `(src, dst)` between text nodes."""
+"""Graphs given as edges `(src, dst)`: components of text or integer nodes, and paths between text nodes."""
 
 from __future__ import annotations
 
@@ -23,16 +23,20 @@ def _numbered(edges: pa.Table) -> tuple[pa.Array, np.ndarray, np.ndarray]:
     return ends.dictionary, *np.split(ends.indices.to_numpy(), 2)
 
 
-def _label_in_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    if not (batches := list(batches)):
-        return
-    nodes, src, dst = _numbered(pa.Table.from_batches(batches))
-    root = np.arange(len(nodes))
+def component_roots(nodes: int, src: np.ndarray, dst: np.ndarray) -> np.ndarray:
+    """For each of the nodes 0, 1, 2, ... of a graph in memory, the smallest node that it is connected to."""
+    root = np.arange(nodes)
     while (root[src] != root[dst]).any():
         np.minimum.at(root, np.maximum(root[src], root[dst]), np.minimum(root[src], root[dst]))
         while (root[root] != root).any():
             root = root[root]
-    yield pa.record_batch({"node": nodes, "component": nodes.take(root)})
+    return root
+
+
+def _label_in_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    if batches := list(batches):
+        nodes, src, dst = _numbered(pa.Table.from_batches(batches))
+        yield pa.record_batch({"node": nodes, "component": nodes.take(component_roots(len(nodes), src, dst))})
 
 
 def connected_components(edges: DataFrame, seed: int = 0) -> DataFrame:
@@ -45,7 +49,7 @@ def connected_components(edges: DataFrame, seed: int = 0) -> DataFrame:
     undirected = edges.select(F.least("src", "dst").alias("src"), F.greatest("src", "dst").alias("dst"))
     edges = materialize(undirected.where(F.col("src") != F.col("dst")).distinct())
     if edges.count() <= EDGES_PER_TASK:
-        return edges.coalesce(1).mapInArrow(_label_in_task, "node string, component string")
+        return edges.coalesce(1).mapInArrow(_label_in_task, edges.toDF("node", "component").schema.toNullable())
 
     lower_end = F.least(*(F.struct(F.xxhash64(F.lit(seed), end), F.col(end).alias("name")) for end in ("src", "dst")))
     offers = edges.select(F.explode(F.array("src", "dst")).alias("node"), lower_end.alias("offer"))
