@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 TEXT_BYTES_PER_SLICE = 4 << 20
+ROWS_PER_SUM = 1_000_000
 
 
 def run_starts(*columns: np.ndarray) -> np.ndarray:
@@ -72,6 +73,24 @@ def text_slices(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 yield batch.slice(start, end - start)
 
 
+def summed(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Add up column `n` over rows that agree in the others, within bounded memory, ahead of a shuffle."""
+
+    def total(parts: list[pa.RecordBatch]) -> list[pa.RecordBatch]:
+        keys = [name for name in parts[0].schema.names if name != "n"]
+        sums = pa.Table.from_batches(parts).group_by(keys, use_threads=False).aggregate([("n", "sum")])
+        return sums.rename_columns({"n_sum": "n"}).select(parts[0].schema.names).to_batches(100_000)
+
+    waiting: list[pa.RecordBatch] = []
+    for batch in batches:
+        waiting.append(batch)
+        if sum(map(len, waiting)) >= ROWS_PER_SUM:
+            yield from total(waiting)
+            waiting = []
+    if waiting:
+        yield from total(waiting)
+
+
 def _groups(batches: Iterable[pa.RecordBatch], keys: Sequence[str]) -> Iterator[pa.RecordBatch]:
     def runs() -> Iterator[tuple[list, pa.RecordBatch]]:
         for batch in batches:

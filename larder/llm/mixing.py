@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from larder.llm.batches import map_groups
 from larder.llm.cube import LANDING_UNITS, fly, land
+from larder.llm.rows import repeat_rows
 from larder.llm.words import words_of
 from larder.operators.joins import lookup_join
 from larder.operators.ranking import surrogate_key
@@ -136,11 +137,6 @@ def plan_mix(
     return drawn.select("unit", "unit.doc_id", "source", "rows", "size", "source_size", "target", copies)
 
 
-def repeat_rows(rows: DataFrame, times: str) -> DataFrame:
-    """Each row as many times as its column `times` says, which may be 0."""
-    return rows.select(F.inline(F.array_repeat(F.struct("*"), F.col(times).cast("int"))))
-
-
 def apply_mix(
     docs: DataFrame, plan: DataFrame, *, doc_id: str = "doc_id", source: str = "source", text: str = "text"
 ) -> DataFrame:

@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 
 from larder.llm.decision_lists import Rule, first_matching, learn_rules
 from larder.llm.inputs import labelled_sample
-from larder.llm.text_statistics import let, text_statistics
+from larder.llm.rows import let
+from larder.llm.text_statistics import text_statistics
 
 # What rules may test, each as a numerator and a denominator among the text statistics.
 RATIOS = {

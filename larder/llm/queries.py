@@ -2,20 +2,33 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from larder.llm.inputs import read_table
+from larder.llm.inputs import held_out, read_table
 from larder.llm.jaccard_join import JaccardJoin
-from larder.llm.mixing import cycling_weights, plan_mix, repeat_rows
+from larder.llm.mixing import cycling_weights, plan_mix
+from larder.llm.neighbours import build_index
 from larder.llm.packing import Layout, pack_documents
+from larder.llm.personal_data import IDENTIFIER_KINDS
+from larder.llm.quality_classifier import fit_quality_classifier
 from larder.llm.quality_rules import learn_quality_rules
+from larder.llm.rows import repeat_rows
+from larder.llm.sanitisation import sanitise
+from larder.llm.suffix_tree import fit_suffix_tree
 from larder.llm.token_counts import count_tokens
 from larder.llm.tokenizer import tokenizer_file
 
 TOKENIZER = "word_bpe_49k.json"
 LAYOUT = Layout(capacity=2048, end_id=1)
 SOURCE_WEIGHTS = (5, 2, 1)
+MIN_QUALITY = 0.3
+
+
+def nearest_neighbours(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten nearest of all embeddings for each one whose id is divisible by 100."""
+    embeddings = read_table(spark, folder, "embeddings")
+    return build_index(embeddings, k=10).search(embeddings.where(F.col("vec_id") % 100 == 0))
 
 
 def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
@@ -37,11 +50,43 @@ def packed_pieces(spark: SparkSession, folder: str) -> DataFrame:
     return piece_digests(pack_documents(read_table(spark, folder, "documents"), tokenizer_file(TOKENIZER), LAYOUT))
 
 
+def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely each document is under a suffix tree learned from nine tenths of the corpus."""
+    docs = read_table(spark, folder, "documents")
+    model = fit_suffix_tree(docs.where(~held_out("doc_id", 10)))
+    return model.score(docs).select(
+        "doc_id",
+        held_out("doc_id", 10).alias("held_out"),
+        "n_tokens",
+        "n_known",
+        F.lit(model.train_tokens).cast("bigint").alias("train_tokens"),
+        "base_score",
+        "score",
+    )
+
+
 def near_duplicate_classes(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's class of copies and near copies, and how many documents are similar to it."""
     return JaccardJoin(read_table(spark, folder, "documents")).classes()
 
 
+def _listed(spans: Column) -> Column:
+    return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"])), ",")
+
+
+def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's identifiers by kind, and all spans that sanitising it replaces."""
+    spans = F.col("spans")
+    counts = (
+        (F.size(spans) - F.size(F.array_remove(spans["kind"], kind))).cast("bigint").alias(f"n_{kind}")
+        for kind in IDENTIFIER_KINDS
+    )
+    identifiers = F.filter(spans, lambda span: span["kind"].isin(*IDENTIFIER_KINDS))
+    return sanitise(read_table(spark, folder, "documents").select("doc_id", "text")).select(
+        "doc_id", *counts, F.sha2(_listed(identifiers), 256).alias("base_sha256"), _listed(spans).alias("spans")
+    )
+
+
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     """How many words of each document a mix takes that weighs the sources 5, 2, 1 in turn."""
     plan = plan_mix(read_table(spark, folder, "documents"), cycling_weights(SOURCE_WEIGHTS))
@@ -54,3 +99,11 @@ def token_counts(spark: SparkSession, folder: str) -> DataFrame:
     counts = count_tokens(read_table(spark, folder, "documents"), tokenizer_file(TOKENIZER))
     over_limit = (F.col("n_tokens") > LAYOUT.capacity).alias("over_limit")
     return counts.select("doc_id", "n_bytes", "n_tokens", over_limit, "n_chunks")
+
+
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's probability of being good, learned from four fifths of the labels."""
+    docs, labels = read_table(spark, folder, "documents"), read_table(spark, folder, "labels")
+    scores = fit_quality_classifier(docs, labels.where(~held_out("doc_id", 5))).score(docs)
+    predicted = (F.col("score") >= MIN_QUALITY).cast("int").alias("predicted")
+    return scores.select("doc_id", held_out("doc_id", 5).alias("held_out"), "score", predicted, "weakest")

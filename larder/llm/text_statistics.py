@@ -7,17 +7,13 @@ from collections.abc import Callable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from larder.llm.rows import let
 from larder.llm.words import WORD, words_of
 
 SYMBOLS = "[#*$%&|<>]+"
 REPEAT_WINDOW = 3
 
 
-def let(value: Column, use: Callable[[Column], Column]) -> Column:
-    """`use(value)` with `value` computed once; the optimizer would copy it to every mention."""
-    return F.transform(F.array(value), lambda bound: use(bound))[0]
-
-
 def _characters_matching(text: Column, pattern: str) -> Column:
     return F.length(F.concat_ws("", F.regexp_extract_all(text, F.lit(pattern), 0)))
 
