@@ -138,6 +138,26 @@ def _calibrate(
     return 1 << tables.bits, 1.0
 
 
+def _nearest_in_buckets(queries: DataFrame, points: DataFrame, k: int) -> DataFrame:
+    entries = queries.withColumn("asks", F.lit(True)).unionByName(points.withColumn("asks", F.lit(False)))
+    entries = entries.select("id", "vector", "asks", F.explode("buckets").alias("bucket"))
+
+    # A crowded bucket becomes a grid of tiles: its points are dealt one way and its queries the other.
+    asks = F.col("asks")
+    grids = entries.groupBy("bucket").agg(
+        F.ceil(F.count_if(asks) / TILE_ROWS).alias("width"), F.ceil(F.count_if(~asks) / TILE_ROWS).alias("height")
+    )
+    width, height = F.col("width"), F.col("height")
+    grids = materialize(grids.where((width > 0) & (height > 0)))
+    across, down = F.pmod(F.xxhash64("id"), width), F.pmod(F.xxhash64("id"), height)
+    own_column = F.sequence(across, width * height - 1, width)
+    own_row = F.sequence(down * width, down * width + width - 1)
+    tiled = lookup_join(entries, grids, ["bucket"], "inner", spread_by="id").select(
+        "id", "vector", "asks", "bucket", F.explode(F.when(asks, own_column).otherwise(own_row)).alias("tile")
+    )
+    return _ranked(map_groups(tiled, ["bucket", "tile"], lambda tiles: _merged(_rerank(k, tiles), k), _MATCHES), k)
+
+
 @dataclass(frozen=True)
 class NeighbourIndex:
     """Stored `points` with their buckets, the `probes` per table, and the `recall` measured for them."""
@@ -152,27 +172,18 @@ class NeighbourIndex:
         """Each query's `k` nearest points found, as `query_id`, `rank`, `vec_id` and the distance `score`.
 
         Distances are exact, in double precision, and the lower id wins a tie. A query never finds its
-        own id. Queries are sifted like the points, and one that takes no part gets no rows.
+        own id. One whose buckets hold fewer than `k` points is compared with all points, tile by tile.
+        Queries are sifted like the points, and one that takes no part gets no rows.
         """
         asking = materialize(_with_buckets(_usable(queries, vec_id, vector), self.tables, self.probes))
-        entries = asking.withColumn("asks", F.lit(True)).unionByName(self.points.withColumn("asks", F.lit(False)))
-        entries = entries.select("id", "vector", "asks", F.explode("buckets").alias("bucket"))
-
-        # A crowded bucket becomes a grid of tiles: its points are dealt one way and its queries the other.
-        asks = F.col("asks")
-        grids = entries.groupBy("bucket").agg(
-            F.ceil(F.count_if(asks) / TILE_ROWS).alias("width"), F.ceil(F.count_if(~asks) / TILE_ROWS).alias("height")
-        )
-        grids = materialize(grids.where((F.col("width") > 0) & (F.col("height") > 0)))
-        width, height = F.col("width"), F.col("height")
-        across, down = F.pmod(F.xxhash64("id"), width), F.pmod(F.xxhash64("id"), height)
-        own_column = F.sequence(across, width * height - 1, width)
-        own_row = F.sequence(down * width, down * width + width - 1)
-        tiled = lookup_join(entries, grids, ["bucket"], "inner", spread_by="id").select(
-            "id", "vector", "asks", "bucket", F.explode(F.when(asks, own_column).otherwise(own_row)).alias("tile")
-        )
-        k = self.k
-        return _ranked(map_groups(tiled, ["bucket", "tile"], lambda tiles: _merged(_rerank(k, tiles), k), _MATCHES), k)
+        found = materialize(_nearest_in_buckets(asking, self.points, self.k))
+        served = found.where(F.col("rank") == self.k).select("query_id")
+        remote = asking.join(served.toDF("id"), "id", "anti")
+        if not remote.count():
+            return found
+        one_bucket = {"buckets": F.array(F.size("vector").cast("bigint"))}
+        scanned = _nearest_in_buckets(remote.withColumns(one_bucket), self.points.withColumns(one_bucket), self.k)
+        return found.join(served, "query_id", "semi").unionByName(scanned)
 
 
 def build_index(
@@ -180,7 +191,7 @@ def build_index(
     *,
     k: int = 10,
     target_recall: float = 0.98,
-    tables: int = 8,
+    tables: int = 4,
     bucket_rows: int = 128,
     sample_rows: int = 256,
     vec_id: str = "vec_id",
@@ -198,7 +209,8 @@ def build_index(
     """
     if min(k, tables, bucket_rows, sample_rows) < 1 or not 0 < target_recall <= 1:
         raise ValueError("Counts must be positive, and the target recall must lie in (0, 1].")
-    points = materialize(_usable(rows, vec_id, vector))
+    # Equal vectors tie, so whatever the query, only their lowest ids can be among its nearest.
+    points = materialize(top_k_per_key(_usable(rows, vec_id, vector), ["vector"], ["id"], k + 1, "copy").drop("copy"))
     size = points.count()
     if size <= bucket_rows:
         hashing = CrossPolytopeTables(tables, bits=1)
