@@ -1,15 +1,16 @@
 """Learning an ordered list of threshold rules by sequential covering.
 
 Each rule is grown on two thirds of the examples that no earlier rule covers and pruned on the other
-third, as in incremental reduced error pruning (Fürnkranz and Widmer, 1994; Cohen, 1995).
+third, as in incremental reduced error pruning (Fürnkranz and Widmer, 1994; Cohen, 1995). All three
+splits are tried, so that one unlucky split doesn't end the list.
 """
 
 from __future__ import annotations
 
 import operator
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial, reduce
 
 import numpy as np
 from pyspark.sql import Column
@@ -98,14 +99,19 @@ def _grow(examples: Examples, positive: np.ndarray, max_conditions: int) -> list
     return conditions
 
 
-def _prune(conditions: list[Condition], examples: Examples, positive: np.ndarray) -> list[Condition]:
-    """The leading conditions that are most accurate on these examples; the fewest if they tie."""
+def _worth(examples: Examples, positive: np.ndarray, conditions: list[Condition]) -> tuple[int, int]:
+    """Orders conjunctions by their accuracy on these examples, and then by their shortness."""
+    covered = positive[_all_hold(conditions, examples)]
+    return 2 * covered.sum() - len(covered), -len(conditions)
 
-    def worth(length: int) -> int:
-        covered = positive[_all_hold(conditions[:length], examples)]
-        return 2 * covered.sum() - len(covered)
 
-    return conditions[: max(range(1, len(conditions) + 1), key=worth)]
+def _proposals(examples: Examples, positive: np.ndarray, max_conditions: int) -> Iterator[list[Condition]]:
+    """For each third of the examples, a rule grown on the others and cut to what suits that third best."""
+    folds = np.where(positive, positive.cumsum(), (~positive).cumsum()) % 3
+    for pruning in (folds == fold for fold in range(3)):
+        if grown := _grow(_subset(examples, ~pruning), positive[~pruning], max_conditions):
+            beginnings = (grown[:length] for length in range(1, len(grown) + 1))
+            yield max(beginnings, key=partial(_worth, _subset(examples, pruning), positive[pruning]))
 
 
 def learn_rules(
@@ -122,12 +128,8 @@ def learn_rules(
     than `min_precision` of them. Without both positive and negative examples there are no rules.
     """
     rules: list[Rule] = []
-    while positive.any():
-        growing = np.where(positive, positive.cumsum(), (~positive).cumsum()) % 3 != 0
-        grown = _grow(_subset(examples, growing), positive[growing], max_conditions)
-        if not grown:
-            break
-        conditions = _prune(grown, _subset(examples, ~growing), positive[~growing])
+    while proposals := list(_proposals(examples, positive, max_conditions)):
+        conditions = max(proposals, key=partial(_worth, examples, positive))
         covered = _all_hold(conditions, examples)
         rule = Rule(tuple(conditions), int(covered.sum()), float(positive[covered].mean()))
         if rule.covered < min_covered or rule.precision < min_precision:

@@ -112,7 +112,8 @@ class QualityClassifier:
                 features = text_features(batch["text"])
                 parts = model.contributions(features)
                 weakest = names.take(pa.array(parts.argmin(axis=0), mask=parts.min(axis=0) >= 0))
-                yield pa.record_batch({"doc_id": batch["doc_id"], "score": model.probabilities(features), "weakest": weakest})
+                scores = model.probabilities(features)
+                yield pa.record_batch({"doc_id": batch["doc_id"], "score": scores, "weakest": weakest})
 
         texts = docs.select(F.col(doc_id).cast("bigint").alias("doc_id"), text_or_empty(text).alias("text"))
         return texts.mapInArrow(score_batches, "doc_id bigint, score double, weakest string")
@@ -140,6 +141,7 @@ def fit_quality_classifier(
     """
     sample = labelled_sample(docs, labels, label, max_labelled, doc_id, text)
     sample = sample.select(F.xxhash64("doc_id").alias("place"), "good", text_or_empty("text").alias("text"))
-    examples = sample.mapInArrow(_measure, "place bigint, good boolean, features array<double>").toArrow().sort_by("place")
+    measured = sample.mapInArrow(_measure, "place bigint, good boolean, features array<double>")
+    examples = measured.toArrow().sort_by("place")
     features = examples["features"].combine_chunks().flatten().to_numpy().reshape(-1, len(FEATURES))
     return QualityClassifier(fit_additive_model(features, examples["good"].to_numpy()))

@@ -76,10 +76,12 @@ def learn_quality_rules(
 ) -> QualityRules:
     """Learn rules for the documents whose `label` is 0, from at most `max_labelled` labelled ones.
 
-    See `labelled_sample` for nulls and repeated ids. Without labels of both kinds, as with an empty
+    The fixed limits head the list, so rules are learned from the documents that pass them. See
+    `labelled_sample` for nulls and repeated ids. Without labels of both kinds, as with an empty
     table, nothing is learned and only the fixed limits apply. Other columns are ignored.
     """
     sample = labelled_sample(docs, labels, label, max_labelled, doc_id, text)
-    rows = sorted(sample.select("doc_id", "good", let(text_statistics("text"), _features).alias("features")).collect())
+    features = let(QualityRules().verdict("text"), lambda judged: F.when(judged["kept"], _features(judged)))
+    rows = sorted(row for row in sample.select("doc_id", "good", features.alias("features")).collect() if row.features)
     examples = {name: np.array([row.features[name] for row in rows], float) for name in (*RATIOS, "n_words")}
     return QualityRules(learn_rules(examples, np.array([not row.good for row in rows], bool)))

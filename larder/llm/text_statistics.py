@@ -22,7 +22,7 @@ def _with_twins(items: Column, same: Callable[[Column, Column], Column]) -> Colu
     """The items that are the `same` as a neighbour once sorted."""
 
     def keep_twins(ordered: Column) -> Column:
-        return F.filter(ordered, lambda item, at: same(item, F.get(ordered, at - 1)) | same(item, F.get(ordered, at + 1)))
+        return F.filter(ordered, lambda it, at: same(it, F.get(ordered, at - 1)) | same(it, F.get(ordered, at + 1)))
 
     return let(F.sort_array(items), keep_twins)
 
