@@ -6,8 +6,7 @@ import re
 from collections.abc import Iterable
 from typing import NamedTuple
 
-import pyarrow as pa
-import pyarrow.compute as pc
+from pyspark.sql import Column
 
 
 class Span(NamedTuple):
@@ -44,12 +43,12 @@ _DETECTORS = {
 }
 IDENTIFIER_KINDS = tuple(_DETECTORS)
 
-_HINT = r"@[A-Za-z0-9-]+\.|[0-9]\.[0-9]+\.[0-9]+\.[0-9]|([0-9][ -]?){13}|\+[0-9]"
+_HINT = r"@[A-Za-z0-9-]++\.|\+[0-9]|[0-9](?:\.[0-9]++\.[0-9]++\.[0-9]|(?:[ -]?[0-9]){12})"
 
 
-def may_hold_identifiers(texts: pa.Array) -> pa.BooleanArray:
-    """A quick test for whole batches, false only for texts in which `find_identifiers` finds nothing."""
-    return pc.match_substring_regex(texts, _HINT)
+def may_hold_identifiers(text: Column) -> Column:
+    """A quick test that is false only for null and for texts in which `find_identifiers` finds nothing."""
+    return (text.rlike("[0-9@]") & text.rlike(_HINT)).eqNullSafe(True)
 
 
 def find_identifiers(text: str) -> list[Span]:

@@ -26,11 +26,11 @@ from pyspark.sql.types import StructType
 from larder.llm.batches import as_lists, summed, tally, text_slices
 from larder.llm.personal_data import Span, entity_of, find_adjoining, find_identifiers, mask, may_hold_identifiers
 from larder.llm.words import WORD, Words, split_words, text_or_empty
-from larder.operators.joins import lookup_join
+from larder.operators.joins import broadcast_if_small, lookup_join
 from larder.runtime import materialize, write_and_read
 
 _SPANS = pa.list_(pa.struct({"kind": pa.string(), "start": pa.int64(), "end": pa.int64(), "replacement": pa.string()}))
-_RESULT = "text string, spans array<struct<kind string, start bigint, end bigint, replacement string>>"
+_SPANS_DDL = "array<struct<kind string, start bigint, end bigint, replacement string>>"
 
 
 def _as_terms(words: pa.Array) -> pa.Array:
@@ -53,7 +53,6 @@ def _text_key(text: Column) -> Column:
 
 def _find_mentions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in text_slices(batches):
-        batch = batch.filter(may_hold_identifiers(batch["text"]))
         found = [(text, find_identifiers(text)) for text in batch["text"].to_pylist()]
         entities = [sorted({entity_of(text, span) for span in spans}) for text, spans in found]
         around = [mask(text, (span._replace(replacement=" ") for span in spans)) for text, spans in found]
@@ -69,7 +68,8 @@ def _find_mentions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
 def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in text_slices(batches):
         terms = _distinct_terms(batch["text"])
-        yield pa.record_batch({"term": terms.vocabulary, "n": np.bincount(terms.codes, minlength=len(terms.vocabulary))})
+        counts = np.bincount(terms.codes, minlength=len(terms.vocabulary))
+        yield pa.record_batch({"term": terms.vocabulary, "n": counts})
 
 
 def revealing_terms(docs: DataFrame, *, threshold: float = 0.9, min_texts: int = 3, text: str = "text") -> DataFrame:
@@ -79,8 +79,8 @@ def revealing_terms(docs: DataFrame, *, threshold: float = 0.9, min_texts: int =
     once would seem to give its neighbour away, so a pair counts only if `min_texts` different texts
     hold it. Exact copies add to the probabilities but are no further evidence.
     """
-    texts = docs.select(_text_key(F.col(text)), text_or_empty(text).alias("text"))
-    mentions = texts.mapInArrow(
+    suspects = docs.where(may_hold_identifiers(F.col(text)))
+    mentions = suspects.select(_text_key(F.col(text)), text_or_empty(text).alias("text")).mapInArrow(
         _find_mentions, "text_key struct<high bigint, low bigint>, entities array<string>, terms array<string>"
     )
     mentions = write_and_read(
@@ -101,13 +101,16 @@ def revealing_terms(docs: DataFrame, *, threshold: float = 0.9, min_texts: int =
     together = mentions.join(materialize(secrets), "text_key").select(
         "text_key", "copies", "secret", "with_secret", F.explode("terms").alias("term")
     )
-    pairs = together.groupBy("secret", "with_secret", "term").agg(F.sum("copies").alias("both"), F.count("*").alias("texts"))
+    pairs = together.groupBy("secret", "with_secret", "term").agg(
+        F.sum("copies").alias("both"), F.count("*").alias("texts")
+    )
     pairs = materialize(pairs.where(supported).drop("texts"))
 
-    # Partial counts are spread evenly over the terms, however common a term is.
-    counts = texts.select("text").mapInArrow(lambda batches: summed(_count_terms(batches)), "term string, n bigint")
-    counts = counts.groupBy("term").agg(F.sum("n").alias("with_term"))
-    counts = materialize(counts.join(pairs.select("term").distinct(), "term", "semi"))
+    # Each task sums its own counts first, so a common term weighs no more in the join than a rare one.
+    texts = docs.select(text_or_empty(text).alias("text"))
+    counts = texts.mapInArrow(lambda batches: summed(_count_terms(batches)), "term string, n bigint")
+    counts = counts.join(broadcast_if_small(materialize(pairs.select("term").distinct())), "term", "semi")
+    counts = materialize(counts.groupBy("term").agg(F.sum("n").alias("with_term")))
     information = F.log(F.lit(docs.count()) / F.col("with_secret"))
     disclosure = F.try_divide(F.log(F.col("both") / F.col("with_term")) + information, information)
     risks = lookup_join(pairs, counts, ["term"], "inner", spread_by="secret").withColumn("disclosure", disclosure)
@@ -133,20 +136,19 @@ def _term_spans(text: str, identifiers: list[Span], disclosures: dict[str, float
             yield Span("term", start, start + len(written), replacement)
 
 
+def _all_spans(text: str, disclosures: dict[str, float], remove_at: float) -> list[Span]:
+    spans = find_identifiers(text)
+    if disclosures:
+        spans = [*spans, *_term_spans(text, spans, disclosures, remove_at)]
+    return spans + find_adjoining(text, spans)
+
+
 def _rewrite(remove_at: float, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in text_slices(batches):
-        suspect = may_hold_identifiers(batch["text"])
-        spans_by_row: list[list[Span]] = [[] for _ in range(batch.num_rows)]
-        rewritten = []
-        for row in pc.indices_nonzero(suspect).to_pylist():
-            text, disclosures = batch["text"][row].as_py(), batch["disclosures"][row].as_py()
-            spans = find_identifiers(text)
-            if disclosures:
-                spans = [*spans, *_term_spans(text, spans, dict(disclosures), remove_at)]
-            spans_by_row[row] = spans + find_adjoining(text, spans)
-            rewritten.append(mask(text, spans_by_row[row]))
-        texts = pc.replace_with_mask(batch["text"], suspect, pa.array(rewritten, batch["text"].type))
-        yield pa.record_batch({"row": batch["row"], "text": texts, "spans": pa.array(spans_by_row, _SPANS)})
+        texts, risks = batch["text"].to_pylist(), batch["disclosures"].to_pylist()
+        spans = [_all_spans(text, dict(disclosures or ()), remove_at) for text, disclosures in zip(texts, risks)]
+        masked = pa.array(map(mask, texts, spans), pa.string())
+        yield pa.record_batch({"row": batch["row"], "text": masked, "spans": pa.array(spans, _SPANS)})
 
 
 def sanitise(
@@ -172,12 +174,19 @@ def sanitise(
     """
     terms = revealing_terms(docs, threshold=min(generalise_at, remove_at), min_texts=min_texts, text=text)
     disclosures = F.map_from_entries(F.collect_list(F.struct("term", "disclosure"))).alias("disclosures")
-    # The rest of the row rides along; its text is left only as a sign of whether it was null.
-    rest = F.struct("*").withField(text, F.substring(text, 1, 0)).alias("row")
-    keyed = docs.select(rest, text_or_empty(text).alias("text"), _text_key(F.col(text)))
-    keyed = keyed.withColumn("task", F.spark_partition_id())
-    marked = lookup_join(keyed, materialize(terms.groupBy("text_key").agg(disclosures)), ["text_key"], "left", spread_by="task")
-    schema = StructType([keyed.schema["row"], *StructType.fromDDL(_RESULT)]).toNullable()
-    rewritten = marked.select("row", "text", "disclosures").mapInArrow(partial(_rewrite, remove_at), schema)
-    row = F.col("row").withField(text, F.concat(F.col("row")[text], "text"))
-    return rewritten.select((row.withField(spans, F.col("spans")) if spans else row).alias("row")).select("row.*")
+    risks = materialize(terms.groupBy("text_key").agg(disclosures))
+
+    # Only the texts that may hold an identifier are joined and rewritten; the others never leave their scan.
+    original, suspect = F.col(text), may_hold_identifiers(F.col(text))
+    keyed = docs.where(suspect).select(
+        F.struct("*").withField(text, F.lit("")).alias("row"),
+        text_or_empty(text).alias("text"),
+        _text_key(original),
+        F.spark_partition_id().alias("task"),
+    )
+    marked = lookup_join(keyed, risks, ["text_key"], "left", spread_by="task").select("row", "text", "disclosures")
+    schema = StructType([keyed.schema["row"], *StructType.fromDDL(f"text string, spans {_SPANS_DDL}")]).toNullable()
+    untouched = docs.where(~suspect).select(F.struct("*"), original, F.array().cast(_SPANS_DDL))
+    results = marked.mapInArrow(partial(_rewrite, remove_at), schema).union(untouched)
+    row = F.col("row").withField(text, F.col("text"))
+    return results.select((row.withField(spans, F.col("spans")) if spans else row).alias("row")).select("row.*")
