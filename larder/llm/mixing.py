@@ -54,7 +54,8 @@ def source_targets(sources: DataFrame, share: float, max_epochs: float) -> DataF
     while True:
         is_full = weight * words_per_weight > limit
         unassigned = share * F.sum("source_size") - F.sum(F.when(is_full, limit).otherwise(0.0))
-        full, level = sources.agg(F.count_if(is_full), F.try_divide(unassigned, F.sum(F.when(~is_full, weight)))).first()
+        open_weight = F.sum(F.when(~is_full, weight))
+        full, level = sources.agg(F.count_if(is_full), F.try_divide(unassigned, open_weight)).first()
         if full <= full_before or level is None:
             return sources.withColumn("target", F.least(limit, weight * words_per_weight))
         words_per_weight, full_before = level, full

@@ -71,7 +71,8 @@ def near_duplicate_classes(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _listed(spans: Column) -> Column:
-    return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"])), ",")
+    places = F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"]))
+    return F.array_join(places, ",")
 
 
 def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:

@@ -82,7 +82,9 @@ def _candidate_contexts(texts: DataFrame, max_depth: int, min_share: float) -> C
             for depth, *found in tokens.frequent_contexts(max_depth, len(tokens.codes) * min_share / 2):
                 yield pa.record_batch([np.full(len(found[0]), depth), *found], ["depth", "context", "suffix", "n"])
 
-    reports = texts.mapInArrow(lambda batches: summed(report(batches)), "depth bigint, context bigint, suffix bigint, n bigint")
+    reports = texts.mapInArrow(
+        lambda batches: summed(report(batches)), "depth bigint, context bigint, suffix bigint, n bigint"
+    )
     reports = write_and_read(reports.groupBy("depth", "context", "suffix").agg(F.sum("n").alias("n")))
     all_tokens = reports.where(F.col("depth") == 0).select("n").scalar()
     common = reports.where((F.col("depth") > 0) & (F.col("n") >= all_tokens * min_share / 2)).toArrow()
@@ -259,7 +261,7 @@ def fit_suffix_tree(
     the unseen word and has probability 1.
     """
     if not (0 < discount <= 1 and 0 < min_share <= 1 and alpha > 0 and max_depth >= 0):
-        raise ValueError("The discount and the share must lie in (0, 1], alpha must be positive and the depth 0 or more.")
+        raise ValueError("Discount and share must lie in (0, 1], alpha must be positive and the depth 0 or more.")
     texts = docs.select(text_or_empty(text).alias("text"))
     tree = _candidate_contexts(texts, max_depth, min_share)
     transitions = _count_transitions(texts, tree)
@@ -271,5 +273,7 @@ def fit_suffix_tree(
     floors = smoothing.log_backoffs() + np.log10(smoothing.unigram(0)) * (tree.depths == 0)
     for depth in range(1, max_depth + 1):
         floors[tree.depths == depth] += floors[tree.parents[tree.depths == depth]]
-    gains = transitions.mapInArrow(partial(_gains, smoothing, retained), "key bigint, is_word boolean, gain double, n bigint")
+    gains = transitions.mapInArrow(
+        partial(_gains, smoothing, retained), "key bigint, is_word boolean, gain double, n bigint"
+    )
     return SuffixTreeModel(tree.subtree(retained), floors[retained], write_and_read(gains), int(tokens[tree.root]))

@@ -69,7 +69,8 @@ def _covering_patterns(url: str, max_labels: int, max_segments: int) -> Column:
         depths = F.sequence(F.lit(0), F.least(F.size(segments), F.lit(max_segments)))
 
         def below(count: Column) -> Column:
-            return F.transform(depths, lambda depth: _pattern(F.slice(labels, -count, count), F.slice(segments, 1, depth)))
+            host = F.slice(labels, -count, count)
+            return F.transform(depths, lambda depth: _pattern(host, F.slice(segments, 1, depth)))
 
         counts = F.sequence(F.lit(1), F.least(F.size(labels), F.lit(max_labels)))
         return F.when(F.size(labels) > 0, F.flatten(F.transform(counts, below)))
@@ -94,7 +95,8 @@ def active_entries(visits: DataFrame, intervals: DataFrame) -> DataFrame:
     levelled = intervals.withColumn("level", level)
     filed = levelled.withColumn("cell", F.explode(F.sequence(_cell(start), _cell(end - 1))))
     levels = materialize(levelled.groupBy("pattern").agg(F.collect_set("level").alias("levels")))
-    max_labels, max_segments = levels.agg(F.max(F.size(_labels("pattern"))), F.max(F.size(_segments("pattern")))).first()
+    longest = (F.max(F.size(parts("pattern"))) for parts in (_labels, _segments))
+    max_labels, max_segments = levels.agg(*longest).first()
 
     probes = visits.select(
         "url",
@@ -102,8 +104,8 @@ def active_entries(visits: DataFrame, intervals: DataFrame) -> DataFrame:
         F.xxhash64("url", "fetched_at").alias("visit"),
         F.explode(_covering_patterns("url", max_labels or 1, max_segments or 0)).alias("pattern"),
     )
-    listed = lookup_join(probes, levels, ["pattern"], "inner", spread_by="visit").withColumn("level", F.explode("levels"))
-    listed = listed.withColumn("cell", _cell(_micros("fetched_at")))
+    listed = lookup_join(probes, levels, ["pattern"], "inner", spread_by="visit")
+    listed = listed.withColumn("level", F.explode("levels")).withColumn("cell", _cell(_micros("fetched_at")))
     return (
         lookup_join(listed, filed, ["pattern", "level", "cell"], "inner", spread_by="visit")
         .where((start <= _micros("fetched_at")) & (_micros("fetched_at") < end))
@@ -112,7 +114,12 @@ def active_entries(visits: DataFrame, intervals: DataFrame) -> DataFrame:
 
 
 def judge_captures(
-    captures: DataFrame, entries: DataFrame, *, page_id: str = "page_id", url: str = "url", fetched_at: str = "fetched_at"
+    captures: DataFrame,
+    entries: DataFrame,
+    *,
+    page_id: str = "page_id",
+    url: str = "url",
+    fetched_at: str = "fetched_at",
 ) -> DataFrame:
     """For every capture: `page_id`, `url`, `fetched_at`, whether it is `blocked`, and by what.
 
