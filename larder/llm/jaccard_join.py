@@ -2,12 +2,12 @@
 
 1. Documents with equal sets collapse into one node, so exact copies cost nothing further.
 2. Nodes are shuffled on their band hashes. Those that share a bucket are candidates.
-3. Candidates are gathered into blocks of bounded size, near copies together. Two blocks that share
-   a bucket make a tile, which receives the texts concerned and verifies them on their full sets.
+3. Where near copies are many, those close to their centre form a core, which is linked as a whole.
+4. Candidates are gathered into blocks of bounded size, near copies together. Two blocks that share
+   a bucket, and not a core, make a tile, which receives their texts and verifies them on their full sets.
 
 Every pair belongs to one tile, however many bands it shares, and pairs never become rows unless they
-are asked for. Counting the links among distinct near copies does take work that grows with the
-square of their number, but it is spread over tiles of bounded size.
+are asked for. Only near copies outside a core cost work that grows with the size of their crowd.
 """
 
 from __future__ import annotations
@@ -22,16 +22,18 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from larder.llm.batches import as_lists, map_groups, text_slices
+from larder.llm.crowds import find_cores
 from larder.llm.minhash import Banding, shared_shingles, shingle_sets
 from larder.llm.words import text_or_empty
 from larder.operators.graphs import component_roots, connected_components
 from larder.operators.joins import lookup_join
 from larder.operators.ranking import top_k_per_key
-from larder.runtime import materialize, write_and_read
+from larder.runtime import materialize, no_rows, write_and_read
 
 NODES_PER_BLOCK = 400
 # A text takes up one node's place in a block for every so many shingles.
 _SHINGLES_PER_NODE = 1500
+_NO_CORE = 0
 
 type _Summary = Callable[[pa.RecordBatch, np.ndarray, np.ndarray, np.ndarray], dict]
 
@@ -80,6 +82,40 @@ def _one_row_per_id(rows: DataFrame, *tie_break: Column) -> DataFrame:
     return top_k_per_key(rows, ["doc_id"], ["text_hash", *tie_break], 1, "place").drop("place")
 
 
+def _crowded(nodes: DataFrame) -> DataFrame:
+    """The homes that need more than one block, with their number of `blocks`."""
+    sizes = nodes.groupBy("home").agg(F.ceil(F.sum("weight") / NODES_PER_BLOCK).alias("blocks"))
+    return materialize(sizes.where(F.col("blocks") > 1))
+
+
+def _visits(nodes: DataFrame) -> DataFrame:
+    """Each node with its `block` and every `partner` block that it must be compared with."""
+    block = F.xxhash64("home", F.pmod(F.xxhash64("node"), "blocks")).alias("block")
+    nodes = lookup_join(nodes, _crowded(nodes), ["home"], "left", spread_by="node")
+    nodes = nodes.select("node", "copies", "core", block, "buckets")
+    entries = nodes.withColumn("bucket", F.explode("buckets")).drop("buckets")
+    # The bands of near copies span the same blocks again and again; such buckets count as one.
+    spans = entries.select("bucket", "block").distinct().groupBy("bucket")
+    spans = spans.agg(F.bit_xor("block").alias("span"), F.count("*").alias("blocks"))
+    spans = materialize(spans.where(F.col("blocks") > 1).drop("blocks"))
+    crossing = materialize(lookup_join(entries, spans, ["bucket"], "inner", spread_by="node").drop("bucket").distinct())
+
+    # Partners are listed for each core, not each node, so that a core's own blocks drop out before they multiply.
+    blocks = crossing.select("span", F.col("block").alias("partner"), F.col("core").alias("partner_core")).distinct()
+    is_open = (F.col("core") == _NO_CORE) | (F.col("core") != F.col("partner_core"))
+    partners = blocks.join(crossing.select("span", "core").distinct(), "span").where(is_open).drop("partner_core")
+    away = lookup_join(crossing, materialize(partners), ["span", "core"], "inner", spread_by="node").drop("span")
+    at_home = nodes.where(F.col("core") == _NO_CORE).drop("buckets").withColumn("partner", F.col("block"))
+    return away.unionByName(at_home).drop("core").distinct()
+
+
+def _links_in_cores(nodes: DataFrame) -> DataFrame:
+    members = nodes.where(F.col("core") != _NO_CORE)
+    cores = materialize(members.groupBy("core").agg(F.min("node").alias("root"), F.sum("copies").alias("documents")))
+    members = lookup_join(members, cores, ["core"], "inner", spread_by="node")
+    return members.select("node", "root", (F.col("documents") - F.col("copies")).alias("links"))
+
+
 class JaccardJoin:
     """The self-join of `docs` on a Jaccard similarity of `threshold` or more between sets of `n` words.
 
@@ -106,7 +142,7 @@ class JaccardJoin:
         if n < 1:
             raise ValueError(f"A shingle needs at least one word, not {n}.")
         self.banding = Banding.for_recall(threshold, recall)
-        self._verify = partial(_verify, n, threshold)
+        self._n, self._threshold = n, threshold
         key = [F.col(doc_id).cast("bigint").alias("doc_id"), F.xxhash64(text).alias("text_hash")]
         self._rows = docs.select(*key, F.struct("*").alias("row"))
         self._texts = docs.select(*key, text_or_empty(text).alias("text")).where(F.col("doc_id").isNotNull())
@@ -121,10 +157,10 @@ class JaccardJoin:
         self._nodes = write_and_read(nodes.select("fingerprint", "copies", "first.*"))
 
     def _candidates(self) -> DataFrame:
-        """The nodes that share a bucket, with those `buckets` and their `block`.
+        """The nodes that share a bucket, with those `buckets` and their `home`.
 
         A node's home is the lowest node within two buckets of it, so near copies mostly have one home,
-        while chains of loosely related texts don't grow into one. Crowded homes are cut into blocks.
+        while chains of loosely related texts don't grow into one.
         """
         weight = F.ceil(F.col("n_shingles") / _SHINGLES_PER_NODE).alias("weight")
         entries = self._nodes.select("node", "copies", weight, F.explode("buckets").alias("bucket"))
@@ -133,36 +169,53 @@ class JaccardJoin:
         entries = lookup_join(entries, shared, ["bucket"], "inner", spread_by="node")
         entries = materialize(entries.withColumn("near", F.min("near").over(Window.partitionBy("node"))))
         homes = materialize(entries.groupBy("bucket").agg(F.min("near").alias("home")))
-        nodes = materialize(
+        return materialize(
             lookup_join(entries, homes, ["bucket"], "inner", spread_by="node")
             .groupBy("node", "copies", "weight")
             .agg(F.min("home").alias("home"), F.collect_list("bucket").alias("buckets"))
         )
-        crowded = nodes.groupBy("home").agg(F.ceil(F.sum("weight") / NODES_PER_BLOCK).alias("blocks"))
-        nodes = lookup_join(nodes, materialize(crowded.where(F.col("blocks") > 1)), ["home"], "left", spread_by="node")
-        block = F.xxhash64("home", F.pmod(F.xxhash64("node"), "blocks"))
-        return nodes.select("node", "copies", "buckets", block.alias("block"))
-
-    def _verified(self, summary: _Summary, schema: str) -> DataFrame:
-        """Send each candidate's text to its own block's tile and to those of the blocks it must meet."""
-        candidates = self._candidates()
-        entries = candidates.select("node", "copies", "block", F.explode("buckets").alias("bucket"))
-        # The bands of near copies span the same blocks again and again; such buckets count as one.
-        spans = entries.select("bucket", "block").distinct().groupBy("bucket")
-        spans = spans.agg(F.bit_xor("block").alias("span"), F.count("*").alias("blocks"))
-        spans = materialize(spans.where(F.col("blocks") > 1).drop("blocks"))
-        crossing = materialize(lookup_join(entries, spans, ["bucket"], "inner", spread_by="node").drop("bucket").distinct())
-        partners = crossing.select("span", F.col("block").alias("partner")).distinct()
-        visits = lookup_join(crossing, materialize(partners), ["span"], "inner", spread_by="node").drop("span")
-        visits = visits.unionByName(candidates.drop("buckets").withColumn("partner", F.col("block"))).distinct()
-        visits = materialize(visits)
-
-        wanted = visits.where(F.col("partner") == F.col("block")).select(F.col("node").alias("doc_id"))
-        texts = _one_row_per_id(lookup_join(self._texts, wanted, ["doc_id"], "semi", spread_by="text_hash"))
-        tiles = visits.join(texts.select(F.col("doc_id").alias("node"), "text").hint("merge"), "node").withColumns(
-            {"low": F.least("block", "partner"), "high": F.greatest("block", "partner")}
+
+    def _texts_of(self, nodes: DataFrame) -> DataFrame:
+        wanted = nodes.select(F.col("node").alias("doc_id"), "home")
+        texts = _one_row_per_id(lookup_join(self._texts, wanted, ["doc_id"], "inner", spread_by="text_hash"))
+        return materialize(texts.select(F.col("doc_id").alias("node"), "home", "text"))
+
+    def _cores(self, nodes: DataFrame, texts: DataFrame, pairwise: bool) -> DataFrame:
+        crowds = _crowded(nodes)
+        if not crowds.count():
+            return no_rows(nodes.sparkSession, "node bigint, core bigint")
+        members = lookup_join(texts, crowds, ["home"], "semi", spread_by="node")
+        cores = find_cores(members, self._n, self._threshold, pairwise=pairwise)
+        return cores.select("node", F.xxhash64("home").alias("core"))
+
+    def _verified(self, nodes: DataFrame, texts: DataFrame, summary: _Summary, schema: str) -> DataFrame:
+        tiles = materialize(_visits(nodes)).join(texts.drop("home").hint("merge"), "node")
+        tiles = tiles.withColumns({"low": F.least("block", "partner"), "high": F.greatest("block", "partner")})
+        verify = partial(_verify, self._n, self._threshold, summary)
+        return map_groups(tiles, ["low", "high"], verify, schema, order=["block", "node"])
+
+    def _classes(self, count_links: bool) -> DataFrame:
+        """Without `count_links` the classes are the same and cost less, but `n_links` may be too high."""
+        nodes = self._candidates()
+        texts = self._texts_of(nodes)
+        nodes = nodes.join(self._cores(nodes, texts, pairwise=count_links), "node", "left")
+        nodes = materialize(nodes.withColumn("home", F.coalesce("core", "home")).fillna({"core": _NO_CORE}))
+        compared = self._verified(nodes, texts, _as_link_counts, "node bigint, root bigint, links bigint")
+        found = materialize(compared.union(_links_in_cores(nodes)))
+
+        members = materialize(connected_components(found.select("node", "root").toDF("src", "dst")))
+        names = materialize(members.groupBy("component").agg(F.min("node").alias("class_id")))
+        linked = lookup_join(members, names, ["component"], "inner", spread_by="node").join(
+            found.groupBy("node").agg(F.sum("links").alias("links")), "node"
+        )
+        facts = self._nodes.join(linked, "node", "left").select(
+            "fingerprint",
+            F.coalesce("class_id", "node").alias("class_id"),
+            (F.col("copies") - 1 + F.zeroifnull("links")).alias("n_links"),
+        )
+        return self._with_nodes(materialize(facts.where(F.col("n_links") > 0))).select(
+            "doc_id", F.coalesce("class_id", "doc_id").alias("class_id"), F.zeroifnull("n_links").alias("n_links")
         )
-        return map_groups(tiles, ["low", "high"], partial(self._verify, summary), schema, order=["block", "node"])
 
     def _with_nodes(self, facts: DataFrame) -> DataFrame:
         documents = self._sketches.select("doc_id", "fingerprint")
@@ -175,31 +228,19 @@ class JaccardJoin:
 
     def pairs(self) -> DataFrame:
         """Every similar pair of representatives once, as `doc_id`, a greater `other_id` and `jaccard`."""
-        return self._verified(_as_pairs, "doc_id bigint, other_id bigint, jaccard double")
+        nodes = self._candidates().withColumn("core", F.lit(_NO_CORE))
+        return self._verified(nodes, self._texts_of(nodes), _as_pairs, "doc_id bigint, other_id bigint, jaccard double")
 
     def classes(self) -> DataFrame:
         """Each `doc_id` with its `class_id` and `n_links`, the number of documents similar to it.
 
         A class holds the documents that links connect, and is named by its lowest id.
         """
-        found = materialize(self._verified(_as_link_counts, "node bigint, root bigint, links bigint"))
-        members = materialize(connected_components(found.select(F.col("node").alias("src"), F.col("root").alias("dst"))))
-        names = materialize(members.groupBy("component").agg(F.min("node").alias("class_id")))
-        linked = lookup_join(members, names, ["component"], "inner", spread_by="node").join(
-            found.groupBy("node").agg(F.sum("links").alias("links")), "node"
-        )
-        facts = self._nodes.join(linked, "node", "left").select(
-            "fingerprint",
-            F.coalesce("class_id", "node").alias("class_id"),
-            (F.col("copies") - 1 + F.zeroifnull("links")).alias("n_links"),
-        )
-        return self._with_nodes(materialize(facts.where(F.col("n_links") > 0))).select(
-            "doc_id", F.coalesce("class_id", "doc_id").alias("class_id"), F.zeroifnull("n_links").alias("n_links")
-        )
+        return self._classes(count_links=True)
 
     def deduplicated(self) -> DataFrame:
         """One row of each class, that of the lowest id, with all its columns. Rows without an id stay."""
-        keepers = self.classes().where(F.col("doc_id") == F.col("class_id")).select("doc_id")
+        keepers = self._classes(count_links=False).where(F.col("doc_id") == F.col("class_id")).select("doc_id")
         has_id = F.col("doc_id").isNotNull()
         kept = _one_row_per_id(self._rows.where(has_id)).join(keepers, "doc_id", "semi")
         return kept.unionByName(self._rows.where(~has_id)).select("row.*")
