@@ -97,8 +97,8 @@ def revealing_terms(docs: DataFrame, *, threshold: float = 0.9, min_texts: int =
         F.bit_xor("text_key.high").alias("secret"), F.sum("copies").alias("with_secret"), F.count("*").alias("texts")
     )
     entities = materialize(entities.where(supported).drop("texts"))
-    secrets = lookup_join(named, entities, ["entity"], "inner", spread_by="text_key").drop("entity", "copies").distinct()
-    together = mentions.join(materialize(secrets), "text_key").select(
+    secrets = lookup_join(named, entities, ["entity"], "inner", spread_by="text_key").drop("entity", "copies")
+    together = mentions.join(materialize(secrets.distinct()), "text_key").select(
         "text_key", "copies", "secret", "with_secret", F.explode("terms").alias("term")
     )
     pairs = together.groupBy("secret", "with_secret", "term").agg(
