@@ -13,18 +13,19 @@ from larder.models.training import classify, with_split
 from larder.runtime import materialize
 
 
-def predict_question_intent(questions: DataFrame) -> DataFrame:
+def predict_question_intent(questions: DataFrame, max_classes: int | None = None) -> DataFrame:
     """A `predicted_intent` for every question with a usable embedding.
 
     Whole days are held out, so that a question and its rewordings of the same day stay on one side.
     Strong regularization keeps the model from learning the wrong labels among the right ones.
+    Labels are free text; pass `max_classes` to learn only that many of the commonest.
     """
     shown = ["question_id", "split", "intent_label"]
     split = with_split(questions, F.col("intent_label").isNotNull(), F.dayofmonth("asked_at") % 5 == 0)
     units = materialize(with_unit_vector(split.select(*shown, "embedding").dropDuplicates(["question_id"])))
     examples = units.select(*shown, array_to_vector("unit").alias("features"))
     classifier = LogisticRegression(maxIter=12, regParam=1.0)
-    return classify(examples, "intent_label", classifier, "predicted_intent").drop("features")
+    return classify(examples, "intent_label", classifier, "predicted_intent", max_classes).drop("features")
 
 
 def question_topics(questions: DataFrame, k: int = 20) -> DataFrame:

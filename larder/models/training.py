@@ -2,14 +2,15 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.ml import Predictor
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-IS_TRAIN = "split = 'train'"
+logger = logging.getLogger(__name__)
 
-# A model holds weights for each class, so stray labels beyond the commonest get no class of their own.
-_MAX_CLASSES = 64
+IS_TRAIN = "split = 'train'"
 
 
 def with_split(rows: DataFrame, is_labelled: Column, is_held_out: Column) -> DataFrame:
@@ -23,13 +24,19 @@ def split_products(products: DataFrame, is_labelled: Column) -> DataFrame:
     return with_split(products, is_labelled, F.substring("product_code", -1, 1).isin("0", "5"))
 
 
-def classify(rows: DataFrame, label: str, classifier: Predictor, output: str) -> DataFrame:
+def classify(
+    rows: DataFrame, label: str, classifier: Predictor, output: str, max_classes: int | None = None
+) -> DataFrame:
     """Learn `label` from the vector `features` on the train rows, and predict it for all in `output`.
 
-    The prediction is a label seen in training, or null if there are no train rows.
+    The prediction is a label seen in training, or null if there are no train rows. Every label is a
+    class, unless `max_classes` limits the model, which holds weights for each, to the commonest ones.
     """
     train = rows.where(IS_TRAIN)
-    commonest = train.groupBy(label).count().orderBy(F.desc("count"), label).take(_MAX_CLASSES)
+    labels = train.groupBy(label).count().orderBy(F.desc("count"), label)
+    commonest = labels.take(max_classes + 1) if max_classes else labels.collect()
+    if max_classes and len(commonest) > max_classes:
+        logger.warning("Training leaves out the rows labelled %r or anything rarer.", commonest.pop()[label])
     classes = F.lit([row[label] for row in commonest]).cast(f"array<{dict(rows.dtypes)[label]}>")
     if len(commonest) < 2:
         return rows.withColumn(output, F.get(classes, 0))

@@ -1,27 +1,38 @@
 """Approximate search for each embedding's most similar predecessor, over a log of any length.
 
-Identical embeddings are matched to their first occurrence and leave the search. The rest are
-divided into cells of similar vectors, and any cell that is still too full is divided again, so
+Embeddings of one direction are matched to their first occurrence and leave the search. The rest
+are divided into cells of similar vectors, and any cell that is still too full is divided again, so
 popular subjects get finer cells. A vector near a border also visits the cells beyond it. Vectors
 are then compared exactly, within cells.
+
+How many pairs a division parts depends on the data, so it is measured: a sample is searched exactly,
+and independent divisions are added until they have found nearly all of its matches.
 """
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from larder.functions.vectors import DIMENSIONS, millionths, unit_rows, usable_vectors
 from larder.operators.joins import lookup_join, sharded_cogroup
 from larder.operators.ranking import top_k_per_key
 from larder.runtime import materialize, stack, write_and_read
 
+logger = logging.getLogger(__name__)
+
 CELL_VECTORS = 1024
 
+# A match counts as found if one this much less similar is.
+_NEAR_ENOUGH = 0.02
+# Fewer sampled matches than this say too little, and then at least so many divisions are made.
+_TELLING_MATCHES, _BLIND_DIVISIONS = 100, 3
 _MAX_DEPTH = 6
 _MAX_CHILDREN = 256
 _SAMPLE_PER_CHILD = 24
@@ -42,10 +53,10 @@ def _from_blobs(blobs: pa.ChunkedArray) -> np.ndarray:
 
 
 def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Keep the usable embeddings as bytes, which Spark hashes and moves much faster than arrays."""
+    """Keep the usable embeddings' directions as bytes, which Spark hashes and moves much faster than arrays."""
     for batch in batches:
         usable, matrix = usable_vectors(batch["embedding"])
-        yield batch.drop_columns("embedding").take(usable).append_column("vector", _to_blobs(matrix))
+        yield batch.drop_columns("embedding").take(usable).append_column("vector", _to_blobs(unit_rows(matrix)))
 
 
 def _fit_children(sample: pa.Table) -> pa.Table:
@@ -80,7 +91,7 @@ def _descend(vectors: pa.Table, children: pa.Table) -> pa.Table:
     return moved.append_column("resident", pa.array((is_resident & is_best)[row, choice]))
 
 
-def _divide(placed: DataFrame) -> DataFrame:
+def _divide(placed: DataFrame, seed: int) -> DataFrame:
     """Divide cells until none has more than about `CELL_VECTORS` residents."""
     settled, columns = [], placed.columns
     children = F.least(F.ceil(8 * F.col("count") / CELL_VECTORS), F.lit(_MAX_CHILDREN))
@@ -90,11 +101,13 @@ def _divide(placed: DataFrame) -> DataFrame:
             break
         marked = lookup_join(placed, full, ["cell"], "left", spread_by="id")
         settled.append(marked.where(F.col("count").isNull()).select(columns))
-        crowded = marked.where(F.col("count").isNotNull()).withColumn("draw", F.xxhash64(F.lit(depth), "id"))
+        crowded = marked.where(F.col("count").isNotNull()).withColumn("draw", F.xxhash64(F.lit([seed, depth]), "id"))
         if depth == _MAX_DEPTH:
-            # No direction tells these vectors apart, so any of them is as good a match as another.
-            part = F.pmod("draw", F.ceil(F.col("count") / CELL_VECTORS))
-            placed = crowded.withColumn("cell", F.xxhash64("cell", part)).select(columns)
+            # No direction tells these vectors apart, so each lives in one part of the cell and visits all others.
+            parts = F.ceil(F.col("count") / CELL_VECTORS)
+            visiting = crowded.withColumn("part", F.explode(F.sequence(F.lit(0), parts - 1)))
+            resident = F.col("resident") & (F.col("part") == F.pmod("draw", parts))
+            placed = visiting.withColumns({"cell": F.xxhash64("cell", "part"), "resident": resident}).select(columns)
             break
         sample = crowded.where(F.col("resident") & (F.pmod("draw", "count") < children * _SAMPLE_PER_CHILD))
         fitted = (
@@ -128,11 +141,32 @@ def _compare(visitors: pa.Table, residents: pa.Table) -> pa.Table:
     return pa.table({"id": visitors["id"], "earlier_id": their_id[best], "similarity": similarity})
 
 
-def nearest_earlier(log: DataFrame, threshold: float) -> DataFrame:
+def _true_matches(vectors: DataFrame, sample_rows: int, schema: StructType) -> DataFrame:
+    """For a sample of the vectors, the `best` similarity to any earlier one, from one scan of them all."""
+    sample = vectors.sparkSession.sparkContext.broadcast(vectors.orderBy(F.xxhash64("id")).limit(sample_rows).toArrow())
+
+    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in (block for batch in batches for block in pa.table(batch).to_batches(CELL_VECTORS)):
+            yield from _compare(sample.value, pa.table(block)).to_batches()
+
+    return materialize(vectors.mapInArrow(scan, schema).groupBy("id").agg(F.max("similarity").alias("best")))
+
+
+def _search_cells(vectors: DataFrame, seed: int, schema: StructType) -> DataFrame:
+    placed = _divide(vectors.selectExpr("*", "0L AS cell", "true AS resident"), seed)
+    return sharded_cogroup(
+        placed, placed.where("resident"), ["cell"], _compare, schema, spread_by="id", shard_rows=_VISITORS_PER_SHARD
+    )
+
+
+def nearest_earlier(
+    log: DataFrame, threshold: float, *, recall: float = 0.98, sample_rows: int = 1024, max_divisions: int = 32
+) -> DataFrame:
     """For each row of `id`, `time` and `embedding`: the best `earlier_id` found, and its true `similarity`.
 
     Earlier means a smaller time, or the same time and a smaller id. A row for which nothing
-    reaches `threshold` is left out.
+    reaches `threshold` is left out. The search ends when it has found the share `recall` of the matches
+    of `sample_rows` rows, or with a warning after `max_divisions`, which bounds the work for each row.
     """
     packed_schema = log.select("id", "time", F.lit(None).cast("binary").alias("vector")).schema
     packed = log.select("id", "time", "embedding").mapInArrow(_pack, packed_schema)
@@ -142,15 +176,18 @@ def nearest_earlier(log: DataFrame, threshold: float) -> DataFrame:
     repeats = lookup_join(packed.select("id", "digest").distinct(), firsts, ["digest"], "inner", spread_by="id")
     repeats = repeats.where("id != earlier_id").select("id", "earlier_id", F.lit(1.0).alias("similarity"))
 
-    placed = _divide(originals.selectExpr("id", "time", "vector", "0L AS cell", "true AS resident"))
-    similar = sharded_cogroup(
-        placed,
-        placed.where("resident"),
-        ["cell"],
-        _compare,
-        repeats.schema,
-        spread_by="id",
-        shard_rows=_VISITORS_PER_SHARD,
-    )
-    found = similar.union(repeats).where(F.col("similarity") >= max(threshold, -1))
+    vectors, schema, least = originals.select("id", "time", "vector"), repeats.schema.toNullable(), max(threshold, -1)
+    found, is_close = repeats.where(F.lit(threshold <= 1)), F.col("similarity") >= least
+    if vectors.count() <= CELL_VECTORS:
+        found = found.union(_search_cells(vectors, 0, schema).where(is_close))
+    else:
+        wanted = _true_matches(vectors, sample_rows, schema).where(F.col("best") >= least)
+        total, is_hit = wanted.count(), F.col("similarity") >= F.col("best") - _NEAR_ENOUGH
+        for divisions in range(1, max_divisions + 1):
+            found = found.union(materialize(_search_cells(vectors, divisions, schema).where(is_close)))
+            hits = found.join(F.broadcast(wanted), "id").where(is_hit).select("id").distinct().count()
+            if hits >= recall * total and (total >= _TELLING_MATCHES or divisions >= _BLIND_DIVISIONS):
+                break
+        level = logging.INFO if hits >= recall * total else logging.WARNING
+        logger.log(level, "%d divisions found %d of %d sampled matches.", divisions, hits, total)
     return top_k_per_key(found, ["id"], [F.desc("similarity"), "earlier_id"], 1, "rank").drop("rank")

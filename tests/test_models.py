@@ -103,3 +103,10 @@ def test_question_models_on_a_tiny_log_with_repeats(spark, usable):
     log = frame(spark, INPUT_SCHEMAS["assistant_questions"], rows + rows)
     assert [row[0] for row in tuples(questions.question_topics(log))] == list(range(usable))
     assert [row[3].startswith("intent") for row in tuples(questions.predict_question_intent(log))] == [True] * usable
+
+
+def test_every_label_is_learnt_unless_the_caller_sets_a_limit(spark):
+    rows = [(n, datetime(2026, 3, 1), None, f"intent {n:02}", vector(*[0] * n, 1)) for n in range(70)]
+    log = frame(spark, INPUT_SCHEMAS["assistant_questions"], rows)
+    assert all(row[2] == row[3] for row in tuples(questions.predict_question_intent(log)))
+    assert {row[3] for row in tuples(questions.predict_question_intent(log, 2))} == {"intent 00", "intent 01"}
