@@ -8,12 +8,15 @@ from pathlib import Path
 
 import duckdb
 import pyarrow as pa
+import pytest
 
 from larder.sources.inputs import INPUT_SCHEMAS, input_path
 
 
 def tables_folder(name: str) -> str:
     """One of the folders of input tables below TEST_DATA_DIR."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.exit("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1.", returncode=4)
     return os.path.join(os.environ["TEST_DATA_DIR"], name)
 
 
