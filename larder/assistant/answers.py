@@ -1,9 +1,8 @@
 """Answering a whole log of questions with SQL on the warehouse.
 
-A question is understood as "a measure per dimension, perhaps for one category". What its words
-leave open is taken from the stored SQL example that is most similar to it. Questions that differ
-only in measure and category share one statement, so the vocabulary, not the length of the log,
-decides how many statements are written and run.
+Questions of one shape, meaning the same dimensions with or without a subject, share one statement.
+So the vocabulary, not the length of the log, decides how many statements are written and run, and
+questions that mean the same share one answer.
 """
 
 from __future__ import annotations
@@ -11,173 +10,192 @@ from __future__ import annotations
 import logging
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
-from functools import partial, reduce
-from operator import or_
-from typing import NamedTuple
+from functools import partial
 
 from pyspark.errors import PySparkException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from larder.assistant.retrieval import with_best_example
-from larder.functions.text import blank_to_null
-from larder.operators.joins import broadcast_if_small, lookup_join
+from larder.assistant.context import Entry, contexts, lexicon_of
+from larder.assistant.vocabulary import MEASURES
+from larder.assistant.wording import SUBJECT_WORDS, interpret
+from larder.functions.text import words
+from larder.operators.joins import lookup_join
 from larder.operators.ranking import top_k_per_key
 from larder.plans.access import query_tables
+from larder.plans.catalog import ANALYST_TABLES, FACT
 from larder.plans.warehouse import Warehouse
-from larder.runtime import materialize, no_rows, run_together, stack
+from larder.runtime import few_rows, materialize, no_rows, run_together, stack
+from larder.sources.tables import TableSpec
 
 logger = logging.getLogger(__name__)
 
 MAX_CORRECTIONS = 3
-ANSWER_ROWS = 20
 
-_ANSWER_SCHEMA = "dimension string, measure string, subject string, corrections int, sql_text string, answer string"
+SUBJECTS = TableSpec(
+    "category_subjects",
+    "marts",
+    {"main_category_en": "string", "subject": "string"},
+    "Every run of words in a category's name, by which a question can pick the category.",
+)
 
-
-class Term(NamedTuple):
-    """Something a question can name: a pattern of words, its SQL on the fact, and its name in the marts."""
-
-    pattern: str
-    on_fact: str
-    in_marts: str | None = None
-
-
-MEASURES = {
-    "sugar": Term("sugars?", "avg(sugars_100g)", "avg_sugars_100g"),
-    "salt": Term("salt", "avg(salt_100g)", "avg_salt_100g"),
-    "energy": Term("energy|calories|kcal", "avg(energy_kcal_100g)", "avg_energy_kcal_100g"),
-    "fat": Term("fat", "avg(fat_100g) FILTER (WHERE fat_100g BETWEEN 0 AND 100)"),
-    "fibre": Term("fibre|fiber", "avg(fiber_100g) FILTER (WHERE fiber_100g BETWEEN 0 AND 100)"),
-    "protein": Term("proteins?", "avg(proteins_100g) FILTER (WHERE proteins_100g BETWEEN 0 AND 100)"),
-    "additives": Term("additives?", "avg(additives_n)", "avg_additives_n"),
-    "scans": Term("scans?", "avg(unique_scans_n)"),
-    "good_grades": Term("grades?|healthiest", "avg(int(nutriscore_grade IN ('A', 'B')))", "pct_nutriscore_ab"),
-    "products": Term("products", "count(*)", "products_cnt"),
-}
-
-DIMENSIONS = {
-    "brand": Term("brands?", "brand_name", "mart_brand_quality"),
-    "country": Term("country|countries", "primary_country_en", "mart_country_profile"),
-    "month": Term("months?", "last_modified_month"),
-    "category": Term("category|categories|aisles?", "main_category_en", "mart_category_quality"),
-}
+# Shares often tie, and then the larger group comes first, as in the reports.
+_TIES_GO_BY_SIZE = "pct_nutriscore_ab"
+_LONGEST_RANKING = 999
+_CELLS = "answer_id bigint, group_name string, answer_rank int, measure string, value double"
 
 
 @dataclass(frozen=True)
 class Request:
-    """What one statement must give: the columns `subject`, `name`, `products_cnt` and one per measure.
+    """What one statement must give: the columns `subject`, `group_name` and the `measures`.
 
-    `name` is a value of the dimension. `subject` is the category in lower case if the request is
-    `per_category`, and '' otherwise.
+    `group_name` joins the values of the `dimensions` with '/'. `subject` comes from `SUBJECTS` if the
+    request is `per_subject`, and is '' otherwise. `tables` has the columns of what is stored.
     """
 
-    dimension: str
-    per_category: bool
+    dimensions: Sequence[str]
+    per_subject: bool
     measures: Sequence[str]
+    tables: Mapping[str, Sequence[str]]
+    context: Sequence[Entry]
 
-    def covers(self) -> Column:
-        """Whether an interpreted question is one that this request is for."""
-        return (F.col("dimension") == self.dimension) & ((F.col("subject") != "") == self.per_category)
 
+@dataclass(frozen=True)
+class Answers:
+    """One row for each of the `questions`, and the `cells` of their answers, linked by `answer_id`.
 
-Writer = Callable[[Request, Sequence[str]], str]
-
-
-def write_sql(request: Request, errors: Sequence[str]) -> str:
-    """Try the dimension's mart, which is cheap; once that has been refused, aggregate the fact."""
-    dimension = DIMENSIONS[request.dimension]
-    subject = "lower(main_category_en)" if request.per_category else "''"
-    head = f"SELECT {subject} AS subject, string({dimension.on_fact}) AS name"
-    if dimension.in_marts and not errors:
-        values = ", ".join(f"{MEASURES[name].in_marts or name} AS {name}" for name in request.measures)
-        return f"{head}, products_cnt, {values} FROM {dimension.in_marts}"
-    values = ", ".join(f"{MEASURES[name].on_fact} AS {name}" for name in request.measures)
-    return f"{head}, count(*) AS products_cnt, {values} FROM fact_products_current GROUP BY 1, 2"
-
+    A question has a `status`, and if it was run, its `sql_text`, the `corrections` that this took, and
+    `rows_cnt`. A cell has a `group_name`, a `measure`, its `value` and, in a ranking, an `answer_rank`.
+    """
 
-def _named(text: Column, terms: Mapping[str, Term]) -> Column:
-    return F.coalesce(*(F.when(text.rlike(rf"\b(?:{term.pattern})\b"), name) for name, term in terms.items()))
+    questions: DataFrame
+    cells: DataFrame
 
 
-def _subject(text: Column) -> Column:
-    """The words after the last 'for', up to the next clause. Only letters pass, so it is safe inside SQL."""
-    after_for = F.regexp_extract(F.substring_index(text, " for ", -1), r"\A[\p{L}\p{M} -]*", 0)
-    name = F.regexp_replace(after_for, r"(?:\A| )(?:per|by|in|each|every|all|please)(?: .*|\z)", "")
-    return F.when(text.contains(" for "), blank_to_null(name))
+type Writer = Callable[[Request, Sequence[str]], str]
 
 
-def interpret(questions: DataFrame, entries: DataFrame) -> DataFrame:
-    """The `measure`, `dimension` and `subject` of each distinct question; null or '' where there is none."""
-    asked = questions.select("question_id", F.lower("question_text").alias("own"), "embedding")
-    with_example = with_best_example(asked, entries, "entry_text").dropDuplicates(["question_id"])
-    own, borrowed = F.col("own"), F.lower(F.substring_index("example.entry_text", "\n", 1))
-    measure, dimension = _named(own, MEASURES), _named(own, DIMENSIONS)
-    borrowed_subject = F.when(measure.isNull() & dimension.isNull(), _subject(borrowed))
-    return with_example.select(
-        "question_id",
-        F.col("example.entry_id").alias("example_id"),
-        F.coalesce(measure, _named(borrowed, MEASURES)).alias("measure"),
-        F.coalesce(dimension, _named(borrowed, DIMENSIONS)).alias("dimension"),
-        F.coalesce(_subject(own), borrowed_subject, F.lit("")).alias("subject"),
+def write_sql(request: Request, errors: Sequence[str]) -> str:
+    """Read a table that the context describes and that holds every figure; failing that, aggregate the fact."""
+    names = ", ".join(f"coalesce(string({column}), '')" for column in request.dimensions)
+    group_name = f"concat_ws('/', {names}) AS group_name"
+    if not (errors or request.per_subject):
+        for table in (entry.table_name for entry in request.context):
+            if {*request.dimensions, *request.measures} <= set(request.tables.get(table, ())):
+                return f"SELECT '' AS subject, {group_name}, {', '.join(request.measures)} FROM {table}"
+    values = ", ".join(f"{MEASURES[name].on_fact} AS {name}" for name in request.measures)
+    by_subject = f"{FACT.name} JOIN {SUBJECTS.name} USING (main_category_en)"
+    products = by_subject if request.per_subject else f"(SELECT '' AS subject, * FROM {FACT.name})"
+    return f"SELECT subject, {group_name}, {values} FROM {products} GROUP BY subject, {', '.join(request.dimensions)}"
+
+
+def _category_subjects(fact: DataFrame) -> DataFrame:
+    named = fact.select("main_category_en").distinct().withColumn("words", words("main_category_en"))
+    starts = named.select("*", F.posexplode("words").alias("start", "word"))
+    lengths = F.sequence(F.lit(1), F.lit(SUBJECT_WORDS))
+    runs = F.transform(lengths, lambda length: F.concat_ws(" ", F.slice("words", F.col("start") + 1, length)))
+    return starts.select("main_category_en", F.explode(runs).alias("subject")).distinct()
+
+
+def _cells(groups: DataFrame, readings: DataFrame, measures: Sequence[str]) -> DataFrame:
+    """What each reading picks from the rows of its statement."""
+    figures = F.create_map(*(part for name in measures for part in (F.lit(name), F.col(name).cast("double"))))
+    groups = groups.select("subject", "group_name", "products_cnt", figures.alias("figures"))
+    rows = lookup_join(groups, readings, ["subject"], "inner", spread_by="group_name")
+    rows = materialize(rows.where(F.col("products_cnt") >= F.col("min_products")))
+    value, descending = F.try_element_at("figures", "order_by"), F.col("descending")
+    order = [
+        F.when(descending, value).desc_nulls_last(),
+        F.when(~descending, value).asc_nulls_last(),
+        F.when(F.col("order_by") == _TIES_GO_BY_SIZE, F.col("products_cnt")).desc(),
+        "group_name",
+    ]
+    ranked = top_k_per_key(rows.where(descending.isNotNull()), ["answer_id"], order, _LONGEST_RANKING, "answer_rank")
+    picked = stack([ranked.where(F.col("answer_rank") <= F.col("row_limit")), rows.where(descending.isNull())])
+    return picked.withColumn("measure", F.explode("measures")).select(
+        "answer_id", "group_name", "answer_rank", "measure", F.try_element_at("figures", "measure").alias("value")
     )
 
 
-def _leading_rows(values: DataFrame, statement: str) -> DataFrame:
-    """Per measure and subject: the rows with the greatest values as JSON, and SQL that gives just those."""
-    keys = ["measure", "subject"]
-    leaders = top_k_per_key(values.dropna(subset="value"), keys, [F.desc("value"), "name"], ANSWER_ROWS, "rank")
-    sql = F.format_string(
-        "SELECT name, products_cnt, %1$s AS value FROM (%2$s) WHERE subject = '%3$s' AND %1$s IS NOT NULL "
-        f"ORDER BY value DESC, name LIMIT {ANSWER_ROWS}",
-        "measure",
-        F.lit(statement),
-        "subject",
+def _own_sql(reading: Column, statement: Column) -> Column:
+    """A query that gives just one reading's rows. A subject holds only letters, digits and spaces."""
+    direction = F.when(reading["descending"], "DESC").otherwise("ASC")
+    ties = F.when(reading["order_by"] == _TIES_GO_BY_SIZE, "products_cnt DESC, group_name").otherwise("group_name")
+    ranking = " ORDER BY %s %s NULLS LAST, %s LIMIT %s", reading["order_by"], direction, ties, reading["row_limit"]
+    return F.format_string(
+        "SELECT group_name, %s FROM (%s) WHERE subject = '%s' AND products_cnt >= %s%s",
+        F.array_join(reading["measures"], ", "),
+        statement,
+        reading["subject"],
+        reading["min_products"],
+        F.when(reading["order_by"].isNotNull(), F.format_string(*ranking)).otherwise(""),
     )
-    answer = F.to_json(F.sort_array(F.collect_list(F.struct("rank", "name", "products_cnt", "value"))))
-    return leaders.groupBy(*keys).agg(sql.alias("sql_text"), answer.alias("answer"))
 
 
-def _answer(warehouse: Warehouse, asked: DataFrame, request: Request, writer: Writer) -> DataFrame | None:
-    """The answers from the first statement that runs, or None if no correction helps."""
-    wanted = broadcast_if_small(materialize(asked.where(request.covers()).select("measure", "subject").distinct()))
-    labels, errors = ["subject", "name", "products_cnt"], []
+def _answer(
+    warehouse: Warehouse, asked: DataFrame, request: Request, writer: Writer
+) -> tuple[str | None, int, DataFrame]:
+    """The first statement that runs, or None if no correction helps; the corrections made; and the cells."""
+    readings, errors = materialize(asked.select("answer_id", "reading.*").distinct()), []
     while len(errors) <= MAX_CORRECTIONS:
         statement = writer(request, tuple(errors))
         try:
-            measures = (F.col(name).cast("double") for name in request.measures)
-            rows = query_tables(warehouse, statement).select(*labels, *measures)
-            values = rows.unpivot(labels, None, "measure", "value").join(wanted, ["measure", "subject"], "semi")
-            answers = materialize(_leading_rows(values, statement))
+            return statement, len(errors), _cells(query_tables(warehouse, statement), readings, request.measures)
         except PySparkException as error:
             errors.append(str(error))
-        else:
-            return answers.withColumns({"dimension": F.lit(request.dimension), "corrections": F.lit(len(errors))})
-    logger.warning("No statement ran for %s. The last error was: %s", request, errors[-1])
-    return None
+    logger.warning("No statement ran for %s. The last error was: %s", request.dimensions, errors[-1])
+    return None, MAX_CORRECTIONS, no_rows(warehouse.spark, _CELLS)
 
 
 def answer_questions(
     warehouse: Warehouse, questions: DataFrame, entries: DataFrame, writer: Writer = write_sql
-) -> DataFrame:
-    """One row per distinct question, with its `status`, the `sql_text` that answers it and the `answer`.
+) -> Answers:
+    """Answer each distinct `question_id` from its `question_text`; an `embedding` helps to find context.
 
-    The status is 'answered', 'not_a_query' (no measure per dimension is asked for), 'no_data' (no
-    product fits) or 'failed'. `writer` gets a request and the errors of its earlier tries; a
-    language model can stand in for the default.
+    The status is 'answered', 'no_data' (no product fits), 'not_a_query' (no figure per group is asked
+    for), 'not_understood' (some of the wording is unknown or ambiguous) or 'failed'. `writer` gets a
+    request and the errors of its earlier tries; a language model can stand in for the default.
     """
-    asked = materialize(interpret(questions, entries))
-    is_query = F.col("measure").isNotNull() & F.col("dimension").isNotNull()
-    shapes = asked.where(is_query).groupBy("dimension", F.col("subject") != "")
-    requests = [Request(*row) for row in shapes.agg(F.sort_array(F.collect_set("measure"))).take(2 * len(DIMENSIONS))]
-    results = run_together(warehouse.spark, (partial(_answer, warehouse, asked, each, writer) for each in requests))
-    answers = stack([no_rows(warehouse.spark, _ANSWER_SCHEMA), *(rows for rows in results if rows is not None)])
-    has_failed = reduce(or_, (each.covers() for each, rows in zip(requests, results) if rows is None), F.lit(False))
-    status = (
-        F.when(~is_query, "not_a_query")
-        .when(has_failed, "failed")
-        .when(F.col("answer").isNull(), "no_data")
-        .otherwise("answered")
+    spark, lexicon, reading = warehouse.spark, lexicon_of(entries), F.col("reading")
+    per_subject = reading["subject"] != ""
+    shape = F.concat(F.array_join(reading["dimensions"], ","), per_subject.cast("string"))
+    answer_id = F.when(reading.isNotNull(), F.xxhash64(F.to_json(reading)))
+    asked = materialize(interpret(questions, lexicon).distinct()).withColumns({"shape": shape, "answer_id": answer_id})
+    understood = asked.where(reading.isNotNull())
+    wanted = understood.withColumn("measure", F.explode(reading["measures"]))
+    # The vocabulary bounds the number of shapes.
+    shapes = wanted.groupBy("shape", reading["dimensions"], per_subject).agg(F.collect_set("measure")).collect()
+
+    if any(by_subject for _, _, by_subject, _ in shapes):
+        warehouse[SUBJECTS].replace(_category_subjects(warehouse[FACT].read()))
+    tables = {spec.name: tuple(spec.columns) for spec in (*ANALYST_TABLES, SUBJECTS) if warehouse[spec].exists()}
+    context = contexts(understood, questions, entries, lexicon)
+    requests = {
+        name: Request(dimensions, by_subject, sorted(measures), tables, context[name])
+        for name, dimensions, by_subject, measures in shapes
+    }
+    tries = (partial(_answer, warehouse, asked.where(shape == name), each, writer) for name, each in requests.items())
+    results = run_together(spark, tries)
+
+    cells = materialize(stack([no_rows(spark, _CELLS), *(rows for _, _, rows in results)]))
+    sizes = cells.where(F.col("measure") == "products_cnt").groupBy("answer_id").agg(F.count("*").alias("rows_cnt"))
+    written = ((name, statement, corrections) for name, (statement, corrections, _) in zip(requests, results))
+    statements = few_rows(spark, "shape string, statement string, corrections int", written)
+    ran = F.col("statement").isNotNull()
+    outcome = F.when(~ran, "failed").when(F.col("rows_cnt").isNull(), "no_data").otherwise("answered")
+    outcomes = lookup_join(asked, sizes, ["answer_id"], "left", spread_by="question_id")
+    outcomes = outcomes.join(F.broadcast(statements), "shape", "left").select(
+        "question_id",
+        F.coalesce("declined", outcome).alias("status"),
+        "answer_id",
+        F.when(ran, _own_sql(reading, F.col("statement"))).alias("sql_text"),
+        "corrections",
+        F.when(ran, F.zeroifnull("rows_cnt")).alias("rows_cnt"),
     )
-    answered = lookup_join(asked, answers, ["dimension", "measure", "subject"], "left", spread_by="question_id")
-    return answered.select(*asked.columns, status.alias("status"), "corrections", "sql_text", "answer")
+    return Answers(outcomes, cells)
+
+
+def answer_texts(warehouse: Warehouse, texts: Sequence[str], entries: DataFrame, writer: Writer = write_sql) -> Answers:
+    """`answer_questions` for some texts, whose `question_id` counts from 1."""
+    questions = few_rows(warehouse.spark, "question_id int, question_text string", enumerate(texts, 1))
+    return answer_questions(warehouse, questions, entries, writer)

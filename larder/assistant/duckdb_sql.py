@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from larder.plans.duckdb_sql import BRAND_QUALITY
+from larder.reports import duckdb_sql as reports
+
 DISTINCT_QUESTIONS = "SELECT DISTINCT ON (question_id) * FROM assistant_questions"
 
 EMBEDDING_STATUS = """
@@ -48,3 +51,30 @@ FROM ({scored("'column'")}) SEMI JOIN ({SIMILAR_TABLES}) USING (question_id, tab
 SIMILAR_GUIDANCE = f"""
 SELECT question_id, entry_id, entry_kind, {_rank("question_id, entry_kind")}, similarity
 FROM ({scored("'sql_pair', 'instruction'")}) WHERE similarity >= 0.7 QUALIFY match_rank <= 10"""
+
+_LEAST_SUGARY_BRANDS = f"""
+SELECT brand_name, products_cnt, avg_sugars_100g, avg_energy_kcal_100g FROM ({BRAND_QUALITY})
+WHERE products_cnt >= 50 ORDER BY avg_sugars_100g NULLS LAST, brand_name LIMIT 5"""
+
+
+def _report_cells(number: int, report: str, group: str, order: str | None = None) -> str:
+    rank = f"row_number() OVER (ORDER BY {order} NULLS LAST, {group})" if order else "NULL"
+    return f"""
+    SELECT {number} AS question_no, group_name, measure, answer_rank::INT AS answer_rank, value
+    FROM (SELECT {group} AS group_name, {rank} AS answer_rank, COLUMNS('_cnt$|^pct_|^avg_')::DOUBLE FROM ({report}))
+    UNPIVOT INCLUDE NULLS (value FOR measure IN (COLUMNS(* EXCLUDE (group_name, answer_rank))))"""
+
+
+_BY_GRADES = "pct_nutriscore_ab DESC, products_cnt DESC"
+
+GOLD_ANSWERS = " UNION ALL ".join(
+    [
+        _report_cells(1, reports.GOLD_TOP_CATEGORIES, "main_category_en", "products_cnt DESC"),
+        _report_cells(2, reports.GOLD_HEALTHIEST_CATEGORIES, "main_category_en", _BY_GRADES),
+        _report_cells(3, reports.GOLD_SUGARIEST_BRANDS, "brand_name", "avg_sugars_100g DESC"),
+        _report_cells(4, reports.GOLD_BEST_COUNTRIES, "primary_country_en", _BY_GRADES),
+        _report_cells(5, reports.GRADE_DISTRIBUTION, "nutriscore_grade"),
+        _report_cells(6, reports.NOVA_GRADE_MATRIX, "concat(nova_group, '/', nutriscore_grade)"),
+        _report_cells(7, _LEAST_SUGARY_BRANDS, "brand_name", "avg_sugars_100g"),
+    ]
+)

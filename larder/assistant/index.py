@@ -6,7 +6,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.ml.feature import IDF, HashingTF, Normalizer
+from pyspark.ml.feature import IDF, ElementwiseProduct, HashingTF, Normalizer
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 from larder.functions.text import blank_to_null, words
 from larder.functions.vectors import DIMENSIONS, embedding_status, vector_norm
 from larder.plans.warehouse import Warehouse
-from larder.runtime import materialize
+from larder.runtime import few_rows, materialize
+from larder.schemas import ddl
 from larder.sources.tables import TableSpec
 
 Encoder = Callable[[list[str]], np.ndarray]
@@ -32,6 +33,13 @@ SEARCH_INDEX = TableSpec(
     "The schema descriptions, SQL examples, instructions and past questions that the assistant can search.",
 )
 
+WORD_WEIGHTS = TableSpec(
+    "assistant_word_weights",
+    "marts",
+    {"slot": "int", "weight": "double"},
+    "How much each place of a word embedding weighs. Texts are comparable only under the same weights.",
+)
+
 
 def assistant_items(entries: DataFrame, questions: DataFrame) -> DataFrame:
     """Every entry, in the collection of its kind, and every distinct question, in 'past_question'."""
@@ -54,19 +62,25 @@ def rebuild_index(warehouse: Warehouse, items: DataFrame) -> DataFrame:
     return judged.select("origin", "item_id", "collection", "status", "dimensions", norm)
 
 
-def embed_by_words(items: DataFrame) -> DataFrame:
+def embed_by_words(warehouse: Warehouse, items: DataFrame, relearn: bool = False) -> DataFrame:
     """The items with a new `embedding` of their whole `item_text`: hashed words, weighted by rarity.
 
     This needs no language model. Texts that share rare words come out similar, and a text without
-    words gets null. The weights are learnt from the items, so embed together what will be compared.
+    words gets null. The weights are learnt from the first items and stored, so that later texts land
+    in the same space. After `relearn`, everything embedded before must be embedded again.
     """
     worded = materialize(items.drop("embedding").withColumn("words", words("item_text")))
     if worded.isEmpty():
         return worded.withColumn("embedding", F.lit(None).cast("array<float>")).drop("words")
     hashing = HashingTF(inputCol="words", outputCol="present", numFeatures=DIMENSIONS, binary=True)
-    # Counting one text without words keeps a word that every item holds from losing all its weight.
-    smoothed = worded.select("words").union(items.sparkSession.sql("SELECT array()"))
-    weights = IDF(inputCol="present", outputCol="weighted").fit(hashing.transform(smoothed))
+    stored = warehouse[WORD_WEIGHTS]
+    if relearn or not stored.exists():
+        # Counting one text without words keeps a word that every item holds from losing all its weight.
+        smoothed = worded.select("words").union(warehouse.spark.sql("SELECT array()"))
+        rarities = IDF(inputCol="present").fit(hashing.transform(smoothed)).idf.toArray().tolist()
+        stored.replace(few_rows(warehouse.spark, ddl(WORD_WEIGHTS.columns), enumerate(rarities)).coalesce(1))
+    factors = [weight for _, weight in sorted(stored.read().take(DIMENSIONS))]
+    weights = ElementwiseProduct(scalingVec=factors, inputCol="present", outputCol="weighted")
     scaled = Normalizer(inputCol="weighted", outputCol="unit").transform(weights.transform(hashing.transform(worded)))
     embedding = F.when(F.size("words") > 0, vector_to_array(F.col("unit"), "float32"))
     return scaled.withColumn("embedding", embedding).drop("words", "present", "weighted", "unit")

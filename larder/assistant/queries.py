@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from larder.assistant import answers, index, retrieval
+from larder.assistant import answers, examples, gold, index, retrieval
 from larder.plans.catalog import FACT
-from larder.plans.queries import fact_rows
+from larder.plans.queries import built_warehouse, fact_rows
 from larder.plans.rebuild import rebuild_warehouse
-from larder.plans.warehouse import scratch_warehouse
+from larder.plans.warehouse import Warehouse, scratch_warehouse
+from larder.runtime import stack
 from larder.sources.inputs import read_input
 
 
@@ -29,7 +31,7 @@ def assistant_index_rebuild(spark: SparkSession, folder: str) -> DataFrame:
 def embed_assistant_texts(spark: SparkSession, folder: str) -> DataFrame:
     """A fresh 1,024-value embedding of every entry and distinct question."""
     items = index.assistant_items(_entries(spark, folder), _questions(spark, folder))
-    return index.embed_by_words(items).drop("item_text")
+    return index.embed_by_words(scratch_warehouse(spark), items).drop("item_text")
 
 
 def retrieve_tables(spark: SparkSession, folder: str) -> DataFrame:
@@ -52,9 +54,28 @@ def retrieve_past_questions(spark: SparkSession, folder: str) -> DataFrame:
     return retrieval.retrieve_past_questions(_questions(spark, folder))
 
 
-def answer_questions_with_sql(spark: SparkSession, folder: str) -> DataFrame:
-    """Store the fact and the marts, and answer every logged question that SQL on them can answer."""
+def _fact_and_marts(spark: SparkSession, folder: str) -> Warehouse:
     warehouse = scratch_warehouse(spark)
     warehouse[FACT].replace(fact_rows(spark, folder))
     rebuild_warehouse(warehouse, ["marts"])
-    return answers.answer_questions(warehouse, _questions(spark, folder), _entries(spark, folder))
+    return warehouse
+
+
+def answer_questions_with_sql(spark: SparkSession, folder: str) -> DataFrame:
+    """Answer the logged questions: a row for each question, then a row for each cell of the distinct answers."""
+    entries = stack(
+        read_input(spark, folder, table).withColumn("entry_id", F.xxhash64(F.lit(table), "entry_id"))
+        for table in ("assistant_entries", "warehouse_entries")
+    )
+    found = answers.answer_questions(_fact_and_marts(spark, folder), _questions(spark, folder), entries)
+    return stack([found.questions, found.cells])
+
+
+def answer_gold_questions(spark: SparkSession, folder: str) -> DataFrame:
+    """Test the assistant end to end: its answers to the gold questions, scored against the reports."""
+    return gold.answer_gold_questions(_fact_and_marts(spark, folder), read_input(spark, folder, "warehouse_entries"))
+
+
+def sql_pairs_check(spark: SparkSession, folder: str) -> DataFrame:
+    """Find the stored SQL examples that no longer run on the rebuilt warehouse, and what the others read."""
+    return examples.check_sql_examples(built_warehouse(spark, folder), read_input(spark, folder, "warehouse_entries"))

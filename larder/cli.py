@@ -8,14 +8,16 @@ from collections.abc import Sequence
 
 from pyspark.sql import SparkSession
 
+from larder.assistant.answers import answer_texts
 from larder.operators.filters import require_columns
-from larder.plans import access, deliveries, rebuild, refresh
+from larder.plans import access, changes, merges, rebuild, refresh
+from larder.plans.projection import DumpsRefused
 from larder.plans.warehouse import MODES, Warehouse
 from larder.quality.acceptance import verify_warehouse
 from larder.quality.rules import verify_data_contract
 from larder.runtime import session_builder
 from larder.schemas import LINEAGE_COLUMNS, RAW_COLUMNS
-from larder.sources.inputs import stream_input
+from larder.sources.inputs import read_input, stream_input
 from larder.streaming import brand_mart, products
 from larder.streaming.sinks import run_until_idle
 
@@ -40,19 +42,23 @@ def _refresh(warehouse: Warehouse, options: argparse.Namespace) -> None:
         force=options.force,
         checksum=options.checksum,
         strict=options.strict,
+        crlf=options.crlf,
+        allow_empty=options.allow_empty,
     )
     rebuild.describe_tables(warehouse).show(truncate=False)
 
 
 def _rebuild(warehouse: Warehouse, options: argparse.Namespace) -> None:
-    """Run the transform chain, or some of its stages, on what is landed."""
+    """Run the transform chain, or some of its stages, on what is landed, and take merged deliveries in again."""
     rebuild.rebuild_warehouse(warehouse, options.stages)
+    if "core" in options.stages and not options.without_deliveries:
+        merges.replay_deliveries(warehouse)
 
 
 def _merge(warehouse: Warehouse, options: argparse.Namespace) -> None:
     """Merge a Parquet delivery of raw updates into the fact and the marts."""
     updates = require_columns(warehouse.spark.read.parquet(options.delivery), [*LINEAGE_COLUMNS, *RAW_COLUMNS])
-    deliveries.change_feed(deliveries.merge_delivery(warehouse, updates)).groupBy("change_type").count().show()
+    changes.change_feed(merges.merge_delivery(warehouse, updates)).groupBy("change_type").count().show()
 
 
 def _stream(warehouse: Warehouse, options: argparse.Namespace) -> None:
@@ -79,6 +85,16 @@ def _sql(warehouse: Warehouse, options: argparse.Namespace) -> None:
         rows.show(_ROWS_SHOWN, truncate=False)
 
 
+def _ask(warehouse: Warehouse, options: argparse.Namespace) -> int:
+    """Answer a question in plain words; exit with 1 if the assistant declines it."""
+    entries = read_input(warehouse.spark, options.inputs, "warehouse_entries")
+    outcome = answer_texts(warehouse, [options.question], entries).questions.first()
+    print(outcome.sql_text or outcome.status)
+    if outcome.sql_text:
+        access.query_tables(warehouse, outcome.sql_text).show(_ROWS_SHOWN, truncate=False)
+    return 0 if outcome.sql_text else 1
+
+
 def _dictionary(warehouse: Warehouse, _: argparse.Namespace) -> None:
     """Show the tables' columns, types and comments."""
     access.data_dictionary(warehouse).show(_ROWS_SHOWN, truncate=False)
@@ -106,13 +122,18 @@ def _parser() -> argparse.ArgumentParser:
     load = command(_refresh)
     load.add_argument("source", help="a gzip dump, or a folder of them")
     cap = load.add_mutually_exclusive_group()
-    cap.add_argument("--rows", type=int, help="load this many records instead of the mode's default")
-    cap.add_argument("--all-rows", action="store_true", help="load every record")
+    cap.add_argument("--rows", type=int, help="load only this many records; a sample has 250,000 by default")
+    cap.add_argument("--all-rows", action="store_true", help="load every record in sample mode too")
     load.add_argument("--force", action="store_true", help="land the dumps again even if a finished landing exists")
     load.add_argument("--checksum", action="store_true", help="note SHA-256 checksums in the manifest")
-    load.add_argument("--strict", action="store_true", help="fail on a rejected dump instead of leaving it out")
+    load.add_argument("--strict", action="store_true", help="fail on a rejected dump or an unclosed quote")
+    load.add_argument("--crlf", action="store_true", help="accept records that end in CR LF")
+    load.add_argument("--allow-empty", action="store_true", help="empty the warehouse if no dump is usable")
+
+    chain = command(_rebuild)
+    chain.add_argument("--stages", nargs="+", choices=list(rebuild.STAGES), default=list(rebuild.STAGES))
+    chain.add_argument("--without-deliveries", action="store_true", help="leave them out until the next merge")
 
-    command(_rebuild).add_argument("--stages", nargs="+", choices=list(rebuild.STAGES), default=list(rebuild.STAGES))
     command(_merge).add_argument("delivery", help="a Parquet file or folder of product updates")
     command(_verify)
 
@@ -125,6 +146,10 @@ def _parser() -> argparse.ArgumentParser:
     query.add_argument("--parameter", action="append", default=[], metavar="NAME=VALUE", help="a value for :NAME")
     query.add_argument("--output", help="write all rows to this new Parquet folder instead of showing the first")
 
+    ask = command(_ask)
+    ask.add_argument("question")
+    ask.add_argument("inputs", help="the folder that holds warehouse_entries.parquet")
+
     command(_dictionary)
     command(_unused)
     return parser
@@ -136,4 +161,9 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("larder").setLevel(logging.INFO)
     spark = spark or session_builder().getOrCreate()
-    return options.run(Warehouse(spark, options.root, options.dataset, options.mode, options.raw_parquet), options) or 0
+    warehouse = Warehouse(spark, options.root, options.dataset, options.mode, options.raw_parquet)
+    try:
+        return options.run(warehouse, options) or 0
+    except (DumpsRefused, FileNotFoundError) as error:
+        logging.getLogger("larder").error("%s", error)
+        return 1

@@ -3,16 +3,20 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Mapping, Sequence
+import string
+from collections.abc import Collection, Mapping, Sequence
 from typing import Any
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from larder.plans.catalog import ANALYST_TABLES, CURATED_TABLES
+from larder.plans.catalog import ANALYST_TABLES
 from larder.plans.warehouse import Warehouse
 from larder.sources.tables import TableSpec
 
+RAW_NAME = "raw_products"
+
+_LITERAL_OR_COMMENT = re.compile(r"""(?s)('(?:[^'\\]|\\.)*+'|"(?:[^"\\]|\\.)*+"|`[^`]*`)|--[^\r\n]*|/\*.*?\*/""")
 _DICTIONARY_SCHEMA = pa.schema(
     {
         "table_name": pa.string(),
@@ -25,24 +29,34 @@ _DICTIONARY_SCHEMA = pa.schema(
 )
 
 
+def enclosed(sql: str, bindings: Mapping[str, str] | None = None) -> str:
+    """The statement in brackets, where anything but a query fails to parse, after the `bindings` of its tables."""
+    masked = _LITERAL_OR_COMMENT.sub(lambda found: ("'" if found[1] else " ") * len(found[0]), sql)
+    query = f"(\n{sql[: len(masked.rstrip(string.whitespace + ';'))]}\n)"
+    definitions = ", ".join(f"{bare} AS (TABLE {name})" for bare, name in (bindings or {}).items())
+    return f"WITH {definitions} {query}" if definitions else query
+
+
+def bind_tables(warehouse: Warehouse, names: Collection[str]) -> dict[str, str]:
+    """The catalog's name for each of the `names` that is a stored table of this warehouse."""
+    qualified = {}
+    for table in warehouse.find_tables(names):
+        table.publish()
+        qualified[table.spec.name] = table.name
+    if RAW_NAME in names or warehouse.schema("raw") in names:
+        warehouse.register_raw()
+        qualified[RAW_NAME] = warehouse.raw_table
+    return qualified
+
+
 def query_tables(warehouse: Warehouse, sql: str, parameters: Mapping[str, Any] | None = None) -> DataFrame:
     """Run a query in which bare table names mean this warehouse's tables and `:name` is a parameter.
 
-    The raw table goes by `raw_products`. The names are bound inside the statement, so the session's
-    current schema and views stay as they are, and anything but a query fails to parse.
+    Every stored table counts, also those of streams, and the raw table goes by `raw_products`. The
+    names are bound inside the statement, so the session's current schema and views stay as they are.
     """
-    words = set(re.findall(r"\w+", sql.lower()))
-    names = {}
-    for spec in CURATED_TABLES:
-        if spec.name in words and warehouse[spec].exists():
-            warehouse[spec].publish()
-            names[spec.name] = warehouse[spec].name
-    if words & {"raw_products", warehouse.schema("raw")}:
-        warehouse.register_raw()
-        names["raw_products"] = warehouse.raw_table
-    bindings = ", ".join(f"{bare} AS (TABLE {qualified})" for bare, qualified in names.items())
-    query = f"(\n{sql.strip().rstrip(';')}\n)"
-    return warehouse.spark.sql(f"WITH {bindings} {query}" if bindings else query, args=dict(parameters or {}))
+    bindings = bind_tables(warehouse, set(re.findall(r"\w+", sql.lower())))
+    return warehouse.spark.sql(enclosed(sql, bindings), args=dict(parameters or {}))
 
 
 def data_dictionary(warehouse: Warehouse, tables: Sequence[TableSpec] = ANALYST_TABLES) -> DataFrame:

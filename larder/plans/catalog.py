@@ -41,14 +41,33 @@ MERGED_UPDATES = TableSpec(
     "product_updates_stg",
     "stg",
     STAGING_COLUMNS,
-    "The staged records of all deliveries merged since the last rebuild, each once.",
+    "The staged records of all merged deliveries, each once, kept to merge them again after a rebuild.",
 )
 
-STALE_GROUPS = TableSpec(
-    "stale_mart_groups",
+STANDING_VERSIONS = TableSpec(
+    "standing_versions",
     "stg",
-    {"mart": "string", "group_name": "string"},
-    "The mart groups whose products a merge has changed, until they have been computed again.",
+    {
+        "product_code": "string",
+        "version": "struct<last_modified_ts:timestamp_ntz,source_path:string,is_update:boolean,record_id:bigint>",
+    },
+    "The version that a delivered record must beat, also for products that an implausible version removed.",
+)
+
+LANDING_RUNS = TableSpec(
+    "landing_runs",
+    "stg",
+    {
+        "run_no": "int",
+        "ended_at_utc": "timestamp_ntz",
+        "load_mode": "string",
+        "source": "string",
+        "row_limit": "bigint",
+        "status": "string",
+        "rows_written": "bigint",
+        "reason": "string",
+    },
+    "Every attempt to land dumps, and whether it built a landing, reused one or was refused.",
 )
 
 DIM_NUTRISCORE = TableSpec(

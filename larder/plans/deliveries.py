@@ -1,36 +1,22 @@
-"""Taking in a later delivery without a rebuild.
+"""Taking a later delivery into staging alone, for the next rebuild of the core to pick up.
 
-`merge_delivery` brings the dimension, the fact and the marts up to date. Each step works out what
-is missing from what is stored, so a merge that stopped can simply be run again, and merging a
-delivery twice changes nothing.
-
-`append_to_staging` and `reload_staging_months` change staging alone, for the next rebuild of the
-core to pick up. A delivery should take one of the two ways, not both.
+`plans.merges` brings the fact and the marts up to date at once. A delivery should take one of the
+two ways, not both.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 from datetime import date
-from functools import partial
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from larder.functions.timestamps import is_one_of_dates
-from larder.operators.filters import within_ranges
-from larder.operators.joins import broadcast_if_small, fits_broadcast
-from larder.operators.ranking import group_count, latest_per_key, surrogate_key
-from larder.plans.catalog import DIM_CATEGORY, FACT, MERGED_UPDATES, MONTH, STAGING, STALE_GROUPS
-from larder.plans.core import VERSION_ORDER, attach_category_id, latest_versions
-from larder.plans.marts import MARTS, Mart
+from larder.operators.ranking import group_count
+from larder.plans.catalog import MONTH, STAGING
 from larder.plans.staging import products_stg, stage_delivery
 from larder.plans.warehouse import Warehouse
-from larder.runtime import materialize, run_together
-from larder.schemas import PLAUSIBLE_RANGES, PRODUCT_COLUMNS
-
-# The day and month follow from the timestamp, so they say nothing more about a change.
-COMPARED_COLUMNS = sorted(set(PRODUCT_COLUMNS) - {"product_code", "last_modified_date", MONTH})
+from larder.runtime import materialize
 
 
 def append_to_staging(warehouse: Warehouse, updates: DataFrame) -> DataFrame:
@@ -51,146 +37,3 @@ def reload_staging_months(warehouse: Warehouse, updates: DataFrame, months: Sequ
     taken = materialize(stage_delivery(updates).where(is_chosen))
     warehouse[STAGING].replace_partitions(loaded.union(STAGING.cluster(taken)), months, is_clustered=True)
     return taken
-
-
-def extend_categories(categories: DataFrame, staged: DataFrame) -> DataFrame:
-    """The dimension recounted over `staged`, with unseen categories numbered on and marked `is_new`."""
-    counts = group_count(staged, "main_category_en", name="source_rows")
-    known = categories.select("main_category_en", "category_id")
-    merged = materialize(known.join(counts, "main_category_en", "full").fillna({"source_rows": 0}))
-    merged = merged.withColumn("is_new", F.col("category_id").isNull())
-    last_id = merged.agg(F.max("category_id")).first()[0] or 0
-    added = surrogate_key(merged.where("is_new").drop("category_id"), ["main_category_en"], "category_id", last_id)
-    return added.unionByName(merged.where("NOT is_new"))
-
-
-def _version(is_update: bool) -> Column:
-    """A record's place in its product's history. At equal time and file, an update is the later record."""
-    time, file, position = VERSION_ORDER
-    return F.struct(time, file, F.lit(is_update).alias("is_update"), position).alias("version")
-
-
-def product_changes(products: DataFrame, staging: DataFrame, merged: DataFrame, delivery: DataFrame) -> DataFrame:
-    """What a staged delivery does to the current `products`.
-
-    One row per product that changes, with its values `before` and `after`, null where it is
-    absent. A delivered record must be no older than any record in `staging` or among the updates
-    `merged` earlier. The products alone couldn't tell, because they keep no trace of an
-    implausible version that removed a product.
-    """
-    code = ["product_code"]
-    newest = materialize(latest_versions(delivery))
-    history = staging.select(*code, _version(False)).union(merged.select(*code, _version(True)))
-    if fits_broadcast(newest.select(*code)):
-        # A small delivery spares shuffling the products that it doesn't mention.
-        history, products = (rows.join(F.broadcast(newest.select(*code)), code, "semi") for rows in (history, products))
-    standing = latest_per_key(history, code, ["version"]).withColumnRenamed("version", "standing")
-
-    values = F.struct(*PRODUCT_COLUMNS)
-    before = products.select(*code, values.alias("before"))
-    after = (
-        newest.join(standing, code, "left")
-        .where(F.col("standing").isNull() | (_version(True) >= F.col("standing")))
-        .select(*code, F.when(within_ranges(PLAUSIBLE_RANGES), values).alias("after"))
-    )
-    return after.join(before, code, "left").where(~F.col("before").eqNullSafe(F.col("after")))
-
-
-def change_feed(changes: DataFrame) -> DataFrame:
-    """`product_changes` as downstream consumers read them: insert, update or delete, and what moved."""
-    kind = F.when(F.col("before").isNull(), "insert").when(F.col("after").isNull(), "delete").otherwise("update")
-    differing = ", ".join(f"if(before.{name} <=> after.{name}, null, '{name}')" for name in COMPARED_COLUMNS)
-    return changes.select(
-        "product_code",
-        kind.alias("change_type"),
-        F.when(kind == "update", F.expr(f"concat_ws(',', {differing})")).alias("changed_columns"),
-        F.col("before.nutriscore_grade").alias("old_grade"),
-        F.col("after.nutriscore_grade").alias("new_grade"),
-        F.col("before.last_modified_ts").alias("old_ts"),
-        F.col("after.last_modified_ts").alias("new_ts"),
-    )
-
-
-def _both_sides(changes: DataFrame, *columns: str) -> DataFrame:
-    """Some columns of each changed product as it was and as it is, where it is present."""
-    sides = (F.struct(*(F.col(side)[name].alias(name) for name in columns)) for side in ("before", "after"))
-    return changes.select(F.inline(F.array(*sides))).dropna(how="all")
-
-
-def touched_groups(changes: DataFrame) -> DataFrame:
-    """The `mart` and `group_name` of every group that a changed product leaves, joins or stays in."""
-    memberships = _both_sides(changes, *(mart.key for mart in MARTS)).toDF(*(mart.label for mart in MARTS))
-    return memberships.unpivot([], None, "mart", "group_name").distinct()
-
-
-def record_delivery(warehouse: Warehouse, delivery: DataFrame) -> DataFrame:
-    """Store the staged records that haven't been merged before; return all merged records."""
-    merged = warehouse[MERGED_UPDATES]
-    if merged.exists():
-        merged.append_unseen(delivery, ["record_id"])
-    else:
-        merged.replace(delivery)
-    return merged.read()
-
-
-def merge_categories(warehouse: Warehouse, staging: DataFrame, merged: DataFrame) -> DataFrame:
-    """Store the dimension with the categories of the `merged` updates; return it with `is_new`."""
-    extended = extend_categories(warehouse[DIM_CATEGORY].read(), staging.union(merged))
-    warehouse[DIM_CATEGORY].replace(extended.drop("is_new"))
-    return extended
-
-
-def refresh_stale_groups(warehouse: Warehouse) -> None:
-    """Compute the mart groups that merges have noted as stale from the stored fact, and keep all others."""
-    stale = warehouse[STALE_GROUPS].read_or_empty()
-    if stale.isEmpty():
-        return
-    fact = warehouse[FACT].read()
-
-    def refresh(mart: Mart) -> None:
-        # Groups that are few enough to broadcast filter the scan; otherwise they filter the aggregate.
-        groups = stale.where(F.col("mart") == mart.label).select(F.col("group_name").alias(mart.key))
-        groups = broadcast_if_small(groups)
-        untouched = warehouse[mart.table].read().join(groups, mart.key, "anti")
-        warehouse[mart.table].replace(untouched.unionByName(mart.build(fact).join(groups, mart.key, "semi")))
-
-    run_together(warehouse.spark, (partial(refresh, mart) for mart in MARTS if warehouse[mart.table].exists()))
-    warehouse[STALE_GROUPS].replace(stale.limit(0))
-
-
-def _apply_to_fact(warehouse: Warehouse, changes: DataFrame, categories: DataFrame) -> None:
-    # There is at most one row per calendar month.
-    months = [month for (month,) in _both_sides(changes, MONTH).distinct().collect()]
-    if not months:
-        return
-    # Once the fact is written, a repeated merge finds no changes, so the groups are noted first.
-    if any(warehouse[mart.table].exists() for mart in MARTS):
-        warehouse[STALE_GROUPS].replace(warehouse[STALE_GROUPS].read_or_empty().union(touched_groups(changes)))
-    fact, codes = warehouse[FACT].read(), changes.select("product_code")
-    arriving = attach_category_id(changes.where(F.col("after").isNotNull()).select("after.*"), categories)
-    if fits_broadcast(codes):
-        # The rows that stay already lie together by month, and go from file to file without a shuffle.
-        rows = fact.join(F.broadcast(codes), "product_code", "anti").unionByName(FACT.cluster(arriving))
-    else:
-        rows = FACT.cluster(fact.join(codes, "product_code", "anti").unionByName(arriving))
-    warehouse[FACT].replace_partitions(rows, months, is_clustered=True)
-
-
-def merge_delivery(warehouse: Warehouse, updates: DataFrame) -> DataFrame:
-    """Merge raw `updates` into the dimension, the fact and whichever marts are stored; return the changes.
-
-    Only the mart groups and the fact months that hold a changed product are computed again.
-    """
-    spark, staging, fact = warehouse.spark, warehouse[STAGING].read(), warehouse[FACT].read()
-    delivery = materialize(stage_delivery(updates))
-    merged = record_delivery(warehouse, delivery)
-    categories, changes = run_together(
-        spark,
-        [
-            partial(merge_categories, warehouse, staging, merged),
-            lambda: materialize(product_changes(fact, staging, merged, delivery)),
-        ],
-    )
-    _apply_to_fact(warehouse, changes, categories)
-    refresh_stale_groups(warehouse)
-    return changes

@@ -214,16 +214,16 @@ _PICKED_FIELDS = ", ".join(
     for column, name in DUMP_NAMES.items()
 )
 
-_DUMP_ROWS = f"""
+NUMBERED_DUMP_ROWS = f"""
 SELECT row_number() OVER (ORDER BY dump_file, record_no) AS sample_no, {_PICKED_FIELDS},
     dump_file AS source_path, record_no AS record_id
 FROM ({_DUMP_FIELDS}) JOIN ({_DUMP_HEADERS}) USING (dump_file) WHERE status = 'ok' AND NOT is_header"""
 
-PROJECTED_DUMP_ROWS = f"SELECT {', '.join(RAW_COLUMNS)} FROM ({_DUMP_ROWS})"
-FIRST_DUMP_ROWS = f"SELECT sample_no, {', '.join(RAW_COLUMNS)} FROM ({_DUMP_ROWS}) WHERE sample_no <= 1000"
-MARTS_FROM_DUMPS = _stacked_marts(current(staged(f"({_DUMP_ROWS})")))
+PROJECTED_DUMP_ROWS = f"SELECT {', '.join(RAW_COLUMNS)} FROM ({NUMBERED_DUMP_ROWS})"
+FIRST_DUMP_ROWS = f"SELECT sample_no, {', '.join(RAW_COLUMNS)} FROM ({NUMBERED_DUMP_ROWS}) WHERE sample_no <= 1000"
+MARTS_FROM_DUMPS = _stacked_marts(current(staged(f"({NUMBERED_DUMP_ROWS})")))
 SAMPLE_TABLE_SIZES = f"""
-SELECT table_name, row_cnt FROM ({_table_sizes(f"(FROM ({_DUMP_ROWS}) WHERE sample_no <= 250000)")})"""
+SELECT table_name, row_cnt FROM ({_table_sizes(f"(FROM ({NUMBERED_DUMP_ROWS}) WHERE sample_no <= 250000)")})"""
 
 LANDED_RAW_ROWS = f"""
 SELECT {", ".join(f"coalesce({name}, '') AS {name}" for name in RAW_COLUMNS)}, source_path FROM raw_products"""

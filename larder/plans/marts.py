@@ -58,14 +58,18 @@ class Mart:
     table: TableSpec
     key: str
     distinct_measure: str
+    distinct_of: str
     build: Callable[[DataFrame], DataFrame]
 
 
-MARTS = (
-    Mart("category", CATEGORY_MART, "main_category_en", "distinct_brands_cnt", mart_category_quality),
-    Mart("brand", BRAND_MART, "brand_name", "categories_cnt", mart_brand_quality),
-    Mart("country", COUNTRY_MART, "primary_country_en", "distinct_brands_cnt", mart_country_profile),
+CATEGORIES = Mart(
+    "category", CATEGORY_MART, "main_category_en", "distinct_brands_cnt", "brand_name", mart_category_quality
 )
+BRANDS = Mart("brand", BRAND_MART, "brand_name", "categories_cnt", "main_category_en", mart_brand_quality)
+COUNTRIES = Mart(
+    "country", COUNTRY_MART, "primary_country_en", "distinct_brands_cnt", "brand_name", mart_country_profile
+)
+MARTS = (CATEGORIES, BRANDS, COUNTRIES)
 
 
 def stacked_marts(warehouse: Warehouse) -> DataFrame:

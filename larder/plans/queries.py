@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from larder.functions.timestamps import is_one_of_dates, timestamp_form
 from larder.operators.ranking import group_count
-from larder.plans import core, deliveries, marts, rebuild, refresh, staging
+from larder.plans import changes, core, deliveries, marts, merges, projection, rebuild, refresh, staging
 from larder.plans.access import data_dictionary
 from larder.plans.catalog import (
     BRAND_MART,
@@ -72,27 +72,27 @@ def dump_header_check(spark: SparkSession, folder: str) -> DataFrame:
 
 def dump_to_projected_csv(spark: SparkSession, folder: str) -> DataFrame:
     """Project the gzip dumps to raw CSV files, and return the rows read back from them."""
-    projected = refresh.project_dumps(spark, _dump_files(spark, folder), scratch_folder(spark, "projection"))
-    return projected.selectExpr(*RAW_COLUMNS)
+    source, target = _dump_files(spark, folder), scratch_folder(spark, "projection")
+    return projection.project_dumps(spark, source, target, allow_empty=True).selectExpr(*RAW_COLUMNS)
 
 
 def dump_head_sample(spark: SparkSession, folder: str, n: int = 1000) -> DataFrame:
     """Write a development sample of the first `n` dump records, and return it numbered."""
-    sample = refresh.build_sample(spark, _dump_files(spark, folder), scratch_folder(spark, "sample"), n)
-    return sample.selectExpr("sample_no", *RAW_COLUMNS)
+    source, target = _dump_files(spark, folder), scratch_folder(spark, "sample")
+    return projection.build_sample(spark, source, target, n, allow_empty=True).selectExpr("sample_no", *RAW_COLUMNS)
 
 
 def refresh_warehouse_full(spark: SparkSession, folder: str) -> DataFrame:
     """Load every dump record through all layers, and return the three stored marts."""
     warehouse = scratch_warehouse(spark, "full")
-    refresh.refresh_warehouse(warehouse, _dump_files(spark, folder), capped=False)
+    refresh.refresh_warehouse(warehouse, _dump_files(spark, folder), allow_empty=True)
     return marts.stacked_marts(warehouse)
 
 
 def refresh_warehouse_sample(spark: SparkSession, folder: str) -> DataFrame:
     """Load the dumps in sample mode, and return the size of every stored table."""
     warehouse = scratch_warehouse(spark, "sample")
-    refresh.refresh_warehouse(warehouse, _dump_files(spark, folder))
+    refresh.refresh_warehouse(warehouse, _dump_files(spark, folder), allow_empty=True)
     return rebuild.describe_tables(warehouse).select("table_name", "row_cnt")
 
 
@@ -196,30 +196,32 @@ def staging_month_backfill(spark: SparkSession, folder: str, months: Sequence[da
 
 def dim_category_stable_ids(spark: SparkSession, folder: str) -> DataFrame:
     """Add the delivery's categories to the stored dimension without shifting any key."""
-    warehouse, staged = scratch_warehouse(spark), staged_rows(spark, folder)
-    warehouse[DIM_CATEGORY].replace(core.dim_main_category(staged))
+    categories = scratch_warehouse(spark)[DIM_CATEGORY]
+    categories.replace(core.dim_main_category(staged_rows(spark, folder)))
     delivery = staging.stage_delivery(read_input(spark, folder, "product_updates"))
-    return deliveries.merge_categories(warehouse, staged, delivery)
+    extended = changes.extend_categories(categories.read(), delivery)
+    categories.replace(extended.drop("is_new"))
+    return extended
 
 
 def fact_change_feed(spark: SparkSession, folder: str) -> DataFrame:
     """Preview a merge, or tell downstream copies of it: one row per product that would come, change or go."""
-    staged = staged_rows(spark, folder)
+    standing = changes.standing_versions(staged_rows(spark, folder))
     delivery = staging.stage_delivery(read_input(spark, folder, "product_updates"))
-    changes = deliveries.product_changes(current_rows(spark, folder), staged, delivery.limit(0), delivery)
-    return deliveries.change_feed(changes)
+    winners = changes.winning_versions(current_rows(spark, folder), standing, delivery)
+    return changes.change_feed(changes.product_changes(winners))
 
 
 def fact_upsert(spark: SparkSession, folder: str) -> DataFrame:
     """Merge the delivery into the stored fact, and return the fact afterwards."""
     warehouse = built_warehouse(spark, folder, "core")
-    deliveries.merge_delivery(warehouse, read_input(spark, folder, "product_updates"))
+    merges.merge_delivery(warehouse, read_input(spark, folder, "product_updates"))
     return warehouse[FACT].read()
 
 
 def marts_incremental_refresh(spark: SparkSession, folder: str) -> DataFrame:
     """Merge the delivery into the stored marts, and return them with the groups it `touched`."""
     warehouse = built_warehouse(spark, folder)
-    changes = deliveries.merge_delivery(warehouse, read_input(spark, folder, "product_updates"))
-    touched = deliveries.touched_groups(changes).withColumn("touched", F.lit(True))
+    changed = merges.merge_delivery(warehouse, read_input(spark, folder, "product_updates"))
+    touched = changes.touched_groups(changed).withColumn("touched", F.lit(True))
     return marts.stacked_marts(warehouse).join(touched, ["mart", "group_name"], "left").fillna({"touched": False})

@@ -48,7 +48,7 @@ def _build_core(warehouse: Warehouse) -> None:
     def build_fact() -> None:
         staging = warehouse[STAGING].read()
         if warehouse[MERGED_UPDATES].exists():
-            warehouse[MERGED_UPDATES].replace(staging.limit(0))
+            logger.warning("Merged deliveries return with the next merge, fact stream or `replay_deliveries`.")
         categories = warehouse.replace_table(DIM_CATEGORY, core.dim_main_category(staging))
         warehouse[FACT].replace(core.fact_products_current(staging, categories))
 

@@ -1,143 +1,70 @@
-"""From gzip dumps to landed raw files, and on through the whole warehouse."""
+"""Landing gzip dumps in a warehouse's raw layer, and refreshing every table from them."""
 
 from __future__ import annotations
 
-import logging
-from dataclasses import dataclass
+from datetime import UTC, datetime
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from larder.operators.ranking import head_sample
+from larder.plans.catalog import LANDING_RUNS
+from larder.plans.projection import SAMPLE_ROWS, CheckedDumps, DumpsRefused, Load, check_dumps, rows_in
 from larder.plans.rebuild import rebuild_warehouse
 from larder.plans.warehouse import Warehouse
-from larder.runtime import materialize, run_together, stack, write_and_read
-from larder.sources import dumps
-from larder.sources.folders import Folder, Versions
-from larder.sources.raw_csv import read_projected_csv, write_projected_csv
-from larder.sync.manifests import FILE_KINDS, file_inventory, manifest_entries, write_manifests
-
-logger = logging.getLogger(__name__)
-
-# How many dump records each mode loads unless told otherwise.
-ROW_CAPS = {"sample": 250_000, "full": 1_500_000}
-
-FILES_OPENED_FIRST = 32
-
-_REJECTIONS_LOGGED = 20
-
-
-@dataclass(frozen=True)
-class OpenedDumps:
-    """The records of some dumps, inflated once, and the verdict on each dump's header."""
-
-    records: DataFrame
-    headers: DataFrame
-
-    def rejected(self) -> DataFrame:
-        """The dumps that load nothing, with every column that they lack."""
-        return self.headers.where(F.col("status") != "ok").select("dump_file", "status", "missing_columns")
-
-    def accepted_count(self) -> int:
-        """How many records the accepted dumps hold below their headers."""
-        return self.headers.where(F.col("status") == "ok").agg(F.sum("records_cnt")).first()[0] or 0
-
-    def raw_rows(self, row_cap: int | None = None) -> DataFrame:
-        """The accepted dumps' records under the raw columns: all, or the first `row_cap`."""
-        accepted = dumps.accepted_records(self.records, self.headers)
-        if row_cap is not None:
-            accepted = materialize(head_sample(accepted, row_cap, "dump_file", "record_no"))
-        return dumps.project_columns(accepted)
-
-
-def _check_row_cap(row_cap: int | None) -> None:
-    if row_cap is not None and row_cap < 1:
-        raise ValueError(f"The row cap must be at least 1, not {row_cap}.")
-
-
-def _open(files: DataFrame, records: DataFrame) -> OpenedDumps:
-    records = write_and_read(records)
-    headers = files.select("dump_file").distinct().join(dumps.read_headers(records), "dump_file", "full")
-    return OpenedDumps(records, materialize(headers.fillna({"status": "empty"})))
-
-
-def _open_leading(spark: SparkSession, source: str, files: DataFrame, row_cap: int) -> OpenedDumps:
-    """Open more and more of the leading files until they hold `row_cap` records, and leave the rest unread."""
-    if files.count() == 1:
-        return _open(files, dumps.read_dump(spark, source).limit(1 + row_cap))
-    ordered, wanted = files.orderBy(*files.columns), FILES_OPENED_FIRST
-    while True:
-        next_file = ordered.offset(wanted).first()
-        opened = _open(ordered.limit(wanted), dumps.read_dump(spark, source, stop_at=next_file))
-        if next_file is None or opened.accepted_count() >= row_cap:
-            return opened
-        wanted *= 8
-
-
-def open_dumps(spark: SparkSession, source: str, row_cap: int | None = None, strict: bool = False) -> OpenedDumps:
-    """Read the dumps at `source`, or enough of them for `row_cap` records, and validate their headers.
-
-    With `strict`, a rejected dump is an error.
-    """
-    files = dumps.list_dump_files(spark, source)
-    opened = _open_leading(spark, source, files, row_cap) if row_cap else _open(files, dumps.read_dump(spark, source))
-    problems = [
-        f"{name} lacks the columns {missing}" if missing else f"{name} is empty"
-        for name, _, missing in opened.rejected().orderBy("dump_file").take(_REJECTIONS_LOGGED)
-    ]
-    if not problems and files.isEmpty():
-        problems.append(f"{source} holds no .gz file")
-    if problems and strict:
-        raise ValueError(f"Rejected dumps: {'; '.join(problems)}")
-    for problem in problems:
-        logger.warning("Rejected: %s", problem)
-    return opened
-
-
-def _write_projection(opened: OpenedDumps, target: Versions, row_cap: int | None) -> None:
-    with target.writing() as version:
-        write_projected_csv(opened.raw_rows(row_cap), version.path)
-        opened.rejected().write.json((version / "_rejected").path)
-
-
-def project_dumps(
-    spark: SparkSession, source: str, target: str, row_cap: int | None = None, force: bool = False, strict: bool = False
-) -> DataFrame:
-    """Write the dumps at `source` as raw CSV files below `target`, and return the written rows.
-
-    A finished projection is kept unless `force` is set; a half-written one is never used. The
-    folder `_rejected` beside the CSV files lists the dumps that were left out, and why.
-    """
-    _check_row_cap(row_cap)
-    versions = Versions(Folder(spark, target))
-    if force or versions.latest() is None:
-        _write_projection(open_dumps(spark, source, row_cap, strict), versions, row_cap)
-    return read_projected_csv(spark, versions.latest().path)
-
-
-def build_sample(
-    spark: SparkSession, source: str, target: str, n: int = ROW_CAPS["sample"], overwrite: bool = False
-) -> DataFrame:
-    """Write the first `n` dump records as raw CSV, and return the stored sample numbered by `sample_no`."""
-    stored = materialize(project_dumps(spark, source, target, row_cap=n, force=overwrite))
-    return head_sample(stored, n, "source_path", "record_id")
+from larder.runtime import few_rows, run_together, stack
+from larder.schemas import ddl
+from larder.sources.files import copy_files
+from larder.sources.folders import Folder, label_of, number_of
+from larder.sync.manifests import FILE_KINDS, folders_inventory, manifest_entries, write_manifests
+
+# How many dump records each mode loads unless told otherwise; None means all.
+ROW_CAPS = {"sample": SAMPLE_ROWS, "full": None}
+
+
+def _keep_source(warehouse: Warehouse, checked: CheckedDumps, projection: Folder) -> str:
+    """Copy the dumps beside their projection, unless an earlier run did; say whether they were built or reused."""
+    label, latest = f"for{number_of(projection)}", warehouse.landed_dumps.latest()
+    if latest and label_of(latest) == label:
+        return "reused"
+    source, paths = Folder(warehouse.spark, checked.load.source).qualified(), [file.path for file in checked.files]
+    base = source.parent.path if paths == [source.path] else source.path
+    with warehouse.landed_dumps.writing(label) as version:
+        pairs = [(path, version.path + path.removeprefix(base)) for path in paths]
+        copy_files(few_rows(warehouse.spark, "path string, target string", pairs))
+    return "built"
+
+
+def _write_manifest(warehouse: Warehouse, load: Load, statuses: dict[Folder, str], checksum: bool) -> None:
+    files = stack(
+        folders_inventory([folder], warehouse.root, checksum).withColumn("status", F.lit(status))
+        for folder, status in statuses.items()
+    )
+    entries = manifest_entries(files, area="raw", kinds=FILE_KINDS | {"source_csv_gz": ("source/", ".gz")})
+    with warehouse.output("manifest").writing() as version:
+        write_manifests(
+            entries,
+            version.path,
+            source_candidates=F.array(F.lit(load.source)),
+            projection_row_limit=F.lit(load.row_limit).cast("bigint"),
+            rows_written=F.lit(rows_in(warehouse.landed_csv.latest())),
+        )
 
 
-def _land_source(warehouse: Warehouse, opened: OpenedDumps) -> None:
-    with warehouse.landed_dumps.writing() as version:
-        dumps.write_dump(opened.records, version.path)
+def _write_prune_plan(warehouse: Warehouse) -> None:
+    stale = folders_inventory(warehouse.landed_dumps.unused() + warehouse.landed_csv.unused(), warehouse.root, False)
+    plan = stale.selectExpr("local_path AS object_key", "'DELETE' AS action", "size_bytes AS stored_bytes")
+    with warehouse.output("prune_plan").writing() as version:
+        plan.write.parquet(version.path)
 
 
-def _write_manifest(warehouse: Warehouse, source: str, checksum: bool) -> None:
-    landed = filter(None, [warehouse.landed_dumps.latest(), warehouse.landed_csv.latest()])
-    files = stack(file_inventory(warehouse.spark, folder.path, checksum, warehouse.root.path) for folder in landed)
-    entries = manifest_entries(files, area="raw", kinds=FILE_KINDS | {"source_csv_gz": ("source/", ".gz")})
-    with warehouse.output("manifest").writing() as version:
-        write_manifests(entries, version.path, source_candidates=F.array(F.lit(source)))
+def _log_run(warehouse: Warehouse, load: Load, status: str, rows_written: int = 0, reason: str | None = None) -> None:
+    log, now = warehouse[LANDING_RUNS], datetime.now(UTC).replace(tzinfo=None)
+    run_no = log.read().count() + 1 if log.exists() else 1
+    run = (run_no, now, warehouse.mode, load.source, load.row_limit, status, rows_written, reason)
+    (log.append if log.exists() else log.replace)(few_rows(warehouse.spark, ddl(LANDING_RUNS.columns), [run]))
 
 
-def refresh_warehouse(
+def land_dumps(
     warehouse: Warehouse,
     source: str,
     *,
@@ -145,24 +72,42 @@ def refresh_warehouse(
     capped: bool = True,
     force: bool = False,
     checksum: bool = False,
-    strict: bool = False,
+    **options: bool,
 ) -> None:
-    """Load the dumps at `source` into the warehouse's mode and rebuild every table from them.
+    """Make the dumps at `source` the raw rows of the warehouse's mode. The `options` are those of `Load`.
 
-    The first `row_cap` records are loaded, by default as many as `ROW_CAPS` gives the mode, or all
-    of them if `capped` is off. Full mode also keeps a copy of the dumps. What an earlier run
-    finished landing is used again unless `force` is set. Files of earlier landings drop out of the
-    raw table and the manifest, and are left for the store's retention job.
+    Full mode lands every record and a copy of the dumps; sample mode lands the first 250,000 records,
+    or all if `capped` is off. A `row_cap` overrides both. A finished landing of the same source and
+    settings is used again unless `force` is set.
+
+    Every run is noted in `LANDING_RUNS`. A refused one raises and replaces nothing. The others write a
+    manifest, and a `prune_plan` with every file of the mode's superseded landings, for a retention job.
     """
-    _check_row_cap(row_cap)
-    row_cap = (row_cap or ROW_CAPS[warehouse.mode]) if capped else None
-    lands_csv = force or warehouse.landed_csv.latest() is None
-    lands_source = warehouse.mode == "full" and (lands_csv or warehouse.landed_dumps.latest() is None)
-    if lands_csv or lands_source:
-        opened = open_dumps(warehouse.spark, source, None if lands_source else row_cap, strict)
-        landings = [partial(_write_projection, opened, warehouse.landed_csv, row_cap)] if lands_csv else []
-        landings += [partial(_land_source, warehouse, opened)] if lands_source else []
-        run_together(warehouse.spark, landings)
+    load = Load(source, ROW_CAPS[warehouse.mode] if capped and row_cap is None else row_cap, **options)
+    builds = force or not load.made(warehouse.landed_csv.latest())
+    try:
+        checked = check_dumps(warehouse.spark, load, warehouse.output("rejected"))
+        if builds:
+            checked.project(warehouse.landed_csv)
+    except (DumpsRefused, FileNotFoundError) as error:
+        _log_run(warehouse, load, "refused", reason=str(error))
+        raise
+    projection = warehouse.landed_csv.latest()
+    statuses = {projection: "built" if builds else "reused"}
+    if warehouse.mode == "full":
+        status = _keep_source(warehouse, checked, projection)
+        statuses[warehouse.landed_dumps.latest()] = status
     run_together(
-        warehouse.spark, [partial(rebuild_warehouse, warehouse), partial(_write_manifest, warehouse, source, checksum)]
+        warehouse.spark,
+        [
+            partial(_write_manifest, warehouse, load, statuses, checksum),
+            partial(_write_prune_plan, warehouse),
+            partial(_log_run, warehouse, load, statuses[projection], rows_in(projection) if builds else 0),
+        ],
     )
+
+
+def refresh_warehouse(warehouse: Warehouse, source: str, **options: int | bool | None) -> None:
+    """Land the dumps at `source`, with the options of `land_dumps`, and rebuild every table from them."""
+    land_dumps(warehouse, source, **options)
+    rebuild_warehouse(warehouse)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 import uuid
+from collections.abc import Collection
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -11,7 +12,7 @@ from larder.runtime import scratch_folder
 from larder.sources.folders import Folder, Versions
 from larder.sources.inputs import INPUT_SCHEMAS
 from larder.sources.raw_csv import register_raw_table, with_source_path, write_projected_csv
-from larder.sources.tables import StoredTable, TableSpec, forget_table, sql_text
+from larder.sources.tables import StoredTable, TableSpec, forget_table, sql_text, stored_spec
 
 MODES = ("sample", "full")
 LAYERS = ("raw", "stg", "marts")
@@ -45,6 +46,10 @@ class Warehouse:
         self._outputs = self.root / "runs" / dataset / mode
         self._tables: dict[str, StoredTable] = {}
 
+    def in_mode(self, mode: str) -> Warehouse:
+        """The same dataset with the raw folder of another mode."""
+        return Warehouse(self.spark, self.root.path, self.dataset, mode)
+
     def schema(self, layer: str) -> str:
         """The name of a layer's schema. All datasets share the raw one."""
         return "raw_ext" if layer == "raw" else f"{self.dataset}_{layer}"
@@ -66,6 +71,11 @@ class Warehouse:
             self._tables.setdefault(spec.name, table)
         return self._tables[spec.name]
 
+    def find_tables(self, names: Collection[str]) -> list[StoredTable]:
+        """The stored tables with these names, whichever job or session wrote them."""
+        folders = (child for layer in ("stg", "marts") for child in self.location(layer).children())
+        return [self[spec] for folder in folders if folder.name in names and (spec := stored_spec(folder))]
+
     def replace_table(self, spec: TableSpec, rows: DataFrame) -> DataFrame:
         """Replace a table and return the stored rows."""
         self[spec].replace(rows)

@@ -12,7 +12,9 @@ from larder.functions.measures import violation_count
 from larder.functions.text import is_blank
 from larder.plans.catalog import BRAND_MART, CATEGORY_MART, COUNTRY_MART, FACT, MONTH, STAGING
 from larder.plans.warehouse import Warehouse
-from larder.runtime import stack
+from larder.runtime import no_rows, stack
+from larder.schemas import RAW_COLUMNS
+from larder.sources.inputs import INPUT_SCHEMAS
 
 _RESULT_COLUMNS = {
     "passed": "boolean",
@@ -49,6 +51,16 @@ def table_extent(table: DataFrame, date_column: str) -> DataFrame:
     return table.agg(F.count("*").alias("row_cnt"), *bounds)
 
 
+def raw_extent(warehouse: Warehouse) -> DataFrame:
+    """The `raw_rows` of the mode's present landing and the `raw_chars` in them, which show a cut or garbled load."""
+    try:
+        raw = warehouse.read_raw()
+    except LookupError:
+        raw = no_rows(warehouse.spark, INPUT_SCHEMAS["raw_products"])
+    chars = F.sum(F.length(F.concat_ws("", *RAW_COLUMNS)))
+    return raw.agg(F.count("*").alias("raw_rows"), F.zeroifnull(chars).alias("raw_chars"))
+
+
 def check_layers(warehouse: Warehouse) -> DataFrame:
     """Whether the catalog and the three schemas exist. The session's catalog serves raw and curated tables."""
     catalog = warehouse.spark.catalog

@@ -69,6 +69,12 @@ def sugariest_brands(brand_mart: DataFrame, k: int = 20, support: int = MIN_BRAN
     return _ranking(sizeable, "brand_name", _BY_SUGAR, k, ["avg_sugars_100g", "avg_energy_kcal_100g"])
 
 
+def least_sugary_brands(brand_mart: DataFrame, k: int = 5, support: int = MIN_BRAND_PRODUCTS) -> DataFrame:
+    """The sizeable brands with the least sugar on average."""
+    shown = brand_mart.select("brand_name", "products_cnt", "avg_sugars_100g", "avg_energy_kcal_100g")
+    return sort_rows(min_support(shown, support), "avg_sugars_100g", "brand_name").limit(k)
+
+
 def brand_snapshot(brand_mart: DataFrame, k: int = 10, support: int = MIN_BRAND_PRODUCTS) -> DataFrame:
     """Grade share and additives of the largest brands."""
     sizeable = min_support(brand_mart, support)

@@ -8,84 +8,102 @@ gzip file with nothing else to do.
 
 from __future__ import annotations
 
+import gzip
 import re
-from collections.abc import Iterable, Iterator, Mapping
-from itertools import groupby, islice
+import zlib
+from collections.abc import Iterator, Mapping, Sequence
+from itertools import count, groupby, islice, pairwise, takewhile
 from operator import itemgetter
+from urllib.parse import unquote
 
+import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Row, SparkSession
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from larder.operators.joins import lookup_join
+from larder.runtime import few_rows
 from larder.schemas import DUMP_NAMES
+from larder.sources.files import open_file
 from larder.sources.folders import Folder
 from larder.sources.inputs import INPUT_SCHEMAS
-from larder.sources.volumes import first_position_of, source_of, volume_writer
+from larder.sources.quoted_lines import join_quoted_lines
+from larder.sources.volumes import first_position_of, in_even_volumes, source_of, volume_writer
+
+RECORDS = f"{INPUT_SCHEMAS['dump_records']}, open_quote boolean"
 
 # A field is quoted only if it starts with a quote. Then it may hold tabs, line feeds and doubled quotes.
 _QUOTED_TEXT = r'(?:[^"]++|"")*+'
 _FIELD = rf'(?:"{_QUOTED_TEXT}"|(?!"))[^\t]*+'
-_WHOLE_RECORD = rf"{_FIELD}(?:\t{_FIELD})*+"
-
-_RECORDS_PER_BATCH = 5_000
 
 
 def write_dump(records: DataFrame, folder: str) -> None:
     """Write records unchanged as gzip volumes, which many tasks can read where one file allows one."""
     lines = records.select("dump_file", "record_no", F.col("record_bytes").cast("string"))
-    volume_writer(lines, "dump_file", "record_no").text(folder, compression="gzip", lineSep="\n")
-
+    writer = volume_writer(in_even_volumes(lines, "dump_file", "record_no"), lines, "dump_file", "record_no")
+    writer.text(folder, compression="gzip", lineSep="\n")
 
-def _join_lines(lines: Iterable[tuple[str, int, bytes, bool]]) -> Iterator[tuple[str, int, bytes]]:
-    """Number the records of each file, joining the lines that a quoted field runs across."""
-    is_whole = re.compile(_WHOLE_RECORD.encode()).fullmatch
-    for (dump_file, first_no), file_lines in groupby(lines, key=itemgetter(0, 1)):
-        for record_no, (_, _, line, ends_in_quotes) in enumerate(file_lines, first_no):
-            pieces = [line]
-            if ends_in_quotes:
-                for _, _, following, _ in file_lines:
-                    pieces.append(following)
-                    if is_whole(b'"' + following):
-                        break
-            yield dump_file, record_no, b"\n".join(pieces)
-
-
-def _lines_to_records(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    records = _join_lines(line for batch in batches for line in zip(*batch.to_pydict().values()))
-    while chunk := list(islice(records, _RECORDS_PER_BATCH)):
-        yield pa.record_batch(list(zip(*chunk)), names=["dump_file", "record_no", "record_bytes"])
 
-
-def _scan_lines(spark: SparkSession, path: str) -> DataFrame:
+def require_source(spark: SparkSession, path: str) -> None:
+    """Raise unless there is a file or a folder at `path`."""
     if not Folder(spark, path).exists():
         raise FileNotFoundError(f"No dump at {path}")
-    return spark.read.text(path, lineSep="\n", recursiveFileLookup=True, pathGlobFilter="*.gz")
+
+
+def _scan_lines(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+    literal_paths = [re.sub(r"[*?\[\]{}\\]", r"\\\g<0>", path) for path in paths]
+    return spark.read.text(literal_paths, lineSep="\n", recursiveFileLookup=True, pathGlobFilter="*.gz")
 
 
 def _place(spark: SparkSession, path: str, file_uri: Column) -> tuple[Column, Column]:
     return source_of(file_uri, Folder(spark, path)).alias("dump_file"), first_position_of(file_uri).alias("first_no")
 
 
-def list_dump_files(spark: SparkSession, path: str) -> DataFrame:
-    """Every gzip file at `path`, even an empty one, as its `dump_file` and the `first_no` of its records."""
-    uris = pa.array(_scan_lines(spark, path).inputFiles(), pa.string())
-    return spark.createDataFrame(pa.table({"uri": uris})).select(*_place(spark, path, F.col("uri")))
+def _without_return(record: str) -> Column:
+    shortened = F.substring(record, 1, F.length(record) - 1)
+    return F.when(F.endswith(record, F.lit(b"\r")), shortened).otherwise(F.col(record))
+
+
+def _lines_by_file(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[tuple[str, int], pa.Array]]:
+    for batch in batches:
+        names, numbers = batch["dump_file"], batch["first_no"]
+        changes = pc.or_(pc.not_equal(names[1:], names[:-1]), pc.not_equal(numbers[1:], numbers[:-1]))
+        for start, end in pairwise([0, *(row + 1 for row in pc.indices_nonzero(changes).to_pylist()), len(batch)]):
+            yield (names[start].as_py(), numbers[start].as_py()), batch["value"][start:end]
 
 
-def read_dump(spark: SparkSession, path: str, stop_at: Row | None = None) -> DataFrame:
-    """The records of a gzip dump, or of all dumps below a folder. `record_no` rises within a dump.
+def _lines_to_records(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for (dump_file, record_no), runs in groupby(_lines_by_file(batches), itemgetter(0)):
+        for records in join_quoted_lines(lines for _, lines in runs):
+            records = records.add_column(0, "record_no", pa.array(record_no + np.arange(len(records))))
+            record_no += len(records)
+            yield records.add_column(0, "dump_file", pa.repeat(dump_file, len(records)))
+
+
+def read_dump(spark: SparkSession, path: str, files: Sequence[str] = (), crlf: bool = False) -> DataFrame:
+    """The records of a gzip dump, or of the dumps below a folder: all of them, or just these `files`.
 
-    Given a row of `list_dump_files` as `stop_at`, only the files that sort before that one are opened.
+    `record_no` rises within a dump, and `open_quote` marks a line whose quote never closes. With
+    `crlf`, a carriage return at the end of a record belongs to no field.
     """
-    scan, line = _scan_lines(spark, path), F.col("value")
-    dump_file, first_no = _place(spark, path, F.col("_metadata.file_path"))
-    if stop_at:
-        is_earlier_volume = (dump_file == stop_at.dump_file) & (first_no < stop_at.first_no)
-        scan = scan.where((dump_file < stop_at.dump_file) | is_earlier_volume)
-    ends_in_quotes = line.contains('"') & ~line.rlike(rf"\A{_WHOLE_RECORD}\z")
-    lines = scan.select(dump_file, first_no, line.cast("binary"), ends_in_quotes.alias("ends_in_quotes"))
-    return lines.mapInArrow(_lines_to_records, INPUT_SCHEMAS["dump_records"])
+    require_source(spark, path)
+    place = _place(spark, path, F.col("_metadata.file_path"))
+    lines = _scan_lines(spark, files or [path]).select(*place, F.col("value").cast("binary"))
+    records = lines.mapInArrow(_lines_to_records, RECORDS)
+    return records.withColumn("record_bytes", _without_return("record_bytes")) if crlf else records
+
+
+def _peek(path: str) -> tuple[int, bytes | None, bool]:
+    """A gzip file's size, its first record (None if it can't be inflated), and whether another follows."""
+    with open_file(path) as stream, gzip.open(stream) as file:
+        lines = (line.removesuffix(b"\n") for line in file)
+        chunks = takewhile(len, (pa.array(islice(lines, 2 << doublings), pa.binary()) for doublings in count()))
+        records = (record.as_py() for batch in join_quoted_lines(chunks) for record in batch["record_bytes"])
+        try:
+            return stream.size(), next(records, b""), next(records, None) is not None
+        except (gzip.BadGzipFile, EOFError, zlib.error):
+            return stream.size(), None, False
 
 
 def _unquote(field: Column) -> Column:
@@ -101,32 +119,23 @@ def split_fields(record_bytes: Column) -> Column:
     return F.when(has_quotes, F.transform(fields, _unquote)).otherwise(F.split(text, "\t"))
 
 
-def read_headers(records: DataFrame, mapping: Mapping[str, str] = DUMP_NAMES) -> DataFrame:
-    """One row per dump: its `status` ('ok', 'empty' or 'missing_columns') and what its header holds.
-
-    `mapping` gives the header name of each wanted column. `positions` says where each stands; of
-    a repeated name the last counts.
-    """
+def _judge_headers(dumps: DataFrame, mapping: Mapping[str, str], *keep: str) -> DataFrame:
     header = F.col("header")
-    files = records.groupBy("dump_file").agg(
-        F.min("record_no").alias("header_no"),
-        F.min_by("record_bytes", "record_no").alias("header"),
-        (F.count("*") - 1).alias("records_cnt"),
-    )
     names = F.col("names")
     wanted = F.split(F.lit("\t".join(mapping.values())), "\t")
     missing = F.array_except(wanted, names)
     status = (
-        F.when((F.size(names) == 0) & (F.col("records_cnt") == 0), "empty")
+        F.when(header.isNull(), "unreadable")
+        .when((F.size(names) == 0) & (F.col("records_cnt") == 0), "empty")
         .when(F.size(missing) > 0, "missing_columns")
         .otherwise("ok")
     )
-    return files.withColumn("names", F.when(F.length(header) > 0, split_fields(header)).otherwise(F.array())).select(
+    return dumps.withColumn("names", F.when(F.length(header) > 0, split_fields(header)).otherwise(F.array())).select(
         "dump_file",
         status.alias("status"),
         F.when(status == "missing_columns", F.array_join(missing, ",")).alias("missing_columns"),
         F.size(names).alias("header_fields"),
-        "records_cnt",
+        *keep,
         "header_no",
         F.transform(wanted, lambda name: F.size(names) - F.array_position(F.reverse(names), name))
         .cast("array<int>")
@@ -134,6 +143,42 @@ def read_headers(records: DataFrame, mapping: Mapping[str, str] = DUMP_NAMES) ->
     )
 
 
+def read_headers(records: DataFrame, mapping: Mapping[str, str] = DUMP_NAMES) -> DataFrame:
+    """One row per dump: its `status` ('ok', 'empty' or 'missing_columns') and what its header holds.
+
+    `mapping` gives the header name of each wanted column. `positions` says where each stands; of
+    a repeated name the last counts.
+    """
+    dumps = records.groupBy("dump_file").agg(
+        F.min("record_no").alias("header_no"),
+        F.min_by("record_bytes", "record_no").alias("header"),
+        (F.count("*") - 1).alias("records_cnt"),
+    )
+    return _judge_headers(dumps, mapping, "records_cnt")
+
+
+def check_headers(
+    spark: SparkSession, path: str, crlf: bool = False, mapping: Mapping[str, str] = DUMP_NAMES
+) -> DataFrame:
+    """`read_headers` for the gzip dumps at `path`, inflating only the start of each file.
+
+    Each dump has its `files` in order, and is 'unreadable' if one of them isn't gzip. Headers are
+    judged by their very bytes, so a byte-order mark, which a scan would drop, is part of the first name.
+    """
+    require_source(spark, path)
+    uris = ((uri, unquote(uri).replace(":///", ":/", 1)) for uri in _scan_lines(spark, [path]).inputFiles())
+    start = F.udf(_peek, "size_bytes bigint, header binary, goes_on boolean")("path").alias("start")
+    files = few_rows(spark, "uri string, path string", uris).select(*_place(spark, path, F.col("uri")), "path", start)
+    header = _without_return("start.header") if crlf else F.col("start.header")
+    dumps = files.groupBy("dump_file").agg(
+        F.min("first_no").alias("header_no"),
+        F.when(F.every(header.isNotNull()), F.min_by(header, "first_no")).alias("header"),
+        (F.count("*") - 1 + F.count_if("start.goes_on")).alias("records_cnt"),
+        F.sort_array(F.collect_list(F.struct("first_no", "path", "start.size_bytes"))).alias("files"),
+    )
+    return _judge_headers(dumps, mapping, "files")
+
+
 def accepted_records(records: DataFrame, headers: DataFrame) -> DataFrame:
     """The records below the header of every 'ok' dump, each with its dump's `positions`."""
     usable = headers.where(F.col("status") == "ok").select("dump_file", "header_no", "positions")
@@ -141,9 +186,11 @@ def accepted_records(records: DataFrame, headers: DataFrame) -> DataFrame:
     return bound.where(F.col("record_no") != F.col("header_no")).drop("header_no")
 
 
-def project_columns(accepted: DataFrame, mapping: Mapping[str, str] = DUMP_NAMES) -> DataFrame:
+def project_columns(
+    accepted: DataFrame, mapping: Mapping[str, str] = DUMP_NAMES, keep: Sequence[str] = ()
+) -> DataFrame:
     """Raw rows from `accepted_records`: the wanted fields, with '' for those that a short record lacks."""
     picked = (f"coalesce(get(fields, get(positions, {index})), '') AS `{name}`" for index, name in enumerate(mapping))
     return accepted.withColumn("fields", split_fields(F.col("record_bytes"))).selectExpr(
-        *picked, "dump_file AS source_path", "record_no AS record_id"
+        *picked, "dump_file AS source_path", "record_no AS record_id", *keep
     )

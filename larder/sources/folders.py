@@ -6,9 +6,10 @@ finished one, so a stopped job leaves nothing half visible, and a job can read w
 
 from __future__ import annotations
 
+import json
 import re
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
@@ -56,6 +57,18 @@ class Folder:
         """Put an empty file into the folder."""
         (self / name)._call("createNewFile")
 
+    def write_json(self, name: str, notes: dict) -> None:
+        """Put a small JSON file into the folder."""
+        with closing((self / name)._call("create")) as stream:
+            stream.write(bytearray(json.dumps(notes).encode()))
+
+    def read_json(self, name: str) -> dict | None:
+        """A small JSON file of the folder, if it is there."""
+        if not (self / name).exists():
+            return None
+        with closing((self / name)._call("open")) as stream:
+            return json.loads(stream.readAllBytes())
+
     def children(self) -> list[Folder]:
         """What the folder directly holds, by name; nothing if it is absent."""
         if not self.exists():
@@ -100,12 +113,17 @@ class Versions:
     @contextmanager
     def writing(self, label: str = "full") -> Iterator[Folder]:
         """A new folder to write, which counts as finished only if the block ends without an error."""
-        number = max((int(version.name[1:9]) for version in self.started()), default=0) + 1
+        number = max(map(number_of, self.started()), default=0) + 1
         version = self.root / f"v{number:08d}-{label}"
         yield version
         version.touch(_FINISHED)
 
 
+def number_of(version: Folder) -> int:
+    """A version's number, which no other version below its root has."""
+    return int(version.name[1:9])
+
+
 def label_of(version: Folder) -> str:
     """The label under which a version was written."""
     return version.name.partition("-")[2]

@@ -7,6 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 from larder.schemas import RAW_COLUMNS, ddl
 
 _RAW = ddl(dict.fromkeys(RAW_COLUMNS, "string"))
+_ENTRIES = (
+    "entry_id bigint, entry_kind string, table_name string, column_name string, "
+    "entry_text string, embedding array<float>"
+)
 
 INPUT_SCHEMAS = {
     "raw_products": f"record_id bigint, source_path string, {_RAW}",
@@ -15,10 +19,8 @@ INPUT_SCHEMAS = {
     "local_files": "local_path string, modified_at timestamp_ntz, file_bytes binary",
     "manifests": "manifest_path string, manifest_json string",
     "store_objects": "object_key string, size_bytes bigint, modified_at timestamp_ntz",
-    "assistant_entries": (
-        "entry_id bigint, entry_kind string, table_name string, column_name string, "
-        "entry_text string, embedding array<float>"
-    ),
+    "assistant_entries": _ENTRIES,
+    "warehouse_entries": _ENTRIES,
     "assistant_questions": (
         "question_id bigint, asked_at timestamp_ntz, question_text string, intent_label string, embedding array<float>"
     ),

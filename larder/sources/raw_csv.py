@@ -10,7 +10,7 @@ from larder.operators.ranking import position_in_task
 from larder.schemas import LINEAGE_COLUMNS, RAW_COLUMNS, ddl
 from larder.sources.folders import Folder
 from larder.sources.tables import forget_table, sql_text
-from larder.sources.volumes import first_position_of, source_of, volume_writer
+from larder.sources.volumes import first_position_of, in_even_volumes, source_of, volume_writer
 
 _SCHEMA = ddl(dict.fromkeys(RAW_COLUMNS, "string"))
 
@@ -30,11 +30,16 @@ _READ_OPTIONS = _DIALECT | {
 }
 
 
+def write_csv_volumes(raw: DataFrame, sources: DataFrame, folder: str) -> None:
+    """Write raw rows that are already dealt into volumes. `sources` has every `source_path` among them."""
+    volume_writer(raw, sources, "source_path", "record_id").options(**_DIALECT, emptyValue="").csv(folder)
+
+
 def write_projected_csv(raw: DataFrame, folder: str) -> None:
     """Write raw rows to a new folder, keeping sources apart and the records of each in order."""
     columns = [*RAW_COLUMNS, *LINEAGE_COLUMNS]
     rows = require_columns(raw, columns).selectExpr(*columns)
-    volume_writer(rows, "source_path", "record_id").options(**_DIALECT, emptyValue="").csv(folder)
+    write_csv_volumes(in_even_volumes(rows, "source_path", "record_id"), rows, folder)
 
 
 def with_source_path(scan: DataFrame, folder: str) -> DataFrame:

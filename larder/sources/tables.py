@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, field
+from dataclasses import asdict, dataclass, field
 from datetime import date
 from threading import Lock
 
@@ -15,6 +15,8 @@ from larder.runtime import no_rows
 from larder.schemas import ddl
 from larder.sources.folders import PATCH, Folder, Versions, label_of, newest_partitions
 
+_DECLARATION = "_table.json"
+
 
 def sql_text(text: str) -> str:
     """The text as a Spark SQL string literal."""
@@ -67,6 +69,13 @@ class TableSpec:
         )
 
 
+def stored_spec(folder: Folder) -> TableSpec | None:
+    """The declaration under which the table in this folder was last written, if there is one."""
+    chain = Versions(folder).chain()
+    declaration = chain and chain[0].read_json(_DECLARATION)
+    return TableSpec(**declaration) if declaration else None
+
+
 class StoredTable:
     """An external table whose files lie in numbered folders.
 
@@ -92,6 +101,10 @@ class StoredTable:
         latest = self._versions.latest()
         return label_of(latest) if latest else None
 
+    def base(self) -> Folder:
+        """The last write that replaced the whole table."""
+        return self._versions.chain()[0]
+
     def read(self) -> DataFrame:
         """The stored rows, with the columns in declared order."""
         self.publish()
@@ -106,6 +119,7 @@ class StoredTable:
         rows = self.spec.conform(rows if is_clustered else self.spec.cluster(rows))
         with self._versions.writing(label) as version:
             rows.write.parquet(version.path, partitionBy=self.spec.partition_by)
+            version.write_json(_DECLARATION, asdict(self.spec))
         self._point_at(version)
 
     def replace_partitions(self, rows: DataFrame, partitions: Sequence[date], is_clustered: bool = False) -> None:
@@ -131,13 +145,16 @@ class StoredTable:
         rows.selectExpr(*self.spark.table(self.name).columns).write.insertInto(self.name)
         self.spark.catalog.refreshTable(self.name)
 
+    def unseen(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+        """Those of the materialized `rows` whose keys the table doesn't hold yet."""
+        keys = list(keys)
+        return rows.join(self.read().join(broadcast_if_small(rows.select(keys)), keys, "semi"), keys, "anti")
+
     def append_unseen(self, rows: DataFrame, keys: Sequence[str]) -> None:
         """Append those of the materialized `rows` whose keys the table doesn't hold yet."""
         # An append that was cut short may have left partitions that the catalog never learnt of.
         self._point_at(self._versions.latest())
-        keys = list(keys)
-        seen = self.read().join(broadcast_if_small(rows.select(keys)), keys, "semi")
-        self.append(rows.join(seen, keys, "anti"))
+        self.append(self.unseen(rows, keys))
 
     def publish(self) -> None:
         """Bring the catalog entry up to date with the last finished write."""

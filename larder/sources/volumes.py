@@ -14,27 +14,38 @@ from pyspark.sql import functions as F
 
 from larder.sources.folders import Folder
 
+POSITIONS_PER_VOLUME = 1 << 17
+
 _NAME_CHARS_PER_FOLDER = 200
 _BEFORE_NAME, _AFTER_NAME = "/source0=", "@/volume="
-_POSITION_BITS = 36
+_POSITION_BITS = 30
 
 
 def _swap(text: Column, old: str, new: str) -> Column:
     return F.replace(text, F.lit(old), F.lit(new))
 
 
-def volume_writer(rows: DataFrame, source: str, position: str) -> DataFrameWriter:
-    """A writer of all columns but `source` and `position`, which the layout holds instead."""
+def in_even_volumes(rows: DataFrame, source: str, position: str) -> DataFrame:
+    """The rows dealt into a `volume` each, whatever their positions. Spark first samples them to find the cuts."""
+    return rows.repartitionByRange(source, position).withColumn("volume", F.spark_partition_id())
+
+
+def in_numbered_volumes(rows: DataFrame, source: str, position: str) -> DataFrame:
+    """The same in a single pass, for positions that count the records of each file without gaps."""
+    return rows.withColumn("volume", F.expr(f"{position} div {POSITIONS_PER_VOLUME}")).repartition(source, "volume")
+
+
+def volume_writer(rows: DataFrame, sources: DataFrame, source: str, position: str) -> DataFrameWriter:
+    """A writer of rows in volumes, whose `source` and `position` the layout holds. `sources` has all their names."""
     escaped = _swap(_swap(F.url_encode(source), "*", "%2A"), "%", "~")
-    longest = rows.select(source).distinct().agg(F.max(F.length(escaped))).first()[0] or 1
+    longest = sources.select(source).distinct().agg(F.max(F.length(escaped))).first()[0] or 1
     # Each piece ends in '@', because Spark can't tell an empty partition value from a null one.
     folders = {
         f"source{level}": F.concat(F.substring(escaped, start + 1, _NAME_CHARS_PER_FOLDER), F.lit("@"))
         for level, start in enumerate(range(0, longest, _NAME_CHARS_PER_FOLDER))
     }
-    folders["volume"] = F.spark_partition_id()
-    ordered = rows.repartitionByRange(source, position).withColumns(folders).sortWithinPartitions(*folders, position)
-    return ordered.drop(source, position).write.option("maxRecordsPerFile", 0).partitionBy(*folders)
+    ordered = rows.withColumns(folders).sortWithinPartitions(*folders, "volume", position)
+    return ordered.drop(source, position).write.option("maxRecordsPerFile", 0).partitionBy(*folders, "volume")
 
 
 def source_of(file_uri: Column, folder: Folder) -> Column:

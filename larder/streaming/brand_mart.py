@@ -1,9 +1,4 @@
-"""A brand mart that follows a stream of updates without ever aggregating all products again.
-
-When a product gets a later version, its old values are subtracted from running totals and the new
-ones added. The totals are decimals, so taking a value back leaves no trace and batch boundaries
-can't affect the result. They are kept per brand and category, which keeps `categories_cnt` exact.
-"""
+"""A brand mart that follows a stream of updates without ever aggregating all products again."""
 
 from __future__ import annotations
 
@@ -13,97 +8,51 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from larder.functions.measures import is_well_graded
 from larder.operators.filters import filter_plausible
 from larder.operators.joins import broadcast_if_small
 from larder.plans.catalog import BRAND_MART
+from larder.plans.changes import side
 from larder.plans.core import VERSION_ORDER, latest_versions
+from larder.plans.marts import BRANDS
 from larder.plans.staging import products_stg
+from larder.plans.subtotals import SUMMED_COLUMNS, changed_subtotals, refresh_groups, subtotals_table
 from larder.plans.warehouse import Warehouse
 from larder.runtime import materialize
 from larder.schemas import PLAUSIBLE_RANGES, STAGING_COLUMNS
 from larder.sources.tables import TableSpec
 from larder.streaming.sinks import each_batch
 
-_GROUP = ["brand_name", "main_category_en"]
+# Accepted versions are appended, and cut down to one for each code after so many batches.
+COMPACT_EVERY = 16
 
-# The columns that the mart averages, and the exact type in which each is summed.
-_AVERAGED = {
-    "nutriscore_score": "decimal(38,0)",
-    "energy_kcal_100g": "decimal(38,20)",
-    "sugars_100g": "decimal(38,20)",
-    "additives_n": "decimal(38,0)",
-}
-_TOTALS = {
-    **dict.fromkeys(["products", "well_graded", "with_additives"], "bigint"),
-    **{f"{name}_values": "bigint" for name in _AVERAGED},
-    **{f"{name}_sum": kind for name, kind in _AVERAGED.items()},
-}
+_GROUP = [BRANDS.key, BRANDS.distinct_of]
 _REMEMBERED = {
     name: STAGING_COLUMNS[name]
-    for name in ["product_code", *VERSION_ORDER, *_GROUP, "nutriscore_grade", *_AVERAGED, *PLAUSIBLE_RANGES]
+    for name in ["product_code", *VERSION_ORDER, *_GROUP, *SUMMED_COLUMNS, *PLAUSIBLE_RANGES]
 }
 
 ACCEPTED_VERSIONS = TableSpec(
     "brand_stream_versions",
     "stg",
     _REMEMBERED | {"batch_id": "bigint"},
-    "Each streamed record that was its product's latest when it arrived.",
+    "Each streamed product's latest version, and those that the last few batches superseded.",
 )
-RUNNING_TOTALS = TableSpec(
-    "brand_stream_totals",
-    "stg",
-    dict.fromkeys(_GROUP, "string") | _TOTALS,
-    "Sums over the streamed current products of each brand and category.",
+RUNNING_TOTALS = subtotals_table(
+    "brand_stream_totals", _GROUP, "Sums over the streamed current products of each brand and category."
 )
 LIVE_BRAND_MART = replace(BRAND_MART, name="mart_brand_quality_live", comment="The brand mart over streamed updates.")
 
 
 def _replacements(arrived: DataFrame, accepted: DataFrame) -> DataFrame:
-    """The products whose latest version just arrived: that version as `new`, and any before it as `old`."""
+    """The products whose latest version just arrived: that version as `after`, and any earlier as `before`."""
     newest = materialize(latest_versions(arrived).select(*_REMEMBERED))
     standing = latest_versions(accepted.join(broadcast_if_small(newest.select("product_code")), "product_code", "semi"))
     values, version = F.struct(*_REMEMBERED), F.struct(*VERSION_ORDER)
     new, old = (
         rows.select("product_code", values.alias(name), version.alias(f"{name}_version"))
-        for name, rows in (("new", newest), ("old", standing))
-    )
-    return new.join(old, "product_code", "left").where("old IS NULL OR new_version > old_version")
-
-
-def _contributions(versions: DataFrame, sign: int) -> DataFrame:
-    amounts = {
-        "products": F.lit(1),
-        "well_graded": is_well_graded(),
-        "with_additives": F.col("additives_n") > 0,
-        **{f"{name}_values": F.col(name).isNotNull() for name in _AVERAGED},
-        **{f"{name}_sum": F.col(name) for name in _AVERAGED},
-    }
-    exact = {name: F.zeroifnull(amount.cast(_TOTALS[name])) for name, amount in amounts.items()}
-    signed = ((amount if sign > 0 else -amount).alias(name) for name, amount in exact.items())
-    return filter_plausible(versions, PLAUSIBLE_RANGES).select(*_GROUP, *signed)
-
-
-def _updated_totals(totals: DataFrame, replacements: DataFrame) -> DataFrame:
-    added = _contributions(replacements.select("new.*"), 1)
-    taken_back = _contributions(replacements.where("old IS NOT NULL").select("old.*"), -1)
-    sums = totals.union(added).union(taken_back).groupBy(*_GROUP).agg(*(F.sum(name).alias(name) for name in _TOTALS))
-    return sums.where(F.col("products") > 0)
-
-
-def _mart(totals: DataFrame) -> DataFrame:
-    products = F.sum("products")
-    means = (
-        F.try_divide(F.sum(f"{name}_sum").cast("double"), F.sum(f"{name}_values")).alias(f"avg_{name}")
-        for name in _AVERAGED
-    )
-    return totals.groupBy("brand_name").agg(
-        products.alias("products_cnt"),
-        F.count("*").alias("categories_cnt"),
-        (F.sum("well_graded") / products).alias("pct_nutriscore_ab"),
-        *means,
-        (F.sum("with_additives") / products).alias("pct_with_additives"),
+        for name, rows in (("after", newest), ("before", standing))
     )
+    return new.join(old, "product_code", "left").where("before IS NULL OR after_version > before_version")
 
 
 def maintain_brand_mart(warehouse: Warehouse, updates: DataFrame) -> DataStreamWriter:
@@ -112,13 +61,16 @@ def maintain_brand_mart(warehouse: Warehouse, updates: DataFrame) -> DataStreamW
 
     def write(batch: DataFrame, batch_id: int) -> None:
         # A replay ignores the versions that its first try stored, and never adds to the totals twice.
-        label = f"batch{batch_id}"
+        earlier, label = versions.read_or_empty().where(F.col("batch_id") < batch_id), f"batch{batch_id}"
+        replacements = materialize(_replacements(products_stg(batch), earlier))
+        accepted = replacements.select("after.*", F.lit(batch_id).cast("bigint").alias("batch_id"))
+        if batch_id % COMPACT_EVERY:
+            versions.append(accepted)
+        else:
+            versions.replace(latest_versions(earlier).union(accepted))
+        before, after = (filter_plausible(side(replacements, name), PLAUSIBLE_RANGES) for name in ("before", "after"))
         if totals.label() != label:
-            earlier = versions.read_or_empty().where(F.col("batch_id") < batch_id)
-            replacements = materialize(_replacements(products_stg(batch), earlier))
-            store = versions.append if versions.exists() else versions.replace
-            store(replacements.select("new.*", F.lit(batch_id).cast("bigint").alias("batch_id")))
-            totals.replace(_updated_totals(totals.read_or_empty(), replacements), label)
-        mart.replace(_mart(totals.read()))
+            totals.replace(changed_subtotals(totals.read_or_empty(), before, after), label)
+        refresh_groups(mart, BRANDS, totals.read(), before.union(after))
 
     return each_batch(updates, warehouse, LIVE_BRAND_MART.name, write)

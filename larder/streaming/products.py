@@ -8,7 +8,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from larder.operators.filters import all_present, within_ranges
 from larder.plans.catalog import FACT, STAGING
-from larder.plans.deliveries import merge_delivery
+from larder.plans.merges import merge_delivery, replay_deliveries
 from larder.plans.staging import MANDATORY_COLUMNS, products_stg, type_records
 from larder.plans.warehouse import Warehouse
 from larder.runtime import stack
@@ -52,7 +52,8 @@ def ingest_staging(warehouse: Warehouse, updates: DataFrame) -> DataStreamWriter
 
 
 def upsert_fact(warehouse: Warehouse, updates: DataFrame) -> DataStreamWriter:
-    """Merge each batch into a built warehouse. The tables hold all the state that this needs."""
+    """Merge each batch into a built warehouse. What was merged before its last rebuild is brought back first."""
+    replay_deliveries(warehouse)
     return each_batch(updates, warehouse, FACT.name, lambda batch, _: merge_delivery(warehouse, batch))
 
 

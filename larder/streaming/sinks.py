@@ -10,11 +10,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from larder.operators.ranking import latest_per_key
+from larder.operators.joins import broadcast_if_small
 from larder.plans.warehouse import Warehouse
-from larder.runtime import materialize, stack
+from larder.runtime import materialize
+from larder.sources.folders import label_of, number_of
 from larder.sources.tables import TableSpec
 
+_STREAMED = "streamed"
+
 
 def first_arrivals(stream: DataFrame, keys: Sequence[str]) -> DataFrame:
     """One row per key, however much later its repeats arrive.
@@ -51,21 +54,24 @@ def append_once(
     """Append a stream without repeated keys to a table, passing each batch through `finish`.
 
     Only the first batch after a start can be a replay, so only that one is compared with the table.
+    Once another job has replaced the table, the stream starts over, so that its rows come back.
     """
     table, last_batch_id = warehouse[spec], None
+    was_replaced = table.exists() and label_of(table.base()) != _STREAMED
+    job = f"{spec.name}_{number_of(table.base())}" if was_replaced else spec.name
 
     def write(batch: DataFrame, batch_id: int) -> None:
         nonlocal last_batch_id
         follows_on, last_batch_id = last_batch_id == batch_id - 1, None
         if not table.exists():
-            table.replace(finish(batch))
+            table.replace(finish(batch), _STREAMED)
         elif follows_on:
             table.append(finish(batch))
         else:
             table.append_unseen(materialize(finish(batch)), keys)
         last_batch_id = batch_id
 
-    return each_batch(stream, warehouse, spec.name, write)
+    return each_batch(stream, warehouse, job, write)
 
 
 def upsert(totals: DataFrame, warehouse: Warehouse, spec: TableSpec, keys: Sequence[str]) -> DataStreamWriter:
@@ -73,8 +79,9 @@ def upsert(totals: DataFrame, warehouse: Warehouse, spec: TableSpec, keys: Seque
     table = warehouse[spec]
 
     def write(batch: DataFrame, _: int) -> None:
-        rows = stack([table.read_or_empty(), batch.withColumn("is_new", F.lit(True))])
-        table.replace(latest_per_key(rows, keys, ["is_new"]).drop("is_new"))
+        changed = materialize(batch)
+        untouched = table.read_or_empty().join(broadcast_if_small(changed.select(*keys)), list(keys), "anti")
+        table.replace(untouched.unionByName(changed))
 
     return each_batch(totals, warehouse, spec.name, write).outputMode("update")
 

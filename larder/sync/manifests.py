@@ -7,7 +7,7 @@ contents (`measure_files`) or from a file system (`file_inventory`).
 from __future__ import annotations
 
 import re
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,6 +16,7 @@ from larder.operators.joins import lookup_join
 from larder.operators.ranking import top_k_per_key
 from larder.plans.warehouse import MODES
 from larder.runtime import materialize
+from larder.sources.files import list_files, with_checksums
 from larder.sources.folders import Folder
 
 FOLDER_KEYS = ["dataset", "load_mode"]
@@ -23,8 +24,6 @@ FOLDER_KEYS = ["dataset", "load_mode"]
 # The folder and the ending by which each kind of file is known.
 FILE_KINDS = {"source_csv_gz": ("source/", ".csv.gz"), "projected_csv": ("processing/", ".csv")}
 
-FILES_PER_RECORD = 50_000
-
 _MANIFEST_FIELDS = (
     "dataset: string, mode: string, files: array<struct<local_path: string, size_bytes: bigint, sha256: string>>"
 )
@@ -40,17 +39,17 @@ def measure_files(files: DataFrame, checksum: bool = True) -> DataFrame:
     return files.select("local_path", size.alias("size_bytes"), _checksum("file_bytes", checksum))
 
 
-def file_inventory(spark: SparkSession, root: str, checksum: bool = True, relative_to: str | None = None) -> DataFrame:
-    """The inventory of the data files below `root`. Without `checksum`, no file is opened.
+def folders_inventory(folders: Sequence[Folder], base: Folder, checksum: bool = True) -> DataFrame:
+    """The inventory of every file below some folders, with paths relative to `base`."""
+    files = list_files(base.spark, folders)
+    files = with_checksums(files) if checksum else files.withColumn("sha256", F.lit(None).cast("string"))
+    local_path = F.substr("path", F.lit(len(base.qualified().path.rstrip("/")) + 2))
+    return files.select(local_path.alias("local_path"), "size_bytes", "sha256")
 
-    Like every Spark scan it passes over empty files and names that start with '_' or '.', so it
-    doesn't prove that a file is absent. Checksums are limited to files of 2 GB.
-    """
-    base = Folder(spark, relative_to or root).qualified().path.rstrip("/")
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(root)
-    local_path = F.substr("path", F.lit(len(base) + 2))
-    size = F.col("length").alias("size_bytes")
-    return files.select(local_path.alias("local_path"), size, _checksum("content", checksum))
+
+def file_inventory(spark: SparkSession, root: str, checksum: bool = True) -> DataFrame:
+    """The inventory of every file below `root`, empty and hidden ones too. Without `checksum`, none is opened."""
+    return folders_inventory([Folder(spark, root)], Folder(spark, root), checksum)
 
 
 def in_mode_folders(rows: DataFrame, path: str, area: str) -> DataFrame:
@@ -73,28 +72,40 @@ def manifest_entries(
     path = F.col("relative_path")
     matches = (F.when(path.startswith(start) & path.endswith(end), kind) for kind, (start, end) in kinds.items())
     files = materialize(dataset_files(inventory, area).withColumn("kind", F.coalesce(*matches, F.lit("other"))))
-    totals = files.groupBy(*FOLDER_KEYS).agg(F.count("*").alias("files_cnt"), F.sum("size_bytes").alias("total_bytes"))
+    totals = files.groupBy(*FOLDER_KEYS).agg(
+        F.count("*").alias("files_cnt"),
+        F.sum("size_bytes").alias("total_bytes"),
+        F.min(path).alias("first_path"),
+        F.max(path).alias("last_path"),
+    )
     return lookup_join(files, materialize(totals), FOLDER_KEYS, "inner", spread_by="local_path")
 
 
 def write_manifests(entries: DataFrame, folder: str, **details: Column) -> None:
     """Write one JSON record per dataset and mode, with its files, its totals and any further `details`.
 
-    A dataset with more than `FILES_PER_RECORD` files runs over several numbered pages, each with
-    the totals of the whole, because no task could hold a list of any length.
+    Each record is one line. It is written file by file from sorted rows, so no task holds its list.
     """
-    pages = F.ceil(F.col("files_cnt") / FILES_PER_RECORD)
-    page = F.pmod(F.xxhash64("local_path"), pages) + 1
-    records = entries.groupBy(
-        "dataset",
-        F.col("load_mode").alias("mode"),
-        "files_cnt",
-        "total_bytes",
-        page.alias("page"),
-        pages.alias("pages"),
-    ).agg(F.sort_array(F.collect_list(F.struct("local_path", "kind", "size_bytes", "sha256"))).alias("files"))
-    dated = records.withColumns({"generated_at_utc": F.current_timestamp(), **details})
-    dated.write.option("timeZone", "UTC").json(folder, ignoreNullFields=False)
+    options = {"timeZone": "UTC", "ignoreNullFields": "false"}
+    noted = {"generated_at_utc": F.current_timestamp(), **details}
+    totals = "dataset", F.col("load_mode").alias("mode"), "files_cnt", "total_bytes"
+    heading = F.to_json(F.struct(*totals, *(value.alias(name) for name, value in noted.items())), options)
+    fields = [name for name in ("local_path", "kind", "size_bytes", "sha256", "status") if name in entries.columns]
+    path = F.col("relative_path")
+    fragment = F.concat(
+        F.when(path == F.col("first_path"), F.regexp_replace(heading, r"\}\z", ',"files":[')).otherwise(","),
+        F.to_json(F.struct(*fields), options),
+        F.when(path == F.col("last_path"), "]}\n").otherwise(""),
+    )
+    ordered = entries.repartition(*FOLDER_KEYS).sortWithinPartitions(*FOLDER_KEYS, path)
+    ordered.select(fragment).write.option("maxRecordsPerFile", 0).text(folder, lineSep=" ")
+
+
+def read_manifests(spark: SparkSession, folder: str) -> DataFrame:
+    """What `write_manifests` wrote, as the `manifest_path` and `manifest_json` that audits and sync plans take."""
+    records = spark.read.text(folder).select(F.trim("value").alias("manifest_json")).where("manifest_json != ''")
+    dataset = F.get_json_object("manifest_json", "$.dataset")
+    return records.select(F.format_string("manifests/%s_files.json", dataset).alias("manifest_path"), "manifest_json")
 
 
 def noted_files(manifests: DataFrame) -> DataFrame:

@@ -146,7 +146,8 @@ def _assistant_tables(pick: random.Random) -> dict[str, list[dict]]:
         }
         for n, embedding in enumerate(pool + pool[:5])
     ]
-    return {"assistant_entries": entries, "assistant_questions": questions + questions[35:45] + questions[:1] * 20}
+    questions += questions[35:45] + questions[:1] * 20
+    return {"assistant_entries": entries, "assistant_questions": questions, "warehouse_entries": entries[::9]}
 
 
 def write_awkward_tables(folder: Path, seed: int = 0) -> str:

@@ -1,19 +1,20 @@
-"""Embedding, indexing, approximate retrieval and answering. All questions here are made up."""
+"""Embedding, indexing and approximate retrieval. All questions here are made up."""
 
 from __future__ import annotations
 
-import json
 from datetime import datetime, timedelta
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
-from larder.assistant import answers, index, retrieval
-from larder.functions.vectors import DIMENSIONS
+from larder.assistant import index, retrieval
+from larder.functions.vectors import DIMENSIONS, unit_rows
 from larder.operators import near_repeats
-from larder.plans.access import query_tables
+from larder.runtime import run_together
 from larder.sources.inputs import INPUT_SCHEMAS
-from tests.builders import UNUSABLE_EMBEDDINGS, build, frame, record, tuples, vector
+from tests.builders import UNUSABLE_EMBEDDINGS, frame, tuples, vector
 
 START = datetime(2026, 3, 1)
 
@@ -48,10 +49,33 @@ def test_past_questions_are_true_matches_and_nearly_all_are_found(spark, either_
     assert np.mean([similarity >= best[own] - 0.02 for own, _, similarity in found]) >= 0.9
 
 
-def test_vectors_of_one_direction_still_end_in_bounded_cells(spark, monkeypatch):
-    monkeypatch.setattr(near_repeats, "CELL_VECTORS", 40)
-    found = tuples(retrieval.retrieve_past_questions(question_log(spark, *((None, vector(n + 1)) for n in range(100)))))
-    assert 90 <= len(found) < 99
+def test_lone_rewordings_are_found_in_a_long_log_with_or_without_topics(spark, tmp_path):
+    def recall(topics: int, originals: int = 10_000) -> float:
+        noise = np.random.default_rng(topics)
+        first, other = (unit_rows(noise.normal(size=(originals, DIMENSIONS))) for _ in range(2))
+        if topics:
+            first = unit_rows(first + unit_rows(noise.normal(size=(topics, DIMENSIONS)))[np.arange(originals) % topics])
+        other = unit_rows(other - first * (first * other).sum(axis=1, keepdims=True))
+        cosines = noise.uniform(0.9001, 0.92, (originals, 1))
+        points = np.vstack([first, cosines * first + np.sqrt(1 - cosines**2) * other]).astype(np.float32)
+        embeddings = pa.FixedSizeListArray.from_arrays(points.ravel(), DIMENSIONS)
+        log = pa.table({"question_id": range(len(points)), "asked_at": [START] * len(points), "embedding": embeddings})
+        pq.write_table(log, path := str(tmp_path / f"{topics}.parquet"), row_group_size=2500, use_dictionary=False)
+        found = tuples(retrieval.retrieve_past_questions(spark.read.parquet(path)))
+        assert all(own - past == originals for own, past, _ in found)
+        return len(found) / originals
+
+    recalls = run_together(spark, [lambda: recall(0), lambda: recall(3)])
+    print("Recall without topics and with three:", recalls)
+    assert min(recalls) >= 0.95
+
+
+def test_vectors_that_no_division_parts_lose_no_match(spark, monkeypatch):
+    monkeypatch.setattr(near_repeats, "CELL_VECTORS", 20)
+    monkeypatch.setattr(near_repeats, "_MAX_DEPTH", 0)
+    embeddings = [vector(n + 1) for n in range(30)] + [vector(1, n * 1e-6) for n in range(1, 71)]
+    found = tuples(retrieval.retrieve_past_questions(question_log(spark, *((None, values) for values in embeddings))))
+    assert len(found) == 99
     assert all(past < own and similarity == 1 for own, past, similarity in found)
 
 
@@ -64,15 +88,17 @@ def test_the_index_holds_just_the_usable_items_of_the_last_run(spark, warehouse)
     assert stored == [("question", 0, "past_question", "second run", vector(3, 4))]
 
 
-def test_word_embeddings_bring_rewordings_together(spark):
+def test_word_embeddings_bring_rewordings_together(spark, warehouse):
     texts = ["Show sugar per brand", "SUGAR, per brand!", "Show a poem", "Show " * 50_000 + "a poem", None, " ?"]
     items = index.assistant_items(examples(spark), question_log(spark, *((text, None) for text in texts)))
-    embedded = index.embed_by_words(items).select("item_id", "embedding")
+    embedded = index.embed_by_words(warehouse, items).select("item_id", "embedding")
     *embeddings, absent, wordless = [row[1] for row in tuples(embedded)]
     similarity = np.array(embeddings) @ np.array(embeddings).T
     assert absent is None and wordless is None and len(embeddings[0]) == DIMENSIONS
     assert [*similarity.diagonal(), similarity[2, 3]] == pytest.approx([1] * 5, abs=1e-6)
     assert similarity[0, 1] > 0.8 > 0.3 > similarity[0, 2]
+    later = index.embed_by_words(warehouse, frame(spark, "item_text string", [(texts[0],)]))
+    assert later.first().embedding == embeddings[0]
 
 
 def test_a_callers_model_gets_bounded_batches(spark):
@@ -83,49 +109,3 @@ def test_a_callers_model_gets_bounded_batches(spark):
     rows = tuples(index.embed_with_model(items, load_encoder, batch_size=2))
     assert [embedding and embedding[0] for _, embedding in rows] == [None, None, 1, 2, 3, 4, 5]
     assert max(embedding[1] for _, embedding in rows[2:]) == 2
-
-
-def test_wordings_of_a_question(spark):
-    meanings = {
-        "Calories for ALL-DAY bars by country please": ("energy", "country", "all-day bars"),
-        "Salt for each brand": ("salt", "brand", ""),
-        "The meaning of the fat field for teas": ("fat", None, "teas"),
-    }
-    understood = answers.interpret(question_log(spark, *((text, None) for text in meanings)), examples(spark))
-    assert [row[2:] for row in tuples(understood)] == list(meanings.values())
-
-
-def test_questions_are_answered_by_the_sql_that_is_shown(spark, warehouse):
-    products = [("Acme", "Bars", "10"), ("Acme", "bars", "20"), ("Borel", "Bars", "40"), ("Acme", "Teas", "0")]
-    records = (
-        record(str(code), brands=brand, main_category_en=category, sugars_100g=sugar)
-        for code, (brand, category, sugar) in enumerate(products)
-    )
-    build(warehouse, *records)
-    entries = examples(spark, ("List sugar per brand for teas.\nselect 1", vector(1)))
-    questions = question_log(
-        spark,
-        ("Sugar per brand for bars, please", None),
-        ("Which brands have the most sugar?", vector(0, 1)),
-        (None, vector(1, 0.1)),
-        ("Salt per month for unicorns'; DROP TABLE x", None),
-        ("Show a picnic poem", vector(0, 1)),
-    )
-    rows = answers.answer_questions(warehouse, questions.union(questions), entries).orderBy("question_id").collect()
-    assert [row.status for row in rows] == ["answered", "answered", "answered", "no_data", "not_a_query"]
-    assert [row.corrections for row in rows[:3]] == [1, 0, 1]
-    expected = [[("Borel", 1, 40), ("Acme", 2, 15)], [("Borel", 1, 40), ("Acme", 3, 10)], [("Acme", 1, 0)]]
-    for row, answer in zip(rows, expected):
-        assert [(line["name"], line["products_cnt"], line["value"]) for line in json.loads(row.answer)] == answer
-        assert list(map(tuple, query_tables(warehouse, row.sql_text).collect())) == answer
-
-    tries = []
-
-    def hopeless(request, errors):
-        tries.append(len(errors))
-        value = "nothing" if len(errors) % 2 else "1 / (products_cnt - products_cnt)"
-        return f"SELECT 'bars' AS subject, brand_name AS name, products_cnt, {value} AS sugar FROM mart_brand_quality"
-
-    given_up = answers.answer_questions(warehouse, questions.where("question_id = 0"), entries, hopeless)
-    assert given_up.first().status == "failed"
-    assert tries == [0, 1, 2, 3]

@@ -7,8 +7,8 @@ from unittest.mock import Mock
 
 import pytest
 
-from larder.plans import deliveries
-from larder.plans.catalog import BRAND_MART, DIM_CATEGORY, FACT, MERGED_UPDATES, STAGING
+from larder.plans import changes, deliveries, merges
+from larder.plans.catalog import BRAND_MART, DIM_CATEGORY, FACT, STAGING, STANDING_VERSIONS
 from larder.plans.core import current_products
 from larder.plans.marts import MARTS
 from larder.plans.rebuild import rebuild_warehouse
@@ -43,8 +43,9 @@ def assert_marts_follow_fact(warehouse) -> None:
 
 def test_change_feed(spark):
     staged, delivery = staging_rows(spark, *LOADED), stage_delivery(update_rows(spark, *DELIVERED))
-    changes = deliveries.product_changes(current_products(staged), staged, delivery.limit(0), delivery)
-    assert tuples(deliveries.change_feed(changes).select("product_code", "change_type", "changed_columns")) == [
+    winners = changes.winning_versions(current_products(staged), changes.standing_versions(staged), delivery)
+    feed = changes.change_feed(changes.product_changes(winners))
+    assert tuples(feed.select("product_code", "change_type", "changed_columns")) == [
         ("arrives", "insert", None),
         ("moves", "update", "brand_name,last_modified_ts,main_category_en"),
         ("spoils", "delete", None),
@@ -59,9 +60,9 @@ def test_a_merge_that_stopped_is_finished_by_running_it_again(spark, warehouse,
     for failing_table, write in ((FACT, "replace_partitions"), (BRAND_MART, "replace")):
         with monkeypatch.context() as patched, pytest.raises(ConnectionError):
             patched.setattr(warehouse[failing_table], write, Mock(side_effect=ConnectionError))
-            deliveries.merge_delivery(warehouse, updates)
+            merges.merge_delivery(warehouse, updates)
 
-    assert deliveries.merge_delivery(warehouse, updates.union(updates)).isEmpty()
+    assert merges.merge_delivery(warehouse, updates.union(updates)).isEmpty()
     assert brands(warehouse) == {"arrives": "Unknown", "moves": "New", "stays": "Unknown", "ties": "Delivered"}
     assert warehouse[FACT].read().count() == 4
     assert untouched and set(untouched) < set(warehouse[FACT].read().inputFiles())
@@ -69,17 +70,35 @@ def test_a_merge_that_stopped_is_finished_by_running_it_again(spark, warehouse,
     assert_marts_follow_fact(warehouse)
 
 
-def test_later_deliveries_compete_with_earlier_ones_until_a_rebuild(spark, warehouse):
+def test_later_deliveries_compete_with_earlier_ones_and_outlast_a_rebuild(spark, warehouse, monkeypatch):
     build(warehouse, record("1"), record("2"), stages=["raw", "staging", "core"])
     spoiled = (record(code, "2025-01-01", nova_group="7") for code in "12")
-    deliveries.merge_delivery(warehouse, update_rows(spark, *spoiled))
+    merges.merge_delivery(warehouse, update_rows(spark, *spoiled))
     assert brands(warehouse) == {}
     repaired = update_rows(spark, record("1", "2024-12-31"), record("2", "2025-01-02", brands="Back"), first_id=10)
-    deliveries.merge_delivery(warehouse, repaired)
+    with monkeypatch.context() as patched:
+        patched.setattr(merges, "COMPACT_EVERY", 2)
+        patched.setattr(warehouse[STAGING], "read", Mock(side_effect=AssertionError("A later merge read staging.")))
+        merges.merge_delivery(warehouse, repaired)
     assert brands(warehouse) == {"2": "Back"}
+    assert warehouse[STANDING_VERSIONS].read().count() == 2
     rebuild_warehouse(warehouse, ["core"])
     assert brands(warehouse) == {"1": "Unknown", "2": "Unknown"}
-    assert warehouse[MERGED_UPDATES].read().isEmpty()
+    merges.replay_deliveries(warehouse)
+    assert brands(warehouse) == {"2": "Back"}
+    assert tuples(warehouse[DIM_CATEGORY].read()) == [(1, "Unknown", 6)]
+
+
+def test_marts_are_brought_up_to_date_without_the_fact(spark, warehouse, monkeypatch):
+    build(warehouse, *LOADED)
+    with monkeypatch.context() as patched:
+        patched.setattr(merges, "update_marts", postponed := Mock())
+        merges.merge_delivery(warehouse, update_rows(spark, *DELIVERED))
+    assert not any(FACT.name in path for path in postponed.call_args.args[1].inputFiles())
+    with monkeypatch.context() as patched:
+        patched.setattr(warehouse[FACT], "read", Mock(side_effect=AssertionError("The marts read the fact.")))
+        merges.update_marts(*postponed.call_args.args)
+    assert_marts_follow_fact(warehouse)
 
 
 def test_reloading_months_twice_gives_the_same_table(spark, warehouse):

@@ -6,14 +6,17 @@ import hashlib
 import json
 from pathlib import Path
 
+import pyarrow as pa
 import pytest
 
 from larder import cli
-from larder.plans import marts, rebuild, refresh
+from larder.plans import marts, projection, rebuild, refresh
 from larder.plans.access import data_dictionary, query_tables
-from larder.plans.catalog import ANALYST_TABLES, BRAND_MART, FACT, STAGING
+from larder.plans.catalog import ANALYST_TABLES, BRAND_MART, FACT, LANDING_RUNS, STAGING
 from larder.plans.warehouse import Warehouse
-from larder.sources import dumps
+from larder.sources import dumps, volumes
+from larder.sources.quoted_lines import join_quoted_lines
+from larder.sync.manifests import read_manifests
 from tests.builders import DUMP_HEADER, build, dump_line, record, tuples, with_lineage, write_gzip_dump, write_input
 
 
@@ -37,6 +40,10 @@ def names(rows) -> list[tuple]:
     return tuples(rows.select("product_code", "product_name"))
 
 
+def manifest_of(warehouse) -> dict:
+    return json.loads(read_manifests(warehouse.spark, warehouse.output("manifest").latest().path).first()[1])
+
+
 def test_records_survive_the_gzip_reader(spark, tmp_path):
     # Made-up records with quoting of every kind and a byte that isn't UTF-8.
     records = [
@@ -61,34 +68,83 @@ def test_records_survive_the_gzip_reader(spark, tmp_path):
     ]
 
 
-def test_rejected_dumps_are_named_with_every_missing_column(spark, source):
-    with pytest.raises(ValueError, match=": lacking.csv.gz lacks the columns code,brands; void.csv.gz is empty"):
-        refresh.open_dumps(spark, source, strict=True)
+@pytest.mark.parametrize("chunk_lines", [1, 2, 3, 100])
+def test_a_stray_quote_swallows_no_other_record(chunk_lines):
+    # Made-up records, two of them with a quote that never closes.
+    records = [b'1\t"stray', b"2", b'3\t"fine"', b'"4\n""\n"\t"\n"\r', b"", b'"stray ""too""', b"6", b'7\t""']
+    lines = pa.array(b"\n".join(records).split(b"\n"))
+    chunks = (lines[start : start + chunk_lines] for start in range(0, len(lines), chunk_lines))
+    found = pa.Table.from_batches(join_quoted_lines(chunks)).to_pydict()
+    assert found == {"record_bytes": records, "open_quote": [b"stray" in record for record in records]}
+
+
+def test_an_open_quote_is_reported(spark, tmp_path):
+    write_gzip_dump(tmp_path / "[a].gz", *(product_line(str(n), '"Oat' if n == 1 else "Oat") for n in range(1000)))
+    assert projection.project_dumps(spark, str(tmp_path / "[a].gz"), str(tmp_path / "raw")).count() == 1000
+    with pytest.raises(projection.DumpsRefused, match="never closes in 1 records"):
+        projection.project_dumps(spark, str(tmp_path / "[a].gz"), str(tmp_path / "raw"), force=True, strict=True)
+
+
+def test_every_header_is_checked_under_a_cap_and_every_rejection_listed(spark, source, tmp_path):
+    # Made-up faults: a file that isn't gzip, and headers behind a byte-order mark.
+    (Path(source) / "c.csv.gz").write_bytes(b"not gzip")
+    for number in range(40):
+        write_gzip_dump(Path(source) / f"z{number}.csv.gz", header=[f"\ufeff{DUMP_HEADER[0]}", *DUMP_HEADER[1:]])
+    named = "c.csv.gz is unreadable; lacking.csv.gz lacks the columns code,brands; void.csv.gz is empty; z0.csv.gz"
+    with pytest.raises(projection.DumpsRefused, match=f"Rejected 43 of 45 dumps, all listed in .*: {named}"):
+        projection.project_dumps(spark, source, str(tmp_path / "raw"), row_cap=1, strict=True)
+    assert sum(len(path.read_text().splitlines()) for path in tmp_path.glob("raw/_rejected/*/part*.json")) == 43
+
+
+def test_landings_follow_their_settings_and_a_refused_one_changes_nothing(spark, warehouse, tmp_path):
+    def land(**options) -> tuple:
+        refresh.land_dumps(warehouse, str(dump), **options)
+        manifest = manifest_of(warehouse)
+        (status,) = {file["status"] for file in manifest["files"]}
+        return manifest["projection_row_limit"], manifest["rows_written"], status
+
+    lines = ["\t".join(DUMP_HEADER).encode(), *(dump_line(code=str(n), sodium_100g='"1\r\n"') for n in range(10))]
+    write_gzip_dump(dump := tmp_path / "windows.csv.gz", *(line + b"\r" for line in lines), b"", header=None)
+    assert land(crlf=True, row_cap=4) == (4, 4, "built")
+    superseded = {file["local_path"] for file in manifest_of(warehouse)["files"]}
+    assert land(crlf=True) == (None, 10, "built")
+    with pytest.raises(projection.DumpsRefused):
+        land(force=True)
+    assert land(crlf=True) == (None, 10, "reused")
+    assert tuples(warehouse.read_raw().select("sodium_100g")) == [("1\r\n",)] * 10
+    logged = [row[4:7] for row in tuples(warehouse[LANDING_RUNS].read())]
+    assert logged == [(4, "built", 4), (None, "built", 10), (None, "refused", 0), (None, "reused", 0)]
+    assert {row[0] for row in spark.read.parquet(warehouse.output("prune_plan").latest().path).collect()} == superseded
 
 
 def test_a_projection_is_reused_only_if_finished_and_not_forced(spark, source, tmp_path):
     target = tmp_path / "projection"
     (target / "v00000001-full").mkdir(parents=True)
     (target / "v00000001-full/half.csv").write_text("header\nhalf written")
-    assert refresh.project_dumps(spark, source, str(target)).count() == 4
+    assert projection.project_dumps(spark, source, str(target)).count() == 4
     write_gzip_dump(Path(source) / "c.csv.gz", product_line("3"))
-    assert refresh.project_dumps(spark, source, str(target)).count() == 4
-    assert refresh.project_dumps(spark, source, str(target), force=True).count() == 5
+    assert projection.project_dumps(spark, source, str(target)).count() == 4
+    assert projection.project_dumps(spark, source, str(target), force=True).count() == 5
 
 
-def test_a_sample_opens_only_the_files_that_it_needs(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(refresh, "FILES_OPENED_FIRST", 1)
+def test_a_sample_inflates_only_the_files_that_it_needs(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(volumes, "POSITIONS_PER_VOLUME", 2)
     for number in range(8):
         write_gzip_dump(tmp_path / f"a+b c/{number}.csv.gz", product_line(f"{number}a"), product_line(f"{number}b"))
-    # A made-up file that would fail the job if it were opened.
-    (tmp_path / "a+b c/9.csv.gz").write_bytes(b"not gzip")
+    # A made-up file, cut off on purpose, that would fail the job if it were read to its end.
+    write_gzip_dump(cut := tmp_path / "a+b c/9.csv.gz", *map(product_line, map(str, range(20_000))))
+    cut.write_bytes(cut.read_bytes()[:-100])
 
     def sample(source: str, n: int) -> list[tuple]:
-        rows = refresh.build_sample(spark, str(tmp_path / source), str(tmp_path / "sample"), n, overwrite=True)
+        rows = projection.build_sample(spark, str(tmp_path / source), str(tmp_path / "sample"), n, overwrite=True)
         return tuples(rows.select("sample_no", "product_code", "source_path"))
 
     assert sample("a+b c", 3) == [(1, "0a", "0.csv.gz"), (2, "0b", "0.csv.gz"), (3, "1a", "1.csv.gz")]
     assert sample("a+b c/5.csv.gz", 1) == [(1, "5a", "5.csv.gz")]
+    with pytest.raises(FileExistsError):
+        projection.build_sample(spark, str(tmp_path / "a+b c"), str(tmp_path / "sample"), 2)
+    with pytest.raises(FileNotFoundError):
+        projection.build_sample(spark, str(tmp_path / "absent"), str(tmp_path / "sample"), 1)
 
 
 def test_bad_arguments_are_refused(spark, warehouse, source, tmp_path):
@@ -101,7 +157,7 @@ def test_bad_arguments_are_refused(spark, warehouse, source, tmp_path):
     with pytest.raises(ValueError, match="row cap"):
         refresh.refresh_warehouse(warehouse, source, row_cap=0)
     with pytest.raises(FileNotFoundError):
-        refresh.build_sample(spark, str(tmp_path / "absent"), str(tmp_path / "sample"))
+        projection.build_sample(spark, str(tmp_path / "absent"), str(tmp_path / "sample"))
 
 
 def test_modes_have_their_own_raw_files_and_share_the_curated_tables(spark, warehouse, source):
@@ -110,8 +166,10 @@ def test_modes_have_their_own_raw_files_and_share_the_curated_tables(spark, ware
     first_marts = tuples(marts.stacked_marts(warehouse))
 
     root = Path(warehouse.root.path.removeprefix("file:"))
-    (manifest,) = [json.loads(line) for path in root.glob("runs/*/full/manifest/*/*.json") for line in path.open()]
-    assert {file["kind"] for file in manifest["files"]} == {"source_csv_gz", "projected_csv"}
+    manifest = manifest_of(warehouse)
+    assert {file["kind"] for file in manifest["files"]} == {"source_csv_gz", "projected_csv", "other"}
+    copies = {file["sha256"] for file in manifest["files"] if file["kind"] == "source_csv_gz"}
+    assert copies == {hashlib.sha256(path.read_bytes()).hexdigest() for path in Path(source).iterdir()}
     contents = [(root / file["local_path"]).read_bytes() for file in manifest["files"]]
     checksums = [hashlib.sha256(content).hexdigest() for content in contents]
     assert [file["sha256"] for file in manifest["files"]] == checksums
@@ -123,7 +181,7 @@ def test_modes_have_their_own_raw_files_and_share_the_curated_tables(spark, ware
     assert names(warehouse[FACT].read()) == [("1", "Oat bar"), ("2", "older")]
     assert (sample.read_raw().count(), warehouse.read_raw().count()) == (2, 4)
 
-    refresh.refresh_warehouse(warehouse, "no longer needed")
+    refresh.refresh_warehouse(warehouse, source)
     assert tuples(marts.stacked_marts(warehouse)) == first_marts
 
 
@@ -158,6 +216,7 @@ def test_command_line(warehouse, source, capsys, tmp_path):
         return cli.main(["--root", warehouse.root.path, "--dataset", warehouse.dataset, *arguments], warehouse.spark)
 
     assert run("refresh", source, "--rows", "3") == 0
+    assert run("refresh", f"{source}/lacking.csv.gz", "--force") == 1
     statement = "SELECT product_name FROM fact_products_current WHERE product_code = :code"
     assert run("sql", statement, "--parameter", "code=2") == 0
     assert "later" in capsys.readouterr().out

@@ -98,6 +98,7 @@ EQUIVALENT_SQL = {
     assistant.retrieve_tables: assistant_sql.SIMILAR_TABLES,
     assistant.retrieve_columns: assistant_sql.SIMILAR_COLUMNS,
     assistant.retrieve_guidance: assistant_sql.SIMILAR_GUIDANCE,
+    assistant.answer_gold_questions: assistant_sql.GOLD_ANSWERS,
     streaming.stream_staging_ingest: streaming_sql.STAGED_UPDATES,
     streaming.stream_fact_upsert: streaming_sql.UPDATED_PRODUCTS,
     streaming.stream_brand_mart: streaming_sql.BRAND_QUALITY_OF_UPDATES,

@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from larder.plans.access import query_tables
 from larder.plans.catalog import FACT, STAGING
 from larder.plans.queries import built_warehouse
+from larder.plans.rebuild import rebuild_warehouse
 from larder.sources.inputs import input_path, read_input, stream_input
 from larder.streaming import brand_mart, duckdb_sql, products, questions
 from larder.streaming.sinks import run_until_idle
@@ -32,7 +36,7 @@ def stream_with_a_crash(spark, folder, tmp_path, monkeypatch):
 
         return write_then_fail
 
-    def run(job, input_table: str, stored_table) -> None:
+    def run(job, input_table: str, stored_table):
         def catch_up() -> None:
             run_until_idle(job(stream_input(spark, str(tmp_path), input_table, files_per_batch=1)))
 
@@ -46,7 +50,9 @@ def stream_with_a_crash(spark, folder, tmp_path, monkeypatch):
             catch_up()
         write_input(tmp_path, input_table, rows[2::3], "third")
         catch_up()
+        return catch_up
 
+    monkeypatch.setattr(brand_mart, "COMPACT_EVERY", 2)
     return run
 
 
@@ -64,13 +70,22 @@ def stream_with_a_crash(spark, folder, tmp_path, monkeypatch):
     ids=["staging", "daily_edits", "delivery_quality", "brand_versions", "brand_totals"],
 )
 def test_update_streams(warehouse, folder, stream_with_a_crash, job, crashing_table, table, sql):
-    stream_with_a_crash(lambda updates: job(warehouse, updates), "product_updates", warehouse[crashing_table])
-    assert_matches_sql(warehouse[table].read(), sql, folder)
+    catch_up = stream_with_a_crash(partial(job, warehouse), "product_updates", warehouse[crashing_table])
+    warehouse.spark.sql(f"DROP TABLE {warehouse[table].name}")
+    found_by_name = query_tables(warehouse.in_mode("full"), f"TABLE {table.name}")
+    assert_matches_sql(found_by_name.select(*table.columns), sql, folder)
+    if table is STAGING:
+        warehouse[table].replace(warehouse[table].read_or_empty().limit(0))
+        catch_up()
+        assert_matches_sql(warehouse[table].read(), sql, folder)
 
 
 def test_fact_stream(spark, folder, stream_with_a_crash):
     warehouse = built_warehouse(spark, folder, "core")
-    stream_with_a_crash(lambda updates: products.upsert_fact(warehouse, updates), "product_updates", warehouse[FACT])
+    catch_up = stream_with_a_crash(partial(products.upsert_fact, warehouse), "product_updates", warehouse[FACT])
+    assert_matches_sql(warehouse[FACT].read().drop("category_id"), duckdb_sql.UPDATED_PRODUCTS, folder)
+    rebuild_warehouse(warehouse, ["core"])
+    catch_up()
     assert_matches_sql(warehouse[FACT].read().drop("category_id"), duckdb_sql.UPDATED_PRODUCTS, folder)
 
 

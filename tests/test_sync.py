@@ -6,6 +6,7 @@ import hashlib
 import json
 from datetime import datetime
 
+from larder.sources import files as file_jobs
 from larder.sources.inputs import INPUT_SCHEMAS
 from larder.sync import manifests, plan
 from tests.builders import frame, tuples
@@ -18,10 +19,6 @@ def inventory(spark, sizes: dict[str, int], checksum: bool = False):
     return manifests.measure_files(frame(spark, INPUT_SCHEMAS["local_files"], files), checksum)
 
 
-def written_records(folder) -> list[str]:
-    return [line for path in folder.glob("*.json") for line in path.read_text().splitlines()]
-
-
 def test_applying_a_plan_leaves_nothing_to_do(spark):
     no_manifests = frame(spark, INPUT_SCHEMAS["manifests"], [])
     chosen = plan.choose_files(inventory(spark, {"a": 10, "b": 20, "c": 30}), no_manifests)
@@ -43,25 +40,29 @@ def test_applying_a_plan_leaves_nothing_to_do(spark):
 def test_a_written_manifest_reveals_a_change_that_keeps_the_size(spark, tmp_path):
     files = inventory(spark, {"a": 1, "b": 2, "_empty": 0}, checksum=True)
     manifests.write_manifests(manifests.manifest_entries(files), str(tmp_path / "out"))
-    (text,) = written_records(tmp_path / "out")
-    noted = frame(spark, INPUT_SCHEMAS["manifests"], [("manifests/shop_files.json", text)])
+    noted = manifests.read_manifests(spark, str(tmp_path / "out"))
     changed = files.replace(hashlib.sha256(b"xx").hexdigest(), hashlib.sha256(b"yy").hexdigest())
     assert [row[2] for row in tuples(manifests.audit_manifests(noted, changed))] == ["ok", "ok", "checksum_differs"]
 
 
-def test_a_long_manifest_runs_over_pages(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(manifests, "FILES_PER_RECORD", 20)
-    entries = manifests.manifest_entries(inventory(spark, {str(n): 2 for n in range(50)}))
-    manifests.write_manifests(entries, str(tmp_path / "out"))
-    pages = [json.loads(line) for line in written_records(tmp_path / "out")]
-    headings = sorted((page["page"], page["pages"], page["total_bytes"]) for page in pages)
-    assert headings == [(n, 3, 100) for n in (1, 2, 3)]
-    assert [file["sha256"] for page in pages for file in page["files"]] == [None] * 50
-
-
-def test_inventory_of_a_file_system(spark, tmp_path):
-    path = tmp_path / "my data/deep er/100%.csv"
-    path.parent.mkdir(parents=True)
-    path.write_bytes(b"abc")
-    expected = [("deep er/100%.csv", 3, hashlib.sha256(b"abc").hexdigest())]
+def test_a_long_manifest_is_one_record_that_audit_and_sync_read_whole(spark, tmp_path):
+    names = spark.range(60_000).selectExpr("concat(if(id < 2, 'stall', 'shop'), '/full/\"', id) AS name")
+    files = names.selectExpr("concat('data/', name) AS local_path", "2L AS size_bytes", "string(null) AS sha256")
+    manifests.write_manifests(manifests.manifest_entries(files), str(tmp_path / "out"))
+    noted = manifests.read_manifests(spark, str(tmp_path / "out"))
+    records = [json.loads(text) for _, text in tuples(noted)]
+    assert [(len(record["files"]), record["total_bytes"]) for record in records] == [(59_998, 119_996), (2, 4)]
+    assert tuples(manifests.audit_manifests(noted, files).groupBy("status").count()) == [("ok", 60_000)]
+    objects = names.selectExpr("concat('raw/', name) AS object_key", "2L AS size_bytes")
+    actions = plan.reconcile_inventory(plan.choose_files(files, noted), objects)
+    assert tuples(actions.groupBy("action").count()) == [("SKIP", 60_000)]
+
+
+def test_inventory_of_a_file_system(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(file_jobs, "ENTRIES_PER_TASK", 1)
+    contents = {".hidden": b"a", "_marker/b.gz": b"b", "deep er/100%.csv": b"abc" * 4_000_000, "deep er/x/empty": b""}
+    for name, content in contents.items():
+        (tmp_path / "my data" / name).parent.mkdir(parents=True, exist_ok=True)
+        (tmp_path / "my data" / name).write_bytes(content)
+    expected = [(name, len(content), hashlib.sha256(content).hexdigest()) for name, content in contents.items()]
     assert tuples(manifests.file_inventory(spark, str(tmp_path / "my data"))) == expected
