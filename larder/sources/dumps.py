@@ -167,7 +167,7 @@ def check_headers(
     """
     require_source(spark, path)
     uris = ((uri, unquote(uri).replace(":///", ":/", 1)) for uri in _scan_lines(spark, [path]).inputFiles())
-    start = F.udf(_peek, "size_bytes bigint, header binary, goes_on boolean")("path").alias("start")
+    start = F.udf(_peek, "size_bytes bigint, header binary, goes_on boolean", useArrow=True)("path").alias("start")
     files = few_rows(spark, "uri string, path string", uris).select(*_place(spark, path, F.col("uri")), "path", start)
     header = _without_return("start.header") if crlf else F.col("start.header")
     dumps = files.groupBy("dump_file").agg(

@@ -92,7 +92,7 @@ def _sha256(path: str) -> str:
 
 def with_checksums(files: DataFrame) -> DataFrame:
     """The files with the `sha256` of their content, whatever its size."""
-    return _spread(files).withColumn("sha256", F.udf(_sha256, "string")("path"))
+    return _spread(files).withColumn("sha256", F.udf(_sha256, "string", useArrow=True)("path"))
 
 
 def _copy(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

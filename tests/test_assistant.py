@@ -49,7 +49,7 @@ def test_past_questions_are_true_matches_and_nearly_all_are_found(spark, either_
     assert np.mean([similarity >= best[own] - 0.02 for own, _, similarity in found]) >= 0.9
 
 
-def test_lone_rewordings_are_found_in_a_long_log_with_or_without_topics(spark, tmp_path):
+def test_lone_rewordings_are_found_in_a_long_log_with_or_without_topics(spark, tmp_path, record_property):
     def recall(topics: int, originals: int = 10_000) -> float:
         noise = np.random.default_rng(topics)
         first, other = (unit_rows(noise.normal(size=(originals, DIMENSIONS))) for _ in range(2))
@@ -66,7 +66,7 @@ def test_lone_rewordings_are_found_in_a_long_log_with_or_without_topics(spark, t
         return len(found) / originals
 
     recalls = run_together(spark, [lambda: recall(0), lambda: recall(3)])
-    print("Recall without topics and with three:", recalls)
+    record_property("recalls", recalls)
     assert min(recalls) >= 0.95
 
 
