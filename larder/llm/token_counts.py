@@ -5,6 +5,7 @@ boundary between two pre-tokens (the runs within which a tokenizer merges) that
 alike, away from either cut. That is safe because the pre-tokenizer scans from left to right without
 looking back: the left chunk is right up to that boundary, since the pre-token after it is complete,
 and a scan that restarts at a true boundary stays true, so the right chunk is right from there on.
+For a SentencePiece model the two characters around a boundary prove it, since no piece joins them.
 Where an overlap holds no such boundary, the text is cut again with wider overlaps.
 """
 
@@ -19,8 +20,8 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from larder.llm.batches import list_lengths, run_starts, text_slices
-from larder.llm.tokenizer import TextEncoder, shared_encoder
+from larder.llm.batches import list_lengths, text_slices
+from larder.llm.tokenizer import Located, TextEncoder, shared_encoder
 from larder.llm.words import text_or_empty
 from larder.operators.joins import lookup_join
 from larder.runtime import materialize, stack
@@ -49,12 +50,12 @@ def _cut(stride: int, overlap: int, batches: Iterator[pa.RecordBatch]) -> Iterat
             yield pa.RecordBatch.from_pylist([row | chunk], _CHUNKS)
 
 
-def _boundaries(tokens: np.ndarray, pre_tokens: np.ndarray, origin: int, overlap: int, guard: int) -> dict[int, int]:
+def _boundaries(chunk: Located, origin: int, overlap: int, guard: int) -> dict[int, int]:
     """The number of tokens before each boundary that lies well inside the overlap starting at `origin`.
 
-    The key is a hash of the places and ids of the two pre-tokens around it. `tokens` has the rows
-    (start, end, id), and `pre_tokens` holds the index of each first token and then their number.
+    The key is a hash of the places and ids of the two pre-tokens around it.
     """
+    tokens, pre_tokens = chunk.tokens, np.append(chunk.pre_tokens, len(chunk.tokens))
     first, boundary, end = pre_tokens[:-2], pre_tokens[1:-1], pre_tokens[2:]
     inside = (tokens[first, 0] >= origin + guard) & (tokens[end - 1, 1] <= origin + overlap - guard)
     return {
@@ -67,19 +68,14 @@ def _encode_chunks(
     encoder: Callable[[], TextEncoder], stride: int, overlap: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     """Each chunk's side of the seams at its two ends. The text's own end and start make seam 0."""
-    tokenizer = encoder().tokenizer
-    specials = tokenizer.get_added_tokens_decoder().values()
-    guard = _LOOKAHEAD_CHARS + max((len(special.content) for special in specials), default=0)
+    guard = _LOOKAHEAD_CHARS + encoder().longest_special
     for batch in text_slices(batches):
         sides = []
         for row in batch.to_pylist():
-            encoding = tokenizer.encode(row["text"], add_special_tokens=False)
-            places = np.array(encoding.offsets, np.int64).reshape(-1, 2)
-            tokens = np.column_stack([places, np.array(encoding.ids, np.int64)])
-            pre_tokens = np.append(run_starts(np.array(encoding.word_ids)), len(tokens))
+            chunk = encoder().locate(row["text"])
             before, after = row["chunk"], (row["chunk"] + 1) % row["chunks"]
-            head = _boundaries(tokens, pre_tokens, 0, overlap, guard) if before else {_TEXT_EDGE: 0}
-            tail = _boundaries(tokens, pre_tokens, stride, overlap, guard) if after else {_TEXT_EDGE: len(tokens)}
+            head = _boundaries(chunk, 0, overlap, guard) if before else {_TEXT_EDGE: 0}
+            tail = _boundaries(chunk, stride, overlap, guard) if after else {_TEXT_EDGE: len(chunk.tokens)}
             sides.append({"digest": row["digest"], "seam": before, "right": head})
             sides.append({"digest": row["digest"], "seam": after, "left": tail})
         yield pa.RecordBatch.from_pylist(sides, _SEAMS)
@@ -114,7 +110,7 @@ def count_tokens(
 ) -> DataFrame:
     """For every row: `doc_id`, `n_bytes`, `n_tokens` and the `n_chunks` that it was encoded in.
 
-    The counts are those of the `tokenizers` file for the whole text, without added special tokens.
+    The counts are those of the `.json` or `.model` file for the whole text, without added special tokens.
     A text of up to `chunk_chars` is its own only chunk. Overlaps widen until all seams of a text
     align, so one that is a single endless word ends up as one chunk too.
 

@@ -1,4 +1,4 @@
-"""Token ids for many texts at once, exactly as the `tokenizers` library gives them."""
+"""Token ids for many texts at once, exactly as the `tokenizers` or `sentencepiece` library gives them."""
 
 from __future__ import annotations
 
@@ -7,16 +7,18 @@ import os
 import string
 from collections.abc import Callable
 from functools import partial
-from itertools import batched, chain
+from itertools import batched, chain, pairwise
 from pathlib import Path
+from typing import NamedTuple, Protocol
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import sentencepiece
 import tokenizers
 from pyspark.sql import SparkSession
 
-from larder.llm.batches import as_lists, list_lengths, offsets_of, once_per_worker
+from larder.llm.batches import as_lists, list_lengths, offsets_of, once_per_worker, run_starts
 from larder.llm.words import split_words
 
 REMEMBERED_WORDS = 1_500_000
@@ -55,30 +57,99 @@ def _joined(lists: pa.ListArray, counts: np.ndarray) -> pa.ListArray:
     return as_lists(lists.flatten(), np.diff(offsets_of(list_lengths(lists))[offsets_of(counts)]))
 
 
-class TextEncoder:
+class Located(NamedTuple):
+    """A text's `tokens` as rows (start, end, id), and the index of the first token of each pre-token.
+
+    A pre-token is a stretch of the text across whose ends the tokenizer never merges.
+    """
+
+    tokens: np.ndarray
+    pre_tokens: np.ndarray
+
+    @classmethod
+    def of(cls, offsets: list[tuple[int, int]], ids: list[int], pre_tokens: np.ndarray | list[int]) -> Located:
+        """The tokens with these ids and offsets in code points."""
+        tokens = np.column_stack([np.array(offsets, np.int64).reshape(-1, 2), np.array(ids, np.int64)])
+        return cls(tokens, np.asarray(pre_tokens, np.int64))
+
+
+class TextEncoder(Protocol):
     """Encodes texts without added special tokens, truncation or padding."""
 
+    longest_special: int
+
+    def encode(self, texts: pa.Array) -> pa.ListArray:
+        """The ids of each text."""
+
+    def locate(self, text: str) -> Located:
+        """The tokens of one text with their places."""
+
+
+class PieceEncoder:
+    """A `sentencepiece` model. It has no pre-tokenizer, but it only ever joins characters that stand
+    side by side in one of its pieces, so any other two characters have a boundary between them.
+    """
+
+    longest_special = 0
+
+    def __init__(self, model: bytes) -> None:
+        self._model = sentencepiece.SentencePieceProcessor(model_proto=model)
+        is_marker = (self._model.is_byte, self._model.is_control, self._model.is_unknown)
+        self._spellings = [
+            "" if any(test(number) for test in is_marker) else self._model.id_to_piece(number)
+            for number in range(self._model.vocab_size())
+        ]
+        self._joinable = {left + right for piece in self._spellings for left, right in pairwise(piece)}
+
+    def encode(self, texts: pa.Array) -> pa.ListArray:
+        """The ids of each text."""
+        return pa.array([np.array(self._model.encode(text), np.int32) for text in texts.to_pylist()], _IDS)
+
+    def locate(self, text: str) -> Located:
+        """The tokens of one text with their places."""
+        encoding = self._model.encode_as_offset_mapping(text)
+        offsets, ids = encoding["offsets"], encoding["ids"]
+        neighbours = pairwise(self._spellings[number] for number in ids)
+        # Of the tokens that spell one character byte by byte, only the last has a width.
+        later = [
+            index
+            for index, ((start, end), (left, right)) in enumerate(zip(offsets, neighbours), 1)
+            if start < end and left[-1:] + right[:1] not in self._joinable
+        ]
+        return Located.of(offsets, ids, [0, *later] if ids else [])
+
+
+class JsonEncoder:
+    """A `tokenizers` definition."""
+
     def __init__(self, definition: str) -> None:
         # Spark already runs one task on each core.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self.tokenizer = tokenizers.Tokenizer.from_str(definition)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
+        specials = self.tokenizer.get_added_tokens_decoder().values()
+        self.longest_special = max((len(special.content) for special in specials), default=0)
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The ids of each text."""
         ids = (self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids for text in texts.to_pylist())
         return pa.array([np.array(text_ids, np.int32) for text_ids in ids], _IDS)
 
+    def locate(self, text: str) -> Located:
+        """The tokens of one text with their places."""
+        encoding = self.tokenizer.encode(text, add_special_tokens=False)
+        return Located.of(encoding.offsets, encoding.ids, run_starts(np.array(encoding.word_ids)))
+
 
-class WordwiseEncoder(TextEncoder):
+class WordwiseEncoder(JsonEncoder):
     """For tokenizers that encode each word alone: asks the library only about words it hasn't seen.
 
     Words repeat so much that this is several times faster. Forgetting a word changes no result.
     """
 
     def __init__(self, definition: str) -> None:
-        TextEncoder.__init__(self, definition)
+        JsonEncoder.__init__(self, definition)
         splitters = tokenizers.pre_tokenizers
         self._merges_only = tokenizers.Tokenizer(self.tokenizer.model)
         self._merges_only.pre_tokenizer = splitters.Sequence(
@@ -114,7 +185,7 @@ class WordwiseEncoder(TextEncoder):
         simple = letters_only.to_numpy(zero_copy_only=False)
         new_simple, new_other = np.flatnonzero((slots < 0) & simple), np.flatnonzero((slots < 0) & ~simple)
         new = np.concatenate([new_simple, new_other])
-        new_ids = [self._encode_letters(words.take(new_simple)), TextEncoder.encode(self, words.take(new_other))]
+        new_ids = [self._encode_letters(words.take(new_simple)), JsonEncoder.encode(self, words.take(new_other))]
         slots[new] = len(self._words) + np.arange(len(new))
         self._words = pa.concat_arrays([self._words, words.take(new)])
         self._ids = pa.concat_arrays([self._ids, *new_ids])
@@ -138,9 +209,11 @@ def build_encoder(definition: str) -> TextEncoder:
         and not steps["model"].get("dropout")
         and all(added["content"] in ("<|startoftext|>", "<|endoftext|>") for added in steps["added_tokens"])
     )
-    return WordwiseEncoder(definition) if wordwise else TextEncoder(definition)
+    return WordwiseEncoder(definition) if wordwise else JsonEncoder(definition)
 
 
 def shared_encoder(spark: SparkSession, path: str) -> Callable[[], TextEncoder]:
-    """A function that gives tasks the encoder for a `tokenizers` JSON file, which only this machine needs."""
+    """A function that gives tasks the encoder for a `.json` or `.model` file, which only this machine needs."""
+    if path.endswith(".model"):
+        return once_per_worker(spark, partial(PieceEncoder, Path(path).read_bytes()))
     return once_per_worker(spark, partial(build_encoder, Path(path).read_text(encoding="utf-8")))

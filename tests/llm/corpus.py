@@ -14,6 +14,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
+from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
 from larder.llm.queries import TOKENIZER
@@ -53,13 +54,16 @@ def words(text: str | None) -> list[str]:
 
 
 @cache
-def _library_tokenizer(name: str) -> Tokenizer:
-    return Tokenizer.from_file(tokenizer_file(name))
+def _library_encode(name: str) -> Callable[[str], list[int]]:
+    if name.endswith(".model"):
+        return SentencePieceProcessor(model_file=tokenizer_file(name)).encode
+    tokenizer = Tokenizer.from_file(tokenizer_file(name))
+    return lambda text: tokenizer.encode(text, add_special_tokens=False).ids
 
 
 @cache
 def library_ids(text: str | None, name: str = TOKENIZER) -> list[int]:
-    return _library_tokenizer(name).encode(text or "", add_special_tokens=False).ids
+    return _library_encode(name)(text or "")
 
 
 def with_odd_rows(texts: list[str]) -> list[tuple]:

@@ -18,11 +18,12 @@ from tests.compare import tables_folder
 from tests.llm.corpus import collect_all, documents, library_ids, prose, same_rows, shared_rows, with_odd_rows
 
 BYTE_TOKENIZER = "byte_bpe_50k.json"
+PIECE_TOKENIZER = "piece_bpe_32k.model"
 SMALL = Layout(capacity=64)
 
 # Made-up fragments at which a cut, or encoding word by word, could go wrong.
 _FRAGMENTS = [
-    *"Word word's 'll DON'T ÉTÉ ß ÿ İ ΣΑΣ é ́ 한 ᄒ ᅡ 😀 日本語 2024 3.5% ... !? ' <| |> </w>".split(),
+    *"Word word's 'll DON'T ÉTÉ ß ÿ İ ΣΑΣ é ́ 한 ᄒ ᅡ 😀 日本語 2024 3.5% ... !? ' <| |> </w> <s> ▁ 𝒵".split(),
     *("<|endoftext|>", "<|ENDOFTEXT|>", "<|startoftext|>", " ", " ", "\x1c", "\x85", "\x00", "\n\n", "\t"),
     *[" "] * 12,
 ]
@@ -53,6 +54,7 @@ def found(spark):
         large=True,
         word_counts=lambda: counted(ROWS),
         byte_counts=lambda: counted(ROWS, BYTE_TOKENIZER),
+        piece_counts=lambda: counted(ROWS, PIECE_TOKENIZER),
         shared_counts=lambda: queries.token_counts(spark, tables_folder("sf0.01")),
         shared_pieces=lambda: queries.packed_pieces(spark, tables_folder("sf0.01")),
         pieces=lambda: packed(ROWS),
@@ -70,10 +72,24 @@ def test_encoding_word_by_word_is_exact(spark):
         assert encoder.encode(pa.array(texts)).to_pylist() == list(map(library_ids, texts))
 
 
-@pytest.mark.parametrize(("job", "name"), [("word_counts", queries.TOKENIZER), ("byte_counts", BYTE_TOKENIZER)])
+def test_no_ending_changes_the_pieces_before_a_boundary(spark):
+    encoder = shared_encoder(spark, tokenizer_file(PIECE_TOKENIZER))()
+    for seed in range(100):
+        text = tangle(seed, 30)
+        tokens, pre_tokens = encoder.locate(text)
+        for index in pre_tokens[1:]:
+            altered = text[: tokens[index, 0] + 1] + tangle(seed + 1, 3)
+            assert library_ids(altered, PIECE_TOKENIZER)[:index] == tokens[:index, 2].tolist()
+
+
+@pytest.mark.parametrize(
+    ("job", "name"),
+    [("word_counts", queries.TOKENIZER), ("byte_counts", BYTE_TOKENIZER), ("piece_counts", PIECE_TOKENIZER)],
+)
 def test_spliced_counts_equal_those_of_the_whole_text(found, job, name):
     expected = [(doc_id, len((text or "").encode()), len(library_ids(text, name))) for doc_id, text in ROWS]
     assert same_rows((row[:3] for row in found[job]), expected)
+    assert max(row.n_chunks for row in found[job]) > 50
 
 
 def test_overlaps_widen_only_where_they_must(found):
