@@ -1,4 +1,4 @@
-"""Finding email addresses, IP addresses, card numbers and phone numbers in one text, and masking spans."""
+"""Finding email and IP addresses, card and phone numbers and named phrases in one text, and masking spans."""
 
 from __future__ import annotations
 
@@ -64,6 +64,29 @@ def find_identifiers(text: str) -> list[Span]:
     ]
 
 
+class ProtectedEntities:
+    """What no text may disclose: all identifiers, and `phrases` such as diagnoses or the names of clients.
+
+    A phrase matches as whole words, whatever their case and the white space between them.
+    """
+
+    def __init__(self, phrases: Iterable[str] = ()) -> None:
+        if isinstance(phrases, str):
+            raise TypeError("Give the protected phrases as a list, even if there is only one.")
+        patterns = {r"\s+".join(map(re.escape, phrase.split())) for phrase in phrases} - {""}
+        longest_first = "|".join(sorted(patterns, key=lambda pattern: (-len(pattern), pattern)))
+        self._phrases = re.compile(rf"(?<!\w)(?:{longest_first})(?!\w)", re.IGNORECASE) if patterns else None
+
+    def may_occur(self, text: Column) -> Column:
+        """False only for null and for texts in which `find` finds nothing."""
+        return text.isNotNull() if self._phrases else may_hold_identifiers(text)
+
+    def find(self, text: str) -> list[Span]:
+        """The text's identifiers, followed by its phrases."""
+        matches = self._phrases.finditer(text) if self._phrases else ()
+        return [*find_identifiers(text), *(Span("phrase", *match.span(), "[PROTECTED]") for match in matches)]
+
+
 def find_adjoining(text: str, spans: list[Span]) -> list[Span]:
     """Identifiers that only show once `spans` are masked, such as a card right after an IP address."""
     adjoining: list[Span] = []
@@ -79,8 +102,8 @@ def find_adjoining(text: str, spans: list[Span]) -> list[Span]:
 
 
 def entity_of(text: str, span: Span) -> str:
-    """The identifier in a form that is the same however it was typed."""
-    found = text[span.start : span.end]
+    """The identifier or phrase in a form that is the same however it was typed."""
+    found = " ".join(text[span.start : span.end].split())
     return f"{span.kind}:{_digits(found) if span.kind in ('card', 'phone') else found.lower()}"
 
 

@@ -1,4 +1,4 @@
-"""Masking personal identifiers, and the terms from which a reader could infer them again.
+"""Masking personal identifiers and protected phrases, and the terms from which a reader could infer them again.
 
 Removing an address protects nobody while the rare name that always stands beside it remains. After
 Sánchez and Batet (2016), the disclosure of a term t about a protected entity c is the share of the
@@ -13,7 +13,7 @@ from __future__ import annotations
 
 import re
 import string
-from collections.abc import Iterator
+from collections.abc import Collection, Iterator
 from functools import partial
 
 import numpy as np
@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from larder.llm.batches import as_lists, summed, tally, text_slices
-from larder.llm.personal_data import Span, entity_of, find_adjoining, find_identifiers, mask, may_hold_identifiers
+from larder.llm.personal_data import ProtectedEntities, Span, entity_of, find_adjoining, mask
 from larder.llm.words import WORD, Words, split_words, text_or_empty
 from larder.operators.joins import broadcast_if_small, lookup_join
 from larder.runtime import materialize, write_and_read
@@ -51,9 +51,9 @@ def _text_key(text: Column) -> Column:
     return F.struct(F.xxhash64(text).alias("high"), F.xxhash64(F.lit(1), text).alias("low")).alias("text_key")
 
 
-def _find_mentions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _find_mentions(protected: ProtectedEntities, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in text_slices(batches):
-        found = [(text, find_identifiers(text)) for text in batch["text"].to_pylist()]
+        found = [(text, protected.find(text)) for text in batch["text"].to_pylist()]
         entities = [sorted({entity_of(text, span) for span in spans}) for text, spans in found]
         around = [mask(text, (span._replace(replacement=" ") for span in spans)) for text, spans in found]
         terms = _distinct_terms(pa.array(around, pa.string()))
@@ -72,16 +72,20 @@ def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch({"term": terms.vocabulary, "n": counts})
 
 
-def revealing_terms(docs: DataFrame, *, threshold: float = 0.9, min_texts: int = 3, text: str = "text") -> DataFrame:
+def revealing_terms(
+    docs: DataFrame, *, phrases: Collection[str] = (), threshold: float = 0.9, min_texts: int = 3, text: str = "text"
+) -> DataFrame:
     """For each text, by its `text_key`: every `term` with a `disclosure` of at least `threshold`.
 
-    That is the most the term tells about any identifier in the same text. A word that happens to occur
-    once would seem to give its neighbour away, so a pair counts only if `min_texts` different texts
-    hold it. Exact copies add to the probabilities but are no further evidence.
+    That is the most the term tells about any identifier, or any of the `phrases`, in the same text. A
+    word that happens to occur once would seem to give its neighbour away, so a pair counts only if
+    `min_texts` different texts hold it. Exact copies add to the probabilities but are no further evidence.
     """
-    suspects = docs.where(may_hold_identifiers(F.col(text)))
+    protected = ProtectedEntities(phrases)
+    suspects = docs.where(protected.may_occur(F.col(text)))
     mentions = suspects.select(_text_key(F.col(text)), text_or_empty(text).alias("text")).mapInArrow(
-        _find_mentions, "text_key struct<high bigint, low bigint>, entities array<string>, terms array<string>"
+        partial(_find_mentions, protected),
+        "text_key struct<high bigint, low bigint>, entities array<string>, terms array<string>",
     )
     mentions = write_and_read(
         mentions.groupBy("text_key").agg(
@@ -136,17 +140,19 @@ def _term_spans(text: str, identifiers: list[Span], disclosures: dict[str, float
             yield Span("term", start, start + len(written), replacement)
 
 
-def _all_spans(text: str, disclosures: dict[str, float], remove_at: float) -> list[Span]:
-    spans = find_identifiers(text)
+def _all_spans(text: str, protected: ProtectedEntities, disclosures: dict[str, float], remove_at: float) -> list[Span]:
+    spans = protected.find(text)
     if disclosures:
         spans = [*spans, *_term_spans(text, spans, disclosures, remove_at)]
     return spans + find_adjoining(text, spans)
 
 
-def _rewrite(remove_at: float, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _rewrite(
+    protected: ProtectedEntities, remove_at: float, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     for batch in text_slices(batches):
         texts, risks = batch["text"].to_pylist(), batch["disclosures"].to_pylist()
-        spans = [_all_spans(text, dict(disclosures or ()), remove_at) for text, disclosures in zip(texts, risks)]
+        spans = [_all_spans(text, protected, dict(risk or ()), remove_at) for text, risk in zip(texts, risks)]
         masked = pa.array(map(mask, texts, spans), pa.string())
         yield pa.record_batch({"row": batch["row"], "text": masked, "spans": pa.array(spans, _SPANS)})
 
@@ -154,6 +160,7 @@ def _rewrite(remove_at: float, batches: Iterator[pa.RecordBatch]) -> Iterator[pa
 def sanitise(
     docs: DataFrame,
     *,
+    phrases: Collection[str] = (),
     generalise_at: float = 0.9,
     remove_at: float = 0.98,
     min_texts: int = 3,
@@ -162,22 +169,23 @@ def sanitise(
 ) -> DataFrame:
     """The rows of `docs` with their `text` sanitised, and in column `spans` what was replaced.
 
-    Identifiers give way to their kind, such as [EMAIL]. In a text that holds one, a term that discloses
-    at least `generalise_at` of it gives way to its class, such as [NAME], and from `remove_at` on to
-    [REMOVED]. Texts without an identifier stay as they are. A span has a `kind`, a `start` and an `end`
-    in code points of the original, and its `replacement`; identifiers come first, then the kinds
-    'term' and 'adjoining'. `docs` is read several times and should be stored.
+    Identifiers give way to their kind, such as [EMAIL], and the caller's `phrases` to [PROTECTED]. In a
+    text that holds either, a term that discloses at least `generalise_at` of it gives way to its class,
+    such as [NAME], and from `remove_at` on to [REMOVED]. All other texts stay as they are. A span has a
+    `kind`, a `start` and an `end` in code points of the original, and its `replacement`; identifiers come
+    first, then the kinds 'phrase', 'term' and 'adjoining'. `docs` is read several times and should be stored.
 
     Null and empty texts stay so and have no spans. Texts of any length are read whole, repeated rows
     stay repeated, and an empty table gives no rows. All other columns are kept, except that one with
     the name given as `spans` is replaced; pass None to leave the spans out.
     """
-    terms = revealing_terms(docs, threshold=min(generalise_at, remove_at), min_texts=min_texts, text=text)
+    protected, threshold = ProtectedEntities(phrases), min(generalise_at, remove_at)
+    terms = revealing_terms(docs, phrases=phrases, threshold=threshold, min_texts=min_texts, text=text)
     disclosures = F.map_from_entries(F.collect_list(F.struct("term", "disclosure"))).alias("disclosures")
     risks = materialize(terms.groupBy("text_key").agg(disclosures))
 
-    # Only the texts that may hold an identifier are joined and rewritten; the others never leave their scan.
-    original, suspect = F.col(text), may_hold_identifiers(F.col(text))
+    # Only the texts that may hold an entity are joined and rewritten; the others never leave their scan.
+    original, suspect = F.col(text), protected.may_occur(F.col(text))
     keyed = docs.where(suspect).select(
         F.struct("*").withField(text, F.lit("")).alias("row"),
         text_or_empty(text).alias("text"),
@@ -187,6 +195,6 @@ def sanitise(
     marked = lookup_join(keyed, risks, ["text_key"], "left", spread_by="task").select("row", "text", "disclosures")
     schema = StructType([keyed.schema["row"], *StructType.fromDDL(f"text string, spans {_SPANS_DDL}")]).toNullable()
     untouched = docs.where(~suspect).select(F.struct("*"), original, F.array().cast(_SPANS_DDL))
-    results = marked.mapInArrow(partial(_rewrite, remove_at), schema).union(untouched)
+    results = marked.mapInArrow(partial(_rewrite, protected, remove_at), schema).union(untouched)
     row = F.col("row").withField(text, F.col("text"))
     return results.select((row.withField(spans, F.col("spans")) if spans else row).alias("row")).select("row.*")

@@ -36,6 +36,13 @@ MASKED = {
     **{text: f"Ask ([REMOVED]) of [NAME], at [EMAIL], note{number}" for number, text in enumerate(LETTERS)},
 }
 ROWS = with_odd_rows([*MASKED, *BYSTANDERS])
+# 'Zorvex' is only ever given for the made-up illness, and so names it as well as the diagnosis does.
+CASE_NOTES = {
+    "Ask at noon of Grey Ague, Zorvex": "Ask at noon of [PROTECTED], [REMOVED]",
+    "Zorvex at noon (grey\n ague)": "[REMOVED] at noon ([PROTECTED])",
+    "GREY AGUE: ask us of zorvex.": "[PROTECTED]: ask us of [REMOVED].",
+}
+CASE_ROWS = with_odd_rows([*BYSTANDERS, *CASE_NOTES, "A grey agueweed at noon"])
 TANGLED = [None, *("".join(random.Random(seed).choices(_FRAGMENTS, k=seed % 12)) for seed in range(1500))]
 
 
@@ -62,6 +69,7 @@ def found(spark, tmp_path_factory):
         spark,
         large=True,
         sanitised=lambda: sanitise(documents(spark, ROWS)),
+        case_notes=lambda: sanitise(documents(spark, CASE_ROWS), phrases=["grey ague", " "]),
         terms=lambda: revealing_terms(documents(spark, ROWS), threshold=0.5),
         shared=lambda: queries.personal_data_spans(spark, tables_folder("sf0.01")),
         tangled=lambda: queries.personal_data_spans(spark, folder),
@@ -91,6 +99,11 @@ def test_revealing_terms_go_and_everything_else_stays(found):
     assert found["empty"] == []
 
 
+def test_a_named_phrase_goes_with_the_terms_that_betray_it(found):
+    expected = [(doc_id, CASE_NOTES.get(text, text)) for doc_id, text in CASE_ROWS]
+    assert same_rows((row[:2] for row in found["case_notes"]), expected)
+
+
 def test_spans_point_into_the_original(found):
     spans = {dict(ROWS)[row.doc_id]: row.spans for row in found["sanitised"]}
     hidden = [(span.kind, LETTERS[0][span.start : span.end]) for span in spans[LETTERS[0]]]
