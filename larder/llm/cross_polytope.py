@@ -13,6 +13,9 @@ import numpy as np
 
 from larder.llm.words import extend_hash
 
+# Buckets whose numbers differ only in this many low bits form a shelf, and are often probed together.
+SHELF_BITS = 5
+
 _PASSES = 3
 # With fewer axes there would be too few different rotations.
 _MIN_AXES = 16
@@ -83,7 +86,8 @@ class CrossPolytopeTables:
                     (cells[:, :, None] * signed_axes + axes[:, None]).reshape(len(units), -1),
                     probes,
                 )
-            found.append(extend_hash(cells, np.array([table << 32 | vectors.shape[1]])))
+            shelves, slots = np.divmod(cells, 1 << SHELF_BITS)
+            found.append(extend_hash(shelves, np.array([table << 32 | vectors.shape[1]])) << SHELF_BITS | slots)
         return np.stack(found, axis=1)
 
     def buckets(self, vectors: np.ndarray, probes: int = 1) -> Iterator[tuple[slice, np.ndarray]]:

@@ -1,7 +1,8 @@
 """Approximate nearest neighbours by Euclidean distance, from cross-polytope hash tables.
 
-Every vector is filed in one bucket of each table. A query is sent to the buckets that it probes, is
-compared exactly with what they hold, and keeps the nearest. Neither side is broadcast.
+Every vector is filed in one bucket of each table, and buckets lie on shelves. A query is sent once to
+each shelf on which it probes, is compared exactly with what the probed buckets hold, and keeps the
+nearest. Neither side is broadcast.
 """
 
 from __future__ import annotations
@@ -9,21 +10,23 @@ from __future__ import annotations
 import math
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType, StructField, StructType
 
 from larder.llm.batches import as_lists, list_lengths, map_groups, positions_in_runs, run_starts
-from larder.llm.cross_polytope import CrossPolytopeTables
+from larder.llm.cross_polytope import SHELF_BITS, CrossPolytopeTables
 from larder.operators.joins import lookup_join
 from larder.operators.ranking import top_k_per_key
 from larder.runtime import materialize
 
-TILE_ROWS = 512
+TILE_ROWS = 6144
 
+_ROWS_AT_ONCE = 512
 _MATCHES_PER_FLUSH = 500_000
 _PAIRS_AT_ONCE = 8192
 _MATCHES = "query_id bigint, vec_id bigint, score double"
@@ -81,16 +84,23 @@ def _merged(found: Iterable[_Matches], k: int) -> Iterator[pa.RecordBatch]:
         yield best_of(waiting)
 
 
+def _in_blocks(chosen: np.ndarray) -> list[np.ndarray]:
+    indexes = np.flatnonzero(chosen)
+    return [indexes[start : start + _ROWS_AT_ONCE] for start in range(0, len(indexes), _ROWS_AT_ONCE)]
+
+
 def _rerank(k: int, tiles: Iterator[pa.RecordBatch]) -> Iterator[_Matches]:
     for tile, vectors in (part for tile in tiles for part in _by_dimension(tile)):
-        ids, asks = tile["id"].to_numpy(), tile["asks"].to_numpy(zero_copy_only=False)
-        if asks.any() and not asks.all():
-            yield _nearest_in_tile(ids[asks], vectors[asks], ids[~asks], vectors[~asks], k)
+        ids, asks, slots = (tile[name].to_numpy(zero_copy_only=False) for name in ("id", "asks", "slots"))
+        for slot in np.unique(slots[~asks]):
+            in_bucket = (slots & slot) != 0
+            for asking, filed in product(_in_blocks(in_bucket & asks), _in_blocks(in_bucket & ~asks)):
+                yield _nearest_in_tile(ids[asking], vectors[asking], ids[filed], vectors[filed], k)
 
 
 def _scan(sample: pa.RecordBatch, k: int, batches: Iterator[pa.RecordBatch]) -> Iterator[_Matches]:
     asking = {vectors.shape[1]: (points["id"].to_numpy(), vectors) for points, vectors in _by_dimension(sample)}
-    blocks = (batch.slice(start, TILE_ROWS) for batch in batches for start in range(0, len(batch), TILE_ROWS))
+    blocks = (batch.slice(start, _ROWS_AT_ONCE) for batch in batches for start in range(0, len(batch), _ROWS_AT_ONCE))
     for points, vectors in (part for block in blocks for part in _by_dimension(block)):
         if vectors.shape[1] in asking:
             yield _nearest_in_tile(*asking[vectors.shape[1]], points["id"].to_numpy(), vectors, k)
@@ -138,13 +148,33 @@ def _calibrate(
     return 1 << tables.bits, 1.0
 
 
+def shelved(rows: DataFrame) -> DataFrame:
+    """Each `id` and `vector` once for every `shelf` among its `buckets`, which become the bit mask `slots`."""
+    ordered, width = F.col("ordered"), 1 << SHELF_BITS
+
+    def shelf_of(bucket: Column) -> Column:
+        return F.shiftright(bucket, SHELF_BITS)
+
+    def opens_shelf(index: Column) -> Column:
+        return ~shelf_of(F.get(ordered, index - 1)).eqNullSafe(shelf_of(ordered[index]))
+
+    def visit(index: Column) -> Column:
+        shelf = shelf_of(ordered[index])
+        buckets = F.filter(F.slice(ordered, index + 1, width), lambda bucket: shelf_of(bucket) == shelf)
+        none, one = (F.lit(value).cast("bigint") for value in (0, 1))
+        bits = F.transform(buckets, lambda bucket: F.call_function("shiftleft", one, F.pmod(bucket, width).cast("int")))
+        return F.struct(shelf.alias("shelf"), F.aggregate(bits, none, lambda mask, bit: mask + bit).alias("slots"))
+
+    visits = F.transform(F.filter(F.sequence(F.lit(0), F.size(ordered) - 1), opens_shelf), visit)
+    return rows.withColumn("ordered", F.sort_array("buckets")).select("id", "vector", F.inline(visits))
+
+
 def _nearest_in_buckets(queries: DataFrame, points: DataFrame, k: int) -> DataFrame:
-    entries = queries.withColumn("asks", F.lit(True)).unionByName(points.withColumn("asks", F.lit(False)))
-    entries = entries.select("id", "vector", "asks", F.explode("buckets").alias("bucket"))
+    entries = shelved(queries).withColumn("asks", F.lit(True)).union(shelved(points).withColumn("asks", F.lit(False)))
 
-    # A crowded bucket becomes a grid of tiles: its points are dealt one way and its queries the other.
+    # A crowded shelf becomes a grid of tiles: its points are dealt one way and its queries the other.
     asks = F.col("asks")
-    grids = entries.groupBy("bucket").agg(
+    grids = entries.groupBy("shelf").agg(
         F.ceil(F.count_if(asks) / TILE_ROWS).alias("width"), F.ceil(F.count_if(~asks) / TILE_ROWS).alias("height")
     )
     width, height = F.col("width"), F.col("height")
@@ -152,10 +182,10 @@ def _nearest_in_buckets(queries: DataFrame, points: DataFrame, k: int) -> DataFr
     across, down = F.pmod(F.xxhash64("id"), width), F.pmod(F.xxhash64("id"), height)
     own_column = F.sequence(across, width * height - 1, width)
     own_row = F.sequence(down * width, down * width + width - 1)
-    tiled = lookup_join(entries, grids, ["bucket"], "inner", spread_by="id").select(
-        "id", "vector", "asks", "bucket", F.explode(F.when(asks, own_column).otherwise(own_row)).alias("tile")
+    tiled = lookup_join(entries, grids, ["shelf"], "inner", spread_by="id").select(
+        "id", "vector", "asks", "shelf", "slots", F.explode(F.when(asks, own_column).otherwise(own_row)).alias("tile")
     )
-    return _ranked(map_groups(tiled, ["bucket", "tile"], lambda tiles: _merged(_rerank(k, tiles), k), _MATCHES), k)
+    return _ranked(map_groups(tiled, ["shelf", "tile"], lambda tiles: _merged(_rerank(k, tiles), k), _MATCHES), k)
 
 
 @dataclass(frozen=True)

@@ -9,6 +9,7 @@ import pytest
 
 from larder.llm import neighbours, queries
 from larder.llm.cross_polytope import CrossPolytopeTables, hadamard
+from tests.builders import frame
 from tests.compare import tables_folder
 from tests.llm.corpus import collect_all, documents, shared_rows
 
@@ -72,6 +73,12 @@ def test_few_candidates_ties_repeats_and_unusable_vectors(found):
     assert found["empty"] == []
 
 
+def test_a_query_travels_once_to_each_shelf_with_the_buckets_that_it_probes_there(spark):
+    probing = frame(spark, "id bigint, vector array<float>, buckets array<bigint>", [(7, [1.0], [95, -1, 64, 3, 66])])
+    visits = neighbours.shelved(probing).collect()
+    assert [(row.shelf, row.slots) for row in visits] == [(-1, 1 << 31), (0, 0b1000), (2, 1 << 31 | 0b101)]
+
+
 def test_the_fast_transform_is_the_hadamard_matrix():
     signs = np.array([[(-1) ** (row & column).bit_count() for column in range(16)] for row in range(16)])
     assert hadamard(np.eye(16)) == pytest.approx(signs / 4)
