@@ -21,6 +21,7 @@ from larder.operators.ranking import top_k_per_key
 from larder.runtime import materialize
 
 _VOTERS = 15
+_NOMINEES = 4 * _VOTERS
 _ROUNDING = 1e-9
 
 
@@ -40,6 +41,11 @@ def _distances(n: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordB
         yield batch.select(["node", "home"]).append_column("distance", pa.array(distances))
 
 
+def nominees(members: DataFrame) -> DataFrame:
+    """A few dozen `members` of each crowd, whatever its `crowd_size`, drawn without a shuffle."""
+    return members.where(F.pmod(F.xxhash64("home", "node"), "crowd_size") < _NOMINEES)
+
+
 def find_cores(members: DataFrame, n: int, threshold: float, *, pairwise: bool) -> DataFrame:
     """The `node` and `home` of those `members` whose links within their home need no further proof.
 
@@ -47,7 +53,7 @@ def find_cores(members: DataFrame, n: int, threshold: float, *, pairwise: bool)
     most central one, which takes in many more. The centre is the set of shingles that most of a few
     members have in their `text`; a poor one makes the core smaller, but never wrong.
     """
-    voters = top_k_per_key(members, ["home"], [F.xxhash64("node")], _VOTERS, "place")
+    voters = top_k_per_key(nominees(members), ["home"], [F.xxhash64("node")], _VOTERS, "place")
     centres = materialize(map_groups(voters, ["home"], partial(_centres, n), "home bigint, centre binary"))
     beside_centre = lookup_join(members, centres, ["home"], "inner", spread_by="node")
     measured = beside_centre.mapInArrow(partial(_distances, n), "node bigint, home bigint, distance double")

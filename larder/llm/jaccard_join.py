@@ -83,8 +83,9 @@ def _one_row_per_id(rows: DataFrame, *tie_break: Column) -> DataFrame:
 
 
 def _crowded(nodes: DataFrame) -> DataFrame:
-    """The homes that need more than one block, with their number of `blocks`."""
-    sizes = nodes.groupBy("home").agg(F.ceil(F.sum("weight") / NODES_PER_BLOCK).alias("blocks"))
+    """The homes that need more than one block, with their number of `blocks` and their `crowd_size` in nodes."""
+    blocks = F.ceil(F.sum("weight") / NODES_PER_BLOCK).alias("blocks")
+    sizes = nodes.groupBy("home").agg(blocks, F.count("*").alias("crowd_size"))
     return materialize(sizes.where(F.col("blocks") > 1))
 
 
@@ -184,7 +185,7 @@ class JaccardJoin:
         crowds = _crowded(nodes)
         if not crowds.count():
             return no_rows(nodes.sparkSession, "node bigint, core bigint")
-        members = lookup_join(texts, crowds, ["home"], "semi", spread_by="node")
+        members = lookup_join(texts, crowds.drop("blocks"), ["home"], "inner", spread_by="node")
         cores = find_cores(members, self._n, self._threshold, pairwise=pairwise)
         return cores.select("node", F.xxhash64("home").alias("core"))
 

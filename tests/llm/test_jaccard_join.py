@@ -9,6 +9,7 @@ import numpy as np
 import pytest
 
 from larder.llm import jaccard_join, queries
+from larder.llm.crowds import nominees
 from larder.llm.jaccard_join import JaccardJoin
 from larder.llm.minhash import Banding
 from tests.compare import tables_folder
@@ -114,3 +115,12 @@ def test_bands_reach_the_recall_that_they_promise():
     assert banding.recall(0.8) >= 0.9 and met.mean() == pytest.approx(banding.recall(0.8), abs=0.02)
     with pytest.raises(ValueError, match="can't reach"):
         Banding.for_recall(0.001, 0.9999)
+
+
+def test_only_a_few_dozen_texts_of_a_crowd_are_sent_to_vote_on_its_centre(spark):
+    def drawn(size: int) -> int:
+        members = spark.range(size, numPartitions=20).selectExpr("id AS node", "0L AS home", f"{size} AS crowd_size")
+        return nominees(members).count()
+
+    assert drawn(3) == 3
+    assert all(30 < drawn(size) < 100 for size in (500, 1_000_000))
