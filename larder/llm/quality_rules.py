@@ -6,6 +6,7 @@ of labelled documents leave the executors, to learn the rules from.
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from dataclasses import dataclass
 
 import numpy as np
@@ -15,7 +16,8 @@ from pyspark.sql import functions as F
 from larder.llm.decision_lists import Rule, first_matching, learn_rules
 from larder.llm.inputs import labelled_sample
 from larder.llm.rows import let
-from larder.llm.text_statistics import text_statistics
+from larder.llm.text_statistics import chosen_statistics, repeats_exceed, text_statistics
+from larder.llm.words import words_of
 
 # What rules may test, each as a numerator and a denominator among the text statistics.
 RATIOS = {
@@ -29,10 +31,10 @@ RATIOS = {
 }
 
 
-def _features(statistics: Column) -> Column:
+def _features(statistics: Column, wanted: Mapping[str, tuple[str, str]] = RATIOS) -> Column:
     ratios = (
         F.zeroifnull(F.try_divide(statistics[part], statistics[whole])).alias(name)
-        for name, (part, whole) in RATIOS.items()
+        for name, (part, whole) in wanted.items()
     )
     return F.struct(*ratios, statistics["n_words"].alias("n_words"))
 
@@ -60,9 +62,22 @@ class QualityRules:
 
         return let(text_statistics(text), judge)
 
+    def passes(self, text: Column | str) -> Column:
+        """The `kept` of the `verdict` alone. It costs less, as only what the rules test is measured."""
+        tested = {condition.feature for rule in self.rules for condition in rule.conditions}
+        ratios = {name: counts for name, counts in RATIOS.items() if name in tested}
+        needed = sorted({"n_words"}.union(*ratios.values()))
+
+        def judge(words: Column) -> Column:
+            measured = let(chosen_statistics(text, words, needed), lambda statistics: _features(statistics, ratios))
+            rule = let(measured, lambda features: first_matching(self.rules, features))
+            return (F.size(words) >= self.min_words) & rule.isNull() & ~repeats_exceed(words, self.max_repeat_percent)
+
+        return let(words_of(text), judge)
+
     def keep(self, docs: DataFrame, text: str = "text") -> DataFrame:
         """The rows that pass, with all their columns. Each row is judged alone, so repeats stay."""
-        return docs.where(self.verdict(text)["kept"])
+        return docs.where(self.passes(text))
 
 
 def learn_quality_rules(

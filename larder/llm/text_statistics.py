@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Collection
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -27,38 +27,54 @@ def _with_twins(items: Column, same: Callable[[Column, Column], Column]) -> Colu
     return let(F.sort_array(items), keep_twins)
 
 
+def _window_at(words: Column, start: Column) -> list[Column]:
+    return [words[start + step] for step in range(REPEAT_WINDOW)]
+
+
+def _window_starts(words: Column) -> Column:
+    return F.sequence(F.lit(0), F.size(words) - REPEAT_WINDOW)
+
+
 def _words_in_repeated_windows(words: Column) -> Column:
     """Numbers sort much faster than words, so windows are first sieved by a hash, with their start
     in the low bits of the same number. Only those that share a hash are compared word for word.
     """
 
-    def window_at(start: Column) -> list[Column]:
-        return [words[start + step] for step in range(REPEAT_WINDOW)]
+    def hash_and_start(start: Column) -> Column:
+        return F.shiftleft(F.xxhash64(*_window_at(words, start)), 32).bitwiseOR(start)
 
-    starts = F.sequence(F.lit(0), F.size(words) - REPEAT_WINDOW)
-    hashed = F.transform(starts, lambda start: F.shiftleft(F.xxhash64(*window_at(start)), 32).bitwiseOR(start))
+    hashed = F.transform(_window_starts(words), hash_and_start)
     suspects = _with_twins(hashed, lambda one, other: F.shiftright(one.bitwiseXOR(other), 32) == 0)
     spelled_out = F.transform(
         F.transform(suspects, lambda suspect: suspect.bitwiseAND((1 << 32) - 1).cast("int")),
-        lambda start: F.struct(F.concat_ws(" ", *window_at(start)).alias("words"), start.alias("start")),
+        lambda start: F.struct(F.concat_ws(" ", *_window_at(words, start)).alias("words"), start.alias("start")),
     )
     repeated = _with_twins(spelled_out, lambda one, other: one["words"] == other["words"])["start"]
     covered = F.transform(repeated, lambda start: F.array(*(start + step for step in range(REPEAT_WINDOW))))
     return F.when(F.size(words) > REPEAT_WINDOW, F.size(F.array_distinct(F.flatten(covered)))).otherwise(0)
 
 
-def text_statistics(text: Column | str) -> Column:
-    """A struct of counts over the whole text, all 0 for an empty or null one.
+def repeats_exceed(words: Column, percent: int) -> Column:
+    """Whether more than `percent` of the words lie in windows that occur twice or more.
 
-    - `n_words`, `n_distinct_words`, and `word_chars`: the code points in words;
-    - `n_symbols`: characters among `#*$%&|<>`, and `n_capitals`: upper-case letters;
-    - `n_lines`: lines with a word, and `n_dup_lines`: those of them that equal an earlier line;
-    - `n_repeat_words`: words in three-word windows that occur twice or more, the first included.
+    Such windows are at most twice as many as those whose hash was seen before. That bound clears
+    nearly all prose without sorting, and only the remaining texts are counted exactly.
     """
+
+    def too_many(count: Column) -> Column:
+        return 100 * count.cast("bigint") > percent * F.size(words).cast("bigint")
+
+    hashes = F.transform(_window_starts(words), lambda start: F.xxhash64(*_window_at(words, start)))
+    seen_before = F.size(words).cast("bigint") - REPEAT_WINDOW + 1 - F.size(F.array_distinct(hashes))
+    at_most = F.when(F.size(words) > REPEAT_WINDOW, 2 * REPEAT_WINDOW * seen_before).otherwise(0)
+    return too_many(at_most) & too_many(_words_in_repeated_windows(words))
+
+
+def chosen_statistics(text: Column | str, words: Column, names: Collection[str] | None = None) -> Column:
+    """Those of the `text_statistics` with the given `names`, or all, for a text already split into `words`."""
     text = F.coalesce(text, F.lit(""))
 
-    def counts(parts: Column) -> Column:
-        words, lines = parts["words"], parts["lines"]
+    def counts(lines: Column) -> Column:
         named = {
             "n_words": F.size(words),
             "word_chars": F.length(F.concat_ws("", words)),
@@ -69,7 +85,17 @@ def text_statistics(text: Column | str) -> Column:
             "n_distinct_words": F.size(F.array_distinct(words)),
             "n_capitals": _characters_matching(text, r"\p{Lu}+"),
         }
-        return F.struct(*(count.cast("bigint").alias(name) for name, count in named.items()))
+        return F.struct(*(named[name].cast("bigint").alias(name) for name in names or named))
+
+    return let(F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD)), counts)
+
+
+def text_statistics(text: Column | str) -> Column:
+    """A struct of counts over the whole text, all 0 for an empty or null one.
 
-    filled_lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD))
-    return let(F.struct(words_of(text).alias("words"), filled_lines.alias("lines")), counts)
+    - `n_words`, `n_distinct_words`, and `word_chars`: the code points in words;
+    - `n_symbols`: characters among `#*$%&|<>`, and `n_capitals`: upper-case letters;
+    - `n_lines`: lines with a word, and `n_dup_lines`: those of them that equal an earlier line;
+    - `n_repeat_words`: words in three-word windows that occur twice or more, the first included.
+    """
+    return let(words_of(text), lambda words: chosen_statistics(text, words))

@@ -14,7 +14,7 @@ from larder.llm.additive_model import fit_additive_model
 from larder.llm.decision_lists import Condition, Rule, learn_rules
 from larder.llm.inputs import labelled_sample
 from larder.llm.quality_classifier import fit_quality_classifier
-from larder.llm.quality_rules import QualityRules, learn_quality_rules
+from larder.llm.quality_rules import RATIOS, QualityRules, learn_quality_rules
 from tests.compare import tables_folder
 from tests.llm.corpus import collect_all, documents, junk, prose, same_rows, shared_rows, with_odd_rows, words
 
@@ -99,6 +99,29 @@ def test_the_sample_is_bounded_and_filtering_keeps_rows_whole(found):
     assert {value for row in found["kept"] for value in row[2:]} == {"theirs"}
 
 
+def test_the_filter_agrees_with_the_full_verdict_for_every_feature_and_at_the_repeat_limit(spark):
+    def with_repeats(windows: int) -> str:
+        """120 words, in which each of these many windows occurs just twice, so that the cheap bound is tight."""
+        twice = [f"a{window} b{window} c{window} {turn}{window}" for window in range(windows) for turn in "xy"]
+        return " ".join([*twice, *(f"w{number}" for number in range(120 - 8 * windows))])
+
+    limits = {"word_length": 6.5, "line_length": 40, "distinct_share": 0.97, "n_words": 120}
+    lists = [QualityRules()] + [
+        QualityRules((Rule((Condition(feature, True, limits.get(feature, 0.1)),), 10, 1.0),))
+        for feature in (*RATIOS, "n_words")
+    ]
+    texts = [*map(with_repeats, (9, 10, 11)), prose(0) + " a" * 100, prose(1) + "\nmenu" * 3, junk(1), junk(2)]
+    judged = documents(spark, with_odd_rows(texts + REPETITIVE)).select(
+        "text",
+        F.array(*(rules.passes("text") for rules in lists)).alias("quick"),
+        F.array(*(rules.verdict("text")["kept"] for rules in lists)).alias("full"),
+    )
+    rows = judged.collect()
+    assert all(row.quick == row.full and row.quick[0] != statistics(row.text)[-1] for row in rows)
+    assert [row.quick[0] for row in rows[:4]] == [True, True, False, True]
+    assert all(any(row.quick[0] and not row.quick[place] for row in rows) for place in range(1, len(lists)))
+
+
 def test_rules_run_without_python_or_a_shuffle(spark, capsys):
     rules = QualityRules((Rule((Condition("symbol_share", True, 0.1),), 10, 1.0),))
     rules.keep(spark.read.parquet(f"{tables_folder('sf0.001')}/documents.parquet")).explain()
