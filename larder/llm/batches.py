@@ -60,6 +60,16 @@ def list_lengths(lists: pa.ListArray) -> np.ndarray:
     return pc.list_value_length(lists).fill_null(0).to_numpy().astype(np.int64)
 
 
+def release_memory() -> None:
+    """Hand freed memory back to the system.
+
+    Arrow and the C library, which NumPy and the tokenizers use, each keep what they have freed and
+    can't lend it to the other. A worker outlives its tasks, so it would hold the peaks of both for good.
+    """
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
 def text_slices(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The batches, cut between rows so that a slice holds a few megabytes of column `text`.
 
@@ -71,6 +81,7 @@ def text_slices(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             slices = -(-offsets[-1] // TEXT_BYTES_PER_SLICE)
             for start, end in pairwise([*run_starts(offsets[:-1] * slices // offsets[-1]), batch.num_rows]):
                 yield batch.slice(start, end - start)
+                release_memory()
 
 
 def summed(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
