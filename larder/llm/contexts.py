@@ -18,7 +18,7 @@ from larder.llm.words import extend_hash, hash_words, split_words
 
 ROOT = 0
 # Stands for the end of a text as a token, and for its beginning in a context.
-_BOUNDARY = 1
+BOUNDARY = 1
 
 
 class Tokens(NamedTuple):
@@ -32,7 +32,7 @@ class Tokens(NamedTuple):
     def of(cls, texts: pa.Array) -> Tokens:
         """The words of each text with A-Z in lower case, followed by one end token."""
         words = split_words(pc.ascii_lower(texts))
-        symbols = np.append(hash_words(words.vocabulary), _BOUNDARY)
+        symbols = np.append(hash_words(words.vocabulary), BOUNDARY)
         return cls(symbols, np.insert(words.codes, words.counts.cumsum(), len(symbols) - 1), words.counts + 1)
 
     def longer_contexts(self, depth: int, places: np.ndarray, contexts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -104,20 +104,16 @@ class ContextTree:
             chosen[self.parents[chosen]] = True
         return chosen
 
-    def subtree(self, chosen: np.ndarray) -> ContextTree:
-        """Only the chosen nodes, which must include their ancestors."""
-        return ContextTree(self.hashes[chosen], (chosen.cumsum() - 1)[self.parents[chosen]], self.depths[chosen])
-
-    def states(self, tokens: Tokens) -> np.ndarray:
-        """For each token, the node of the longest context in the tree that precedes it."""
-        places, nodes = np.arange(len(tokens.codes)), np.full(len(tokens.codes), self.root)
+    def states(self, tokens: Tokens, wanted: np.ndarray | slice = slice(None)) -> np.ndarray:
+        """For each token, or those `wanted`, the node of the longest context in the tree that precedes it."""
+        places, nodes = np.arange(len(tokens.codes))[wanted], np.full(len(tokens.codes), self.root)
         known = pa.array(self.hashes)
         for depth in range(1, self.depths.max() + 1):
             places, contexts = tokens.longer_contexts(depth, places, self.hashes[nodes[places]])
             matches = pc.index_in(contexts, known).fill_null(-1).to_numpy()
             places = places[matches >= 0]
             nodes[places] = matches[matches >= 0]
-        return nodes
+        return nodes[wanted]
 
     def levels(self, words: np.ndarray, states: np.ndarray, counts: np.ndarray) -> list[Level]:
         """From the root down, the counts of words after every suffix of the `states` they were seen in."""

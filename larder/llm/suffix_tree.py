@@ -1,38 +1,51 @@
 """Scoring texts with a probabilistic suffix tree over words (Ron, Singer and Tishby, 1996).
 
 A token is predicted from the longest context in the tree that precedes it. A context is in the tree
-if it is common enough and its next-word distribution diverges from that of its suffix. Distributions
+if it recurs and its next-word distribution diverges from that of its suffix. Distributions
 are smoothed by absolute discounting towards the suffix, down to an add-alpha unigram:
 
     P(w | s) = max(c(s, w) - discount, 0) / c(s) + backoff(s) * P(w | suffix(s))
 
-The log of that is a constant for the state plus one `gain` for each suffix after which the word was
-seen. The contexts are bounded in number and travel with the tasks. The gains, one for every word and
-every repeated pair of context and word, grow with the corpus and stay in a table that scoring joins.
+The log of that is a constant plus a sum of `gains`: one for the word, and for each context of the tree
+that precedes it, the context's back-off and a gain if the word was seen there. All of them grow with the
+corpus and stay in one table that scoring joins. A word's gain is keyed by the hash of context and word,
+and a back-off by the context's hash with its bits inverted.
+
+Training counts the commonest contexts, the trunk, by word and all others by branch. Where the trunk ends
+only divides the work and changes no score.
 """
 
 from __future__ import annotations
 
 import math
+import uuid
 from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from larder.llm.batches import as_lists, list_lengths, once_per_worker, summed, tally, text_slices
-from larder.llm.contexts import ContextTree, Level, Tokens, find
+from larder.llm.branches import SHORT_CODES, Branches
+from larder.llm.contexts import ROOT, ContextTree, Level, Tokens, find
 from larder.llm.rows import repeat_rows
 from larder.llm.words import extend_hash, text_or_empty
-from larder.runtime import write_and_read
+from larder.runtime import few_rows, scratch_folder, write_and_read
 
 # The most used gains are also broadcast, which spares the join most tokens and changes no score.
 BROADCAST_GAINS = 1_500_000
+# So is a Bloom filter of the other keys, in cells of 64 bits. The fuller it is, the more keys are joined in vain.
+FILTER_CELLS = 1 << 21
+_FILTER_SHIFTS = (40, 46, 52, 58)
+# Contexts before this share of all tokens are too common to be counted by one task, and form the trunk.
+TRUNK_SHARE = 1e-4
 
 type _NodeSums = Callable[[list[Level]], Iterator[tuple[np.ndarray, np.ndarray]]]
+type _Store = Callable[[DataFrame], DataFrame]
 
 
 @dataclass(frozen=True)
@@ -67,7 +80,18 @@ class Smoothing:
         return np.where(self.tree.depths > 0, np.log10(shares), 0)
 
 
-def _candidate_contexts(texts: DataFrame, max_depth: int, min_share: float) -> ContextTree:
+@contextmanager
+def _interim_tables(spark: SparkSession) -> Iterator[_Store]:
+    """A function that stores rows until the block ends, in a new folder that holds nothing else."""
+    folder = scratch_folder(spark, "counts")
+    try:
+        yield lambda rows: write_and_read(rows, f"{folder}/{uuid.uuid4().hex}")
+    finally:
+        path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+        path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
+
+
+def _trunk(texts: DataFrame, max_depth: int, min_share: float, store: _Store) -> ContextTree:
     """A tree that has every context before `min_share` of the tokens, from one pass over the corpus.
 
     Each slice of texts reports the contexts that reach half that share in it. What goes unreported is
@@ -85,14 +109,14 @@ def _candidate_contexts(texts: DataFrame, max_depth: int, min_share: float) -> C
     reports = texts.mapInArrow(
         lambda batches: summed(report(batches)), "depth bigint, context bigint, suffix bigint, n bigint"
     )
-    reports = write_and_read(reports.groupBy("depth", "context", "suffix").agg(F.sum("n").alias("n")))
+    reports = store(reports.groupBy("depth", "context", "suffix").agg(F.sum("n").alias("n")))
     all_tokens = reports.where(F.col("depth") == 0).select("n").scalar()
     common = reports.where((F.col("depth") > 0) & (F.col("n") >= all_tokens * min_share / 2)).toArrow()
     return ContextTree.of(*(common[name].to_numpy() for name in ("context", "suffix", "depth")))
 
 
 def _count_transitions(texts: DataFrame, tree: ContextTree) -> DataFrame:
-    """One row per `word`, with how often it was `seen` in each state; so no row outgrows the tree."""
+    """One row per `word`, with its count `n` and how often it was `seen` in each state; so no row outgrows the tree."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches):
@@ -103,7 +127,8 @@ def _count_transitions(texts: DataFrame, tree: ContextTree) -> DataFrame:
 
     counts = texts.mapInArrow(lambda batches: summed(count(batches)), "word bigint, state int, n bigint")
     counts = counts.groupBy("word", "state").agg(F.sum("n").alias("n"))
-    return write_and_read(counts.groupBy("word").agg(F.collect_list(F.struct("state", "n")).alias("seen")))
+    seen = F.collect_list(F.struct("state", "n"))
+    return counts.groupBy("word").agg(seen.alias("seen"), F.sum("n").alias("n"))
 
 
 def _levels(tree: ContextTree, transitions: pa.RecordBatch) -> list[Level]:
@@ -133,46 +158,111 @@ def _divergence_terms(smoothing: Smoothing, levels: list[Level]) -> Iterator[tup
         yield level.nodes, level.counts * np.log2(longer / shorter)
 
 
-def _gains(smoothing: Smoothing, retained: np.ndarray, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _trunk_gains(smoothing: Smoothing, transitions: DataFrame) -> DataFrame:
+    """The gains after every `node` of the trunk, each with the word's `chance` there."""
     tree, log_backoffs = smoothing.tree, smoothing.log_backoffs()
-    for batch in batches:
-        levels, words = _levels(tree, batch), batch["word"].to_numpy()
-        found = [(levels[0], np.log10(1 + levels[0].counts / smoothing.alpha))]
-        for level, longer, shorter in smoothing.probabilities(levels):
-            found.append((level, np.log10(longer / shorter) - log_backoffs[level.nodes]))
-        for level, gains in found:
-            key, is_word = extend_hash(tree.hashes[level.nodes], words[level.words]), level.nodes == tree.root
-            rows = pa.record_batch({"key": key, "is_word": is_word, "gain": gains, "n": level.counts})
-            yield rows.filter(retained[level.nodes] & (is_word | (level.counts > smoothing.discount)))
+
+    def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            levels, words = _levels(tree, batch), batch["word"].to_numpy()
+            n = levels[0].counts
+            found = [(levels[0], np.log10(1 + n / smoothing.alpha), smoothing.unigram(n), smoothing.unigram(n, 1))]
+            both = zip(smoothing.probabilities(levels), smoothing.probabilities(levels, left_out=1))
+            for (level, longer, shorter), (_, left_out, _) in both:
+                found.append((level, np.log10(longer / shorter) - log_backoffs[level.nodes], longer, left_out))
+            for level, *values in found:
+                key, is_word = extend_hash(tree.hashes[level.nodes], words[level.words]), level.nodes == tree.root
+                names = ["node", "key", "is_word", "n", "gain", "chance", "chance_left_out"]
+                rows = pa.record_batch([level.nodes, key, is_word, level.counts, *values], names)
+                yield rows.filter(is_word | (level.counts > smoothing.discount))
+
+    schema = "node bigint, key bigint, is_word boolean, n bigint, gain double, chance double, chance_left_out double"
+    return transitions.mapInArrow(weigh, schema)
+
+
+def _branch_gains(
+    branches: Branches, contexts: DataFrame, trunk_gains: DataFrame, store: _Store
+) -> tuple[DataFrame, np.ndarray]:
+    """The gains and back-offs of those `contexts` that are retained, and the trunk's nodes that they grow from."""
+    spared = branches.discount * F.col("words")
+
+    def rise(left_out: int, ending: str) -> Column:
+        shorter = F.col(f"own{ending}") + F.col(f"weight{ending}") * F.col(f"chance{ending}")
+        return 1 + F.greatest(F.col("n") - left_out - branches.discount, F.lit(0)) / (spared * shorter)
+
+    chances = trunk_gains.select(F.col("key").alias("trunk_key"), "chance", "chance_left_out")
+    pairs = contexts.select("context", "words", F.inline("pairs")).join(chances, "trunk_key")
+    gain, saved = F.log10(rise(0, "")), F.col("n") * F.log2(rise(1, "_left_out"))
+    pairs = store(pairs.select("context", "key", "n", gain.alias("gain"), saved.alias("saved")))
+
+    savings = pairs.where(F.col("saved") > 0).groupBy("context").agg(F.sum("saved").alias("saved"))
+    diverges = F.col("bits") + F.zeroifnull("saved") >= branches.min_divergence * F.col("tokens")
+    passing = store(contexts.join(savings, "context", "left").where(diverges).select("state", "path"))
+    backoffs = contexts.select("context", F.bitwise_not("context"), "tokens", F.log10(spared / F.col("tokens")))
+    gains = pairs.drop("saved").unionByName(backoffs.toDF("context", "key", "n", "gain"))
+    gains = gains.join(passing.select(F.explode("path").alias("context")).distinct(), "context", "semi")
+    states = passing.select("state").distinct().toArrow()["state"].to_numpy()
+    return gains.drop("context").withColumn("is_word", F.lit(False)), states
+
+
+def _retained_trunk(smoothing: Smoothing, trunk_gains: DataFrame, nodes: np.ndarray) -> DataFrame:
+    """The gains and back-offs of these `nodes` of the trunk."""
+    spark, trunk = trunk_gains.sparkSession, smoothing.tree
+    gains = trunk_gains.join(F.broadcast(few_rows(spark, "node bigint", zip(nodes))), "node", "semi")
+    nodes = nodes[nodes != trunk.root]
+    rows = zip(~trunk.hashes[nodes], smoothing.tokens[nodes].astype(np.int64), smoothing.log_backoffs()[nodes])
+    backoffs = few_rows(spark, "key bigint, n bigint, gain double", rows).withColumn("is_word", F.lit(False))
+    return gains.select("key", "is_word", "gain", "n").unionByName(backoffs)
+
+
+@dataclass(frozen=True)
+class _Cache:
+    """The commonest `gains` in the order of their `keys`, and the `cells` of a Bloom filter of all other keys."""
+
+    keys: np.ndarray
+    gains: np.ndarray
+    cells: np.ndarray
+
+    def look_up(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """For each key: its gain or 0, whether it is cached, and whether only the table may have it."""
+        # Keys in order are found several times faster.
+        order = np.argsort(keys)
+        found, indexes = find(self.keys, keys[order])
+        gains, is_cached = np.zeros(len(keys)), np.zeros(len(keys), bool)
+        gains[order[found]], is_cached[order[found]] = self.gains[indexes], True
+        cells, is_open = self.cells[keys % len(self.cells)], ~is_cached
+        for shift in _FILTER_SHIFTS:
+            is_open &= ((cells >> ((keys >> shift) & 63)) & 1) == 1
+        return gains, is_cached, is_open
 
 
 def _look_up(
-    tree: ContextTree, floors: np.ndarray, common: Callable[[], tuple], batches: Iterator[pa.RecordBatch]
+    max_depth: int, cache: Callable[[], _Cache], batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     """For each text, the sums that the broadcast gains settle and the `keys` of those still to join."""
-    common_keys, common_gains = common()
+    look_up = cache().look_up
     for batch in text_slices(batches):
         tokens, size = Tokens.of(batch["text"]), batch.num_rows
-        owners, codes, nodes = np.repeat(np.arange(size), tokens.counts), tokens.codes, tree.states(tokens)
-
-        word_keys = extend_hash(tree.hashes[[tree.root]], tokens.symbols)
-        is_common, indexes = find(common_keys, word_keys)
-        word_gains = np.zeros(len(word_keys))
-        word_gains[is_common] = common_gains[indexes]
-        rare = ~is_common[codes]
-        open_keys, open_owners = [word_keys[codes[rare]]], [owners[rare]]
-        known = tokens.counts - np.bincount(owners[rare], minlength=size)
-        base = np.bincount(owners, word_gains[codes], size)
-
-        score = base + np.bincount(owners, floors[nodes], size)
-        while (below_root := nodes != tree.root).any():
-            owners, codes, nodes = owners[below_root], codes[below_root], nodes[below_root]
-            keys = extend_hash(tree.hashes[nodes], tokens.symbols[codes])
-            is_common, indexes = find(common_keys, keys)
-            score += np.bincount(owners[is_common], common_gains[indexes], size)
-            open_keys.append(keys[~is_common])
-            open_owners.append(owners[~is_common])
-            nodes = tree.parents[nodes]
+        owners, codes = np.repeat(np.arange(size), tokens.counts), tokens.codes
+
+        keys = extend_hash(np.array([ROOT]), tokens.symbols)
+        gains, is_cached, is_open = look_up(keys)
+        open_keys, open_owners = [keys[codes[is_open[codes]]]], [owners[is_open[codes]]]
+        known = np.bincount(owners[is_cached[codes]], minlength=size)
+        base = np.bincount(owners, gains[codes], size)
+
+        score, places, contexts = base.copy(), np.arange(len(codes)), np.full(len(codes), ROOT)
+        for depth in range(1, max_depth + 1):
+            places, contexts = tokens.longer_contexts(depth, places, contexts)
+            for is_backoff in (True, False):
+                keys = ~contexts if is_backoff else extend_hash(contexts, tokens.symbols[codes[places]])
+                gains, is_cached, is_open = look_up(keys)
+                score += np.bincount(owners[places], gains, size)
+                open_keys.append(keys[is_open])
+                open_owners.append(owners[places[is_open]])
+                if is_backoff:
+                    # A context without a back-off is not in the tree, and neither is any longer one.
+                    places, contexts = places[is_cached | is_open], contexts[is_cached | is_open]
 
         owners = np.concatenate(open_owners)
         keys = np.concatenate(open_keys)[np.argsort(owners, kind="stable")]
@@ -183,23 +273,31 @@ def _look_up(
 
 @dataclass(frozen=True)
 class SuffixTreeModel:
-    """The retained contexts, each one's log10 probability of an unseen word, and the table of `gains`."""
+    """The table of `gains`, back-offs among them, and the root's log10 probability of an unseen word."""
 
-    tree: ContextTree
-    floors: np.ndarray
     gains: DataFrame
+    floor: float
+    max_depth: int
     train_tokens: int
 
-    def _common_gains(self) -> Callable[[], tuple[np.ndarray, np.ndarray]]:
-        """The gains with the highest counts, `BROADCAST_GAINS` at most, sorted by key."""
+    def _split_gains(self) -> tuple[Callable[[], _Cache], DataFrame]:
+        """A cache of the gains with the highest counts, `BROADCAST_GAINS` at most, and the table of the others."""
         band = F.floor(F.log2("n") * 4)
-        room, lowest = BROADCAST_GAINS, math.inf
+        room, lowest, left_over = BROADCAST_GAINS, math.inf, 0
         for value, size in sorted(self.gains.groupBy(band).count().collect(), reverse=True):
             if (room := room - size) >= 0:
                 lowest = value
+            else:
+                left_over += size
         common = self.gains.where(band >= lowest).select("key", "gain").toArrow().sort_by("key")
-        arrays = common["key"].to_numpy(), common["gain"].to_numpy()
-        return once_per_worker(self.gains.sparkSession, lambda: arrays)
+
+        others = self.gains.where(band < lowest).drop("n")
+        cells = np.zeros(min(left_over + 1, FILTER_CELLS), np.int64)
+        bits = F.expr(" | ".join(f"shiftleft(1L, int(shiftright(key, {shift}) & 63))" for shift in _FILTER_SHIFTS))
+        filled = others.groupBy(F.pmod("key", len(cells))).agg(F.bit_or(bits)).toArrow()
+        cells[filled[0].to_numpy()] = filled[1].to_numpy()
+        cache = _Cache(common["key"].to_numpy(), common["gain"].to_numpy(), cells)
+        return once_per_worker(self.gains.sparkSession, lambda: cache), others
 
     def score(self, docs: DataFrame, *, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
         """For every row: `doc_id`, `n_tokens`, `n_known` and two log10 probabilities of the whole text.
@@ -213,30 +311,31 @@ class SuffixTreeModel:
             F.xxhash64(text).alias("text_hash"),
             text_or_empty(text).alias("text"),
         )
+        cache, other_gains = self._split_gains()
         looked_up = texts.mapInArrow(
-            partial(_look_up, self.tree, self.floors, self._common_gains()),
+            partial(_look_up, self.max_depth, cache),
             "doc_id bigint, text_hash bigint, "
             "settled struct<tokens bigint, known bigint, base double, score double>, keys array<bigint>",
         )
-        # The settled sums ride through the join on a key that matches nothing. Keys common in training
-        # don't get here; one that is common only in these texts is split by adaptive execution.
+        # The settled sums ride through the join on a key that matches nothing. Gains common in training
+        # don't get here; any other key that is common in these texts is split by adaptive execution.
         keys = F.posexplode(F.array_prepend("keys", F.xxhash64("doc_id", "text_hash"))).alias("place", "key")
         requests = looked_up.select("doc_id", "text_hash", "settled", keys).select(
             "key", "doc_id", "text_hash", F.when(F.col("place") == 0, F.col("settled")).alias("settled")
         )
-        answered = requests.join(self.gains.drop("n"), "key", "left")
+        answered = requests.join(other_gains, "key", "left")
 
         def per_row(settled: str, joined: Column) -> Column:
             return (F.sum(f"settled.{settled}") + F.zeroifnull(F.sum(joined))) / F.count("settled")
 
         n_tokens, is_word = F.max("settled.tokens"), F.col("is_word")
-        base_score = per_row("base", F.when(is_word, F.col("gain"))) + n_tokens * float(self.floors[self.tree.root])
+        base_score = per_row("base", F.when(is_word, F.col("gain"))) + n_tokens * self.floor
         scores = answered.groupBy("doc_id", "text_hash").agg(
             F.count("settled").alias("rows"),
             n_tokens.alias("n_tokens"),
             per_row("known", is_word.cast("int")).cast("bigint").alias("n_known"),
             base_score.alias("base_score"),
-            per_row("score", F.col("gain")).alias("score"),
+            (per_row("score", F.col("gain")) + n_tokens * self.floor).alias("score"),
         )
         return repeat_rows(scores, "rows").drop("text_hash", "rows")
 
@@ -245,35 +344,39 @@ def fit_suffix_tree(
     docs: DataFrame,
     *,
     max_depth: int = 5,
-    min_share: float = 1e-4,
+    min_count: int = 2,
     min_divergence: float = 0.01,
     alpha: float = 0.1,
     discount: float = 1.0,
     text: str = "text",
 ) -> SuffixTreeModel:
-    """Learn a tree from all texts of `docs`, which is read twice and should be stored.
+    """Learn a tree from all texts of `docs`, which is read three times and should be stored.
 
-    A context of up to `max_depth` tokens is retained if it precedes `min_share` of all tokens and its
+    A context of up to `max_depth` tokens is retained if it occurs `min_count` times or more and its
     leave-one-out divergence from its suffix is at least `min_divergence` bits, or if a longer one that
-    ends with it is. Every word of the corpus has a probability of its own, however rare it is.
+    ends with it is. Leaving one out takes two occurrences, so by default the divergence alone decides.
+    Every word of the corpus has a probability of its own, however rare it is.
 
     A null text counts as empty, and repeated rows count each time. Without any rows, every token is
     the unseen word and has probability 1.
     """
-    if not (0 < discount <= 1 and 0 < min_share <= 1 and alpha > 0 and max_depth >= 0):
-        raise ValueError("Discount and share must lie in (0, 1], alpha must be positive and the depth 0 or more.")
+    if not (0 < discount <= 1 and alpha > 0 and min_count >= 2 and max_depth >= 0):
+        raise ValueError("Discount must lie in (0, 1], alpha be positive, the count 2 or more and the depth 0 or more.")
     texts = docs.select(text_or_empty(text).alias("text"))
-    tree = _candidate_contexts(texts, max_depth, min_share)
-    transitions = _count_transitions(texts, tree)
-    tokens, words = _sum_by_node(transitions, tree, lambda levels: ((level.nodes, level.counts) for level in levels))
-    smoothing = Smoothing(tree, tokens, words, alpha, discount)
-    bits_saved, _ = _sum_by_node(transitions, tree, partial(_divergence_terms, smoothing))
-    retained = tree.with_ancestors((tokens >= min_share * tokens[tree.root]) & (bits_saved >= min_divergence * tokens))
-
-    floors = smoothing.log_backoffs() + np.log10(smoothing.unigram(0)) * (tree.depths == 0)
-    for depth in range(1, max_depth + 1):
-        floors[tree.depths == depth] += floors[tree.parents[tree.depths == depth]]
-    gains = transitions.mapInArrow(
-        partial(_gains, smoothing, retained), "key bigint, is_word boolean, gain double, n bigint"
-    )
-    return SuffixTreeModel(tree.subtree(retained), floors[retained], write_and_read(gains), int(tokens[tree.root]))
+    with _interim_tables(docs.sparkSession) as store:
+        trunk = _trunk(texts, max_depth, TRUNK_SHARE, store)
+        transitions = store(_count_transitions(texts, trunk))
+        tokens, words = _sum_by_node(transitions, trunk, lambda levels: ((each.nodes, each.counts) for each in levels))
+        smoothing, all_tokens = Smoothing(trunk, tokens, words, alpha, discount), int(tokens[trunk.root])
+        bits_saved, _ = _sum_by_node(transitions, trunk, partial(_divergence_terms, smoothing))
+        trunk_gains = store(_trunk_gains(smoothing, transitions))
+
+        commonest = transitions.select("word", "n").orderBy(F.desc("n")).limit(SHORT_CODES).toArrow()["word"]
+        branches = Branches(trunk, np.sort(commonest.to_numpy()), max_depth, min_count, min_divergence, discount)
+        branch_gains, states = _branch_gains(branches, store(branches.count(texts, all_tokens)), trunk_gains, store)
+
+        retained = (tokens >= min_count) & (bits_saved >= min_divergence * tokens)
+        retained[states] = True
+        nodes = np.flatnonzero(trunk.with_ancestors(retained))
+        gains = write_and_read(_retained_trunk(smoothing, trunk_gains, nodes).unionByName(branch_gains))
+    return SuffixTreeModel(gains, float(np.log10(smoothing.unigram(0))), max_depth, all_tokens)

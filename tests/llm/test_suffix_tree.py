@@ -9,7 +9,7 @@ from collections import Counter, defaultdict
 
 import pytest
 
-from larder.llm import queries, suffix_tree
+from larder.llm import branches, queries, suffix_tree
 from tests.compare import tables_folder
 from tests.llm.corpus import collect_all, documents, shared_rows, with_odd_rows, words
 
@@ -25,24 +25,30 @@ def phrases(seed: int) -> str:
 
 TRAINING = [*enumerate(map(phrases, range(200))), (200, None), (200, None), (201, "once")]
 SCORED = with_odd_rows([phrases(seed) + " once" for seed in range(200, 230)])
+# Made up as well: a passage that occurs three times among 100,000 other tokens.
+PASSAGE = "the quiet heron wades upstream"
+DILUTED = list(enumerate([PASSAGE] * 3 + ["the fox runs and the hen sits " * 15] * 1000))
 
 
 def tokens_of(text: str | None) -> list[str]:
     return [word.encode().lower().decode() for word in words(text)] + [BOUNDARY]
 
 
-def predictions(text: str | None):
+def predictions(text: str | None, depth: int):
     """Each token with the contexts before it, shortest first."""
     history = (BOUNDARY,)
     for token in tokens_of(text):
         yield token, [history[start:] for start in range(len(history), -1, -1)]
-        history = (*history, token)[-DEPTH:]
+        history = (*history, token)[-depth:]
+
+
+MIN_COUNT = math.ceil(MIN_SHARE * sum(len(tokens_of(text)) for _, text in TRAINING))
 
 
 class PlainTree:
-    def __init__(self, texts: list[str | None], discount: float) -> None:
-        self.after, self.discount = defaultdict(Counter), discount
-        for token, contexts in (pair for text in texts for pair in predictions(text)):
+    def __init__(self, texts: list[str | None], discount: float, min_count: int = MIN_COUNT, depth: int = DEPTH):
+        self.after, self.discount, self.min_count, self.depth = defaultdict(Counter), discount, min_count, depth
+        for token, contexts in (pair for text in texts for pair in predictions(text, depth)):
             for context in contexts:
                 self.after[context][token] += 1
         self.totals = {context: counts.total() for context, counts in self.after.items()}
@@ -54,7 +60,7 @@ class PlainTree:
             count * math.log2(self.chance(token, context, 1) / self.chance(token, context[1:], 1))
             for token, count in self.after[context].items()
         )
-        return self.totals[context] >= MIN_SHARE * self.totals[()] and bits >= MIN_DIVERGENCE * self.totals[context]
+        return self.totals[context] >= self.min_count and bits >= MIN_DIVERGENCE * self.totals[context]
 
     def chance(self, token: str, context: tuple, left_out: int = 0) -> float:
         count, total = self.after[context][token] - left_out, self.totals[context] - left_out
@@ -65,7 +71,7 @@ class PlainTree:
         return (max(count - self.discount, 0) + self.discount * distinct * shorter) / total if total else shorter
 
     def scores(self, text: str | None) -> tuple:
-        pairs = [(token, max(self.states & {*contexts}, key=len)) for token, contexts in predictions(text)]
+        pairs = [(token, max(self.states & {*contexts}, key=len)) for token, contexts in predictions(text, self.depth)]
         return (
             len(pairs),
             sum(token in self.after[()] for token, _ in pairs),
@@ -77,12 +83,16 @@ class PlainTree:
 @pytest.fixture(scope="module")
 def found(spark):
     def scored(training: list[tuple], rows: list[tuple], discount: float = 1.0):
-        options = {"max_depth": DEPTH, "min_share": MIN_SHARE, "min_divergence": MIN_DIVERGENCE, "discount": discount}
+        options = {"max_depth": DEPTH, "min_count": MIN_COUNT, "min_divergence": MIN_DIVERGENCE, "discount": discount}
         return suffix_tree.fit_suffix_tree(documents(spark, training), **options).score(documents(spark, rows))
 
     with pytest.MonkeyPatch.context() as monkeypatch:
         # Some gains then come by broadcast and the others by the join.
         monkeypatch.setattr(suffix_tree, "BROADCAST_GAINS", 30)
+        # Some contexts are counted in the trunk and the others in several buckets, with words in both forms.
+        monkeypatch.setattr(suffix_tree, "TRUNK_SHARE", 0.15)
+        monkeypatch.setattr(suffix_tree, "SHORT_CODES", 5)
+        monkeypatch.setattr(branches, "TOKENS_PER_BUCKET", 2000)
         return collect_all(
             spark,
             whole=lambda: scored(TRAINING, SCORED),
@@ -118,6 +128,33 @@ def test_contexts_beat_word_counts_on_held_out_shared_documents(found):
     assert sum(row.score - row.base_score for row in found["shared"] if row.held_out) > 0
 
 
+def test_shared_documents_score_as_under_a_plain_tree_of_all_contexts(found):
+    texts = {row["doc_id"]: row["text"] for row in shared_rows("documents")}
+    plain = PlainTree([texts[row.doc_id] for row in found["shared"] if not row.held_out], 1.0, min_count=1, depth=5)
+    for row in found["shared"]:
+        assert row.score == pytest.approx(plain.scores(texts[row.doc_id])[-1], rel=1e-9)
+
+
+def test_a_rare_passage_is_learned_however_much_other_text_there_is(spark):
+    plain = PlainTree([text for _, text in DILUTED], 1.0, min_count=1, depth=5)
+    assert ("quiet", "heron", "wades") in plain.states
+    [row] = suffix_tree.fit_suffix_tree(documents(spark, DILUTED)).score(documents(spark, DILUTED[:1])).collect()
+    assert row[1:] == pytest.approx(plain.scores(PASSAGE), rel=1e-9)
+
+
+@pytest.mark.parametrize(("share", "cached"), [(1e-9, 0), (0.01, 30), (3, 10**6)])
+def test_the_sizes_of_trunk_cache_and_filter_change_no_score(spark, monkeypatch, share, cached):
+    monkeypatch.setattr(suffix_tree, "TRUNK_SHARE", share)
+    monkeypatch.setattr(suffix_tree, "BROADCAST_GAINS", cached)
+    monkeypatch.setattr(suffix_tree, "FILTER_CELLS", 1)
+    plain = PlainTree([text for _, text in TRAINING], 0.6, min_count=1)
+    model = suffix_tree.fit_suffix_tree(documents(spark, TRAINING), max_depth=DEPTH, discount=0.6)
+    rows = model.score(documents(spark, SCORED)).collect()
+    assert len(rows) == len(SCORED)
+    for doc_id, *scores in rows:
+        assert scores == pytest.approx(plain.scores(dict(SCORED)[doc_id]), rel=1e-9)
+
+
 def test_empty_tables(found):
     assert list(map(tuple, found["untrained"])) == [(1, 3, 0, 0.0, 0.0)]
     assert found["empty"] == []
