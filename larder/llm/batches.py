@@ -102,7 +102,9 @@ def summed(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield from total(waiting)
 
 
-def _groups(batches: Iterable[pa.RecordBatch], keys: Sequence[str]) -> Iterator[pa.RecordBatch]:
+def group_parts(batches: Iterable[pa.RecordBatch], keys: Sequence[str]) -> Iterator[Iterator[pa.RecordBatch]]:
+    """For each run of rows with equal `keys`, the pieces of the batches that hold it."""
+
     def runs() -> Iterator[tuple[list, pa.RecordBatch]]:
         for batch in batches:
             columns = [batch[key].to_numpy() for key in keys]
@@ -110,7 +112,11 @@ def _groups(batches: Iterable[pa.RecordBatch], keys: Sequence[str]) -> Iterator[
                 yield [values[start] for values in columns], batch.slice(start, end - start)
 
     for _, parts in groupby(runs(), itemgetter(0)):
-        yield pa.concat_batches([part for _, part in parts])
+        yield (part for _, part in parts)
+
+
+def _groups(batches: Iterable[pa.RecordBatch], keys: Sequence[str]) -> Iterator[pa.RecordBatch]:
+    return (pa.concat_batches(list(parts)) for parts in group_parts(batches, keys))
 
 
 def map_groups(

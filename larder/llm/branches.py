@@ -1,34 +1,65 @@
-"""Exact counts for all the contexts beyond the trunk, which is the tree of the commonest ones.
+"""Exact counts and gains for all the contexts beyond the trunk, which is the tree of the commonest ones.
 
-A branch is a context one token longer than the trunk reaches, with all longer contexts that end with
-it. Each token is sent once, with the words before it, to the task that counts its branch. A branch is
-uncommon by definition, so no word or passage of the corpus can crowd a task.
+A branch is a context one token longer than the trunk reaches, its root, with all longer contexts that end
+with it. Each token is sent once, with the words before it, to the task that holds its branch. A branch is
+uncommon by definition, so no word or passage of the training corpus can crowd a task.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 
-from larder.llm.batches import as_lists, factorize, map_groups, offsets_of, release_memory, run_starts, text_slices
-from larder.llm.contexts import BOUNDARY, ContextTree, Tokens, find
+from larder.llm.batches import as_lists, text_slices
+from larder.llm.blocks import Batches, as_blocks, block_lengths, by_bucket, deal, from_blocks, map_buckets, records
+from larder.llm.contexts import BOUNDARY, ROOT, ContextTree, Tokens, find_hashes, hash_order, number_hashes
+from larder.llm.interim import interim_tables, write_and_release
 from larder.llm.words import extend_hash
+from larder.runtime import stack
 
 TOKENS_PER_BUCKET = 400_000
 # This many words travel as two bytes. The last code stands for any other word, whose hash is sent along.
 SHORT_CODES = (1 << 16) - 1
+# Tokens with the words before them outweigh the text, so only one share of the buckets is on disk at a time.
+TRAINING_PASSES = 2
 
-_PAIR_FIELDS = ["key", "trunk_key", "n", "own", "weight", "own_left_out", "weight_left_out"]
-_CONTEXTS = (
-    "context bigint, state bigint, path array<bigint>, tokens bigint, words bigint, bits double, "
-    "pairs array<struct<key bigint, trunk_key bigint, n bigint, "
-    "own double, weight double, own_left_out double, weight_left_out double>>"
-)
+GAIN = np.dtype([("key", "i8"), ("gain", "f8")])
+CHANCE = np.dtype([("key", "i8"), ("chance", "f8"), ("left_out", "f8")])
+# A `suffix` indexes the contexts one level up, or the trunk's nodes. `above` indexes the same word's pair there.
+_CONTEXT = np.dtype([("hash", "i8"), ("suffix", "i4"), ("tokens", "i4"), ("words", "i4"), ("singles", "i4")])
+_PAIR = np.dtype([("key", "i8"), ("context", "i4"), ("above", "i4"), ("n", "i4")])
+_REQUEST = np.dtype([("key", "i8"), ("asker", "i4")])
+
+
+def bucket_count(all_tokens: int) -> int:
+    """How many buckets the work on a corpus of this size is divided into."""
+    return all_tokens // TOKENS_PER_BUCKET + 1
+
+
+class Windows(NamedTuple):
+    """A row of `words` for each token, which comes last in it, and the `depths` of their contexts in the trunk."""
+
+    words: np.ndarray
+    depths: np.ndarray
+
+    def states(self) -> np.ndarray:
+        """The hash of each token's longest context in the trunk."""
+        hashes, rows = np.full(len(self.depths), ROOT), np.arange(len(self.depths))
+        for depth in range(1, self.words.shape[1]):
+            rows = rows[self.depths[rows] >= depth]
+            hashes[rows] = extend_hash(hashes[rows], self.words[:, -1 - depth][rows])
+        return hashes
+
+    def lengthen(self, level: int, rows: np.ndarray, contexts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The `contexts` of these `rows` at the next `level` of their branches, and whether they can grow further."""
+        columns = self.words.shape[1] - 2 - level - self.depths[rows]
+        older = self.words.ravel()[rows * self.words.shape[1] + columns]
+        return extend_hash(contexts, older), (columns > 0) & (older != BOUNDARY)
 
 
 @dataclass(frozen=True)
@@ -38,120 +69,185 @@ class Branches:
     trunk: ContextTree
     short_words: np.ndarray
     max_depth: int
+    buckets: int
+
+    def roots(self, tokens: Tokens, states: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """For each token, the hash of its branch's root, and whether it has a branch at all."""
+        depths, end = self.trunk.depths[states], len(tokens.symbols) - 1
+        oldest = np.arange(len(states)) - depths
+        began_text = (depths > 0) & (tokens.codes[oldest] == end)
+        older = tokens.symbols[tokens.codes.take(oldest - 1, mode="wrap")]
+        return extend_hash(self.trunk.hashes[states], older), (depths < self.max_depth) & ~began_text
+
+    def _before(self, values: np.ndarray, places: np.ndarray) -> np.ndarray:
+        """The values at these places, each after the `max_depth` that precede it. The last one marks a text's end."""
+        padded = np.concatenate([values[-1:].repeat(self.max_depth), values])
+        return sliding_window_view(padded, self.max_depth + 1)[places]
+
+    def windows(self, tokens: Tokens, states: np.ndarray, places: np.ndarray) -> Windows:
+        """The windows of the tokens at these `places`."""
+        return Windows(self._before(tokens.symbols[tokens.codes], places), self.trunk.depths[states[places]])
+
+    def pack(
+        self, tokens: Tokens, states: np.ndarray, roots: np.ndarray, places: np.ndarray, **more: np.ndarray
+    ) -> dict[str, np.ndarray | pa.Array]:
+        """The same windows as columns with one row for each bucket, along with `more` values of their tokens."""
+        order, buckets, offsets = by_bucket(roots[places] % self.buckets)
+        places = places[order]
+        indexes = find_hashes(self.short_words, tokens.symbols)
+        short = np.where(indexes < 0, SHORT_CODES, indexes).astype(np.uint16)
+        codes = self._before(short[tokens.codes], places)
+        rows, columns = np.divmod(np.flatnonzero(codes == SHORT_CODES), self.max_depth + 1)
+        hashes = tokens.symbols[tokens.codes[np.maximum(places[rows] + columns - self.max_depth, -1)]]
+        depths = self.trunk.depths.astype(np.min_scalar_type(self.max_depth))[states]
+        return {
+            "bucket": buckets,
+            "codes": as_blocks(codes, offsets),
+            "hashes": as_blocks(hashes, np.searchsorted(rows, offsets)),
+            **{name: as_blocks(values[places], offsets) for name, values in {"depths": depths, **more}.items()},
+        }
+
+    def unpack(self, blocks: pa.RecordBatch) -> Windows:
+        """The windows in packed rows."""
+        codes = from_blocks(blocks["codes"], np.uint16)
+        words = np.append(self.short_words, 0).take(codes, mode="clip")
+        words[np.flatnonzero(codes == SHORT_CODES)] = from_blocks(blocks["hashes"], np.int64)
+        depths = from_blocks(blocks["depths"], np.min_scalar_type(self.max_depth))
+        return Windows(words.reshape(-1, self.max_depth + 1), depths.astype(np.int64))
+
+
+@dataclass(frozen=True)
+class BranchLearner:
+    """Decides which contexts of the `branches` are retained, and works out their gains."""
+
+    branches: Branches
     min_count: int
     min_divergence: float
     discount: float
 
-    def count(self, texts: DataFrame, all_tokens: int) -> DataFrame:
-        """One row for each `context` that may diverge, with the `tokens` and distinct `words` after it.
+    def learn(self, texts: DataFrame, chances: DataFrame) -> DataFrame:
+        """For each `bucket`: its `gains` and back-offs, its retained `roots`, and the trunk's `states` they grow from.
 
-        Its `path` lists the contexts that lead to it from the trunk's `state`, itself included. `bits` is
-        the part of its divergence that backing off accounts for. `pairs` has the words that earn a gain:
-        P(w | suffix) is `own` + `weight` * P(w | state), and likewise with one token left out.
+        `chances` has blocks of `CHANCE` for the words that outlast the discount after a context of the trunk.
         """
-        buckets = all_tokens // TOKENS_PER_BUCKET + 1
-
-        def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        passes, learnt = min(TRAINING_PASSES, self.branches.buckets), []
+        for turn in range(passes):
+            with interim_tables(texts.sparkSession) as store:
+                levels = store(self._levels(texts, turn, passes))
+                both = stack([levels.drop("wanted"), self._wanted_chances(levels, chances)])
+                schema = "bucket bigint, gains binary, roots binary, states array<int>"
+                learnt.append(write_and_release(map_buckets(both, self._weigh, schema, order=["level"])))
+        return stack(learnt)
+
+    def _levels(self, texts: DataFrame, turn: int, passes: int) -> DataFrame:
+        branches = self.branches
+
+        def send(batches: Batches) -> Batches:
             for batch in text_slices(batches):
-                yield from self._pack(Tokens.of(batch["text"]), buckets)
-
-        def grow(groups: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for group in groups:
-                yield from self._contexts(self._unpack(group))
-                release_memory()
-
-        blocks = texts.mapInArrow(send, "bucket bigint, codes binary, hashes binary")
-        return map_groups(blocks, ["bucket"], grow, _CONTEXTS)
-
-    def _can_grow(self, tokens: Tokens, places: np.ndarray, depths: np.ndarray) -> np.ndarray:
-        began_text = (depths > 0) & (tokens.symbols[tokens.codes[places - depths]] == BOUNDARY)
-        return (depths < self.max_depth) & ~began_text
-
-    def _pack(self, tokens: Tokens, buckets: int) -> Iterator[pa.RecordBatch]:
-        """For each bucket of branches, its tokens, each after the `max_depth` that precede it."""
-        states = self.trunk.states(tokens)
-        places = np.flatnonzero(self._can_grow(tokens, np.arange(len(states)), self.trunk.depths[states]))
-        if not len(places):
-            return
-        states = states[places]
-        older = tokens.symbols[tokens.codes[places - self.trunk.depths[states] - 1]]
-        targets = extend_hash(self.trunk.hashes[states], older) % buckets
-        order = np.argsort(targets)
-        places, targets = places[order], targets[order]
-
-        is_short, indexes = find(self.short_words, tokens.symbols)
-        short = np.full(len(tokens.symbols), SHORT_CODES, np.uint16)
-        short[is_short] = indexes
-        padded = np.pad(tokens.codes, (self.max_depth, 0), constant_values=len(tokens.symbols) - 1)
-        windows = sliding_window_view(padded, self.max_depth + 1)[places]
-        codes, starts = short[windows], run_starts(targets)
-        is_long = codes == SHORT_CODES
-        hashes = np.split(tokens.symbols[windows[is_long]], offsets_of(is_long.sum(axis=1))[starts[1:]])
-        blobs = ([part.tobytes() for part in parts] for parts in (np.split(codes, starts[1:]), hashes))
-        yield pa.record_batch([targets[starts], *blobs], ["bucket", "codes", "hashes"])
-
-    def _unpack(self, blocks: pa.RecordBatch) -> Tokens:
-        codes = np.frombuffer(b"".join(blocks["codes"].to_pylist()), np.uint16).astype(np.int32)
-        hashes = np.frombuffer(b"".join(blocks["hashes"].to_pylist()), np.int64)
-        codes[codes == SHORT_CODES] = len(self.short_words) + np.arange(len(hashes))
-        symbols = np.concatenate([self.short_words, hashes, [BOUNDARY]])
-        codes[(symbols == BOUNDARY)[codes]] = len(symbols) - 1
-        return Tokens(symbols, codes, np.full(len(codes) // (self.max_depth + 1), self.max_depth + 1))
-
-    def _contexts(self, windows: Tokens) -> Iterator[pa.RecordBatch]:
-        """The rows of whole branches, a level at a time, from the last token of each window."""
-        places = windows.counts.cumsum() - 1
-        states = self.trunk.states(windows, places)
-        contexts, depths, discount = self.trunk.hashes[states], self.trunk.depths[states], self.discount
-        # `above` is each token's pair of context and word one level up, which has a path and a mixture.
-        above, paths, mixtures = np.zeros_like(places), np.empty((1, 0), np.int64), np.array([[0.0, 1.0, 0.0, 1.0]])
-        while len(places):
-            depths = depths + 1
-            contexts = extend_hash(contexts, windows.symbols[windows.codes[places - depths]])
-            followers = windows.symbols[windows.codes[places]]
-            distinct, context_of = factorize(contexts)
-            keys, pair_of = factorize(extend_hash(contexts, followers))
-            examples = np.empty_like(keys)
-            examples[pair_of] = np.arange(len(places))
+                tokens = Tokens.of(batch["text"])
+                states = branches.trunk.states(tokens)
+                roots, has_branch = branches.roots(tokens, states)
+                places = np.flatnonzero(has_branch & (roots % branches.buckets * passes // branches.buckets == turn))
+                yield pa.record_batch(branches.pack(tokens, states, roots, places))
+
+        blocks = texts.mapInArrow(send, "bucket bigint, codes binary, hashes binary, depths binary")
+        schema = "bucket bigint, level bigint, contexts binary, pairs binary, wanted binary"
+        return map_buckets(blocks, self._count, schema)
+
+    def _count(self, parts: Batches) -> Batches:
+        """For each level of a bucket's branches: the contexts that may diverge, and the pairs that earn a gain.
+
+        The first level also lists the keys of the trunk's chances that its pairs back off to.
+        """
+        blocks = pa.concat_batches(list(parts))
+        windows = self.branches.unpack(blocks)
+        states, followers = windows.states(), windows.words[:, -1].copy()
+        rows, contexts, suffixes, above = np.arange(len(states)), states, states, np.zeros_like(states)
+        for level in range(self.branches.max_depth):
+            contexts, can_grow = windows.lengthen(level, rows, contexts)
+            distinct, context_of, firsts = number_hashes(contexts)
+            keys, pair_of, examples = number_hashes(extend_hash(contexts, followers[rows]))
             owners, counts = context_of[examples], np.bincount(pair_of)
             tokens, words, singles = np.bincount(context_of), np.bincount(owners), np.bincount(owners, counts == 1)
 
             # Unless a word outlasts being left out and discounted, neither a context nor a longer one saves bits.
-            may_pass = (np.bincount(owners, counts - 1 > discount) > 0) | (self.min_divergence <= 0)
+            may_pass = (np.bincount(owners, counts - 1 > self.discount) > 0) | (self.min_divergence <= 0)
             may_pass &= tokens >= self.min_count
-            live = np.flatnonzero(may_pass[owners])
-            if not len(live):
+            if not may_pass.any():
                 return
-            live = live[np.argsort(owners[live])]
-            ranks = np.empty_like(keys)
-            ranks[live] = np.arange(len(live))
-            keys, counts, examples, owners = keys[live], counts[live], examples[live], owners[live]
-            paths, mixtures = np.column_stack([paths[above[examples]], distinct[owners]]), mixtures[above[examples]]
-
-            firsts, gaining = run_starts(owners), counts > discount
-            trunk_keys = extend_hash(self.trunk.hashes[states[examples]], followers[examples])
-            fields = [values[gaining] for values in (keys, trunk_keys, counts, *mixtures.T)]
-            lengths = np.bincount(owners[gaining], minlength=len(distinct))[may_pass]
-            yield pa.record_batch(
-                {
-                    "context": distinct[may_pass],
-                    "state": states[examples[firsts]],
-                    "path": as_lists(paths[firsts].ravel(), np.full(len(firsts), paths.shape[1])),
-                    "tokens": tokens[may_pass],
-                    "words": words[may_pass],
-                    "bits": self._backoff_bits(tokens[may_pass], words[may_pass], singles[may_pass]),
-                    "pairs": as_lists(pa.StructArray.from_arrays(fields, _PAIR_FIELDS), lengths),
-                }
-            )
-
-            for left_out in (0, 1):
-                mixture = mixtures[:, 2 * left_out : 2 * left_out + 2]
-                mixture *= discount * words[owners, None]
-                mixture[:, 0] += np.maximum(counts - left_out - discount, 0)
-                mixture /= tokens[owners, None] - left_out
-            going = may_pass[context_of] & self._can_grow(windows, places, depths)
-            places, states, contexts, depths = places[going], states[going], contexts[going], depths[going]
-            above = ranks[pair_of[going]]
+            is_gaining = may_pass[owners] & (counts > self.discount)
+            context_ranks, pair_ranks = may_pass.cumsum() - 1, is_gaining.cumsum() - 1
+            live, gaining = np.flatnonzero(may_pass), np.flatnonzero(is_gaining)
+            examples = examples[gaining]
+            suffixes, above, wanted = suffixes[firsts[live]], above[examples], keys[:0]
+            if not level:
+                suffixes = np.searchsorted(self.branches.trunk.hashes, suffixes)
+                wanted, above, _ = number_hashes(extend_hash(states[examples], followers[examples]))
+            found = records(_CONTEXT, distinct[live], suffixes, tokens[live], words[live], singles[live])
+            pairs = records(_PAIR, keys[gaining], context_ranks[owners[gaining]], above, counts[gaining])
+            columns = [blocks["bucket"][:1], [level], *map(as_blocks, (found, pairs, wanted))]
+            yield pa.record_batch(columns, ["bucket", "level", "contexts", "pairs", "wanted"])
+
+            going = np.flatnonzero(may_pass[context_of] & can_grow)
+            rows, contexts = rows[going], contexts[going]
+            suffixes, above = context_ranks[context_of[going]], pair_ranks[pair_of[going]]
+
+    def _wanted_chances(self, levels: DataFrame, chances: DataFrame) -> DataFrame:
+        """For each `bucket`, the `chances` that it wants."""
+        buckets = self.branches.buckets
+
+        def ask(batches: Batches) -> Batches:
+            for batch in batches:
+                keys = from_blocks(batch["wanted"], np.int64)
+                askers = batch["bucket"].to_numpy().repeat(block_lengths(batch["wanted"], np.int64))
+                yield pa.record_batch(deal(keys % buckets, _REQUEST, keys, askers), ["bucket", "requests"])
+
+        def offer(batches: Batches) -> Batches:
+            for batch in batches:
+                known = from_blocks(batch["chances"], CHANCE)
+                columns = (known[name] for name in CHANCE.names)
+                yield pa.record_batch(deal(known["key"] % buckets, CHANCE, *columns), ["bucket", "chances"])
+
+        def answer(parts: Batches) -> Batches:
+            blocks = pa.concat_batches(list(parts))
+            requests, known = from_blocks(blocks["requests"], _REQUEST), from_blocks(blocks["chances"], CHANCE)
+            order = hash_order(known["key"])
+            matches = order[find_hashes(known["key"][order], requests["key"])]
+            columns = (known[name][matches] for name in CHANCE.names)
+            yield pa.record_batch(deal(requests["asker"], CHANCE, *columns), ["bucket", "chances"])
+
+        requests = levels.select("bucket", "wanted").mapInArrow(ask, "bucket bigint, requests binary")
+        offers = chances.mapInArrow(offer, "bucket bigint, chances binary")
+        return map_buckets(stack([requests, offers]), answer, "bucket bigint, chances binary")
+
+    def _weigh(self, parts: Batches) -> Batches:
+        """Judge a bucket's contexts from the roots down, and keep those that diverge or lead to one that does."""
+        blocks = pa.concat_batches(list(parts))
+        known = from_blocks(blocks["chances"], CHANCE)
+        order = hash_order(known["key"])
+        chance, left_out, levels = known["chance"][order], known["left_out"][order], []
+        for row in range(blocks["level"].null_count, blocks.num_rows):
+            contexts = from_blocks(blocks["contexts"].slice(row, 1), _CONTEXT)
+            pairs = from_blocks(blocks["pairs"].slice(row, 1), _PAIR)
+            owners, counts = pairs["context"], pairs["n"]
+            tokens, spared = contexts["tokens"][owners], self.discount * contexts["words"][owners]
+            lent, lent_left_out = spared * chance[pairs["above"]], spared * left_out[pairs["above"]]
+            own, own_left_out = counts - self.discount, np.maximum(counts - 1 - self.discount, 0)
+            saved = np.bincount(owners, counts * np.log2(1 + own_left_out / lent_left_out), len(contexts))
+            bits = self._backoff_bits(contexts["tokens"], contexts["words"], contexts["singles"]) + saved
+            levels.append((contexts, pairs, np.log10(1 + own / lent), bits >= self.min_divergence * contexts["tokens"]))
+            chance, left_out = (own + lent) / tokens, (own_left_out + lent_left_out) / (tokens - 1)
+
+        found, suffixes = [], np.empty(0, np.int32)
+        for contexts, pairs, gains, retained in reversed(levels):
+            retained[suffixes] = True
+            kept, gaining = contexts[retained], retained[pairs["context"]]
+            found.append(records(GAIN, ~kept["hash"], np.log10(self.discount * kept["words"] / kept["tokens"])))
+            found.append(records(GAIN, pairs["key"][gaining], gains[gaining]))
+            suffixes = kept["suffix"]
+        states = np.unique(suffixes)
+        columns = [as_blocks(np.concatenate(found)), as_blocks(kept["hash"]), as_lists(states, [len(states)])]
+        yield pa.record_batch([blocks["bucket"][:1], *columns], ["bucket", "gains", "roots", "states"])
 
     def _backoff_bits(self, tokens: np.ndarray, words: np.ndarray, singles: np.ndarray) -> np.ndarray:
         """The log2 back-offs of a context's tokens, each left out in turn. A word seen once leaves with its token."""

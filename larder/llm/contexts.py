@@ -13,8 +13,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from larder.llm.batches import factorize
-from larder.llm.words import extend_hash, hash_words, split_words
+from larder.llm.batches import factorize, list_lengths, run_starts, tally
+from larder.llm.words import extend_hash, hash_running_words, word_lists
 
 ROOT = 0
 # Stands for the end of a text as a token, and for its beginning in a context.
@@ -31,9 +31,10 @@ class Tokens(NamedTuple):
     @classmethod
     def of(cls, texts: pa.Array) -> Tokens:
         """The words of each text with A-Z in lower case, followed by one end token."""
-        words = split_words(pc.ascii_lower(texts))
-        symbols = np.append(hash_words(words.vocabulary), BOUNDARY)
-        return cls(symbols, np.insert(words.codes, words.counts.cumsum(), len(symbols) - 1), words.counts + 1)
+        lists = word_lists(pc.ascii_lower(texts))
+        words, codes, _ = number_hashes(hash_running_words(lists.flatten()))
+        counts = list_lengths(lists)
+        return cls(np.append(words, BOUNDARY), np.insert(codes, counts.cumsum(), len(words)), counts + 1)
 
     def longer_contexts(self, depth: int, places: np.ndarray, contexts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Lengthen the `contexts` before these `places` to `depth` tokens, unless they began their text."""
@@ -47,22 +48,57 @@ class Tokens(NamedTuple):
         places, contexts = np.arange(len(self.codes)), np.full(len(self.codes), ROOT)
         for depth in range(1, max_depth + 1):
             places, longer = self.longer_contexts(depth, places, contexts[places])
-            distinct, codes = factorize(longer)
-            suffixes = np.empty_like(distinct)
-            suffixes[codes] = contexts[places]
-            counts = np.bincount(codes, minlength=len(distinct))
-            frequent = counts >= min_count
-            yield depth, distinct[frequent], suffixes[frequent], counts[frequent]
-            contexts[places] = longer
-            places = places[frequent[codes]]
-
-
-def find(ordered: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Whether each value is in the sorted array, and the indexes of those that are."""
-    indexes = np.searchsorted(ordered, values)
-    found = indexes < len(ordered)
-    found[found] = ordered[indexes[found]] == values[found]
-    return found, indexes[found]
+            distinct, counts = tally(longer)
+            distinct, counts = distinct[counts >= min_count], counts[counts >= min_count]
+            codes = _indexes_among(distinct, longer)
+            frequent = np.flatnonzero(codes >= 0)
+            places, suffixes = places[frequent], np.empty_like(distinct)
+            suffixes[codes[frequent]] = contexts[places]
+            yield depth, distinct, suffixes, counts
+            contexts[places] = longer[frequent]
+
+
+def _indexes_among(few: np.ndarray, values: np.ndarray) -> np.ndarray:
+    return pc.index_in(values, pa.array(few)).fill_null(-1).to_numpy()
+
+
+def _rough_order(hashes: np.ndarray) -> np.ndarray:
+    """The order by the hashes' high bits. Sorting values that end in their place is much faster than `argsort`."""
+    low_bits = (1 << len(hashes).bit_length()) - 1
+    order = hashes & ~low_bits
+    order |= np.arange(len(hashes))
+    order.sort()
+    order &= low_bits
+    return order
+
+
+def hash_order(hashes: np.ndarray) -> np.ndarray:
+    """The order that sorts the hashes."""
+    order = _rough_order(hashes)
+    ordered = hashes[order]
+    return order[np.argsort(ordered, kind="stable")] if (ordered[1:] < ordered[:-1]).any() else order
+
+
+def number_hashes(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct hashes in ascending order, each hash's index among them, and a place where each occurs."""
+    order = hash_order(hashes)
+    starts, steps, codes = run_starts(hashes[order]), np.zeros_like(order), np.empty_like(order)
+    steps[starts[1:]] = 1
+    codes[order] = steps.cumsum(out=steps)
+    places = order[starts]
+    return hashes[places], codes, places
+
+
+def find_hashes(ordered: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    """The index of each hash in the sorted array, or -1."""
+    if not len(ordered):
+        return np.full(len(hashes), -1)
+    # Hashes in order are found several times faster.
+    order = _rough_order(hashes)
+    wanted, indexes = hashes[order], np.empty_like(order)
+    nearest = np.searchsorted(ordered[:-1], wanted)
+    indexes[order] = (nearest + 1) * (ordered[nearest] == wanted) - 1
+    return indexes
 
 
 class Level(NamedTuple):
@@ -104,16 +140,26 @@ class ContextTree:
             chosen[self.parents[chosen]] = True
         return chosen
 
-    def states(self, tokens: Tokens, wanted: np.ndarray | slice = slice(None)) -> np.ndarray:
-        """For each token, or those `wanted`, the node of the longest context in the tree that precedes it."""
-        places, nodes = np.arange(len(tokens.codes))[wanted], np.full(len(tokens.codes), self.root)
-        known = pa.array(self.hashes)
-        for depth in range(1, self.depths.max() + 1):
+    def nearest_of(self, chosen: np.ndarray) -> np.ndarray:
+        """For each node, the first `chosen` one on its way to the root, starting with itself."""
+        nodes = np.arange(len(self))
+        for _ in range(self.depths.max()):
+            nodes = np.where(chosen[nodes], nodes, self.parents[nodes])
+        return nodes
+
+    def states(self, tokens: Tokens) -> np.ndarray:
+        """For each token, the node of the longest context in the tree that precedes it."""
+        after_word = _indexes_among(self.hashes, extend_hash(np.array([ROOT]), tokens.symbols)).astype(np.int64)
+        nodes = np.where(after_word < 0, self.root, after_word)[np.roll(tokens.codes, 1)]
+        has_longer = np.bincount(self.parents[self.depths > 1], minlength=len(self)) > 0
+        places = np.flatnonzero(has_longer[nodes])
+        for depth in range(2, self.depths.max() + 1):
             places, contexts = tokens.longer_contexts(depth, places, self.hashes[nodes[places]])
-            matches = pc.index_in(contexts, known).fill_null(-1).to_numpy()
-            places = places[matches >= 0]
-            nodes[places] = matches[matches >= 0]
-        return nodes[wanted]
+            matches = _indexes_among(self.hashes, contexts)
+            found = np.flatnonzero(matches >= 0)
+            places = places[found]
+            nodes[places] = matches[found]
+        return nodes
 
     def levels(self, words: np.ndarray, states: np.ndarray, counts: np.ndarray) -> list[Level]:
         """From the root down, the counts of words after every suffix of the `states` they were seen in."""

@@ -8,7 +8,7 @@ are smoothed by absolute discounting towards the suffix, down to an add-alpha un
 
 The log of that is a constant plus a sum of `gains`: one for the word, and for each context of the tree
 that precedes it, the context's back-off and a gain if the word was seen there. All of them grow with the
-corpus and stay in one table that scoring joins. A word's gain is keyed by the hash of context and word,
+corpus and stay in one table, divided into buckets. A word's gain is keyed by the hash of context and word,
 and a back-off by the context's hash with its bits inverted.
 
 Training counts the commonest contexts, the trunk, by word and all others by branch. Where the trunk ends
@@ -17,35 +17,38 @@ only divides the work and changes no score.
 
 from __future__ import annotations
 
-import math
-import uuid
 from collections.abc import Callable, Iterator
-from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from larder.llm.batches import as_lists, list_lengths, once_per_worker, summed, tally, text_slices
-from larder.llm.branches import SHORT_CODES, Branches
-from larder.llm.contexts import ROOT, ContextTree, Level, Tokens, find
-from larder.llm.rows import repeat_rows
+from larder.llm.batches import as_lists, once_per_worker, run_starts, summed, tally, text_slices
+from larder.llm.blocks import Batches, as_blocks, by_bucket, deal, from_blocks, map_buckets, records
+from larder.llm.branches import CHANCE, GAIN, SHORT_CODES, Branches, BranchLearner, bucket_count
+from larder.llm.contexts import ContextTree, Level, Tokens, number_hashes
+from larder.llm.interim import Store, interim_tables, write_and_release
+from larder.llm.tree_scores import Cache, GainTable, Scorer, filter_bits
 from larder.llm.words import extend_hash, text_or_empty
-from larder.runtime import few_rows, scratch_folder, write_and_read
+from larder.runtime import stack
 
-# The most used gains are also broadcast, which spares the join most tokens and changes no score.
+# A tree of up to this many gains is broadcast; of a larger one, the trunk's most used gains. That changes no score.
 BROADCAST_GAINS = 1_500_000
-# So is a Bloom filter of the other keys, in cells of 64 bits. The fuller it is, the more keys are joined in vain.
+# A Bloom filter of the rest goes with them, in cells of 64 bits. The fuller it is, the more tokens travel in vain.
 FILTER_CELLS = 1 << 21
-_FILTER_SHIFTS = (40, 46, 52, 58)
 # Contexts before this share of all tokens are too common to be counted by one task, and form the trunk.
 TRUNK_SHARE = 1e-4
+# Under a tree that isn't broadcast whole, the tokens of only one share of the texts are on disk at a time.
+SCORING_PASSES = 4
+
+_TRANSITION = np.dtype([("word", "i8"), ("state", "i4"), ("n", "i8")])
+# A `band` is four times the log2 of a count.
+_TRUNK_GAIN = np.dtype([("key", "i8"), ("gain", "f8"), ("node", "i4"), ("band", "u1")])
 
 type _NodeSums = Callable[[list[Level]], Iterator[tuple[np.ndarray, np.ndarray]]]
-type _Store = Callable[[DataFrame], DataFrame]
 
 
 @dataclass(frozen=True)
@@ -80,19 +83,8 @@ class Smoothing:
         return np.where(self.tree.depths > 0, np.log10(shares), 0)
 
 
-@contextmanager
-def _interim_tables(spark: SparkSession) -> Iterator[_Store]:
-    """A function that stores rows until the block ends, in a new folder that holds nothing else."""
-    folder = scratch_folder(spark, "counts")
-    try:
-        yield lambda rows: write_and_read(rows, f"{folder}/{uuid.uuid4().hex}")
-    finally:
-        path = spark._jvm.org.apache.hadoop.fs.Path(folder)
-        path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
-
-
-def _trunk(texts: DataFrame, max_depth: int, min_share: float, store: _Store) -> ContextTree:
-    """A tree that has every context before `min_share` of the tokens, from one pass over the corpus.
+def _trunk(texts: DataFrame, max_depth: int, min_share: float, store: Store) -> tuple[ContextTree, int]:
+    """A tree that has every context before `min_share` of the tokens, and their number, from one pass over the corpus.
 
     Each slice of texts reports the contexts that reach half that share in it. What goes unreported is
     less than the other half, so a common context is reported for at least half the share overall, and
@@ -110,31 +102,46 @@ def _trunk(texts: DataFrame, max_depth: int, min_share: float, store: _Store) ->
         lambda batches: summed(report(batches)), "depth bigint, context bigint, suffix bigint, n bigint"
     )
     reports = store(reports.groupBy("depth", "context", "suffix").agg(F.sum("n").alias("n")))
-    all_tokens = reports.where(F.col("depth") == 0).select("n").scalar()
+    all_tokens = sum(row.n for row in reports.where(F.col("depth") == 0).collect())
     common = reports.where((F.col("depth") > 0) & (F.col("n") >= all_tokens * min_share / 2)).toArrow()
-    return ContextTree.of(*(common[name].to_numpy() for name in ("context", "suffix", "depth")))
+    return ContextTree.of(*(common[name].to_numpy() for name in ("context", "suffix", "depth"))), all_tokens
 
 
-def _count_transitions(texts: DataFrame, tree: ContextTree) -> DataFrame:
-    """One row per `word`, with its count `n` and how often it was `seen` in each state; so no row outgrows the tree."""
+def _count_transitions(texts: DataFrame, tree: ContextTree, buckets: int) -> DataFrame:
+    """One row per bucket of words, with how often each was `seen` in each state, and the `commonest` of them."""
+    short_words = -(-SHORT_CODES // buckets)
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def count(batches: Batches) -> Batches:
         for batch in text_slices(batches):
             tokens = Tokens.of(batch["text"])
             pairs, counts = tally(tokens.codes.astype(np.int64) * len(tree) + tree.states(tokens))
             codes, states = np.divmod(pairs, len(tree))
-            yield pa.record_batch({"word": tokens.symbols[codes], "state": states.astype(np.int32), "n": counts})
-
-    counts = texts.mapInArrow(lambda batches: summed(count(batches)), "word bigint, state int, n bigint")
-    counts = counts.groupBy("word", "state").agg(F.sum("n").alias("n"))
-    seen = F.collect_list(F.struct("state", "n"))
-    return counts.groupBy("word").agg(seen.alias("seen"), F.sum("n").alias("n"))
-
-
-def _levels(tree: ContextTree, transitions: pa.RecordBatch) -> list[Level]:
-    seen = transitions["seen"].flatten()
-    words = np.repeat(np.arange(transitions.num_rows), list_lengths(transitions["seen"]))
-    return tree.levels(words, seen.field("state").to_numpy(), seen.field("n").to_numpy())
+            targets = (tokens.symbols % buckets)[codes]
+            yield pa.record_batch(deal(targets, _TRANSITION, tokens.symbols[codes], states, counts), ["bucket", "seen"])
+
+    def add_up(parts: Batches) -> Batches:
+        seen = np.empty(0, _TRANSITION)
+        for part in parts:
+            seen = np.concatenate([seen, from_blocks(part["seen"], _TRANSITION)])
+            words, codes, _ = number_hashes(seen["word"])
+            pairs = codes * len(tree) + seen["state"]
+            order = np.argsort(pairs)
+            starts = run_starts(pairs[order])
+            codes, states = np.divmod(pairs[order[starts]], len(tree))
+            seen = records(_TRANSITION, words[codes], states, np.add.reduceat(seen["n"][order], starts))
+        commonest = words[np.argsort(-np.bincount(codes, seen["n"]))[:short_words]]
+        yield pa.record_batch({"seen": as_blocks(seen), "commonest": as_lists(commonest, [len(commonest)])})
+
+    counts = texts.mapInArrow(count, "bucket bigint, seen binary")
+    return map_buckets(counts, add_up, "seen binary, commonest array<bigint>")
+
+
+def _levels(tree: ContextTree, transitions: Batches) -> Iterator[tuple[np.ndarray, list[Level]]]:
+    """For each bucket, its words and their counts at every level."""
+    for block in (block for batch in transitions for block in batch["seen"]):
+        seen = np.frombuffer(block.as_buffer(), _TRANSITION)
+        words, codes, _ = number_hashes(seen["word"])
+        yield words, tree.levels(codes, seen["state"].astype(np.int64), seen["n"].copy())
 
 
 def _sum_by_node(transitions: DataFrame, tree: ContextTree, terms: _NodeSums) -> tuple[np.ndarray, np.ndarray]:
@@ -142,7 +149,7 @@ def _sum_by_node(transitions: DataFrame, tree: ContextTree, terms: _NodeSums) ->
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums, counts = np.zeros(len(tree)), np.zeros(len(tree), np.int64)
-        for nodes, values in (term for batch in batches for term in terms(_levels(tree, batch))):
+        for nodes, values in (term for _, levels in _levels(tree, batches) for term in terms(levels)):
             sums += np.bincount(nodes, values, len(tree))
             counts += np.bincount(nodes, minlength=len(tree))
         yield pa.record_batch({"node": np.arange(len(tree)), "sum": sums, "count": counts}).filter(counts > 0)
@@ -159,185 +166,132 @@ def _divergence_terms(smoothing: Smoothing, levels: list[Level]) -> Iterator[tup
 
 
 def _trunk_gains(smoothing: Smoothing, transitions: DataFrame) -> DataFrame:
-    """The gains after every `node` of the trunk, each with the word's `chance` there."""
+    """Blocks of the `gains` after every node of the trunk, and of the `chances` that branches back off to."""
     tree, log_backoffs = smoothing.tree, smoothing.log_backoffs()
 
-    def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            levels, words = _levels(tree, batch), batch["word"].to_numpy()
-            n = levels[0].counts
+    def weigh(batches: Batches) -> Batches:
+        for words, levels in _levels(tree, batches):
+            n, gains, chances = levels[0].counts, [], []
             found = [(levels[0], np.log10(1 + n / smoothing.alpha), smoothing.unigram(n), smoothing.unigram(n, 1))]
             both = zip(smoothing.probabilities(levels), smoothing.probabilities(levels, left_out=1))
             for (level, longer, shorter), (_, left_out, _) in both:
                 found.append((level, np.log10(longer / shorter) - log_backoffs[level.nodes], longer, left_out))
-            for level, *values in found:
-                key, is_word = extend_hash(tree.hashes[level.nodes], words[level.words]), level.nodes == tree.root
-                names = ["node", "key", "is_word", "n", "gain", "chance", "chance_left_out"]
-                rows = pa.record_batch([level.nodes, key, is_word, level.counts, *values], names)
-                yield rows.filter(is_word | (level.counts > smoothing.discount))
-
-    schema = "node bigint, key bigint, is_word boolean, n bigint, gain double, chance double, chance_left_out double"
-    return transitions.mapInArrow(weigh, schema)
-
-
-def _branch_gains(
-    branches: Branches, contexts: DataFrame, trunk_gains: DataFrame, store: _Store
-) -> tuple[DataFrame, np.ndarray]:
-    """The gains and back-offs of those `contexts` that are retained, and the trunk's nodes that they grow from."""
-    spared = branches.discount * F.col("words")
-
-    def rise(left_out: int, ending: str) -> Column:
-        shorter = F.col(f"own{ending}") + F.col(f"weight{ending}") * F.col(f"chance{ending}")
-        return 1 + F.greatest(F.col("n") - left_out - branches.discount, F.lit(0)) / (spared * shorter)
-
-    chances = trunk_gains.select(F.col("key").alias("trunk_key"), "chance", "chance_left_out")
-    pairs = contexts.select("context", "words", F.inline("pairs")).join(chances, "trunk_key")
-    gain, saved = F.log10(rise(0, "")), F.col("n") * F.log2(rise(1, "_left_out"))
-    pairs = store(pairs.select("context", "key", "n", gain.alias("gain"), saved.alias("saved")))
-
-    savings = pairs.where(F.col("saved") > 0).groupBy("context").agg(F.sum("saved").alias("saved"))
-    diverges = F.col("bits") + F.zeroifnull("saved") >= branches.min_divergence * F.col("tokens")
-    passing = store(contexts.join(savings, "context", "left").where(diverges).select("state", "path"))
-    backoffs = contexts.select("context", F.bitwise_not("context"), "tokens", F.log10(spared / F.col("tokens")))
-    gains = pairs.drop("saved").unionByName(backoffs.toDF("context", "key", "n", "gain"))
-    gains = gains.join(passing.select(F.explode("path").alias("context")).distinct(), "context", "semi")
-    states = passing.select("state").distinct().toArrow()["state"].to_numpy()
-    return gains.drop("context").withColumn("is_word", F.lit(False)), states
-
-
-def _retained_trunk(smoothing: Smoothing, trunk_gains: DataFrame, nodes: np.ndarray) -> DataFrame:
-    """The gains and back-offs of these `nodes` of the trunk."""
-    spark, trunk = trunk_gains.sparkSession, smoothing.tree
-    gains = trunk_gains.join(F.broadcast(few_rows(spark, "node bigint", zip(nodes))), "node", "semi")
-    nodes = nodes[nodes != trunk.root]
-    rows = zip(~trunk.hashes[nodes], smoothing.tokens[nodes].astype(np.int64), smoothing.log_backoffs()[nodes])
-    backoffs = few_rows(spark, "key bigint, n bigint, gain double", rows).withColumn("is_word", F.lit(False))
-    return gains.select("key", "is_word", "gain", "n").unionByName(backoffs)
+            for level, gain, chance, left_out in found:
+                keys = extend_hash(tree.hashes[level.nodes], words[level.words])
+                outlasts, bands = level.counts > smoothing.discount, np.log2(level.counts) * 4
+                is_word = level.nodes == tree.root
+                gains.append(records(_TRUNK_GAIN, keys, gain, level.nodes, bands)[outlasts | is_word])
+                chances.append(records(CHANCE, keys, chance, left_out)[outlasts])
+            yield pa.record_batch([as_blocks(np.concatenate(rows)) for rows in (gains, chances)], ["gains", "chances"])
 
+    return transitions.select("seen").mapInArrow(weigh, "gains binary, chances binary")
 
-@dataclass(frozen=True)
-class _Cache:
-    """The commonest `gains` in the order of their `keys`, and the `cells` of a Bloom filter of all other keys."""
-
-    keys: np.ndarray
-    gains: np.ndarray
-    cells: np.ndarray
-
-    def look_up(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """For each key: its gain or 0, whether it is cached, and whether only the table may have it."""
-        # Keys in order are found several times faster.
-        order = np.argsort(keys)
-        found, indexes = find(self.keys, keys[order])
-        gains, is_cached = np.zeros(len(keys)), np.zeros(len(keys), bool)
-        gains[order[found]], is_cached[order[found]] = self.gains[indexes], True
-        cells, is_open = self.cells[keys % len(self.cells)], ~is_cached
-        for shift in _FILTER_SHIFTS:
-            is_open &= ((cells >> ((keys >> shift) & 63)) & 1) == 1
-        return gains, is_cached, is_open
-
-
-def _look_up(
-    max_depth: int, cache: Callable[[], _Cache], batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    """For each text, the sums that the broadcast gains settle and the `keys` of those still to join."""
-    look_up = cache().look_up
-    for batch in text_slices(batches):
-        tokens, size = Tokens.of(batch["text"]), batch.num_rows
-        owners, codes = np.repeat(np.arange(size), tokens.counts), tokens.codes
-
-        keys = extend_hash(np.array([ROOT]), tokens.symbols)
-        gains, is_cached, is_open = look_up(keys)
-        open_keys, open_owners = [keys[codes[is_open[codes]]]], [owners[is_open[codes]]]
-        known = np.bincount(owners[is_cached[codes]], minlength=size)
-        base = np.bincount(owners, gains[codes], size)
-
-        score, places, contexts = base.copy(), np.arange(len(codes)), np.full(len(codes), ROOT)
-        for depth in range(1, max_depth + 1):
-            places, contexts = tokens.longer_contexts(depth, places, contexts)
-            for is_backoff in (True, False):
-                keys = ~contexts if is_backoff else extend_hash(contexts, tokens.symbols[codes[places]])
-                gains, is_cached, is_open = look_up(keys)
-                score += np.bincount(owners[places], gains, size)
-                open_keys.append(keys[is_open])
-                open_owners.append(owners[places[is_open]])
-                if is_backoff:
-                    # A context without a back-off is not in the tree, and neither is any longer one.
-                    places, contexts = places[is_cached | is_open], contexts[is_cached | is_open]
-
-        owners = np.concatenate(open_owners)
-        keys = np.concatenate(open_keys)[np.argsort(owners, kind="stable")]
-        settled = pa.StructArray.from_arrays([tokens.counts, known, base, score], ["tokens", "known", "base", "score"])
-        keys = as_lists(keys, np.bincount(owners, minlength=size))
-        yield batch.drop_columns("text").append_column("settled", settled).append_column("keys", keys)
+
+def _retained_trunk(trunk_gains: DataFrame, retained: np.ndarray, buckets: int) -> DataFrame:
+    """The `gains` of the `retained` nodes by the `bucket` of their keys, with the `bands` of their counts."""
+
+    def keep(batches: Batches) -> Batches:
+        for batch in batches:
+            found = from_blocks(batch["gains"], _TRUNK_GAIN)
+            kept = np.flatnonzero(retained[found["node"]])
+            order, targets, offsets = by_bucket(found["key"][kept] % buckets)
+            keys, gains, bands = (found[name][kept[order]] for name in ("key", "gain", "band"))
+            blocks = [as_blocks(records(GAIN, keys, gains), offsets), as_blocks(bands, offsets)]
+            yield pa.record_batch([targets, *blocks], ["bucket", "gains", "bands"])
+
+    return trunk_gains.select("gains").mapInArrow(keep, "bucket bigint, gains binary, bands binary")
+
+
+def _commonest_gains(gains: DataFrame) -> tuple[np.ndarray, int]:
+    """The trunk's gains with the highest counts, `BROADCAST_GAINS` at most, and the lowest band among them."""
+
+    def count(batches: Batches) -> Batches:
+        for batch in batches:
+            sizes = np.bincount(from_blocks(batch["bands"], np.uint8))
+            yield pa.record_batch({"band": np.arange(len(sizes)), "n": sizes})
+
+    trunk, room, lowest = gains.where(F.col("bands").isNotNull()), BROADCAST_GAINS, 1 << 8
+    sizes = trunk.select("bands").mapInArrow(count, "band bigint, n bigint").groupBy("band").sum("n")
+    for band, size in sorted(sizes.collect(), reverse=True):
+        if (room := room - size) >= 0:
+            lowest = band
+
+    def pick(batches: Batches) -> Batches:
+        for batch in batches:
+            is_common = from_blocks(batch["bands"], np.uint8) >= lowest
+            yield pa.record_batch({"gains": as_blocks(from_blocks(batch["gains"], GAIN)[is_common])})
+
+    common = trunk.select("gains", "bands").mapInArrow(pick, "gains binary")
+    return from_blocks(common.toArrow()["gains"], GAIN), lowest
+
+
+def _filter_cells(gains: DataFrame, lowest: int, size: int) -> np.ndarray:
+    """A Bloom filter of the branches' roots and of the trunk's keys below the `lowest` cached band."""
+
+    def send(batches: Batches) -> Batches:
+        for batch in batches:
+            is_rare = from_blocks(batch["bands"], np.uint8) < lowest
+            keys = np.append(from_blocks(batch["gains"], GAIN)["key"][is_rare], from_blocks(batch["roots"], np.int64))
+            order, ranges, offsets = by_bucket(keys % size >> 10)
+            yield pa.record_batch({"range": ranges, "keys": as_blocks(keys[order], offsets)})
+
+    def fill(batches: Batches) -> Batches:
+        cells = np.zeros(size, np.int64)
+        for batch in batches:
+            keys = from_blocks(batch["keys"], np.int64)
+            np.bitwise_or.at(cells, keys % size, filter_bits(keys))
+        filled = np.flatnonzero(cells)
+        yield pa.record_batch({"cell": filled, "bits": cells[filled]})
+
+    sources = gains.select(F.when(F.col("bands").isNotNull(), F.col("gains")).alias("gains"), "bands", "roots")
+    ranges = sources.mapInArrow(send, "range bigint, keys binary").repartition("range")
+    filled, cells = ranges.mapInArrow(fill, "cell bigint, bits bigint").toArrow(), np.zeros(size, np.int64)
+    cells[filled["cell"].to_numpy()] = filled["bits"].to_numpy()
+    return cells
 
 
 @dataclass(frozen=True)
 class SuffixTreeModel:
-    """The table of `gains`, back-offs among them, and the root's log10 probability of an unseen word."""
+    """The table of `gains`, in blocks by `bucket`, and the `scorer` that knows where a token's gains lie."""
 
     gains: DataFrame
-    floor: float
-    max_depth: int
+    scorer: Scorer
     train_tokens: int
 
-    def _split_gains(self) -> tuple[Callable[[], _Cache], DataFrame]:
-        """A cache of the gains with the highest counts, `BROADCAST_GAINS` at most, and the table of the others."""
-        band = F.floor(F.log2("n") * 4)
-        room, lowest, left_over = BROADCAST_GAINS, math.inf, 0
-        for value, size in sorted(self.gains.groupBy(band).count().collect(), reverse=True):
-            if (room := room - size) >= 0:
-                lowest = value
-            else:
-                left_over += size
-        common = self.gains.where(band >= lowest).select("key", "gain").toArrow().sort_by("key")
-
-        others = self.gains.where(band < lowest).drop("n")
-        cells = np.zeros(min(left_over + 1, FILTER_CELLS), np.int64)
-        bits = F.expr(" | ".join(f"shiftleft(1L, int(shiftright(key, {shift}) & 63))" for shift in _FILTER_SHIFTS))
-        filled = others.groupBy(F.pmod("key", len(cells))).agg(F.bit_or(bits)).toArrow()
-        cells[filled[0].to_numpy()] = filled[1].to_numpy()
-        cache = _Cache(common["key"].to_numpy(), common["gain"].to_numpy(), cells)
-        return once_per_worker(self.gains.sparkSession, lambda: cache), others
+    @property
+    def floor(self) -> float:
+        """The root's log10 probability of an unseen word."""
+        return self.scorer.floor
+
+    @property
+    def max_depth(self) -> int:
+        """The most tokens that a context can have."""
+        return self.scorer.branches.max_depth
+
+    def _cache(self) -> Cache:
+        size = self.gains.agg(F.zeroifnull(F.sum(F.octet_length("gains")))).first()[0] // GAIN.itemsize
+        if size <= BROADCAST_GAINS:
+            return Cache(GainTable.of(from_blocks(self.gains.select("gains").toArrow()["gains"], GAIN)), None)
+        common, lowest = _commonest_gains(self.gains)
+        return Cache(GainTable.of(common), _filter_cells(self.gains, lowest, min(size, FILTER_CELLS)))
 
     def score(self, docs: DataFrame, *, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
         """For every row: `doc_id`, `n_tokens`, `n_known` and two log10 probabilities of the whole text.
 
         `score` is the tree's and `base_score` that of its root alone; `n_known` tokens were seen in
         training. A null or empty text is just the end token. Repeated rows and null ids get a row each,
-        an empty table gives none, and other columns are ignored.
+        an empty table gives none, and other columns are ignored. A tree too large to broadcast scores
+        the rows right away and reads `docs` several times, so they should be stored.
         """
-        texts = docs.select(
-            F.col(doc_id).cast("bigint").alias("doc_id"),
-            F.xxhash64(text).alias("text_hash"),
-            text_or_empty(text).alias("text"),
-        )
-        cache, other_gains = self._split_gains()
-        looked_up = texts.mapInArrow(
-            partial(_look_up, self.max_depth, cache),
-            "doc_id bigint, text_hash bigint, "
-            "settled struct<tokens bigint, known bigint, base double, score double>, keys array<bigint>",
-        )
-        # The settled sums ride through the join on a key that matches nothing. Gains common in training
-        # don't get here; any other key that is common in these texts is split by adaptive execution.
-        keys = F.posexplode(F.array_prepend("keys", F.xxhash64("doc_id", "text_hash"))).alias("place", "key")
-        requests = looked_up.select("doc_id", "text_hash", "settled", keys).select(
-            "key", "doc_id", "text_hash", F.when(F.col("place") == 0, F.col("settled")).alias("settled")
-        )
-        answered = requests.join(other_gains, "key", "left")
-
-        def per_row(settled: str, joined: Column) -> Column:
-            return (F.sum(f"settled.{settled}") + F.zeroifnull(F.sum(joined))) / F.count("settled")
-
-        n_tokens, is_word = F.max("settled.tokens"), F.col("is_word")
-        base_score = per_row("base", F.when(is_word, F.col("gain"))) + n_tokens * self.floor
-        scores = answered.groupBy("doc_id", "text_hash").agg(
-            F.count("settled").alias("rows"),
-            n_tokens.alias("n_tokens"),
-            per_row("known", is_word.cast("int")).cast("bigint").alias("n_known"),
-            base_score.alias("base_score"),
-            (per_row("score", F.col("gain")) + n_tokens * self.floor).alias("score"),
-        )
-        return repeat_rows(scores, "rows").drop("text_hash", "rows")
+        columns = [F.col(doc_id).cast("bigint").alias("doc_id"), text_or_empty(text).alias("text")]
+        cached = self._cache()
+        cache = once_per_worker(self.gains.sparkSession, lambda: cached)
+        if cached.cells is None:
+            return self.scorer.from_cache(docs.select(columns), cache)
+        passes = min(SCORING_PASSES, self.scorer.branches.buckets)
+        share = F.pmod(F.xxhash64(doc_id, text), F.lit(passes))
+        shares = (docs.where(share == turn).select(columns) for turn in range(passes))
+        return stack(write_and_release(self.scorer.from_buckets(texts, cache, self.gains)) for texts in shares)
 
 
 def fit_suffix_tree(
@@ -350,7 +304,7 @@ def fit_suffix_tree(
     discount: float = 1.0,
     text: str = "text",
 ) -> SuffixTreeModel:
-    """Learn a tree from all texts of `docs`, which is read three times and should be stored.
+    """Learn a tree from all texts of `docs`, which is read several times and should be stored.
 
     A context of up to `max_depth` tokens is retained if it occurs `min_count` times or more and its
     leave-one-out divergence from its suffix is at least `min_divergence` bits, or if a longer one that
@@ -363,20 +317,24 @@ def fit_suffix_tree(
     if not (0 < discount <= 1 and alpha > 0 and min_count >= 2 and max_depth >= 0):
         raise ValueError("Discount must lie in (0, 1], alpha be positive, the count 2 or more and the depth 0 or more.")
     texts = docs.select(text_or_empty(text).alias("text"))
-    with _interim_tables(docs.sparkSession) as store:
-        trunk = _trunk(texts, max_depth, TRUNK_SHARE, store)
-        transitions = store(_count_transitions(texts, trunk))
-        tokens, words = _sum_by_node(transitions, trunk, lambda levels: ((each.nodes, each.counts) for each in levels))
-        smoothing, all_tokens = Smoothing(trunk, tokens, words, alpha, discount), int(tokens[trunk.root])
-        bits_saved, _ = _sum_by_node(transitions, trunk, partial(_divergence_terms, smoothing))
-        trunk_gains = store(_trunk_gains(smoothing, transitions))
-
-        commonest = transitions.select("word", "n").orderBy(F.desc("n")).limit(SHORT_CODES).toArrow()["word"]
-        branches = Branches(trunk, np.sort(commonest.to_numpy()), max_depth, min_count, min_divergence, discount)
-        branch_gains, states = _branch_gains(branches, store(branches.count(texts, all_tokens)), trunk_gains, store)
+    with interim_tables(docs.sparkSession) as store:
+        with interim_tables(docs.sparkSession) as store_briefly:
+            trunk, all_tokens = _trunk(texts, max_depth, TRUNK_SHARE, store_briefly)
+            buckets = bucket_count(all_tokens)
+            seen = store_briefly(_count_transitions(texts, trunk, buckets))
+            tokens, words = _sum_by_node(seen, trunk, lambda levels: ((each.nodes, each.counts) for each in levels))
+            smoothing = Smoothing(trunk, tokens, words, alpha, discount)
+            bits_saved, _ = _sum_by_node(seen, trunk, partial(_divergence_terms, smoothing))
+            trunk_gains = store(_trunk_gains(smoothing, seen))
+            commonest = seen.select(F.explode("commonest").alias("word")).limit(SHORT_CODES).toArrow()["word"]
+
+        branches = Branches(trunk, np.sort(commonest.to_numpy()), max_depth, buckets)
+        learner = BranchLearner(branches, min_count, min_divergence, discount)
+        branch_gains = learner.learn(texts, trunk_gains.select("chances"))
 
         retained = (tokens >= min_count) & (bits_saved >= min_divergence * tokens)
-        retained[states] = True
-        nodes = np.flatnonzero(trunk.with_ancestors(retained))
-        gains = write_and_read(_retained_trunk(smoothing, trunk_gains, nodes).unionByName(branch_gains))
-    return SuffixTreeModel(gains, float(np.log10(smoothing.unigram(0))), max_depth, all_tokens)
+        retained[branch_gains.select(F.explode("states")).distinct().toArrow()[0].to_numpy()] = True
+        retained = trunk.with_ancestors(retained)
+        gains = stack([write_and_release(_retained_trunk(trunk_gains, retained, buckets)), branch_gains.drop("states")])
+    scorer = Scorer(branches, retained, smoothing.log_backoffs(), float(np.log10(smoothing.unigram(0))))
+    return SuffixTreeModel(gains, scorer, all_tokens)

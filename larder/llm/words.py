@@ -17,6 +17,7 @@ WORD = r"[^\x20\x09-\x0D]+"
 
 # The odd multipliers of the SplitMix64 generator.
 _MIXERS = np.array([0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9, 0x94D049BB133111EB], np.uint64)
+_LOW_BYTES = np.array([(1 << 8 * size) - 1 for size in range(9)], np.uint64).view(np.int64)
 
 
 def text_or_empty(text: Column | str) -> Column:
@@ -43,10 +44,15 @@ class Words(NamedTuple):
         return np.repeat(np.arange(len(self.counts)), self.counts)
 
 
+def word_lists(texts: pa.Array) -> pa.ListArray:
+    """The words of each text; null if it has none."""
+    trimmed = pc.ascii_trim_whitespace(texts)
+    return pc.ascii_split_whitespace(pc.if_else(pc.equal(trimmed, ""), None, trimmed))
+
+
 def split_words(texts: pa.Array) -> Words:
     """Split the texts, so that further work can be done once for each distinct word."""
-    trimmed = pc.ascii_trim_whitespace(texts)
-    lists = pc.ascii_split_whitespace(pc.if_else(pc.equal(trimmed, ""), None, trimmed))
+    lists = word_lists(texts)
     encoded = lists.flatten().dictionary_encode()
     return Words(encoded.dictionary.cast(pa.string()), encoded.indices.to_numpy(), list_lengths(lists))
 
@@ -57,6 +63,23 @@ def hash_words(words: pa.Array) -> np.ndarray:
     return np.fromiter(map(xxhash.xxh3_64_intdigest, encoded), np.uint64, len(encoded)).view(np.int64)
 
 
+def hash_running_words(words: pa.Array) -> np.ndarray:
+    """Another such hash, computed eight bytes at a time on whole arrays: cheaper than finding the distinct words."""
+    if not len(words):
+        return np.empty(0, np.int64)
+    words = words.cast(pa.binary())
+    offsets = np.frombuffer(words.buffers()[1], np.int32, len(words) + 1, 4 * words.offset).astype(np.int64)
+    content = words.buffers()[2].to_pybytes() + bytes(8)
+    chunks, starts, lengths = np.ndarray(len(content) - 7, "<i8", content, strides=(1,)), offsets[:-1], np.diff(offsets)
+    hashes, longer = extend_hash(lengths, chunks[starts] & _LOW_BYTES[lengths.clip(0, 8)]), np.flatnonzero(lengths > 8)
+    for done in (8, 16, 24):
+        left = lengths[longer] - done
+        hashes[longer] = extend_hash(hashes[longer], chunks[starts[longer] + done] & _LOW_BYTES[left.clip(0, 8)])
+        longer = longer[left > 8]
+    hashes[longer] = hash_words(words.take(longer))
+    return hashes
+
+
 def extend_hash(hashes: np.ndarray, items: np.ndarray) -> np.ndarray:
     """The 64-bit hashes of sequences after one more item is added to each."""
     mixed = hashes.view(np.uint64) * _MIXERS[0] + items.astype(np.int64, copy=False).view(np.uint64)

@@ -7,10 +7,14 @@ import random
 import zlib
 from collections import Counter, defaultdict
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
 from larder.llm import branches, queries, suffix_tree
+from larder.llm.contexts import Tokens
 from tests.compare import tables_folder
+from tests.disk import shuffle_bytes
 from tests.llm.corpus import collect_all, documents, shared_rows, with_odd_rows, words
 
 BOUNDARY = ""
@@ -155,6 +159,28 @@ def test_the_sizes_of_trunk_cache_and_filter_change_no_score(spark, monkeypatch,
         assert scores == pytest.approx(plain.scores(dict(SCORED)[doc_id]), rel=1e-9)
 
 
+def test_shuffles_hold_a_few_bytes_a_token_even_when_the_tree_outgrows_cache_and_filter(spark, monkeypatch):
+    monkeypatch.setattr(suffix_tree, "BROADCAST_GAINS", 5000)
+    monkeypatch.setattr(suffix_tree, "FILTER_CELLS", 1)
+    monkeypatch.setattr(branches, "TOKENS_PER_BUCKET", 50_000)
+    # Made-up words in random order, with three copies of each text so that long contexts are learned.
+    vocabulary = [f"w{number}" for number in range(20_000)]
+    texts = [" ".join(random.Random(seed // 3).choices(vocabulary, k=499)) for seed in range(600)]
+    docs = documents(spark, list(enumerate(texts)))
+    with shuffle_bytes(spark) as shuffled:
+        rows = suffix_tree.fit_suffix_tree(docs).score(docs).collect()
+    assert sorted(row.doc_id for row in rows) == list(range(600))
+    assert all(row.n_known == 500 and row.score > row.base_score / 10 for row in rows)
+    assert 0 < shuffled.peak < 25 * 600 * 500
+
+
+def test_words_of_any_length_get_the_same_symbol_only_if_they_are_equal():
+    vocabulary = ["a" * length + ending for length in range(40) for ending in ("a", "b", "\0", "é")]
+    tokens = Tokens.of(pa.array([" ".join(vocabulary), "", " ".join(reversed(vocabulary))]))
+    first, _, last = (part[:-1].tolist() for part in np.split(tokens.codes, tokens.counts.cumsum()[:-1]))
+    assert len(set(first)) == len(vocabulary) and first == last[::-1]
+
+
 def test_empty_tables(found):
     assert list(map(tuple, found["untrained"])) == [(1, 3, 0, 0.0, 0.0)]
     assert found["empty"] == []
