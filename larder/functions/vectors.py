@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 DIMENSIONS = 1024
+VECTORS_PER_SLICE = 256
 
 
 def vector_norm(embedding: Column | str) -> Column:
@@ -28,6 +29,16 @@ def embedding_status(dimensions: Column, norm: Column) -> Column:
     )
 
 
+def vector_slices(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The batches in slices of a megabyte of embeddings.
+
+    Spark sends up to 10,000 rows at once, and the matrices made from them are many times their size.
+    """
+    for batch in batches:
+        for start in range(0, batch.num_rows, VECTORS_PER_SLICE):
+            yield batch.slice(start, VECTORS_PER_SLICE)
+
+
 def usable_vectors(embeddings: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
     """The positions of a batch's usable embeddings, and those embeddings as the rows of a matrix."""
     sized = np.flatnonzero(embeddings.value_lengths().fill_null(0).to_numpy() == DIMENSIONS)

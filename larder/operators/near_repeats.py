@@ -2,8 +2,10 @@
 
 Embeddings of one direction are matched to their first occurrence and leave the search. The rest
 are divided into cells of similar vectors, and any cell that is still too full is divided again, so
-popular subjects get finer cells. A vector near a border also visits the cells beyond it. Vectors
-are then compared exactly, within cells.
+popular subjects get finer cells. A vector near a border also visits the cells beyond it.
+
+Only sketches travel to the cells and are compared there. The whole vectors are stored once, and fetched
+to compute the true similarity of each row's few best candidates.
 
 How many pairs a division parts depends on the data, so it is measured: a sample is searched exactly,
 and independent divisions are added until they have found nearly all of its matches.
@@ -13,21 +15,25 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from larder.functions.vectors import DIMENSIONS, millionths, unit_rows, usable_vectors
-from larder.operators.joins import lookup_join, sharded_cogroup
+from larder.functions.sketches import SKETCH_ERROR, from_sketches, to_sketches
+from larder.functions.vectors import DIMENSIONS, millionths, unit_rows, usable_vectors, vector_slices
+from larder.operators.joins import broadcast_if_small, fits_broadcast, lookup_join, sharded_cogroup
 from larder.operators.ranking import top_k_per_key
 from larder.runtime import materialize, stack, write_and_read
 
 logger = logging.getLogger(__name__)
 
-CELL_VECTORS = 1024
+# The sketches of a cell take 4 MB.
+CELL_VECTORS = 8192
 
 # A match counts as found if one this much less similar is.
 _NEAR_ENOUGH = 0.02
@@ -41,6 +47,11 @@ _REFINEMENTS = 6
 _VISITS = 2
 _VISIT_MARGIN = 0.1
 _VISITORS_PER_SHARD = 8192
+_VISITORS_PER_PRODUCT = 512
+_VECTORS_PER_PRODUCT = 1024
+# Sketches may misjudge which of some nearly equal matches is best, so up to this many are verified.
+_CANDIDATES = 3
+_CANDIDATE_MARGIN = 0.01
 
 
 def _to_blobs(matrix: np.ndarray) -> pa.Array:
@@ -54,14 +65,15 @@ def _from_blobs(blobs: pa.ChunkedArray) -> np.ndarray:
 
 def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Keep the usable embeddings' directions as bytes, which Spark hashes and moves much faster than arrays."""
-    for batch in batches:
+    for batch in vector_slices(batches):
         usable, matrix = usable_vectors(batch["embedding"])
-        yield batch.drop_columns("embedding").take(usable).append_column("vector", _to_blobs(unit_rows(matrix)))
+        rows, units = batch.drop_columns("embedding").take(usable), unit_rows(matrix)
+        yield rows.append_column("vector", _to_blobs(units)).append_column("sketch", to_sketches(units))
 
 
 def _fit_children(sample: pa.Table) -> pa.Table:
     """Directions from a cell's centre that divide its sample well, found by spherical k-means."""
-    units = unit_rows(_from_blobs(sample.sort_by("draw")["vector"]))
+    units = from_sketches(sample.sort_by("draw")["sketch"])
     centre = units.mean(axis=0, keepdims=True)
     offsets = unit_rows(units - centre).astype(np.float32)
     directions = offsets[: sample["children"][0].as_py()]
@@ -80,13 +92,13 @@ def _fit_children(sample: pa.Table) -> pa.Table:
 
 def _descend(vectors: pa.Table, children: pa.Table) -> pa.Table:
     """Move each vector to the child cell that fits it best. Only residents start new visits."""
-    offsets = unit_rows(unit_rows(_from_blobs(vectors["vector"])) - _from_blobs(children["centre"][:1]))
+    offsets = unit_rows(from_sketches(vectors["sketch"]) - _from_blobs(children["centre"][:1]))
     fit = offsets @ _from_blobs(children["direction"]).T
     best = np.argsort(-fit, axis=1)[:, : 1 + _VISITS]
     fit = np.take_along_axis(fit, best, axis=1)
     is_resident, is_best = vectors["resident"].to_numpy()[:, None], np.arange(best.shape[1]) == 0
     row, choice = np.nonzero(is_best | is_resident & (fit >= fit[:, :1] - _VISIT_MARGIN))
-    moved = vectors.select(["id", "time", "vector"]).take(row)
+    moved = vectors.select(["slot", "id", "time", "sketch"]).take(row)
     moved = moved.append_column("cell", children["child"].take(best[row, choice]))
     return moved.append_column("resident", pa.array((is_resident & is_best)[row, choice]))
 
@@ -129,8 +141,31 @@ def _divide(placed: DataFrame, seed: int) -> DataFrame:
     return stack([*settled, placed])
 
 
+def _shortlist(visitors: pa.Table, residents: pa.Table, least: float) -> pa.Table:
+    """For each sketch in a cell, the most similar residents that came before it and may reach `least`."""
+    # A resident also visits its own cell, and in this order does so just before it moves in.
+    both = pa.concat_tables([visitors, residents.select(visitors.column_names).cast(visitors.schema)])
+    order = pc.sort_indices(both, [("time", "ascending"), ("id", "ascending")]).to_numpy()
+    moves_in = order >= visitors.num_rows
+    visitors, residents, earlier = both.take(order[~moves_in]), both.take(order[moves_in]), moves_in.cumsum()[~moves_in]
+    theirs = from_sketches(residents["sketch"])
+    best, estimates = np.zeros((len(earlier), _CANDIDATES), np.int64), np.full((len(earlier), _CANDIDATES), -2.0)
+    for start in range(np.searchsorted(earlier, 1), len(earlier), _VISITORS_PER_PRODUCT):
+        block = slice(start, start + _VISITORS_PER_PRODUCT)
+        cosines = from_sketches(visitors["sketch"][block]) @ theirs[: earlier[block][-1]].T
+        cosines[np.arange(cosines.shape[1]) >= earlier[block, None]] = -2
+        for rank in range(_CANDIDATES):
+            found = np.arange(len(cosines)), cosines.argmax(axis=1)
+            best[block, rank], estimates[block, rank] = found[1], cosines[found]
+            cosines[found] = -2
+    row, rank = np.nonzero(estimates >= np.maximum(estimates[:, :1] - _CANDIDATE_MARGIN, least - SKETCH_ERROR))
+    matches = residents.select(["slot", "id"]).take(best[row, rank])
+    names = ["slot", "earlier_slot", "earlier_id", "estimate"]
+    return pa.table([visitors["slot"].take(row), *matches.columns, estimates[row, rank]], names)
+
+
 def _compare(visitors: pa.Table, residents: pa.Table) -> pa.Table:
-    """For each vector in a cell, the most similar resident that came before it."""
+    """For each whole vector among the visitors, the most similar resident that came before it."""
     residents = residents.sort_by([("time", "ascending"), ("id", "ascending")])
     cosines = unit_rows(_from_blobs(visitors["vector"])) @ unit_rows(_from_blobs(residents["vector"])).T
     own_time, own_id = (visitors[name].to_numpy()[:, None] for name in ("time", "id"))
@@ -141,22 +176,45 @@ def _compare(visitors: pa.Table, residents: pa.Table) -> pa.Table:
     return pa.table({"id": visitors["id"], "earlier_id": their_id[best], "similarity": similarity})
 
 
-def _true_matches(vectors: DataFrame, sample_rows: int, schema: StructType) -> DataFrame:
-    """For a sample of the vectors, the `best` similarity to any earlier one, from one scan of them all."""
-    sample = vectors.sparkSession.sparkContext.broadcast(vectors.orderBy(F.xxhash64("id")).limit(sample_rows).toArrow())
+def _true_matches(sample: DataFrame, vectors: DataFrame, schema: StructType) -> DataFrame:
+    """For each of a bounded `sample` of the vectors, its best match in every block of a scan of them all."""
+    shared = vectors.sparkSession.sparkContext.broadcast(sample.toArrow())
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in (block for batch in batches for block in pa.table(batch).to_batches(CELL_VECTORS)):
-            yield from _compare(sample.value, pa.table(block)).to_batches()
+        for block in (block for batch in batches for block in pa.table(batch).to_batches(_VECTORS_PER_PRODUCT)):
+            yield from _compare(shared.value, pa.table(block)).to_batches()
 
-    return materialize(vectors.mapInArrow(scan, schema).groupBy("id").agg(F.max("similarity").alias("best")))
+    return vectors.mapInArrow(scan, schema)
 
 
-def _search_cells(vectors: DataFrame, seed: int, schema: StructType) -> DataFrame:
-    placed = _divide(vectors.selectExpr("*", "0L AS cell", "true AS resident"), seed)
-    return sharded_cogroup(
-        placed, placed.where("resident"), ["cell"], _compare, schema, spread_by="id", shard_rows=_VISITORS_PER_SHARD
-    )
+def _search_cells(sketches: DataFrame, seed: int, least: float) -> DataFrame:
+    placed = _divide(sketches.selectExpr("*", "0L AS cell", "true AS resident"), seed)
+    visitors, residents = placed.drop("resident"), placed.where("resident").drop("resident")
+    schema = sketches.selectExpr("slot", "slot AS earlier_slot", "id AS earlier_id", "0D AS estimate").schema
+    work = partial(_shortlist, least=least)
+    return sharded_cogroup(visitors, residents, ["cell"], work, schema, spread_by="id", shard_rows=_VISITORS_PER_SHARD)
+
+
+def _measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in vector_slices(batches):
+        own, other = (unit_rows(_from_blobs(batch[name])) for name in ("vector", "earlier_vector"))
+        similarity = millionths(np.einsum("ij,ij->i", own, other)) / 1e6
+        yield batch.select(["id", "earlier_id"]).append_column("similarity", pa.array(similarity))
+
+
+def _verify(candidates: DataFrame, vectors: DataFrame, schema: StructType) -> DataFrame:
+    """The true similarity of each row's most promising candidates."""
+    estimate = F.col("estimate")
+    distinct = candidates.groupBy("slot", "earlier_slot", "earlier_id").agg(F.max(estimate).alias("estimate"))
+    leading = top_k_per_key(distinct, ["slot"], [estimate.desc(), "earlier_id"], _CANDIDATES, "rank")
+    leading = leading.withColumn("gap", F.max(estimate).over(Window.partitionBy("slot")) - estimate)
+    pairs = materialize(leading.where(F.col("gap") <= _CANDIDATE_MARGIN).select("slot", "earlier_slot"))
+    own = vectors.select("slot", "id", "vector")
+    earlier = own.toDF("earlier_slot", "earlier_id", "earlier_vector")
+    if fits_broadcast(pairs):
+        own, pairs = own.join(F.broadcast(pairs.select("slot")), "slot", "semi"), F.broadcast(pairs)
+    both = earlier.join(pairs, "earlier_slot").join(own.hint("merge"), "slot")
+    return both.select("id", "earlier_id", "vector", "earlier_vector").mapInArrow(_measure, schema)
 
 
 def nearest_earlier(
@@ -168,26 +226,37 @@ def nearest_earlier(
     reaches `threshold` is left out. The search ends when it has found the share `recall` of the matches
     of `sample_rows` rows, or with a warning after `max_divisions`, which bounds the work for each row.
     """
-    packed_schema = log.select("id", "time", F.lit(None).cast("binary").alias("vector")).schema
+    packed_schema = log.selectExpr("id", "time", "binary(null) AS vector", "binary(null) AS sketch").schema
     packed = log.select("id", "time", "embedding").mapInArrow(_pack, packed_schema)
-    packed = write_and_read(packed.withColumn("digest", F.sha2("vector", 256)))
-    originals = write_and_read(top_k_per_key(packed, ["digest"], ["time", "id"], 1, "copy"))
+    # A `slot` names one stored row, even where an id repeats.
+    packed = packed.withColumns({"digest": F.sha2("vector", 256), "slot": F.monotonically_increasing_id()})
+    packed = write_and_read(packed)
+    originals = write_and_read(top_k_per_key(packed.drop("vector"), ["digest"], ["time", "id"], 1, "copy"))
     firsts = originals.select("digest", F.col("id").alias("earlier_id"))
     repeats = lookup_join(packed.select("id", "digest").distinct(), firsts, ["digest"], "inner", spread_by="id")
     repeats = repeats.where("id != earlier_id").select("id", "earlier_id", F.lit(1.0).alias("similarity"))
 
-    vectors, schema, least = originals.select("id", "time", "vector"), repeats.schema.toNullable(), max(threshold, -1)
+    vectors, sketches = packed.select("slot", "id", "time", "vector"), originals.select("slot", "id", "time", "sketch")
+    schema, least = repeats.schema.toNullable(), max(threshold, -1)
     found, is_close = repeats.where(F.lit(threshold <= 1)), F.col("similarity") >= least
-    if vectors.count() <= CELL_VECTORS:
-        found = found.union(_search_cells(vectors, 0, schema).where(is_close))
+    drawn = broadcast_if_small(materialize(sketches.orderBy(F.xxhash64("id")).limit(sample_rows).select("slot")))
+    sample = vectors.join(drawn, "slot", "semi")
+    if (size := sketches.count()) <= min(sample_rows, CELL_VECTORS):
+        found = found.union(_true_matches(sample, sample, schema).where(is_close))
     else:
-        wanted = _true_matches(vectors, sample_rows, schema).where(F.col("best") >= least)
-        total, is_hit = wanted.count(), F.col("similarity") >= F.col("best") - _NEAR_ENOUGH
+        matches = _true_matches(sample, vectors, schema).where(is_close)
+        wanted, candidates = materialize(matches.groupBy("id").agg(F.max("similarity").alias("best"))), []
+        total, is_hit = wanted.count(), is_close & (F.col("similarity") >= F.col("best") - _NEAR_ENOUGH)
         for divisions in range(1, max_divisions + 1):
-            found = found.union(materialize(_search_cells(vectors, divisions, schema).where(is_close)))
-            hits = found.join(F.broadcast(wanted), "id").where(is_hit).select("id").distinct().count()
+            candidates.append(materialize(_search_cells(sketches, divisions, least)))
+            sampled = _verify(stack(candidates).join(drawn, "slot", "semi"), vectors, schema)
+            hits = sampled.join(F.broadcast(wanted), "id").where(is_hit).select("id").distinct().count()
+            if size <= CELL_VECTORS:
+                # All pairs have met in the one cell.
+                break
             if hits >= recall * total and (total >= _TELLING_MATCHES or divisions >= _BLIND_DIVISIONS):
                 break
         level = logging.INFO if hits >= recall * total else logging.WARNING
         logger.log(level, "%d divisions found %d of %d sampled matches.", divisions, hits, total)
+        found = found.union(_verify(stack(candidates), vectors, schema).where(is_close))
     return top_k_per_key(found, ["id"], [F.desc("similarity"), "earlier_id"], 1, "rank").drop("rank")

@@ -15,6 +15,7 @@ from larder.operators import near_repeats
 from larder.runtime import run_together
 from larder.sources.inputs import INPUT_SCHEMAS
 from tests.builders import UNUSABLE_EMBEDDINGS, frame, tuples, vector
+from tests.disk import shuffle_bytes
 
 START = datetime(2026, 3, 1)
 
@@ -79,6 +80,17 @@ def test_vectors_that_no_division_parts_lose_no_match(spark, monkeypatch):
     assert all(past < own and similarity == 1 for own, past, similarity in found)
 
 
+def test_several_divisions_shuffle_only_a_few_times_the_embeddings(spark, monkeypatch):
+    monkeypatch.setattr(near_repeats, "CELL_VECTORS", 200)
+    points = np.random.default_rng(1).normal(size=(600, DIMENSIONS)).astype(np.float32)
+    points[580:] = points[:20] + 0.2 * points[580:]
+    log = question_log(spark, *((None, embedding) for embedding in points.tolist()))
+    with shuffle_bytes(spark) as shuffled:
+        found = tuples(retrieval.retrieve_past_questions(log))
+    assert [row[:2] for row in found] == [(580 + n, n) for n in range(20)]
+    assert 0 < shuffled.total < 5 * points.nbytes
+
+
 def test_the_index_holds_just_the_usable_items_of_the_last_run(spark, warehouse):
     for text in ("first run", "second run"):
         questions = question_log(spark, (text, vector(3, 4)), *((text, embedding) for embedding in UNUSABLE_EMBEDDINGS))
