@@ -10,9 +10,13 @@ from pyspark.sql import functions as F
 from larder.functions.text import words
 from larder.models.training import IS_TRAIN, classify, split_products
 from larder.operators.joins import lookup_join
+from larder.operators.ranking import surrogate_key
 from larder.runtime import materialize
 from larder.schemas import UNKNOWN_LABEL
 
+# The rules of the commonest clues are broadcast, and of no more than this many. That changes no prediction.
+BROADCAST_RULES = 500_000
+
 _HASHED_WORDS = 1 << 14
 _LONGEST_PHRASE = 6
 # Every product has this clue, so one without any other known clue gets the commonest category.
@@ -54,6 +58,25 @@ def _category_clues(products: DataFrame) -> DataFrame:
     return named.select("product_code", "split", "main_category_en", clues.alias("clues"))
 
 
+def _follow_best_rule(clues: DataFrame, rules: DataFrame, shown: list[str]) -> DataFrame:
+    """For each product, the category of the greatest rule among those of its clues.
+
+    Common clues are settled where the product lies, so only its rare ones are shuffled. Rules are
+    compared by their rank, because Spark would sort all clues to find the greatest struct.
+    """
+    ranks = surrogate_key(rules.select("rule").distinct(), ["rule"], "rank")
+    is_common = F.col("seen") > (rules.agg(F.sum("seen")).first()[0] or 0) / BROADCAST_RULES
+    common, rare = (
+        materialize(lookup_join(rules.where(part), ranks, ["rule"], "inner", spread_by="clue").select("clue", "rank"))
+        for part in (is_common, ~is_common)
+    )
+    settled = clues.join(F.broadcast(common), "clue", "left")
+    looked_up = lookup_join(settled.where("rank IS NULL").drop("rank"), rare, ["clue"], "inner", spread_by=shown[0])
+    best = settled.unionByName(looked_up).groupBy(*shown).agg(F.max("rank").alias("rank"))
+    categories = ranks.select("rank", F.col("rule.category").alias("predicted_category"))
+    return lookup_join(best, categories, ["rank"], "left", spread_by=shown[0]).select(*shown, "predicted_category")
+
+
 def predict_main_category(products: DataFrame) -> DataFrame:
     """A `predicted_category` for every product, by a decision list (Yarowsky, 1994).
 
@@ -68,17 +91,12 @@ def predict_main_category(products: DataFrame) -> DataFrame:
     # The one added sighting keeps a rare clue from looking certain.
     reliability = F.max("count") / (sightings + 1)
     category = F.max(F.struct("count", "main_category_en"))["main_category_en"]
-    rules = (
+    rules = materialize(
         clues.where(IS_TRAIN)
         .groupBy("clue", "main_category_en")
         .count()
         .groupBy("clue")
         .agg(F.struct(reliability, category.alias("category")).alias("rule"), sightings.alias("seen"))
         .where((F.col("seen") > 1) | (F.col("clue") == _SHARED_CLUE))
-        .drop("seen")
-    )
-    return (
-        lookup_join(clues, materialize(rules), ["clue"], "left", spread_by="product_code")
-        .groupBy(*shown)
-        .agg(F.max("rule")["category"].alias("predicted_category"))
     )
+    return _follow_best_rule(clues, rules, shown)
