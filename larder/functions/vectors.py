@@ -60,13 +60,13 @@ def millionths(cosines: np.ndarray) -> np.ndarray:
     return np.trunc(cosines * 1e6 + np.copysign(0.5, cosines)).astype(np.int64)
 
 
-def with_unit_vector(rows: DataFrame) -> DataFrame:
-    """The rows with a usable `embedding`, which is replaced by `unit`: its direction, as doubles."""
+def _scale(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in vector_slices(batches):
+        usable, matrix = usable_vectors(batch["embedding"])
+        units = pa.FixedSizeListArray.from_arrays(unit_rows(matrix).ravel(), DIMENSIONS)
+        yield batch.drop_columns("embedding").take(usable).append_column("unit", units.cast(pa.list_(pa.float64())))
 
-    def scale(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            usable, matrix = usable_vectors(batch["embedding"])
-            units = pa.FixedSizeListArray.from_arrays(unit_rows(matrix).ravel(), DIMENSIONS)
-            yield batch.drop_columns("embedding").take(usable).append_column("unit", units.cast(pa.list_(pa.float64())))
 
-    return rows.mapInArrow(scale, rows.withColumn("unit", F.lit(None).cast("array<double>")).drop("embedding").schema)
+def with_unit_vector(rows: DataFrame) -> DataFrame:
+    """The rows with a usable `embedding`, which is replaced by `unit`: its direction, as doubles."""
+    return rows.mapInArrow(_scale, rows.withColumn("unit", F.lit(None).cast("array<double>")).drop("embedding").schema)

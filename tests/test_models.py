@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+import tracemalloc
 from datetime import datetime
+from unittest.mock import Mock
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from larder.assistant.duckdb_sql import DISTINCT_QUESTIONS, EMBEDDING_STATUS
+from larder.functions.vectors import DIMENSIONS, with_unit_vector
 from larder.models import clusters, nutrition, queries, questions, texts
 from larder.models.training import held_out_accuracy
 from larder.plans.core import current_products
@@ -110,3 +114,20 @@ def test_every_label_is_learnt_unless_the_caller_sets_a_limit(spark):
     log = frame(spark, INPUT_SCHEMAS["assistant_questions"], rows)
     assert all(row[2] == row[3] for row in tuples(questions.predict_question_intent(log)))
     assert {row[3] for row in tuples(questions.predict_question_intent(log, 2))} == {"intent 00", "intent 01"}
+
+
+def test_scaling_a_full_batch_of_embeddings_takes_less_memory_than_the_batch(spark):
+    embeddings = pa.FixedSizeListArray.from_arrays(np.ones(10_000 * DIMENSIONS, np.float32), DIMENSIONS)
+    batch = pa.record_batch({"question_id": range(10_000), "embedding": embeddings.cast(pa.list_(pa.float32()))})
+    with_unit_vector(rows := Mock())
+    ids = []
+    tracemalloc.start()
+    try:
+        for scaled in rows.mapInArrow.call_args.args[0](iter([batch])):
+            ids += scaled["question_id"].to_pylist()
+            assert (scaled["unit"].flatten().to_numpy() == 1 / 32).all()
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert ids == list(range(10_000))
+    assert peak < batch.nbytes / 3
