@@ -14,6 +14,8 @@ from larder.runtime import materialize
 
 BROADCAST_BYTES = 32 << 20
 HOT_KEY_ROWS = 20_000
+# The cells of a Bloom filter have 64 bits each, and as rows this many fit a broadcast.
+FILTER_CELLS = 1 << 20
 
 _MAX_HOT_KEYS = 4096
 _SIGHTINGS = 50
@@ -70,6 +72,23 @@ def broadcast_if_small(rows: DataFrame) -> DataFrame:
     return F.broadcast(rows) if fits_broadcast(rows) else rows
 
 
+def screen_by_keys(rows: DataFrame, keys: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows that may match one of `keys` in all its columns, and those that surely don't; neither is shuffled.
+
+    This is for more keys than can be broadcast: a Bloom filter of bounded size goes instead. The fuller
+    it is, the more rows land in the first part in vain, so that part still needs the exact join.
+    """
+    key_hash = F.xxhash64(*keys.columns)
+    cell, bits = F.pmod(key_hash, F.lit(FILTER_CELLS)), F.lit(0)
+    for shift in (40, 46, 52, 58):
+        position = F.shiftright(key_hash, shift).bitwiseAND(63).cast("int")
+        bits = bits.bitwiseOR(F.call_function("shiftleft", F.lit(1).cast("bigint"), position))
+    cells = materialize(keys.groupBy(cell.alias("_cell")).agg(F.bit_or(bits).alias("_bits")))
+    marked = rows.join(F.broadcast(cells), cell == F.col("_cell"), "left")
+    may_match = F.col("_bits").bitwiseAND(bits).eqNullSafe(bits)
+    return marked.where(may_match).select(rows.columns), marked.where(~may_match).select(rows.columns)
+
+
 def lookup_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str, *, spread_by: str) -> DataFrame:
     """Join `rows` to a `lookup` that has few rows per key; `how` is 'inner', 'left', 'semi' or 'anti'.
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from larder.functions.timestamps import is_one_of_dates, month_bucket
 from larder.operators.filters import within_ranges
-from larder.operators.joins import fits_broadcast
+from larder.operators.joins import fits_broadcast, screen_by_keys
 from larder.operators.ranking import group_count, latest_per_key, surrogate_key
 from larder.plans.catalog import MONTH
 from larder.plans.core import VERSION_ORDER, latest_versions
@@ -51,9 +51,11 @@ def winning_versions(products: DataFrame, standing: DataFrame, delivery: DataFra
     """
     code = ["product_code"]
     newest = materialize(latest_versions(delivery))
-    if fits_broadcast(mentioned := newest.select(code)):
-        # A small delivery spares shuffling the products that it doesn't mention.
+    # The products that a delivery doesn't mention are spared the shuffles.
+    if is_small := fits_broadcast(mentioned := newest.select(code)):
         standing, products = (rows.join(F.broadcast(mentioned), code, "semi") for rows in (standing, products))
+    else:
+        standing, _ = screen_by_keys(standing, mentioned)
     rivals = latest_per_key(standing, code, ["version"]).withColumnRenamed("version", "rival")
     values = F.struct(*PRODUCT_COLUMNS)
     winners = materialize(
@@ -61,9 +63,12 @@ def winning_versions(products: DataFrame, standing: DataFrame, delivery: DataFra
         .where(F.col("rival").isNull() | (_version(True) > F.col("rival")))
         .select(*code, _version(True), "rival", F.when(within_ranges(PLAUSIBLE_RANGES), values).alias("after"))
     )
+    replacing = winners.where("rival IS NOT NULL")
     # There is at most one row per calendar month.
-    months = winners.where("rival IS NOT NULL").select(month_bucket("rival.last_modified_ts")).distinct().collect()
+    months = replacing.select(month_bucket("rival.last_modified_ts")).distinct().collect()
     before = products.where(is_one_of_dates(MONTH, (month for (month,) in months)))
+    if not is_small:
+        before, _ = screen_by_keys(before, replacing.select(code))
     return winners.join(before.select(*code, values.alias("before")), code, "left").drop("rival")
 
 

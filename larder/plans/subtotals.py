@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from larder.operators.joins import broadcast_if_small, lookup_join
+from larder.operators.joins import broadcast_if_small, fits_broadcast, lookup_join, screen_by_keys
 from larder.plans.marts import Mart
 from larder.runtime import materialize
 from larder.sources.tables import StoredTable, TableSpec
@@ -60,9 +60,12 @@ def changed_subtotals(totals: DataFrame, removed: DataFrame, added: DataFrame) -
     """The `totals` once some current products have left and others have come. Only theirs are added up again."""
     keys = [name for name in totals.columns if name not in _SUMS]
     differences = materialize(_added_up(_amounts(added, keys).union(_amounts(removed, keys, "-")), keys))
-    touched = broadcast_if_small(differences.select(keys))
-    updated = _added_up(totals.join(touched, keys, "semi").union(differences), keys)
-    return totals.join(touched, keys, "anti").union(updated.where(F.col("products") > 0))
+    if fits_broadcast(touched := differences.select(keys)):
+        touched, suspects, spared = F.broadcast(touched), totals, totals.limit(0)
+    else:
+        suspects, spared = screen_by_keys(totals, touched)
+    updated = _added_up(suspects.join(touched, keys, "semi").union(differences), keys)
+    return suspects.join(touched, keys, "anti").unionByName(spared).union(updated.where(F.col("products") > 0))
 
 
 def _mart_rows(totals: DataFrame, mart: Mart) -> DataFrame:
