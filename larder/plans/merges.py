@@ -15,7 +15,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from larder.operators.joins import fits_broadcast
+from larder.operators.joins import fits_broadcast, screen_by_keys
 from larder.operators.ranking import latest_per_key
 from larder.plans.catalog import DIM_CATEGORY, FACT, MERGED_UPDATES, MONTH, STAGING, STANDING_VERSIONS
 from larder.plans.changes import extend_categories, product_changes, side, standing_versions, winning_versions
@@ -76,11 +76,12 @@ def _update_fact(warehouse: Warehouse, records: DataFrame, changes: DataFrame, l
     if not months:
         return
     fact, arriving = warehouse[FACT].read(), attach_category_id(side(changes, "after"), categories.read())
+    # The rows that stay already lie together by month, and go from file to file without a shuffle.
     if fits_broadcast(codes):
-        # The rows that stay already lie together by month, and go from file to file without a shuffle.
         rows = fact.join(F.broadcast(codes), "product_code", "anti").unionByName(FACT.cluster(arriving))
     else:
-        rows = FACT.cluster(fact.join(codes, "product_code", "anti").unionByName(arriving))
+        suspects, staying = screen_by_keys(fact, codes)
+        rows = staying.unionByName(FACT.cluster(suspects.join(codes, "product_code", "anti").unionByName(arriving)))
     warehouse[FACT].replace_partitions(rows, [month for (month,) in months], is_clustered=True)
 
 

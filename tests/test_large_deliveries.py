@@ -57,3 +57,17 @@ def test_finding_the_changes_does_not_shuffle_the_fact(spark, built):
     brands = {row.product_code: [side and side.brand_name for side in (row.before, row.after)] for row in winners}
     assert brands == {"1": ["Old", "New"], "2": ["Old", None], "added": [None, "New"]}
     assert 0 < shuffled.total < FACT_BYTES / 10
+
+
+def assert_merged(warehouse) -> None:
+    expected = {str(n): "Old" for n in range(300) if n != 2} | {"1": "New", "added": "New"}
+    assert tuples(warehouse[FACT].read().select("product_code", "brand_name")) == sorted(expected.items())
+    sums = subtotals(warehouse[FACT].read(), [mart.key for mart in MARTS])
+    assert tuples(warehouse[merges.MART_SUBTOTALS].read()) == tuples(sums)
+
+
+def test_a_merge_does_not_shuffle_the_products_that_stay(spark, built):
+    with shuffle_bytes(spark) as shuffled:
+        merges.merge_delivery(built, update_rows(spark, *DELIVERED))
+    assert_merged(built)
+    assert 0 < shuffled.total < FACT_BYTES / 10
