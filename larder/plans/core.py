@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from larder.operators.filters import Ranges, filter_plausible
-from larder.operators.joins import lookup_join
+from larder.operators.joins import fits_broadcast, lookup_join, screen_by_keys
 from larder.operators.ranking import group_count, latest_per_key, surrogate_key
-from larder.plans.catalog import DIM_NUTRISCORE
+from larder.plans.catalog import DIM_NUTRISCORE, FACT
 from larder.schemas import FACT_COLUMNS, PLAUSIBLE_RANGES
 from larder.sources.tables import sql_text
 
@@ -64,3 +64,16 @@ def attach_category_id(products: DataFrame, categories: DataFrame) -> DataFrame:
 def fact_products_current(staging: DataFrame, categories: DataFrame) -> DataFrame:
     """The fact table's rows."""
     return attach_category_id(current_products(staging), categories)
+
+
+def clustered_fact(staging: DataFrame, categories: DataFrame) -> DataFrame:
+    """The same rows from stored staging, arranged for writing.
+
+    A code's only record is its latest and already lies with its month, so just the repeated codes are shuffled.
+    """
+    if not fits_broadcast(categories):
+        return FACT.cluster(fact_products_current(staging, categories))
+    repeated = group_count(staging, "product_code", name="records").where("records > 1").drop("records")
+    rivals, lone = screen_by_keys(staging, repeated)
+    unrivalled = attach_category_id(filter_plausible(lone, PLAUSIBLE_RANGES), categories)
+    return unrivalled.unionByName(FACT.cluster(fact_products_current(rivals, categories)))

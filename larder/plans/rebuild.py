@@ -50,7 +50,7 @@ def _build_core(warehouse: Warehouse) -> None:
         if warehouse[MERGED_UPDATES].exists():
             logger.warning("Merged deliveries return with the next merge, fact stream or `replay_deliveries`.")
         categories = warehouse.replace_table(DIM_CATEGORY, core.dim_main_category(staging))
-        warehouse[FACT].replace(core.fact_products_current(staging, categories))
+        warehouse[FACT].replace(core.clustered_fact(staging, categories), is_clustered=True)
 
     build_grades = partial(warehouse[DIM_NUTRISCORE].replace, core.dim_nutriscore(warehouse.spark))
     run_together(warehouse.spark, [build_fact, build_grades])

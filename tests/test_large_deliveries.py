@@ -71,3 +71,14 @@ def test_a_merge_does_not_shuffle_the_products_that_stay(spark, built):
         merges.merge_delivery(built, update_rows(spark, *DELIVERED))
     assert_merged(built)
     assert 0 < shuffled.total < FACT_BYTES / 10
+
+
+def test_neither_the_build_nor_a_streamed_batch_shuffles_products_without_a_rival(spark, built, tmp_path, monkeypatch):
+    # This is room for the one category, but not for the delivery's codes.
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", 60)
+    write_input(tmp_path, "product_updates", with_lineage(DELIVERED))
+    with shuffle_bytes(spark) as shuffled:
+        rebuild_warehouse(built, ["core"])
+        run_until_idle(upsert_fact(built, stream_input(spark, str(tmp_path), "product_updates")))
+    assert_merged(built)
+    assert 0 < shuffled.total < FACT_BYTES / 10
