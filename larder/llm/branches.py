@@ -14,6 +14,7 @@ import numpy as np
 import pyarrow as pa
 from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from larder.llm.batches import as_lists, text_slices
 from larder.llm.blocks import Batches, as_blocks, block_lengths, by_bucket, deal, from_blocks, map_buckets, records
@@ -134,9 +135,11 @@ class BranchLearner:
         for turn in range(passes):
             with interim_tables(texts.sparkSession) as store:
                 levels = store(self._levels(texts, turn, passes))
-                both = stack([levels.drop("wanted"), self._wanted_chances(levels, chances)])
+                both = stack([levels.drop("wanted"), store(self._wanted_chances(levels, chances))])
                 schema = "bucket bigint, gains binary, roots binary, states array<int>"
-                learnt.append(write_and_release(map_buckets(both, self._weigh, schema, order=["level"])))
+                for portion in range(passes):
+                    blocks = both.where(F.col("bucket") % passes == portion)
+                    learnt.append(write_and_release(map_buckets(blocks, self._weigh, schema, order=["level"])))
         return stack(learnt)
 
     def _levels(self, texts: DataFrame, turn: int, passes: int) -> DataFrame:

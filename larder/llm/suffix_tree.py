@@ -268,8 +268,7 @@ class SuffixTreeModel:
         """The most tokens that a context can have."""
         return self.scorer.branches.max_depth
 
-    def _cache(self) -> Cache:
-        size = self.gains.agg(F.zeroifnull(F.sum(F.octet_length("gains")))).first()[0] // GAIN.itemsize
+    def _cache(self, size: int) -> Cache:
         if size <= BROADCAST_GAINS:
             return Cache(GainTable.of(from_blocks(self.gains.select("gains").toArrow()["gains"], GAIN)), None)
         common, lowest = _commonest_gains(self.gains)
@@ -284,14 +283,17 @@ class SuffixTreeModel:
         the rows right away and reads `docs` several times, so they should be stored.
         """
         columns = [F.col(doc_id).cast("bigint").alias("doc_id"), text_or_empty(text).alias("text")]
-        cached = self._cache()
+        size = self.gains.agg(F.zeroifnull(F.sum(F.octet_length("gains")))).first()[0] // GAIN.itemsize
+        cached = self._cache(size)
         cache = once_per_worker(self.gains.sparkSession, lambda: cached)
         if cached.cells is None:
             return self.scorer.from_cache(docs.select(columns), cache)
         passes = min(SCORING_PASSES, self.scorer.branches.buckets)
         share = F.pmod(F.xxhash64(doc_id, text), F.lit(passes))
         shares = (docs.where(share == turn).select(columns) for turn in range(passes))
-        return stack(write_and_release(self.scorer.from_buckets(texts, cache, self.gains)) for texts in shares)
+        # A corpus full of repeated passages has more gains than tokens, too many to shuffle at once.
+        portions = min(-(-size // self.train_tokens), self.scorer.branches.buckets)
+        return stack(self.scorer.from_buckets(texts, cache, self.gains, portions) for texts in shares)
 
 
 def fit_suffix_tree(

@@ -21,6 +21,7 @@ from larder.llm.batches import offsets_of, text_slices
 from larder.llm.blocks import Batches, as_blocks, block_lengths, deal, from_blocks, map_buckets, records
 from larder.llm.branches import GAIN, Branches, Windows
 from larder.llm.contexts import ROOT, Tokens, find_hashes, hash_order
+from larder.llm.interim import interim_tables, write_and_release
 from larder.llm.words import extend_hash
 from larder.runtime import stack
 
@@ -129,16 +130,26 @@ class Scorer:
 
         return texts.mapInArrow(score, _SCORES)
 
-    def from_buckets(self, texts: DataFrame, cache: Callable[[], Cache], gains: DataFrame) -> DataFrame:
-        """The same under a tree of any size, whose `gains` lie in blocks by `bucket`."""
+    def from_buckets(self, texts: DataFrame, cache: Callable[[], Cache], gains: DataFrame, portions: int) -> DataFrame:
+        """The same under a tree of any size, whose `gains` lie in blocks by `bucket` and are shuffled in `portions`."""
         # Sorting lets a retried task cut and number its slices as it did before.
         sent = texts.sortWithinPartitions("doc_id", "text").mapInArrow(partial(self._send, cache), _schema(_SENT))
         # A tree of few buckets is copied into lanes, so that it still keeps every core busy.
         lanes = -(-2 * texts.sparkSession.sparkContext.defaultParallelism // self.branches.buckets)
         sent = sent.withColumn("lane", F.pmod(F.hash("slice"), F.lit(lanes)))
         copies = gains.select("bucket", "gains", F.explode(F.sequence(F.lit(0), F.lit(lanes - 1))).alias("lane"))
-        answered = map_buckets(stack([sent, copies]), self._answer, _schema(_ANSWERED), ["bucket", "lane"], ["slice"])
-        return map_buckets(answered, self._add_up, _SCORES, ["slice"])
+
+        def answer(asked: DataFrame, portion: int) -> DataFrame:
+            both = stack([asked, copies]).where(F.col("bucket") % portions == portion)
+            return map_buckets(both, self._answer, _schema(_ANSWERED), ["bucket", "lane"], ["slice"])
+
+        with interim_tables(texts.sparkSession) as store:
+            if portions == 1:
+                answered = answer(sent, 0)
+            else:
+                sent = store(sent)
+                answered = stack(store(answer(sent, portion)) for portion in range(portions))
+            return write_and_release(map_buckets(answered, self._add_up, _SCORES, ["slice"]))
 
     def _settle(
         self, cache: Cache, ids: pa.Array, tokens: Tokens, states: np.ndarray, owners: np.ndarray
